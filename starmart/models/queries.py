@@ -1 +1,46 @@
 """The models as queries over a folder of Parquet tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.models import clustering, growth, imputation, nowcast, reproduction, waves, weekly
+from starmart.sources.files import read_table, read_tables
+
+
+def growth_rate_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The exponential trend of each district's daily new cases, month by month."""
+    return growth.monthly_trends(read_table(spark, folder, "case_reports"))
+
+
+def forecast_weekly_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's weekly cases beside what was forecast for them a week ahead."""
+    return weekly.forecast_cases(read_table(spark, folder, "case_reports"))
+
+
+def surge_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a district crosses the outbreak threshold, beside whether it did."""
+    return weekly.surge_chances(*read_tables(spark, folder, "case_reports", "district_register"))
+
+
+def nowcast_late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each weekly province total as known at its close, as estimated then, and as it ended up."""
+    return nowcast.nowcast_weeks(read_table(spark, folder, "case_reports"))
+
+
+def curve_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Six groups of districts with similarly shaped epidemic curves."""
+    return clustering.cluster_curves(read_table(spark, folder, "case_reports"))
+
+
+def impute_missing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for missing new-case counts, and for held-out ones beside their true values."""
+    return imputation.impute_new_cases(read_table(spark, folder, "case_reports"))
+
+
+def wave_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """The onset, peak and end of each province's and district's epidemic waves."""
+    return waves.find_waves(read_table(spark, folder, "case_reports"))
+
+
+def reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Each province's and district's daily reproduction number, with a 95% interval."""
+    return reproduction.estimate_reproduction(read_table(spark, folder, "case_reports"))

@@ -1,4 +1,4 @@
-"""Gap-free daily series. A series holds one row per day, so the calendar bounds its window."""
+"""Gap-free time series. A series holds one row per day, so the calendar bounds its window."""
 
 from collections.abc import Sequence
 
@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 
 def fill_days(
-    daily: DataFrame,
+    series: DataFrame,
     keys: Sequence[str],
     day: str,
     values: Sequence[str],
     until: Column | None = None,
+    step: int = 1,
 ) -> DataFrame:
-    """Add the days missing between each series' first and last day, with all values 0.
+    """Add every ``step``-th day that is missing between a series' first and last, with values 0.
 
-    ``daily`` has at most one row per key and day. With ``until``, every series runs on to that
+    ``series`` has at most one row per key and day. With ``until``, every series runs on to that
     day. Each row spawns the silent days after it, so no calendar table has to be joined.
     """
     following = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     last_day = F.col(day) if until is None else F.greatest(day, until)
-    covered_until = F.coalesce(F.date_sub(following, 1), last_day)
+    silent_days = F.datediff(F.coalesce(F.date_sub("_following", 1), last_day), day)
     offset = F.col("_offset")
     return (
-        daily.withColumn("_silent_days", F.datediff(covered_until, day))
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_silent_days")))
+        series.withColumn("_following", following)
+        .withColumn("_silent_days", silent_days)
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_silent_days", F.lit(step))))
         .select(
             *keys,
             F.date_add(day, offset).alias(day),

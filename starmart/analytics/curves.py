@@ -7,31 +7,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.cases import DIED, DISTRICT, MEASURES, PROVINCE, STATUS_MEASURES, measure_of
-from starmart.functions.counts import ratio, total, widened
+from starmart.functions.counts import ratio, total, totals, widened
 from starmart.functions.dates import WEEK, month_label
 from starmart.operators.calendar import fill_days
 from starmart.operators.reshape import by_case
-from starmart.plans.reports import DAY, daily, dated, measure_sums, new_cases
+from starmart.plans.reports import DAY, daily, dated, new_cases
 
 
 def running_totals(reports: DataFrame) -> DataFrame:
     """Give each district's daily, cumulative and year-to-date total of every measure."""
     ever = Window.partitionBy("district_id").orderBy(DAY)
     this_year = Window.partitionBy("district_id", "year").orderBy(DAY)
-    sums = daily(reports, DISTRICT, *measure_sums()).withColumn("year", F.year(DAY))
+    sums = daily(reports, DISTRICT, *totals(MEASURES)).withColumn("year", F.year(DAY))
     running = sums.select(
         "*",
         *(F.sum(name).over(ever).alias(f"{name}_ever") for name in MEASURES),
         *(F.sum(name).over(this_year).alias(f"{name}_year") for name in MEASURES),
     )
-    return by_case(
-        running,
-        ["district_id", DAY],
-        MEASURES,
-        total=F.col,
-        cumulative=lambda name: F.col(f"{name}_ever"),
-        year_to_date=lambda name: F.col(f"{name}_year"),
-    ).select("district_id", "case_id", DAY, "total", "cumulative", "year_to_date")
+    values = {"total": "{}", "cumulative": "{}_ever", "year_to_date": "{}_year"}
+    long = by_case(running, ["district_id", DAY], MEASURES, **values)
+    return long.select("district_id", "case_id", DAY, *values)
 
 
 def weekly_averages(reports: DataFrame) -> DataFrame:
@@ -50,7 +45,7 @@ def month_on_month(reports: DataFrame) -> DataFrame:
     sums = (
         dated(reports, PROVINCE)
         .groupBy("province_id", F.trunc(DAY, "month").alias("first_day"))
-        .agg(*measure_sums())
+        .agg(*totals(MEASURES))
     )
     month_no = F.year("first_day") * 12 + F.month("first_day")
     timeline = Window.partitionBy("province_id", "case_id").orderBy("month_no")
@@ -59,7 +54,7 @@ def month_on_month(reports: DataFrame) -> DataFrame:
         return F.first("total").over(timeline.rangeBetween(-months, -months))
 
     keep = ["province_id", month_label("first_day").alias("month"), month_no.alias("month_no")]
-    compared = by_case(sums, keep, MEASURES, total=F.col).select(
+    compared = by_case(sums, keep, MEASURES).select(
         "province_id",
         "month",
         "case_id",

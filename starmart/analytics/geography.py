@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, MEASURES
-from starmart.functions.counts import incidence, reaches_incidence
+from starmart.functions.counts import incidence, reaches_incidence, totals
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.graph import chain_ends, connected_components, nearest_sources, undirected
 from starmart.operators.joins import join_group_values
 from starmart.operators.reshape import by_case
 from starmart.plans.facts import period_sums
-from starmart.plans.reports import dated, measure_sums, new_cases, populated_districts
+from starmart.plans.reports import dated, new_cases, populated_districts
 from starmart.session import checkpoint
 from starmart.spec import MONTHLY, YEARLY
 
@@ -138,7 +138,7 @@ def totals_after_mergers(reports: DataFrame, register: DataFrame) -> DataFrame:
         period_sums(reports, DISTRICT, YEARLY)
         .join(successors, "district_id", "left")
         .groupBy(F.coalesce("successor", "district_id").alias("district_id"), "year")
-        .agg(F.count("*").alias("source_codes"), *measure_sums())
+        .agg(F.count("*").alias("source_codes"), *totals(MEASURES))
     )
-    totals = by_case(sums, ["district_id", "year", "source_codes"], MEASURES, total=F.col)
-    return totals.select("district_id", "year", "case_id", "total", "source_codes")
+    long = by_case(sums, ["district_id", "year", "source_codes"], MEASURES)
+    return long.select("district_id", "year", "case_id", "total", "source_codes")

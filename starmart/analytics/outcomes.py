@@ -1,6 +1,6 @@
 """What becomes of cases: how many stay isolated, how many die, and how much later."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.cases import (
@@ -8,17 +8,19 @@ from starmart.cases import (
     DIED,
     DISTRICT,
     ENTERED,
+    MEASURES,
     PROVINCE,
     RELEASED,
     STATUS_MEASURES,
     measure_of,
 )
-from starmart.functions.counts import ratio, total
+from starmart.functions.counts import ratio, total, totals
 from starmart.functions.dates import WEEK
+from starmart.functions.text import literal
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.calendar import fill_days
 from starmart.operators.reshape import stack
-from starmart.plans.reports import DAY, daily, measure_sums, new_cases
+from starmart.plans.reports import DAY, daily, new_cases
 from starmart.session import checkpoint
 from starmart.spec import YEARLY
 
@@ -31,10 +33,10 @@ def fatality(reports: DataFrame) -> DataFrame:
     sums = checkpoint(
         without_nulls(reports, DATE)
         .groupBy(DISTRICT.key(), YEARLY.period(DATE))
-        .agg(*measure_sums())
+        .agg(*totals(MEASURES))
     )
     statuses = [
-        {"status_name": F.lit(s), "deaths": F.col(measure_of(s, DIED)), "closed": _exits(s)}
+        {"status_name": literal(s), "deaths": measure_of(s, DIED), "closed": _exits(s)}
         for s in STATUS_MEASURES
     ]
     local = stack(sums, ["district_id", "year"], statuses)
@@ -57,14 +59,14 @@ def isolation_stock(reports: DataFrame) -> DataFrame:
     its lowest point so far, which two windows give without recursion.
     """
     flows = [
-        {"status_name": F.lit(s), "entered": F.col(measure_of(s, ENTERED)), "exited": _exits(s)}
+        {"status_name": literal(s), "entered": measure_of(s, ENTERED), "exited": _exits(s)}
         for s in STATUS_MEASURES
         if measure_of(s, ENTERED)
     ]
     so_far = Window.partitionBy("district_id", "status_name").orderBy(DAY)
     active = F.col("balance") - F.least(F.min("balance").over(so_far), F.lit(0))
     return (
-        stack(daily(reports, DISTRICT, *measure_sums()), ["district_id", DAY], flows)
+        stack(daily(reports, DISTRICT, *totals(MEASURES)), ["district_id", DAY], flows)
         .withColumn("balance", F.sum(F.col("entered") - F.col("exited")).over(so_far))
         .select("district_id", "status_name", DAY, "entered", "exited", active.alias("active"))
     )
@@ -80,7 +82,8 @@ def death_lags(reports: DataFrame, max_lag_days: int = 28) -> DataFrame:
     timeline = Window.partitionBy("province_id").orderBy(DAY)
     last_week = timeline.rowsBetween(1 - WEEK, 0)
     is_full = F.count("*").over(last_week) == WEEK
-    smoothed = fill_days(daily(reports, PROVINCE, new_cases(), deaths), ["province_id"], DAY, counts).select(
+    reported = daily(reports, PROVINCE, new_cases(), deaths)
+    smoothed = fill_days(reported, ["province_id"], DAY, counts).select(
         "province_id",
         DAY,
         F.when(is_full, F.sum("cases").over(last_week)).alias("cases"),
@@ -102,5 +105,5 @@ def death_lags(reports: DataFrame, max_lag_days: int = 28) -> DataFrame:
     )
 
 
-def _exits(status: str) -> Column:
-    return F.col(measure_of(status, RELEASED)) + F.col(measure_of(status, DIED))
+def _exits(status: str) -> str:
+    return f"{measure_of(status, RELEASED)} + {measure_of(status, DIED)}"

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, MEASURES, PROVINCE
+from starmart.functions.counts import totals
 from starmart.operators.aggregate import grouped_sum
 from starmart.operators.ranking import top_rows
 from starmart.operators.reshape import by_case
-from starmart.plans.reports import DAY, daily, measure_sums
+from starmart.plans.reports import DAY, daily
 from starmart.spec import MONTHLY
 
 
@@ -17,8 +18,8 @@ def leading_districts(reports: DataFrame, places: int = 5) -> DataFrame:
     ``share`` is a district's part of all positive district totals there. Ties go to the least code.
     """
     sums = grouped_sum(reports, [PROVINCE.key(), MONTHLY.period(DATE), DISTRICT.key()], MEASURES)
-    totals = by_case(sums, ["province_id", "month", "district_id"], MEASURES, total=F.col)
-    positive = totals.where(F.col("total") > 0)
+    long = by_case(sums, ["province_id", "month", "district_id"], MEASURES)
+    positive = long.where(F.col("total") > 0)
     contest = ["province_id", "month", "case_id"]
     leaders = top_rows(positive, contest, [F.desc("total"), "district_id"], places, "place")
     overall = positive.groupBy(*contest).agg(F.sum("total").alias("overall"))
@@ -32,14 +33,14 @@ def peaks(reports: DataFrame) -> DataFrame:
     """Find, per district and case type, the first case, the worst day and the halfway day."""
     so_far = Window.partitionBy("district_id").orderBy(DAY)
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = daily(reports, DISTRICT, *measure_sums()).select(
+    days = daily(reports, DISTRICT, *totals(MEASURES)).select(
         "*",
         *(F.sum(name).over(so_far).alias(f"{name}_so_far") for name in MEASURES),
         *(F.sum(name).over(ever).alias(f"{name}_total") for name in MEASURES),
         *(F.max(name).over(ever).alias(f"{name}_peak") for name in MEASURES),
     )
     per_district = days.groupBy("district_id").agg(*map(_milestones, MEASURES))
-    found = by_case(per_district, ["district_id"], MEASURES, milestones=F.col)
+    found = by_case(per_district, ["district_id"], MEASURES, milestones="{}")
     return found.select("district_id", "case_id", "milestones.*")
 
 

@@ -2,31 +2,37 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR, DATE, DISTRICT, MEASURES, PROVINCE, STATUS_MEASURES
+from starmart.functions.counts import totals
+from starmart.functions.text import literal
 from starmart.operators.aggregate import commonest, grouped_sum, without_nulls
 from starmart.operators.reshape import by_case, stack
 from starmart.plans.dimensions import case_dimension, join_cases
 from starmart.plans.facts import period_sums
-from starmart.plans.reports import measure_sums
 from starmart.session import checkpoint
 from starmart.spec import MONTHLY, YEARLY
 
+_CELL = ("area_level", "area_id", "time_grain", "period")
 _OUTCOME_COLUMNS = ("dikarantina", "diisolasi", "discarded", "meninggal", "sembuh")
 
 
 def all_grains(reports: DataFrame) -> DataFrame:
-    """Total every measure for the country, provinces and districts, by day, month, year and overall.
+    """Total each measure for country, provinces and districts, by day, month, year and overall.
 
     Only the daily totals are taken from the lake's rows; the rest come from its monthly sums.
     """
     rows = without_nulls(reports, DATE)
-    monthly = rows.groupBy(MONTHLY.period(DATE), PROVINCE.code, DISTRICT.code).agg(*measure_sums())
-    longer = {"month": F.col("month"), "year": YEARLY.period("month"), "all": F.lit("all")}
-    sums = _at_every_level(rows, {"day": F.col(DATE)}).union(_at_every_level(monthly, longer))
-    return by_case(sums, ["area_level", "area_id", "time_grain", "period"], MEASURES, total=F.col)
+    monthly = (
+        rows.groupBy(MONTHLY.period(DATE), PROVINCE.code, DISTRICT.code)
+        .agg(*totals(MEASURES))
+        .withColumn("year", YEARLY.period("month"))
+    )
+    longer = {"month": "month", "year": "year", "all": "'all'"}
+    sums = _at_every_level(rows, {"day": DATE}).union(_at_every_level(monthly, longer))
+    return by_case(sums, _CELL, MEASURES)
 
 
 def status_cross_table(reports: DataFrame) -> DataFrame:
@@ -34,9 +40,9 @@ def status_cross_table(reports: DataFrame) -> DataFrame:
 
     A cell is null where the feed has no such measure.
     """
-    blank = dict.fromkeys(_OUTCOME_COLUMNS, F.lit(None).cast("bigint"))
+    blank = dict.fromkeys(_OUTCOME_COLUMNS, "NULL")
     statuses = [
-        {"status_name": F.lit(status), **blank, **{d: F.col(m) for d, m in measures.items()}}
+        {"status_name": literal(status), **blank, **measures}
         for status, measures in STATUS_MEASURES.items()
     ]
     return stack(period_sums(reports, DISTRICT, MONTHLY), ["district_id", "month"], statuses)
@@ -51,7 +57,7 @@ def named_yearly_totals(reports: DataFrame) -> DataFrame:
     summary = checkpoint(
         without_nulls(reports, DATE)
         .groupBy(YEARLY.period(DATE), *CASE_STAR.area_columns)
-        .agg(F.count("*").alias("rows"), *measure_sums())
+        .agg(F.count("*").alias("rows"), *totals(MEASURES))
         .withColumnsRenamed({**PROVINCE.dimension_columns, **DISTRICT.dimension_columns})
     )
     labelled = grouped_sum(summary, ["year", "district_id"], MEASURES)
@@ -63,17 +69,17 @@ def named_yearly_totals(reports: DataFrame) -> DataFrame:
     for label, key in labels.items():
         labelled = labelled.join(commonest(summary, [key], [label], "rows"), key, "left")
     described = ["year", "district_id", *labels]
-    totals = by_case(labelled, described, MEASURES, total=F.col)
-    return join_cases(totals, case_dimension(reports), "case_id").select(
+    long = by_case(labelled, described, MEASURES)
+    return join_cases(long, case_dimension(reports), "case_id").select(
         *described, "status_name", "status_detail", "total"
     )
 
 
-def _at_every_level(rows: DataFrame, periods: Mapping[str, Column]) -> DataFrame:
-    areas = {"country": F.lit("all"), **{level.name: F.col(level.code) for level in CASE_STAR.levels}}
+def _at_every_level(rows: DataFrame, periods: Mapping[str, str]) -> DataFrame:
+    areas = {"country": "'all'", **{level.name: level.code for level in CASE_STAR.levels}}
     cells = [
-        {"area_level": F.lit(level), "area_id": area, "time_grain": F.lit(grain), "period": period}
+        dict(zip(_CELL, (literal(level), area, literal(grain), period)))
         for level, area in areas.items()
         for grain, period in periods.items()
     ]
-    return grouped_sum(stack(rows, MEASURES, cells), list(cells[0]), MEASURES)
+    return grouped_sum(stack(rows, MEASURES, cells), _CELL, MEASURES)

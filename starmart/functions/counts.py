@@ -1,9 +1,13 @@
 """Counts as exact 64-bit integers, and arithmetic on them that neither rounds nor overflows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
+from starmart.functions.text import quoted
+
 PER_INHABITANTS = 100_000
 
 _LONG_DIGITS = 19
@@ -28,24 +32,20 @@ def whole_number(text: Column) -> Column:
     )
 
 
-def as_count(value: Column, data_type: DataType) -> Column:
-    """Return the value as a bigint, or null if it is missing or no whole 64-bit number."""
-    if isinstance(data_type, IntegralType):
-        return value.cast("bigint")
-    if isinstance(data_type, (FloatType, DoubleType)):
-        fits = (value >= -(2.0**63)) & (value < 2.0**63) & (value == F.rint(value))
-        return F.when(fits, value.try_cast("bigint"))
-    return whole_number(value.cast("string"))
-
+def as_count(name: str, data_type: DataType) -> tuple[Column, Column]:
+    """Return a column as a bigint count, and whether it holds something that is no count.
 
-def is_bad_count(value: Column, data_type: DataType) -> Column:
-    """Tell whether a value is present but no count. Null and NaN are merely missing."""
+    Null and NaN are merely missing. Anything else that is no whole 64-bit number is bad.
+    """
+    value = quoted(name)
     if isinstance(data_type, IntegralType):
-        return F.lit(False)
-    present = value.isNotNull()
+        return F.col(value).cast("bigint"), F.lit(False)
     if isinstance(data_type, (FloatType, DoubleType)):
-        present &= ~F.isnan(value)
-    return present & as_count(value, data_type).isNull()
+        fits = f"{value} = rint({value}) AND {value} >= -pow(2, 63) AND {value} < pow(2, 63)"
+        count = F.expr(f"if({fits}, cast({value} AS bigint), NULL)")
+        return count, F.expr(f"({fits} OR isnan({value})) IS FALSE")
+    count = whole_number(F.col(value).cast("string"))
+    return count, F.isnotnull(value) & count.isNull()
 
 
 def total(counts: Column | str, where: Column | None = None) -> Column:
@@ -54,6 +54,12 @@ def total(counts: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counts if where is None else F.when(where, counts)), F.lit(0))
 
 
+def totals(names: Iterable[str], weight: str | None = None) -> list[Column]:
+    """Return the ``total`` of each column under its own name, rows counting ``weight`` times."""
+    times = f" * {quoted(weight)}" if weight else ""
+    return [F.expr(f"coalesce(sum({name}{times}), 0) AS {name}") for name in map(quoted, names)]
+
+
 def widened(count: Column) -> Column:
     """Return the count in a type that can hold the exact product of two counts."""
     return count.cast(f"decimal({_LONG_DIGITS}, 0)")

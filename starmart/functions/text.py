@@ -11,6 +11,11 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Write text as a SQL string literal."""
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def split_status(status: Column | str) -> tuple[Column, Column]:
     """Split a measure's name at its first underscore. Without one, the detail is null."""
     parts = F.split(status, "_", 2)

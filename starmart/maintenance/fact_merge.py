@@ -14,7 +14,7 @@ from starmart.spec import AreaLevel, StarSpec, TimeGrain, fact_schema
 
 
 class MergedFact:
-    """One fact table, whose rows also tell the batches they were ``inserted_in`` and ``changed_in``.
+    """A fact table whose rows also tell the batches they were ``inserted_in`` and ``changed_in``.
 
     Unlike after a full refresh, its ids are durable: new rows are numbered after the existing ones.
     """
@@ -24,7 +24,8 @@ class MergedFact:
     ) -> None:
         self._shape = (level, grain, spec)
         self._group = [level.id_column, grain.column]
-        schema = fact_schema(level, grain).add("inserted_in", LongType()).add("changed_in", LongType())
+        schema = fact_schema(level, grain)
+        schema.add("inserted_in", LongType()).add("changed_in", LongType())
         self._table = KeyedTable(namespace, level.fact(grain), schema, [*self._group, "case_id"])
 
     def read(self) -> DataFrame:
@@ -36,7 +37,7 @@ class MergedFact:
 
         Only the batch is summed, and only the fact rows that it changes are written.
         """
-        level, _, spec = self._shape
+        level, grain, spec = self._shape
         sums = period_sums(typed_lake(reports, spec, [level.code]), *self._shape)
         if not self._table.live_batches(before=batch_id):
             self._store(self._inserts(sums, 0, batch_id), batch_id)
@@ -45,9 +46,10 @@ class MergedFact:
         sums = checkpoint(sums)
         stored = self._table.before(batch_id)
         (last_id,) = stored.agg(F.max("id")).first()
-        as_stored = {level.id_column: F.col(level.id_column).cast("string")}
+        # Codes are stored as text, but new rows are numbered in the order of their own type.
+        area_text = F.col(level.id_column).cast("string")
         updates = (
-            unnumbered_fact(sums.withColumns(as_stored), *self._shape)
+            unnumbered_fact(sums.withColumn(level.id_column, area_text), *self._shape)
             .withColumnRenamed("total", "added")
             .where(F.col("added") != 0)
             .join(stored, self._table.keys)
@@ -55,7 +57,7 @@ class MergedFact:
             .drop("added", "changed_in")
         )
         known = stored.where(F.col("case_id") == 1).select(*self._group).toDF("area", "period")
-        is_known = [F.col(key).cast("string") == F.col(old) for key, old in zip(self._group, known.columns)]
+        is_known = (area_text == F.col("area")) & (F.col(grain.column) == F.col("period"))
         inserts = self._inserts(sums.join(known, is_known, "left_anti"), last_id, batch_id)
         self._store(updates.unionByName(inserts), batch_id)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.ranking import keep_first
-from starmart.plans.ingest import GrowingLake, unpacked_once
+from starmart.plans.ingest import append_to_lake, unpacked_once
 from starmart.session import checkpoint, checkpoint_and_count
 from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
@@ -32,12 +32,12 @@ def ingest_new_files(documents: DataFrame, namespace: Namespace, lake_table: str
     """
     documents = documents.select(*FILE_COLUMNS, "body")
     ledger = ledger_table(namespace, lake_table)
-    lake = GrowingLake(namespace, lake_table, documents)
     run_no = max(ledger.batches(), default=0) + 1
     taken = ledger.read().where(F.col(BATCH) < run_no)
 
     # Ids and times are enough to bound the new files, so that older bodies are not even read.
-    (oldest,) = documents.join(taken, "file_id", "left_anti").agg(F.min("fetched_at").cast("string")).first()
+    waiting = documents.join(taken, "file_id", "left_anti")
+    (oldest,) = waiting.agg(F.min("fetched_at").cast("string")).first()
     if oldest is None:
         return 0
     recent = documents.where(F.col("fetched_at") >= oldest)
@@ -45,9 +45,10 @@ def ingest_new_files(documents: DataFrame, namespace: Namespace, lake_table: str
 
     is_accepted = F.col("verdict") == OK
     with unpacked_once(recent.join(files.select("file_id", "is_repeat"), "file_id")) as unpacked:
-        lake.append(unpacked.where(~(is_accepted & F.col("is_repeat"))), run_no)
+        unrepeated = unpacked.where(~(is_accepted & F.col("is_repeat")))
+        append_to_lake(unrepeated, namespace, lake_table, run_no)
         rejected = unpacked.where(~is_accepted).select("file_id", "verdict")
-        stored = lake.read().where(F.col(BATCH) == run_no).groupBy("file_id").count()
+        stored = namespace.read(lake_table).where(F.col(BATCH) == run_no).groupBy("file_id").count()
         outcome = (
             F.when(F.isnotnull("verdict"), "rejected")
             .when(F.col("is_repeat"), "repeat")

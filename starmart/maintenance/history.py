@@ -13,7 +13,7 @@ _STATE = ["province_id", "district_name"]
 
 
 def current_districts(reports: DataFrame) -> DataFrame:
-    """Return one row per district code, with the last province and the last name received for it."""
+    """Return one row per district code, with the last province and name received for it."""
     variants = (
         without_nulls(reports, DISTRICT.code)
         .withColumnsRenamed(DISTRICT.dimension_columns)
@@ -57,7 +57,7 @@ def total_vintages(reports: DataFrame) -> DataFrame:
     arrivals = grouped_sum(reports, [PROVINCE.key(), MONTHLY.period(DATE), known_on], MEASURES)
     figure = ["province_id", "month", "case_id"]
     all_days = Window.partitionBy(*figure)
-    return by_case(arrivals, ["province_id", "month", "known_on"], MEASURES, added=F.col).select(
+    return by_case(arrivals, ["province_id", "month", "known_on"], MEASURES, added="{}").select(
         *figure,
         "known_on",
         "added",

@@ -34,7 +34,7 @@ def incremental_file_ingest(
 def incremental_fact_merge(
     spark: SparkSession, folder: str, cutoff: date = date(2022, 2, 1)
 ) -> DataFrame:
-    """Store the monthly district fact, merge the later reports, and say what that did to each row."""
+    """Store the monthly district fact, merge the later reports, and tell each row's outcome."""
     reports = read_table(spark, folder, "case_reports")
     fact = MergedFact(scratch_namespace(spark, "star"), DISTRICT, MONTHLY)
     fact.merge(reports.where(received_before(cutoff)), batch_id=1)

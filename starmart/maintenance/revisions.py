@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, LOAD_COLUMNS, MEASURES
-from starmart.functions.counts import total
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import by_case
@@ -34,7 +33,9 @@ def current_reports(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     return unrevised.select(*columns).union(last.where(~F.col("withdrawn")).select(*columns))
 
 
-def store_current_reports(reports: DataFrame, revisions: DataFrame, store: Store, table: str) -> None:
+def store_current_reports(
+    reports: DataFrame, revisions: DataFrame, store: Store, table: str
+) -> None:
     """Replace the table of current reports. It depends only on the lake and the whole log."""
     store.create()
     store.replace_lake(table, current_reports(reports, revisions))
@@ -60,13 +61,7 @@ def fact_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(*(_side_total(side, name) for side in ("old", "new") for name in MEASURES))
     )
-    totals = by_case(
-        sums,
-        group,
-        MEASURES,
-        old_total=lambda name: F.col(f"old_{name}"),
-        new_total=lambda name: F.col(f"new_{name}"),
-    )
+    totals = by_case(sums, group, MEASURES, old_total="old_{}", new_total="new_{}")
     old, new = F.col("old_total"), F.col("new_total")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     delta = F.zeroifnull(new) - F.zeroifnull(old)
@@ -77,4 +72,4 @@ def fact_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def _side_total(side: str, measure: str) -> Column:
     """Sum a measure over one side's rows; null if the group has no row on that side."""
-    return F.when(F.bool_or(side), total(measure, where=F.col(side))).alias(f"{side}_{measure}")
+    return F.expr(f"sum(if({side}, coalesce({measure}, 0), NULL)) AS {side}_{measure}")

@@ -2,19 +2,22 @@
 
 import itertools
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT
+from starmart.models.fitting import DECIMALS
 from starmart.plans.reports import dated, new_cases
-from starmart.session import checkpoint, checkpoint_and_count
+from starmart.session import checkpoint, checkpoint_and_count, run_together
 from starmart.spec import MONTHLY
 
 _CURVES_PER_TASK = 200_000
+_STARTS = 3
 _MAX_ITERATIONS = 200
+_TOLERANCE = 1e-5
 
 
 def cluster_curves(reports: DataFrame, clusters: int = 6) -> DataFrame:
@@ -36,8 +39,9 @@ def cluster_curves(reports: DataFrame, clusters: int = 6) -> DataFrame:
         .sortWithinPartitions("curve")
         .withColumn("features", array_to_vector("curve"))
     )
-    for attempt in itertools.count():
-        model = _k_means(clusters, attempt).fit(points)
+    starts = itertools.count()
+    while True:
+        model = _best_k_means(points, clusters, list(itertools.islice(starts, _STARTS)))
         assigned = model.transform(curves.withColumn("features", array_to_vector("curve")))
         mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
         means, filled = checkpoint_and_count(assigned.groupBy("cluster_no").agg(mean))
@@ -58,7 +62,7 @@ def _monthly_shares(reports: DataFrame) -> DataFrame:
     )
     months = monthly.agg(F.sort_array(F.collect_set("month"))).scalar()
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "cases")))
-    shares = F.transform("months", lambda month: F.zeroifnull(F.col("by_month")[month]) / F.col("cases"))
+    shares = F.transform("months", lambda m: F.zeroifnull(F.col("by_month")[m]) / F.col("cases"))
     return (
         monthly.groupBy("district_id")
         .agg(F.sum("cases").alias("cases"), by_month.alias("by_month"))
@@ -67,17 +71,25 @@ def _monthly_shares(reports: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(clusters: int, attempt: int) -> KMeans:
-    """The usual start can find too few centres; a random one among distinct curves cannot."""
-    return KMeans(
-        k=clusters,
-        initMode="k-means||" if attempt == 0 else "random",
-        seed=attempt,
-        maxIter=_MAX_ITERATIONS,
-        tol=0.0,
-        weightCol="count",
-        predictionCol="cluster_no",
-    )
+def _best_k_means(points: DataFrame, clusters: int, seeds: list[int]) -> KMeansModel:
+    """Fit from several random starts side by side, and keep the tightest result.
+
+    Starts that favour far points would spend clusters on single districts with one odd report.
+    """
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(
+            k=clusters,
+            initMode="random",
+            seed=seed,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+            weightCol="count",
+            predictionCol="cluster_no",
+        ).fit(points)
+
+    models = run_together(points.sparkSession, fit, seeds)
+    return min(models, key=lambda model: round(model.summary.trainingCost, DECIMALS))
 
 
 def _distance(one: str, other: str) -> Column:

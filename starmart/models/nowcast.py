@@ -38,10 +38,13 @@ def nowcast_weeks(reports: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
         )
     )
     is_settled = F.date_add("week_start", WEEK) <= F.lit(test_from - _SETTLING_TIME)
-    late, prompt = (F.sum(F.when(is_settled, F.col(c)).otherwise(0)) for c in ("late_rows_seen", "prompt_rows"))
+    late = F.sum(F.col("late_rows_seen") * is_settled.cast("int"))
+    prompt = F.sum(F.col("prompt_rows") * is_settled.cast("int"))
     national = weekly.agg(F.zeroifnull(ratio(late, prompt))).scalar()
     province = Window.partitionBy("province_id")
-    late_per_prompt = (F.col("late") + national * _NATIONAL_WEIGHT) / (F.col("prompt") + _NATIONAL_WEIGHT)
+    late_per_prompt = ratio(
+        F.col("late") + national * _NATIONAL_WEIGHT, F.col("prompt") + _NATIONAL_WEIGHT
+    )
     estimate = F.col("known") + F.col("known_level") * late_per_prompt
     return (
         weekly.withColumns({"late": late.over(province), "prompt": prompt.over(province)})

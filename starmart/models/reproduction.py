@@ -47,6 +47,7 @@ def estimate_reproduction(
     Only rows received by the end of ``as_of`` are used; by default that is the last arrival.
     ``r_low`` and ``r_high`` bound a 95% interval, which is widened where counts scatter more than
     Poisson counts would. All three are null in an area's first days and where cases are too few.
+    Corrections and typing errors (see ``plausible``) are left out of ``cases``.
     """
     arrival, day = F.col("received_at").cast("date"), exact_date(F.col(DATE))
     if as_of is not None:
@@ -71,10 +72,17 @@ def _with_weekday_effect(days: DataFrame) -> DataFrame:
     """Compare each weekday's cases with the mean of the weeks centred on it, area by area."""
     centred = Window.partitionBy(*AREA).orderBy(DAY).rowsBetween(-(WEEK // 2), WEEK // 2)
     same_weekday = Window.partitionBy(*AREA, "weekday")
-    seen, usual = (F.sum(name).over(same_weekday) + _WEEKDAY_SMOOTHING for name in ("cases", "usual"))
-    return days.withColumns(
-        {"usual": F.avg("cases").over(centred), "weekday": F.weekday(DAY)}
-    ).withColumn("weekday_effect", seen / usual)
+    seen, usual = (
+        F.sum(F.col(name) * F.col("is_whole_week").cast("int")).over(same_weekday)
+        for name in ("cases", "week_mean")
+    )
+    weeks = {
+        "week_mean": F.avg("cases").over(centred),
+        "is_whole_week": F.count("*").over(centred) == WEEK,
+        "weekday": F.weekday(DAY),
+    }
+    effect = (seen + _WEEKDAY_SMOOTHING) / (usual + _WEEKDAY_SMOOTHING)
+    return days.withColumns(weeks).withColumn("weekday_effect", effect)
 
 
 def _arrival_shares(rows: DataFrame, today: Column) -> DataFrame:

@@ -62,8 +62,10 @@ def _smoothed(reports: DataFrame, reach: int, errors: float) -> DataFrame:
     around = Window.partitionBy(*AREA).orderBy("day_no").rangeBetween(-reach, reach)
     level, spread = F.col("level"), F.col("mean_square") - F.col("level") ** 2
     # Counts vary at least as much as Poisson counts do, even if a few days happen to agree.
-    margin = errors * F.sqrt(F.greatest(spread, level + 1) / F.greatest(F.col("days") - 1, F.lit(1)))
-    point = F.struct(DAY, "cases", level, (level - margin).alias("low"), (level + margin).alias("high"))
+    variance = F.greatest(spread, level + 1)
+    margin = errors * F.sqrt(variance / F.greatest(F.col("days") - 1, F.lit(1)))
+    bounds = (level - margin).alias("low"), (level + margin).alias("high")
+    point = F.struct(DAY, "cases", level, *bounds)
     return (
         without_nulls(days, "cases")
         .withColumn("day_no", F.unix_date(DAY))
@@ -85,9 +87,12 @@ def _turning_points(points: Column, min_ratio: float) -> Column:
     def state(extreme: Column, turns: Column) -> Column:
         return F.struct(extreme.alias("extreme"), turns.alias("turns"))
 
+    def with_extreme(so_far: Column) -> Column:
+        return F.array_append(so_far["turns"], so_far["extreme"])
+
     def step(so_far: Column, point: Column) -> Column:
         extreme, turns = so_far["extreme"], so_far["turns"]
-        turned, extended = state(point, F.array_append(turns, extreme)), state(point, turns)
+        turned, extended = state(point, with_extreme(so_far)), state(point, turns)
         rising = (
             F.when(point["high"] * min_ratio < extreme["low"], turned)
             .when(point["low"] > extreme["low"], extended)
@@ -101,7 +106,7 @@ def _turning_points(points: Column, min_ratio: float) -> Column:
         return F.when(F.size(turns) % 2 == 1, rising).otherwise(falling)
 
     start = state(F.get(points, 0), F.slice(points, 1, 0))
-    return F.aggregate(points, start, step, lambda last: F.array_append(last["turns"], last["extreme"]))
+    return F.aggregate(points, start, step, with_extreme)
 
 
 def _at_foot(point: Column, trough: str) -> Column:

@@ -43,8 +43,9 @@ def forecast_cases(reports: DataFrame, test_from: date = TEST_FROM) -> DataFrame
         F.log1p("actual"),
         weight=sum(F.exp(name) for name, (signal, _) in _LAGGED.items() if signal == "level"),
     )
-    bounded = F.least(F.greatest(F.coalesce(log_cases, "level_1"), F.lit(0.0)), F.log(F.lit(2.0**63)))
-    return panel.where(~is_past).select(*_TIMELINE, "actual", F.expm1(bounded).alias("forecast"))
+    cases = F.expm1(F.coalesce(log_cases, "level_1"))
+    forecast = F.least(F.greatest(cases, F.lit(0.0)), F.lit(2.0**63))
+    return panel.where(~is_past).select(*_TIMELINE, "actual", forecast.alias("forecast"))
 
 
 def surge_chances(

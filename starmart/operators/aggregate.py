@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.counts import total
+from starmart.functions.counts import totals
 from starmart.operators.ranking import keep_first
 
 
@@ -18,8 +18,7 @@ def without_nulls(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 def grouped_sum(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
     """Sum each value per key. Rows with a null key are left out, and only nulls sum to 0."""
-    sums = [total(value).alias(value) for value in values]
-    return without_nulls(rows, *keys).groupBy(*keys).agg(*sums)
+    return without_nulls(rows, *keys).groupBy(*keys).agg(*totals(values))
 
 
 def commonest(

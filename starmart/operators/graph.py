@@ -1,26 +1,35 @@
-"""Graph searches as loops of joins and aggregations, with no limit on path length.
+"""Graph searches with no limit on path length, as loops of shuffles with reliable checkpoints.
 
-Every pass ends in a reliable checkpoint, and only a row count leaves the executors. Minima are
-combined inside each task first, and joins read plain shuffles, so adaptive execution can split
-the edges of a hub over many tasks.
+One shuffle per hop would make long paths unaffordable. The two searches therefore cut the sorted
+edge list into blocks of bounded size, and a task follows paths as far as they go inside its block.
+Spark joins the results across blocks, and only a row count leaves the executors. A hub's edges
+simply span several blocks. The task functions are closures, which travel with the job.
 """
 
-from functools import reduce
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.numbering import number_rows
+from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
 from starmart.session import checkpoint, checkpoint_and_count
 
-_HOPS_PER_CHECKPOINT = 4
+EDGES_PER_BLOCK = 200_000
+
+_LABEL = ["layer", "node", "hops", "source"]
+_NO_BLOCK = -1
 
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Return each (src, dst) edge once in each direction, without loops or null ends."""
-    src, dst = F.col("src"), F.col("dst")
-    directions = [{"src": src, "dst": dst}, {"src": dst, "dst": src}]
-    return stack(edges.where(src != dst), [], directions).distinct()
+    directions = [{"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"}]
+    return stack(edges.where("src != dst"), [], directions).distinct()
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -29,8 +38,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns (node, target) for the chains that end; nodes in or leading into a loop are left out.
     Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes.
     """
-    state = checkpoint(links.select("node", "target", F.lit(False).alias("ended")))
-    ended = 0
+    state, ended = links.select("node", "target", F.lit(False).alias("ended")), 0
     while True:
         ahead = state.toDF("target", "next_target", "next_ended")
         jumped = state.join(ahead, "target", "left").select(
@@ -45,80 +53,94 @@ def chain_ends(links: DataFrame) -> DataFrame:
         ended = now_ended
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label the ends of bigint (src, dst) edges as (node, component); a component is some member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into whichever of itself and its neighbours has the least hash. The graph shrinks by a
-    constant factor whatever its shape, so the passes are logarithmic in number.
+    Each pass shrinks whatever is connected inside a block to its member of least hash, and links
+    the pieces that share a node. With a new hash in every pass the graph shrinks by a constant
+    factor whatever its shape (randomised contraction), so the passes are logarithmic in number.
     """
-    edges, remaining = checkpoint_and_count(undirected(edges))
-    labels = edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).limit(0)
     merges = []
-    while remaining:
-        merge = checkpoint(_least_hashed_neighbour(edges, seed=len(merges)))
-        merges.append(merge)
-        contracted = (
-            edges.where(F.col("src") < F.col("dst"))
-            .join(merge.toDF("src", "new_src"), "src")
-            .join(merge.toDF("dst", "new_dst"), "dst")
-            .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
-        )
-        edges, remaining = checkpoint_and_count(undirected(contracted))
+    while True:
+        edges, edge_count = checkpoint_and_count(undirected(edges))
+        block_count = max(math.ceil(edge_count / edges_per_block), 1)
+        blocks = edges.repartitionByRange(block_count, "src", "dst")
+        labels = _components_within_blocks(blocks, seed=len(merges))
+        if block_count == 1:
+            break
+        pieces = checkpoint(labels)
+        merges.append(checkpoint(pieces.groupBy("node").agg(F.min("component").alias("into"))))
+        edges = pieces.join(merges[-1], "node").select("component", "into").toDF("src", "dst")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("into", "component"), "into", "left").select(
+        labels = merge.join(checkpoint(labels).toDF("into", "component"), "into", "left").select(
             "node", F.coalesce("component", "into").alias("component")
         )
     return labels
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search outward from (layer, node) sources, all layers at once over the same graph.
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """Search along (src, dst) edges from (layer, node) sources; layers are separate searches.
 
-    ``edges`` is the output of ``undirected``. Returns (layer, node, hops, source) for every node
-    that can be reached; among equally near sources the least wins.
+    Returns (layer, node, hops, source) for every node that can be reached; among equally near
+    sources the least wins. A pass searches only the blocks that a better label has just reached,
+    so there are as many passes as a shortest path changes blocks.
     """
-    steps = checkpoint(
-        edges.select("src", "dst", F.lit(1).alias("length")).union(
-            edges.select("src")
-            .union(sources.select("node"))
-            .distinct()
-            .select("src", F.col("src").alias("dst"), F.lit(0))
-        )
-    )
-    # A node's age is the number of hops taken since it was reached. On an undirected graph the
-    # frontier can only lead back to ages 0 and 1, so older nodes are set aside for good.
-    recent = sources.select(
-        "layer", "node", F.lit(0).alias("hops"), F.col("node").alias("source"), F.lit(0).alias("age")
-    )
-    settled = []
+    numbered = number_rows(edges, ["src", "dst"], "edge_no", first=0)
+    blocks = numbered.selectExpr("src", "dst", f"edge_no div {edges_per_block} AS block")
+    exits = blocks.select(F.col("src").alias("node"), "block").distinct()
+    no_block = F.lit(_NO_BLOCK).alias("found_in")
+    best = sources.selectExpr("layer", "node", "0 AS hops", "node AS source")
+    improved = best.select("*", no_block)
     while True:
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            recent = _hop(recent, steps)
-        reached, frontier = checkpoint_and_count(recent, F.col("age") == 0)
-        if not frontier:
-            return reduce(DataFrame.union, settled, reached).drop("age")
-        settled.append(reached.where(F.col("age") > 1))
-        recent = reached.where(F.col("age") <= 1)
-
-
-def _least_hashed_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    own_hash, neighbour_hash = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    least = F.when(F.min(neighbour_hash) < own_hash, F.min_by("dst", neighbour_hash))
-    return edges.groupBy("src").agg(F.coalesce(least, "src")).toDF("node", "into")
-
-
-def _hop(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    """Move the frontier one hop. Steps of length 0 carry over the nodes already reached."""
-    stays = F.col("length") == 0
-    offer = F.struct(
-        (F.col("hops") + F.col("length")).alias("hops"),
-        "source",
-        F.when(stays, F.col("age") + 1).otherwise(0).alias("age"),
-    )
-    return (
-        reached.join(steps, (F.col("node") == F.col("src")) & (stays | (F.col("age") == 0)))
-        .groupBy("layer", F.col("dst").alias("node"))
-        .agg(F.min(offer).alias("best"))
-        .select("layer", "node", "best.*")
-    )
+        onward = improved.join(exits, "node").where("block != found_in").select(*_LABEL, "block")
+        seeds, seed_count = checkpoint_and_count(onward)
+        if not seed_count:
+            return best
+        # A label that is already known sorts first, so finding it again is no improvement.
+        offers = best.select("*", no_block).union(_search_within_blocks(seeds, blocks))
+        merged = checkpoint(keep_first(offers, ["layer", "node"], ["hops", "source", "found_in"]))
+        best, improved = merged.select(*_LABEL), merged.where(F.col("found_in") != _NO_BLOCK)
+
+
+def _components_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+                kept, merged = sorted(map(root, ends), key=lambda node: (hash((seed, node)), node))
+                parent[merged] = kept
+        if parent:
+            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+
+    return blocks.mapInArrow(union_find, "node bigint, component bigint")
+
+
+def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
+    def dijkstra(starts: pa.Table, edges: pa.Table) -> pa.Table:
+        onward = defaultdict(list)
+        for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+            onward[src].append(dst)
+        queue = sorted(zip(*(starts[name].to_pylist() for name in ("hops", "source", "node"))))
+        (group,), found = starts.slice(0, 1).to_pylist(), {}
+        while queue:
+            hops, source, node = heapq.heappop(queue)
+            if node not in found:
+                found[node] = {**group, "node": node, "hops": hops, "source": source}
+                for neighbour in onward[node]:
+                    if neighbour not in found:
+                        heapq.heappush(queue, (hops + 1, source, neighbour))
+        return pa.Table.from_pylist(list(found.values()), starts.schema)
+
+    searches = seeds.select("layer", "block").distinct().toDF("edge_layer", "edge_block")
+    edges = blocks.join(searches, F.col("block") == F.col("edge_block")).drop("block")
+    grouped = seeds.groupBy("layer", "block").cogroup(edges.groupBy(*searches.columns))
+    return grouped.applyInArrow(dijkstra, seeds.schema)

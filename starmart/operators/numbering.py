@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint
+from starmart.session import checkpoint, partition_count
 
 
 def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -41,6 +41,8 @@ def number_rows(
 
 def _range_shift(ranges: DataFrame, counter: str, first: int) -> Column:
     """Return what must be added to each range's own counter to give the overall number."""
+    if partition_count(ranges) <= 1:
+        return F.lit(first)
     sizes = sorted(ranges.groupBy("_range").agg(F.min(counter), F.count("*")).collect())
     shifts = [0] * (sizes[-1]["_range"] + 1 if sizes else 0)
     for index, lowest, size in sizes:

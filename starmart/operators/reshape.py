@@ -1,34 +1,39 @@
 """Wide rows to long rows. Jobs sum first and reshape last, so that shuffles carry wide rows."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import quoted
+
 
 def stack(
-    rows: DataFrame, keep: Sequence[Column | str], variants: Iterable[Mapping[str, Column]]
+    rows: DataFrame, keep: Sequence[Column | str], variants: Sequence[Mapping[str, object]]
 ) -> DataFrame:
-    """Turn each row into one row per variant: the kept columns, then the variant's columns."""
-    structs = [
-        F.struct(*(value.alias(name) for name, value in variant.items())) for variant in variants
-    ]
-    return rows.select(*keep, F.inline(F.array(*structs)))
+    """Turn each row into one row per variant: the kept columns, then the variant's columns.
+
+    A variant maps column names to SQL expressions, and all variants have the same columns.
+    """
+    names = list(variants[0])
+    structs = (
+        f"struct({', '.join(f'{variant[name]} AS {quoted(name)}' for name in names)})"
+        for variant in variants
+    )
+    return rows.select(*keep, F.expr(f"inline(array({', '.join(structs)}))"))
 
 
 def by_case(
-    rows: DataFrame,
-    keep: Sequence[Column | str],
-    measures: Sequence[str],
-    **values: Callable[[str], Column],
+    rows: DataFrame, keep: Sequence[Column | str], measures: Sequence[str], **values: str
 ) -> DataFrame:
     """Turn each row into one row per measure, numbered from 1 in ``case_id``. Nulls keep a row.
 
-    Each keyword names an output column and builds it from a measure's name, so ``total=F.col`` is
-    a plain unpivot.
+    By default a measure's column becomes ``total``. Keywords name other output columns and the
+    pattern of their input columns: ``so_far="{}_running"`` reads ``<measure>_running``.
     """
-    variants = (
-        {"case_id": F.lit(case_id), **{name: build(measure) for name, build in values.items()}}
+    patterns = values or {"total": "{}"}
+    variants = [
+        {"case_id": case_id, **{name: quoted(p.format(measure)) for name, p in patterns.items()}}
         for case_id, measure in enumerate(measures, start=1)
-    )
+    ]
     return stack(rows, keep, variants)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR
 from starmart.errors import refusals_as_input_errors
-from starmart.functions.counts import total
+from starmart.functions.counts import totals
 from starmart.operators.aggregate import grouped_sum
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import by_case
@@ -33,7 +33,7 @@ def build_fact(
         sums = (
             rows.where(refusing_undated(spec, keep=F.isnotnull(level.code)))
             .groupBy(level.key(), grain.period(spec.date))
-            .agg(*(total(measure).alias(measure) for measure in spec.measures))
+            .agg(*totals(spec.measures))
         )
     with refusals_as_input_errors():
         return number_fact(sums, level, grain, spec)
@@ -50,8 +50,8 @@ def unnumbered_fact(
     sums: DataFrame, level: AreaLevel, grain: TimeGrain, spec: StarSpec = CASE_STAR
 ) -> DataFrame:
     """Lay out ``period_sums`` as a fact without ids."""
-    totals = by_case(sums, [level.id_column, grain.column], spec.measures, total=F.col)
-    return totals.select(level.id_column, "case_id", grain.column, "total")
+    long = by_case(sums, [level.id_column, grain.column], spec.measures)
+    return long.select(level.id_column, "case_id", grain.column, "total")
 
 
 def number_fact(
@@ -64,7 +64,7 @@ def number_fact(
     """Lay out ``period_sums`` as a fact whose ids follow ``after_id`` without gaps."""
     keys = [grain.column, level.id_column]
     groups = number_rows(sums, keys, "_group", first=0)
-    return by_case(groups, ["_group", *keys], spec.measures, total=F.col).select(
+    return by_case(groups, ["_group", *keys], spec.measures).select(
         (F.col("_group") * len(spec.measures) + F.col("case_id") + after_id).alias("id"),
         F.col(level.id_column).cast("string"),
         "case_id",

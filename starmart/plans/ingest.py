@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
 from starmart.functions.counts import whole_number
-from starmart.functions.text import names_where
 from starmart.session import cached, run_together
 from starmart.sources.base import Store
 from starmart.sources.batches import AppendTable
@@ -51,20 +50,21 @@ def unpack(documents: DataFrame) -> DataFrame:
     ``bad_counts`` names the measures that hold anything but a whole number; such a record is
     also kept as it came, in ``record``.
     """
-    fields = F.col("fields")
-    faults = {name: fields[name].isNotNull() & F.isnull(name) for name in COUNT_COLUMNS}
-    typed = {
-        **{name: fields[name] for name in TEXT_COLUMNS},
-        **{name: whole_number(F.col(name)) for name in COUNT_COLUMNS},
-        EXTRA_FIELDS: F.map_filter(fields, lambda name, _: ~name.isin(*LOAD_COLUMNS)),
-    }
+    fields, names = F.col("fields"), F.lit(list(COUNT_COLUMNS))
+    texts, counts = F.col("_texts"), F.col("_counts")
+    bad_names = F.filter(names, lambda _, i: texts[i].isNotNull() & counts[i].isNull())
+    extras = F.map_filter(fields, lambda name, _: ~name.isin(*LOAD_COLUMNS))
     return (
         record_fields(documents)
-        .withColumns({name: fields[name] for name in COUNT_COLUMNS})
-        .withColumns(typed)
-        .withColumn("bad_counts", names_where(faults))
-        .withColumn("record", F.when(is_bad_record(), F.to_json(fields)))
-        .drop("fields")
+        .withColumn("_texts", F.transform(names, lambda name: fields[name]))
+        .withColumn("_counts", F.transform(texts, whole_number))
+        .withColumns({"bad_counts": F.array_join(bad_names, ","), EXTRA_FIELDS: extras})
+        .selectExpr(
+            "* EXCEPT (fields, _texts, _counts)",
+            *(f"fields['{name}'] AS {name}" for name in TEXT_COLUMNS),
+            *(f"_counts[{index}] AS {name}" for index, name in enumerate(COUNT_COLUMNS)),
+            "if(bad_counts != '', to_json(fields), NULL) AS record",
+        )
     )
 
 
@@ -92,7 +92,10 @@ def quarantine_tables(unpacked: DataFrame, lake_table: str) -> dict[str, DataFra
     records = unpacked.where(is_bad_record()).select(
         *FILE_COLUMNS, "record_no", "bad_counts", "record"
     )
-    return {f"{lake_table}_rejected_documents": documents, f"{lake_table}_rejected_records": records}
+    return {
+        f"{lake_table}_rejected_documents": documents,
+        f"{lake_table}_rejected_records": records,
+    }
 
 
 def ingest(source: DataFrame | str | PathLike, lake: Store, lake_table: str) -> None:
@@ -113,36 +116,18 @@ def extra_field(lake: DataFrame, name: str) -> Column:
     return (F.col(name) if name in lake.columns else F.col(EXTRA_FIELDS)[name]).alias(name)
 
 
-class GrowingLake:
-    """A lake and its quarantine that grow batch by batch.
+def append_to_lake(unpacked: DataFrame, lake: Namespace, lake_table: str, batch_id: int) -> None:
+    """Store a batch of unpacked documents in the lake and its quarantine; a repeat replaces it.
 
-    Its columns never change, because all extra record fields stay in ``extra_fields``.
+    The columns of such a lake never change, because all extra fields stay in ``extra_fields``.
     """
+    outputs = {lake_table: accepted_records(unpacked), **quarantine_tables(unpacked, lake_table)}
 
-    def __init__(self, namespace: Namespace, lake_table: str, documents: DataFrame) -> None:
-        """Create whatever is absent, with the column types that ``documents`` would give."""
-        self.lake_table = lake_table
-        outputs = self._outputs(unpack(documents))
-        self._tables = {
-            name: AppendTable(namespace, name, rows.schema) for name, rows in outputs.items()
-        }
-
-    def append(self, unpacked: DataFrame, batch_id: int) -> None:
-        """Store a batch of unpacked documents, in place of any earlier attempt at that batch."""
-        outputs = self._outputs(unpacked)
-        run_together(
-            unpacked.sparkSession,
-            lambda name: self._tables[name].append(outputs[name], batch_id),
-            outputs,
-        )
-
-    def read(self) -> DataFrame:
-        """Return the lake's records, each with its ``file_id`` and ``batch_id``."""
-        return self._tables[self.lake_table].read()
+    def append(table: str) -> None:
+        AppendTable(lake, table, outputs[table].schema).append(outputs[table], batch_id)
 
-    def _outputs(self, unpacked: DataFrame) -> dict[str, DataFrame]:
-        quarantined = quarantine_tables(unpacked, self.lake_table)
-        return {self.lake_table: accepted_records(unpacked), **quarantined}
+    lake.create()
+    run_together(unpacked.sparkSession, append, outputs)
 
 
 def _with_extra_columns(records: DataFrame) -> DataFrame:

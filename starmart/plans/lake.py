@@ -1,12 +1,14 @@
 """Bringing a lake into the shape that the builders expect, whatever types it was stored with."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR
-from starmart.functions.counts import as_count, is_bad_count
+from starmart.functions.counts import as_count
 from starmart.functions.text import names_where
 from starmart.operators.columns import lowercase_columns, require_columns, select_columns
 from starmart.spec import StarSpec
@@ -50,16 +52,12 @@ def split_unloadable(lake: DataFrame, spec: StarSpec = CASE_STAR) -> tuple[DataF
     faults = {spec.date: F.isnull(spec.date)}
     for name, kind in rows.dtypes:
         if name in spec.measures and kind != "bigint":
-            faults[name] = is_bad_count(F.col(name), rows.schema[name].dataType)
-    refused = F.lit(False)
-    for fault in faults.values():
-        refused |= fault
+            _, faults[name] = as_count(name, rows.schema[name].dataType)
+    refused = reduce(or_, faults.values())
     return rows.where(~refused), rows.where(refused).withColumn(FAULTS, names_where(faults))
 
 
 def _strict_count(rows: DataFrame, name: str) -> Column:
-    value, data_type = F.col(name), rows.schema[name].dataType
-    message = F.concat(F.lit(f"{name} is no whole 64-bit number: "), value.cast("string"))
-    return F.when(is_bad_count(value, data_type), F.raise_error(message)).otherwise(
-        as_count(value, data_type)
-    )
+    count, is_bad = as_count(name, rows.schema[name].dataType)
+    message = f"A row holds a value in {name} that is no whole 64-bit number"
+    return F.when(is_bad, F.raise_error(message)).otherwise(count)

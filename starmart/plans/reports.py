@@ -1,14 +1,14 @@
 """Views of the lake of delivered reports that many jobs start from."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.cases import CASE_STAR, DATE, MEASURES, NEW_CASES
+from starmart.cases import CASE_STAR, DATE, NEW_CASES
 from starmart.functions.counts import total
 from starmart.functions.dates import exact_date
+from starmart.functions.text import literal
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
@@ -42,15 +42,10 @@ def dated(reports: DataFrame, level: AreaLevel) -> DataFrame:
 def dated_at_every_level(reports: DataFrame) -> DataFrame:
     """Like ``dated``, but give each row once per area level, as ``area_level`` and ``area_id``."""
     rows = without_nulls(reports.withColumn(DAY, exact_date(F.col(DATE))), DAY)
-    areas = [dict(zip(AREA, (F.lit(level.name), F.col(level.code)))) for level in CASE_STAR.levels]
+    areas = [dict(zip(AREA, (literal(level.name), level.code))) for level in CASE_STAR.levels]
     return without_nulls(stack(rows, ["*"], areas), "area_id")
 
 
-def measure_sums(measures: Sequence[str] = MEASURES) -> list[Column]:
-    """Return one aggregate per measure, under the measure's name. Null counts are 0."""
-    return [total(measure).alias(measure) for measure in measures]
-
-
 def new_cases() -> Column:
     """Return the aggregate that counts a group's new cases, as ``cases``."""
     return total(NEW_CASES).alias("cases")

@@ -7,7 +7,7 @@ from starmart.cases import CASE_STAR, DATE, DISTRICT, LOAD_COLUMNS, MEASURES, PR
 from starmart.functions import text
 from starmart.operators import aggregate, columns
 from starmart.operators.numbering import number_rows, sort_into_ranges
-from starmart.operators.reshape import by_case
+from starmart.operators.reshape import stack
 from starmart.plans import warehouse
 from starmart.plans.contents import table_columns
 from starmart.plans.dimensions import area_members, case_dimension, join_cases
@@ -75,9 +75,11 @@ def rename_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The lake as a long table: one row per delivered report and case type, nulls included."""
-    return by_case(lake_scan(spark, folder), _REPORT_KEYS, MEASURES, status=F.lit, total=F.col).select(
-        *_REPORT_KEYS, "status", "case_id", "total"
-    )
+    cases = [
+        {"status": text.literal(measure), "case_id": case_id, "total": measure}
+        for case_id, measure in enumerate(MEASURES, start=1)
+    ]
+    return stack(lake_scan(spark, folder), _REPORT_KEYS, cases)
 
 
 def unpivot_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from starmart.cases import DATE, MEASURES, PROVINCE
 from starmart.functions.counts import total
+from starmart.functions.text import literal, quoted
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.reshape import by_case, stack
 from starmart.spec import MONTHLY, YEARLY
@@ -27,20 +28,19 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Integer columns are ordered as numbers, all others as text. Ties go to the least value.
     """
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     cells = [
-        {"index": F.lit(index), "text": no_text, "number": F.col(name).cast("bigint")}
+        {"index": index, "text": "string(NULL)", "number": f"bigint({quoted(name)})"}
         if isinstance(rows.schema[name].dataType, IntegralType)
-        else {"index": F.lit(index), "text": F.col(name).cast("string"), "number": no_number}
+        else {"index": index, "text": f"string({quoted(name)})", "number": "bigint(NULL)"}
         for index, name in enumerate(columns)
     ]
     frequencies = stack(rows, [], cells).groupBy("index", "text", "number").count()
     # An empty entry for every column makes sure that a table without rows is profiled too.
-    every_column = rows.sparkSession.range(0, len(columns), numPartitions=1).select(
-        F.col("id").cast("int"), no_text, no_number, F.lit(0)
-    )
+    indexes = rows.sparkSession.range(0, len(columns), numPartitions=1)
+    every_column = indexes.selectExpr("int(id)", "NULL", "NULL", "0")
     value = F.coalesce("text", F.col("number").cast("string"))
-    top = F.min(F.when(value.isNotNull(), F.struct(-F.col("count"), "number", value.alias("value"))))
+    commonest_first = F.struct(-F.col("count"), "number", value.alias("value"))
+    top = F.min(F.when(value.isNotNull(), commonest_first))
     return (
         frequencies.union(every_column)
         .groupBy(F.get(F.lit(list(columns)), "index").alias("column_name"))
@@ -69,9 +69,10 @@ def distinct_senders(reports: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             *(F.hll_sketch_agg(column, _HLL_BITS).alias(name) for name, column in counted.items()),
         )
+        .withColumn("year", YEARLY.period("month"))
     )
-    periods = {"month": F.col("month"), "year": YEARLY.period("month"), "all": F.lit("all")}
-    grains = [{"time_grain": F.lit(grain), "period": period} for grain, period in periods.items()]
+    periods = {"month": "month", "year": "year", "all": "'all'"}
+    grains = [{"time_grain": literal(grain), "period": period} for grain, period in periods.items()]
     return (
         stack(monthly, ["province_id", "row_count", *counted], grains)
         .groupBy("province_id", "time_grain", "period")
@@ -98,14 +99,8 @@ def count_quantiles(reports: DataFrame) -> DataFrame:
             *(F.max(name).alias(f"{name}_max") for name in MEASURES),
         )
     )
-    sketches = by_case(
-        partial,
-        ["province_id"],
-        MEASURES,
-        sketch=F.col,
-        value_count=lambda name: F.col(f"{name}_count"),
-        max_value=lambda name: F.col(f"{name}_max"),
-    )
+    parts = {"sketch": "{}", "value_count": "{}_count", "max_value": "{}_max"}
+    sketches = by_case(partial, ["province_id"], MEASURES, **parts)
     merged = (
         sketches.where(F.col("value_count") > 0)
         .groupBy("province_id", "case_id")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS
 from starmart.plans.reports import DAY
-from starmart.plans.warehouse import build_dimensions
+from starmart.plans.warehouse import build_dimensions, load_warehouse
 from starmart.quality import cleaning, files, profiles, rules, sampling, timeliness, totals
+from starmart.quality.warehouse import audit_star
 from starmart.sources.catalog import scratch_namespace
-from starmart.sources.files import read_table
+from starmart.sources.files import ParquetFolder, read_table
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +17,13 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return rules.key_violations(build_dimensions(read_table(spark, folder, "case_reports")))
 
 
+def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema, then count the ways in which its stored tables disagree."""
+    star, quarantine = scratch_namespace(spark, "star"), scratch_namespace(spark, "quarantine")
+    load_warehouse(ParquetFolder(spark, folder), "case_reports", star, quarantine)
+    return audit_star(star)
+
+
 def json_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's verdict, and its numbers of records, bad records and undated records."""
     return files.audit_files(read_table(spark, folder, "report_files"))

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, MEASURES, PROVINCE
-from starmart.functions.counts import total
+from starmart.functions.counts import total, totals
 from starmart.operators.aggregate import commonest, grouped_sum, without_nulls
 from starmart.operators.reshape import by_case, stack
 from starmart.plans.facts import period_sums
-from starmart.plans.reports import measure_sums
 from starmart.session import checkpoint
 from starmart.spec import MONTHLY
 
@@ -31,15 +30,14 @@ def repeat_impact(reports: DataFrame) -> DataFrame:
         .groupBy("report_id", "received_at", "last_received", PROVINCE.key(), MONTHLY.period(DATE))
         .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in MEASURES))
     )
-    is_superseded = (F.col("received_at") < F.col("last_received")).cast("bigint")
     weights = [
-        {"part": F.lit("resends"), "weight": is_superseded},
-        {"part": F.lit("copies"), "weight": F.col("copies") - 1},
+        {"part": "'resends'", "weight": "if(received_at < last_received, 1, 0)"},
+        {"part": "'copies'", "weight": "copies - 1"},
     ]
     surplus = (
         stack(deliveries, [*_GROUP, *MEASURES], weights)
         .groupBy(*_GROUP, "part")
-        .agg(*(total(F.col(name) * F.col("weight")).alias(name) for name in MEASURES))
+        .agg(*totals(MEASURES, weight="weight"))
     )
     loaded = period_sums(reports, PROVINCE, MONTHLY).withColumn("part", F.lit("loaded"))
     return _breakdown(
@@ -60,13 +58,12 @@ def reconcile_levels(reports: DataFrame) -> DataFrame:
     filed = checkpoint(
         without_nulls(reports, DATE)
         .groupBy(PROVINCE.key(), DISTRICT.key(), MONTHLY.period(DATE))
-        .agg(F.count("*").alias("rows"), *measure_sums())
+        .agg(F.count("*").alias("rows"), *totals(MEASURES))
     )
     homes = commonest(filed, ["district_id"], ["province_id"], "rows").toDF("district_id", "home")
-    filed_as = F.when(F.isnull("district_id"), "unassigned").otherwise("assigned")
     sides = [
-        {"province_id": F.col("province_id"), "part": filed_as},
-        {"province_id": F.col("home"), "part": F.lit("at_home")},
+        {"province_id": "province_id", "part": "nvl2(district_id, 'assigned', 'unassigned')"},
+        {"province_id": "home", "part": "'at_home'"},
     ]
     both_sides = stack(filed.join(homes, "district_id", "left"), ["month", *MEASURES], sides)
     return _breakdown(
@@ -85,7 +82,7 @@ def _part(name: str) -> Column:
 def _breakdown(parts: DataFrame, **columns: Column) -> DataFrame:
     """Turn wide sums per province, month and part into one row per case, with the given columns."""
     return (
-        by_case(parts, [*_GROUP, "part"], MEASURES, total=F.col)
+        by_case(parts, [*_GROUP, "part"], MEASURES)
         .groupBy(*_GROUP, "case_id")
         .agg(*(value.alias(name) for name, value in columns.items()))
     )

@@ -74,6 +74,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def partition_count(rows: DataFrame) -> int:
+    """Return the number of tasks that would read a scan or a checkpoint."""
+    return rows.rdd.getNumPartitions()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)

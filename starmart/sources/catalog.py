@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.functions.text import quoted
+from starmart.functions.text import literal, quoted
 from starmart.operators.columns import select_columns
 from starmart.session import shared_folder, unique_name
 from starmart.sources.base import Store, column_definitions
@@ -24,7 +24,7 @@ class Namespace(Store):
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def create(self) -> None:
-        place = f"LOCATION {_text_literal(self.location)}" if self.location else ""
+        place = f"LOCATION {literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {place}")
 
     def create_table(
@@ -81,7 +81,3 @@ def scratch_namespace(spark: SparkSession, label: str = "scratch") -> Namespace:
     namespace = Namespace(spark, name, location=f"{shared_folder(spark)}/{name}")
     namespace.create()
     return namespace
-
-
-def _text_literal(text: str) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -171,5 +171,6 @@ def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
 
 
 def _nested_as_json(rows: DataFrame) -> DataFrame:
-    nested = [f.name for f in rows.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    nested_types = (ArrayType, MapType, StructType)
+    nested = [column.name for column in rows.schema if isinstance(column.dataType, nested_types)]
     return rows.withColumns({name: F.to_json(quoted(name)) for name in nested})

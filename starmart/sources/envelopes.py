@@ -20,7 +20,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ENVELOPE = "struct<data: struct<content: array<map<string, string>>>, is_end: boolean>"
+_ENVELOPE = "struct<data: struct<content: array<map<string, string>>>, is_end: string>"
 _END_MARK = '{"is_end":true}'
 
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
@@ -38,14 +38,13 @@ def open_envelopes(documents: DataFrame, text: Column | None = None) -> DataFram
     text = F.col("body") if text is None else text
     parsed, records, names = F.col("_parsed"), F.col("records"), F.col("_names")
     content = F.get(parsed["items"], 0)["data"]["content"]
-    has_content = _is_whole(parsed, F.get(parsed["items"], 1)["is_end"]) & ~F.exists(
-        content, lambda record: record.isNull()
-    )
+    is_envelope = _is_whole(parsed, F.get(parsed["items"], 1)["is_end"].isNotNull())
+    has_content = is_envelope & ~F.exists(content, lambda record: record.isNull())
     spellings = F.array_distinct(F.flatten(F.transform(records, lambda r: F.map_keys(r))))
     clashes = F.array_distinct(F.filter(names, lambda name, i: name == F.get(names, i - 1)))
 
     # Only documents without content are parsed again, to tell the two kinds of failure apart.
-    plain = _parse(text, "string")
+    plain = _parse(F.col("body"), "string")
     is_json = _is_whole(plain, F.get(plain["items"], 1) == _END_MARK)
     has_clash = F.array_size("_clashes") > 0
     verdict = (
@@ -68,7 +67,7 @@ def record_entries(record: Column) -> Column:
     """Return a record's (key, value) pairs. A key that is written twice keeps its last value."""
     keys, entries = F.map_keys(record), F.map_entries(record)
     last_ones = F.filter(
-        entries, lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i
+        entries, lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(keys) - i
     )
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 

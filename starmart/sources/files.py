@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import partition_count
 from starmart.sources.base import Source
 
 # What is known of a landed document besides its body.
@@ -61,7 +62,7 @@ def spread_documents(documents: DataFrame) -> DataFrame:
     splits is not shuffled.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() * 2 > cores:
+    if partition_count(documents) * 2 > cores:
         return documents
     return documents.repartition(cores, "file_id")
 

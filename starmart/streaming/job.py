@@ -1,5 +1,6 @@
 """A stream together with the step that stores each of its batches."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.batches import KeyedTable
-
 # State is never evicted, so it is kept on disk and off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,10 +16,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_one_start_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Keeps ``table`` current by handing each batch of ``rows`` to ``store_batch``.
+    """Hands each batch of ``rows`` to ``store_batch``; ``read`` returns what is stored so far.
 
     After a stop, Spark hands over the unfinished batch again under the same number, and the
     tables store a number only once. A job's tables and checkpoint folder therefore belong
@@ -29,7 +30,7 @@ class StreamJob:
 
     rows: DataFrame
     store_batch: Callable[[DataFrame, int], None]
-    table: KeyedTable
+    read: Callable[[], DataFrame]
 
     def start(self, checkpoint_folder: str, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
@@ -38,13 +39,13 @@ class StreamJob:
             .option("checkpointLocation", str(checkpoint_folder))
             .foreachBatch(self.store_batch)
         )
-        with _defaulting(self.rows.sparkSession, _STATE_SETTINGS):
+        with _one_start_at_a_time, _defaulting(self.rows.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, checkpoint_folder: str) -> DataFrame:
         """Work through everything that has arrived, then stop and return the table."""
         self.start(checkpoint_folder, availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.read()
 
 
 @contextmanager

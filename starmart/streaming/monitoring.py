@@ -17,7 +17,7 @@ from starmart.streaming.job import StreamJob
 
 
 def bulletin_job(reports: DataFrame, namespace: Namespace, grace_days: int = 3) -> StreamJob:
-    """Maintain ``weekly_bulletins`` per province, and append rows that miss theirs to ``late_reports``.
+    """Maintain ``weekly_bulletins`` per province, and append latecomers to ``late_reports``.
 
     A bulletin closes ``grace_days`` after its week. Lateness depends on a row's own arrival time.
     """
@@ -44,7 +44,7 @@ def bulletin_job(reports: DataFrame, namespace: Namespace, grace_days: int = 3)
         late_reports.append(batch.where(is_late), batch_id)
         bulletins.add(tally(batch), batch_id)
 
-    return StreamJob(rows, store_batch, bulletins)
+    return StreamJob(rows, store_batch, bulletins.read)
 
 
 def alert_job(
@@ -76,10 +76,12 @@ def alert_job(
         changes = rated(batch).join(raised, keys, "left").where(is_alert | F.col("was_alert"))
         alerts.upsert(changes, batch_id, delete=~is_alert)
 
-    return StreamJob(windows, store_batch, alerts)
+    return StreamJob(windows, store_batch, alerts.read)
 
 
-def silence_job(reports: DataFrame, namespace: Namespace, longer_than_days: int = WEEK) -> StreamJob:
+def silence_job(
+    reports: DataFrame, namespace: Namespace, longer_than_days: int = WEEK
+) -> StreamJob:
     """Maintain ``silences``: the gaps between a district's arrivals, and those that still last.
 
     The job remembers only ``active_spells``, the stretches of arrivals with no such gap inside. A
@@ -109,7 +111,7 @@ def silence_job(reports: DataFrame, namespace: Namespace, longer_than_days: int
             is_silence = F.coalesce("resumed_at", now) > F.col("last_heard") + limit
             silences.sync(joined.where(is_silence), batch_id)
 
-    return StreamJob(arrivals, store_batch, silences)
+    return StreamJob(arrivals, store_batch, silences.read)
 
 
 def _joined_spells(spells: DataFrame, limit: Column) -> DataFrame:

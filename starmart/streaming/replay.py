@@ -11,15 +11,15 @@ from starmart.session import scratch_path
 def replay(
     spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:
-    """Stream every row of a Parquet file or folder, in about so many batches.
+    """Stream every row of a Parquet file or folder, in so many batches.
 
-    A file stream cannot split a file. A table of enough files is streamed where it lies; any other
-    is first copied into smaller files in the shared folder.
+    A file stream cannot split a file. A table with enough files for even batches is streamed where
+    it lies; any other is first copied into smaller files in the shared folder.
     """
-    rows = spark.read.parquet(path)
-    if len(rows.inputFiles()) < max(batches, 2):
+    rows, enough_files = spark.read.parquet(path), batches**2
+    if len(rows.inputFiles()) < enough_files:
         rows, path = rows.select(*columns), scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, MEASURES, PROVINCE
-from starmart.functions.counts import total
+from starmart.functions.counts import totals
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import by_case, stack
@@ -34,7 +34,7 @@ def revised_totals_job(
     buckets = buckets or namespace.spark.sparkContext.defaultParallelism
     versions = KeyedTable(namespace, "report_versions", stream.schema, ["report_id"], buckets)
     layout = _net_amounts(stream.withColumn("old_content", F.col("content"))).schema
-    totals = KeyedTable(namespace, "revised_totals", layout, [*_GROUP, "case_id"])
+    table = KeyedTable(namespace, "revised_totals", layout, [*_GROUP, "case_id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         best = keep_first(batch, ["report_id"], [F.desc("rank")])
@@ -42,9 +42,9 @@ def revised_totals_job(
         outranks = F.isnull("old_rank") | (F.col("rank") > F.col("old_rank"))
         with cached(best.join(stored, "report_id", "left").where(outranks)) as changes:
             versions.upsert(changes, batch_id)
-            totals.add(_net_amounts(changes), batch_id, delete=F.col("reports") == 0)
+            table.add(_net_amounts(changes), batch_id, delete=F.col("reports") == 0)
 
-    return StreamJob(stream, store_batch, totals)
+    return StreamJob(stream, store_batch, table.read)
 
 
 def _versions(
@@ -62,17 +62,11 @@ def _versions(
 
 def _net_amounts(changes: DataFrame) -> DataFrame:
     """Return what the changed reports add to, or take from, each total and its count of reports."""
-    signed = [
-        {"sign": F.lit(1), "content": F.col("content")},
-        {"sign": F.lit(-1), "content": F.col("old_content")},
-    ]
+    signed = [{"sign": 1, "content": "content"}, {"sign": -1, "content": "old_content"}]
     sums = (
         without_nulls(stack(changes, [], signed).select("sign", "content.*"), *_GROUP)
         .groupBy(*_GROUP)
-        .agg(
-            F.sum("sign").alias("reports"),
-            *(total(F.col(name) * F.col("sign")).alias(name) for name in MEASURES),
-        )
+        .agg(F.sum("sign").alias("reports"), *totals(MEASURES, weight="sign"))
     )
-    amounts = by_case(sums, [*_GROUP, "reports"], MEASURES, total=F.col)
+    amounts = by_case(sums, [*_GROUP, "reports"], MEASURES)
     return amounts.select(*_GROUP, "case_id", "total", "reports")

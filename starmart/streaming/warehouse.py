@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.cases import DISTRICT, LOAD_COLUMNS, PROVINCE
 from starmart.plans.facts import period_sums, unnumbered_fact
-from starmart.plans.ingest import GrowingLake, accepted_records, unpack, unpacked_once
+from starmart.plans.ingest import accepted_records, append_to_lake, unpack
+from starmart.session import cached
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.spec import DAILY, MONTHLY, AreaLevel, TimeGrain
@@ -15,10 +16,10 @@ from starmart.streaming.job import StreamJob
 def fact_job(
     reports: DataFrame, namespace: Namespace, level: AreaLevel = DISTRICT, grain: TimeGrain = DAILY
 ) -> StreamJob:
-    """Maintain a fact without ids. The state holds one wide row per area and period."""
-    totals = _totals(reports, level, grain)
-    table = _fact_table(namespace, totals, level, grain)
-    return StreamJob(totals, table.upsert, table)
+    """Maintain a fact without ids. State and table hold one wide row per area and period."""
+    sums = period_sums(reports, level, grain)
+    table = _sums_table(namespace, sums, level, grain)
+    return StreamJob(sums, table.upsert, lambda: unnumbered_fact(table.read(), level, grain))
 
 
 def dimension_job(
@@ -36,7 +37,7 @@ def dimension_job(
         )
     )
     table = KeyedTable(namespace, level.dimension, members.schema, keys)
-    return StreamJob(members, table.upsert, table)
+    return StreamJob(members, table.upsert, table.read)
 
 
 def latest_delivery_job(
@@ -54,32 +55,31 @@ def latest_delivery_job(
     )
     buckets = buckets or namespace.spark.sparkContext.defaultParallelism
     table = KeyedTable(namespace, "latest_deliveries", latest.schema, ["report_id"], buckets)
-    return StreamJob(latest, table.upsert, table)
+    return StreamJob(latest, table.upsert, table.read)
 
 
 def landing_job(documents: DataFrame, namespace: Namespace, lake_table: str) -> StreamJob:
     """Append landed documents to the lake or its quarantine, and keep monthly province totals."""
+    unpacked = unpack(documents)
 
-    def monthly_totals(unpacked: DataFrame) -> DataFrame:
-        return _totals(accepted_records(unpacked), PROVINCE, MONTHLY)
+    def monthly_sums(batch: DataFrame) -> DataFrame:
+        return period_sums(accepted_records(batch), PROVINCE, MONTHLY)
 
-    lake = GrowingLake(namespace, lake_table, documents)
-    table = _fact_table(namespace, monthly_totals(unpack(documents)), PROVINCE, MONTHLY)
+    table = _sums_table(namespace, monthly_sums(unpacked), PROVINCE, MONTHLY)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with unpacked_once(batch) as unpacked:
-            lake.append(unpacked, batch_id)
-            table.add(monthly_totals(unpacked), batch_id)
+        with cached(batch):
+            append_to_lake(batch, namespace, lake_table, batch_id)
+            table.add(monthly_sums(batch), batch_id)
 
-    return StreamJob(documents, store_batch, table)
+    def read() -> DataFrame:
+        return unnumbered_fact(table.read(), PROVINCE, MONTHLY)
 
+    return StreamJob(unpacked, store_batch, read)
 
-def _totals(rows: DataFrame, level: AreaLevel, grain: TimeGrain) -> DataFrame:
-    return unnumbered_fact(period_sums(rows, level, grain), level, grain)
 
-
-def _fact_table(
-    namespace: Namespace, totals: DataFrame, level: AreaLevel, grain: TimeGrain
+def _sums_table(
+    namespace: Namespace, sums: DataFrame, level: AreaLevel, grain: TimeGrain
 ) -> KeyedTable:
-    keys = [level.id_column, "case_id", grain.column]
-    return KeyedTable(namespace, level.fact(grain), totals.schema, keys)
+    keys = [level.id_column, grain.column]
+    return KeyedTable(namespace, f"{level.name}_{grain.name}_totals", sums.schema, keys)

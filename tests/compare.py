@@ -29,7 +29,7 @@ def assert_matches_sql(frame, query, folder):
 
 
 def assert_same_table(actual, expected):
-    """Check two Arrow tables for equal rows. Floating-point values may differ in the last digits."""
+    """Check two Arrow tables for equal rows. Floats may differ in their last digits."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -37,7 +37,7 @@ def assert_same_table(actual, expected):
     order = [(name, "ascending") for name in exact + floats]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
-        for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
+        for got, wanted in zip(*(table.select(exact).to_pylist() for table in (actual, expected))):
             assert got == wanted, f"{got} should be {wanted}"
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starmart.session import build_session
-from starmart.sources.catalog import scratch_namespace
+from starmart.sources.catalog import Namespace, scratch_namespace
 from tests.tables import odd_tables, write_tables
 
 
@@ -28,6 +28,53 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Give a test a way to change session settings for its own length."""
+    before = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Make small inputs take the paths of large ones: many partitions and no broadcast joins."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Give a test a way to make one write fail, as if the job had been stopped just before it."""
+
+    def arrange(method, table, occurrence=1):
+        original, seen = getattr(Namespace, method), []
+
+        def stopping(self, name, *arguments):
+            seen.append(name)
+            if name == table and seen.count(table) == occurrence:
+                raise RuntimeError("stopped for the test")
+            return original(self, name, *arguments)
+
+        monkeypatch.setattr(Namespace, method, stopping)
+
+    return arrange
+
+
 @pytest.fixture
 def namespace(spark):
     return scratch_namespace(spark, "test")

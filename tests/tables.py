@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
 
@@ -36,9 +37,11 @@ ODD_DATES = [
     "2021", "2021-09", "+2021-09-05", "２０２１-09-05", "😀😀😀😀😀😀😀😀", "all", "2020-12-31",
 ]
 ODD_CODES = [None, "", " ", "1101 ", "all", "Z", "z", "～", "😀", "1100"]
-ODD_NAMES = [None, "", "ALPHA", "Alpha ", "Café", "Café", "O'Neil \"Bay\""]
+ODD_NAMES = [None, "", "ALPHA", "Alpha ", "Caf\u00e9", "Cafe\u0301", "O'Neil \"Bay\""]
 ODD_COUNTS = [None, None, None, 0, -3, -400, 900, 6_000_000_000]
-ODD_JSON_COUNTS = ["7", 7.0, "-7", "7.0", None, 1.5, "n/a", "", "1,204", True, [3], " 7", "07", 2**63]
+ODD_JSON_COUNTS = [
+    "7", 7.0, "-7", "7.0", None, 1.5, "n/a", "", "1,204", True, [3], " 7", "07", 2**63,
+]
 ODD_BODIES = [
     None, "", "<html>busy</html>", '{"data": {"content": [{"tanggal": "2021-', "null", "[]", "7",
     '{"data": null}', '{"data": {"content": {}}}', '{"data": {"content": []}}',
@@ -46,7 +49,8 @@ ODD_BODIES = [
     '{"data": {"content": [{}, 3]}}', '{"Data": {"content": [{}]}}',
     '{"data": {"content": [{}]}} trailing', '[{"data": {"content": [{}]}}]',
     '{"data": {"content": [{"b": 1, "B": 2, "\\u00c4": 1}, {"ä": 1, "A": 0}, {"a": null}]}}',
-    '{"data": {"content": [{"tanggal": 1, "tanggal": "2021-09-05", "kode_prov": true, "note": [1, {"b": "\\""}]}]}}',
+    '{"data": {"content": [{"tanggal": 1, "tanggal": "2021-09-05", "kode_prov": true, '
+    '"note": [1, {"b": "\\""}]}]}}',
 ]
 
 _FIRST_DAY = date(2021, 8, 20)
@@ -60,7 +64,8 @@ def arrow_table(table, rows):
 
 def frame(spark, rows, table="case_reports"):
     """Return dictionaries as a DataFrame of a source table."""
-    return spark.createDataFrame(arrow_table(table, rows))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(arrow_table(table, rows), schema)
 
 
 def report(day="2021-03-01", district="1101", cases=1, **fields):
@@ -134,12 +139,13 @@ def _odd_reports(rng):
     deliveries = {}
     for _ in range(1500):
         day = _odd_day(rng)
-        delay = timedelta(days=rng.choice([-2, 0, 1, 1, 3, 4, 7, 8, 40]), hours=rng.choice([0, 0, 9]))
+        delay = timedelta(rng.choice([-2, 0, 1, 1, 3, 4, 7, 8, 40]), hours=rng.choice([0, 0, 9]))
         key = {
             "report_id": _sometimes(rng, rng.randrange(-5, 4000), [7]),
             "received_at": datetime.combine(day, datetime.min.time()) + delay,
         }
-        extras = {"clinic_id": _sometimes(rng, rng.randrange(60), [None]), "note": rng.choice(ODD_NAMES)}
+        clinic_id = _sometimes(rng, rng.randrange(60), [None])
+        extras = {"clinic_id": clinic_id, "note": rng.choice(ODD_NAMES)}
         deliveries[tuple(key.values())] = {**key, **_odd_content(rng, day), **extras}
     rows = list(deliveries.values())
     rows += rng.choices(rows, k=100) + rows[:1] * 700
@@ -169,7 +175,8 @@ def _odd_files(rng):
         spell = rng.choice([str.lower, str.lower, str.upper, str.title])
         records = [_odd_record(rng, spell) for _ in range(rng.randrange(1, 9))]
         document = {"data": {"metadata": {"Note": 1}, "content": records + records[:1]}}
-        bodies.append(json.dumps(document, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5))
+        layout = {"indent": rng.choice([None, 1]), "ensure_ascii": rng.random() < 0.5}
+        bodies.append(json.dumps(document, **layout))
     bodies += rng.choices(bodies, k=15)
     rng.shuffle(bodies)
     files = landed(bodies)
@@ -180,7 +187,8 @@ def _odd_files(rng):
 
 def _odd_record(rng, spell):
     record = _odd_content(rng, _odd_day(rng))
-    record.update({name: _sometimes(rng, record[name], ODD_JSON_COUNTS, 0.04) for name in COUNT_COLUMNS})
+    for name in COUNT_COLUMNS:
+        record[name] = _sometimes(rng, record[name], ODD_JSON_COUNTS, share=0.04)
     record["kode_prov"] = _sometimes(rng, record["kode_prov"], [11, 32, 9.5], share=0.3)
     record["note"] = rng.choice([*ODD_NAMES, 'ends in \\": ', ":", "line\nbreak"])
     record["channel"] = rng.choice(["app", {"kind": "fax", "Kind": 2.5}, False, 10**25])

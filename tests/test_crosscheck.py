@@ -4,13 +4,36 @@ import pytest
 
 from starmart.crosscheck import crosscheck_sql
 from starmart.registry import all_queries
+from starmart.session import run_together
 from tests.compare import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if crosscheck_sql(query)}
 
 
-@pytest.mark.parametrize("tables", ["small_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(STATED[name](spark, folder), STATED[name], folder)
+def test_query_matches_its_sql(spark, small_folder, odd_folder, empty_folder, name):
+    def check(folder):
+        assert_matches_sql(STATED[name](spark, folder), STATED[name], folder)
+
+    run_together(spark, check, [small_folder, odd_folder, empty_folder])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "allocate_unassigned_counts",
+        "fact_district_daily",
+        "incremental_fact_merge",
+        "top_districts",
+    ],
+)
+def test_ranked_queries_match_across_many_partitions(spark, many_partitions, odd_folder, name):
+    assert_matches_sql(STATED[name](spark, odd_folder), STATED[name], odd_folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["clean_lake", "json_file_audit", "late_month_backfill", "weekly_incidence"]
+)
+def test_time_zone_and_ansi_mode_do_not_matter(spark, configure, odd_folder, name):
+    configure({"spark.sql.session.timeZone": "America/Santiago", "spark.sql.ansi.enabled": "false"})
+    assert_matches_sql(STATED[name](spark, odd_folder), STATED[name], odd_folder)

@@ -58,18 +58,25 @@ def isolation_stock(reports: DataFrame) -> DataFrame:
     Flooring a running balance at 0 on every day is the same as taking the unfloored balance minus
     its lowest point so far, which two windows give without recursion.
     """
-    flows = [
-        {"status_name": literal(s), "entered": measure_of(s, ENTERED), "exited": _exits(s)}
-        for s in STATUS_MEASURES
-        if measure_of(s, ENTERED)
-    ]
-    so_far = Window.partitionBy("district_id", "status_name").orderBy(DAY)
-    active = F.col("balance") - F.least(F.min("balance").over(so_far), F.lit(0))
-    return (
-        stack(daily(reports, DISTRICT, *totals(MEASURES)), ["district_id", DAY], flows)
-        .withColumn("balance", F.sum(F.col("entered") - F.col("exited")).over(so_far))
-        .select("district_id", "status_name", DAY, "entered", "exited", active.alias("active"))
+    entries = {s: measure_of(s, ENTERED) for s in STATUS_MEASURES if measure_of(s, ENTERED)}
+    so_far = Window.partitionBy("district_id").orderBy(DAY)
+    changes = {s: F.expr(f"{entered} - ({_exits(s)})") for s, entered in entries.items()}
+    balances = (
+        daily(reports, DISTRICT, *totals(MEASURES))
+        .withColumns({f"{s}_balance": F.sum(changes[s]).over(so_far) for s in entries})
+        .withColumns({f"{s}_lowest": F.min(f"{s}_balance").over(so_far) for s in entries})
     )
+    stocks = [
+        {
+            "status_name": literal(s),
+            DAY: DAY,
+            "entered": entered,
+            "exited": _exits(s),
+            "active": f"{s}_balance - least({s}_lowest, 0)",
+        }
+        for s, entered in entries.items()
+    ]
+    return stack(balances, ["district_id"], stocks)
 
 
 def death_lags(reports: DataFrame, max_lag_days: int = 28) -> DataFrame:

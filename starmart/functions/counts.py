@@ -1,17 +1,17 @@
 """Counts as exact 64-bit integers, and arithmetic on them that neither rounds nor overflows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from starmart.functions.text import quoted
 
 PER_INHABITANTS = 100_000
 
 _LONG_DIGITS = 19
-_SHORT_INTEGER = r"\A-?(?:0|[1-9]\d{0,17})\z"
+_EXACT_DECIMAL = f"decimal(38, {_LONG_DIGITS})"
+_FLOATS = ("float", "double")
 _ZERO = r"\A-?0(?:\.0+)?(?:[eE][+-]?\d+)?\z"
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?\z"
 
@@ -21,31 +21,43 @@ def whole_number(text: Column) -> Column:
 
     Everything else is null. A plain cast would accept " 7" and "+7", and cut 1.5 down to 1.
     """
+    integer = text.try_cast("bigint")
     significant_digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|[-.]", ""), F.lit("0")))
     # With no more significant digits than a long has, this decimal holds the value unrounded.
-    value = text.try_cast(f"decimal(38, {_LONG_DIGITS})")
+    value = text.try_cast(_EXACT_DECIMAL)
     is_whole = (significant_digits <= _LONG_DIGITS) & (value != 0) & (value % 1 == 0)
     return (
-        F.when(text.rlike(_SHORT_INTEGER), text.cast("bigint"))
+        F.when(~text.contains(".") & (integer.cast("string") == text), integer)
         .when(text.rlike(_ZERO), 0)
         .when(text.rlike(_JSON_NUMBER), F.when(is_whole, value.try_cast("bigint")))
     )
 
 
-def as_count(name: str, data_type: DataType) -> tuple[Column, Column]:
-    """Return a column as a bigint count, and whether it holds something that is no count.
+def whole_numbers(texts: Column) -> Column:
+    """Apply ``whole_number`` to an array. An array of plain integers needs only one cast."""
+    integers = texts.try_cast("array<bigint>")
+    is_plain = ~F.array_join(texts, "").contains(".") & (integers.cast("array<string>") == texts)
+    return F.when(is_plain, integers).otherwise(F.transform(texts, whole_number))
 
-    Null and NaN are merely missing. Anything else that is no whole 64-bit number is bad.
+
+def bad_counts(types: Mapping[str, str]) -> Column:
+    """Name, with commas, those of the given (column, type) that hold no whole 64-bit number.
+
+    Null and NaN are merely missing. The test is written once per kind of column, over an array;
+    a copy for each column would make the generated code too large for the JVM to compile.
     """
-    value = quoted(name)
-    if isinstance(data_type, IntegralType):
-        return F.col(value).cast("bigint"), F.lit(False)
-    if isinstance(data_type, (FloatType, DoubleType)):
-        fits = f"{value} = rint({value}) AND {value} >= -pow(2, 63) AND {value} < pow(2, 63)"
-        count = F.expr(f"if({fits}, cast({value} AS bigint), NULL)")
-        return count, F.expr(f"({fits} OR isnan({value})) IS FALSE")
-    count = whole_number(F.col(value).cast("string"))
-    return count, F.isnotnull(value) & count.isNull()
+    floats = [name for name, kind in types.items() if kind in _FLOATS]
+    others = [name for name in types if name not in floats]
+    kinds = [(floats, "double", _is_bad_float), (others, "string", _is_bad_text)]
+    return F.concat_ws(",", *(_failing(*kind) for kind in kinds if kind[0]))
+
+
+def as_count(name: str, kind: str) -> Column:
+    """Return a column that ``bad_counts`` has passed as a bigint, with null for NaN."""
+    value = F.col(quoted(name))
+    if kind in _FLOATS:
+        return F.when(~F.isnan(value), value.try_cast("bigint"))
+    return value.try_cast(_EXACT_DECIMAL).try_cast("bigint")
 
 
 def total(counts: Column | str, where: Column | None = None) -> Column:
@@ -78,3 +90,17 @@ def incidence(cases: Column, population: Column) -> Column:
 def reaches_incidence(cases: Column, population: Column, threshold: int) -> Column:
     """Tell, without rounding, whether there are at least ``threshold`` cases per 100,000."""
     return widened(cases) * PER_INHABITANTS >= widened(population) * threshold
+
+
+def _failing(names: list[str], kind: str, is_bad: Callable[[Column], Column]) -> Column:
+    values = F.array(*(F.col(quoted(name)).cast(kind) for name in names))
+    return F.zip_with(F.lit(names), values, lambda name, value: F.when(is_bad(value), name))
+
+
+def _is_bad_float(value: Column) -> Column:
+    fits = (value == F.rint(value)) & (value >= -(2.0**63)) & (value < 2.0**63)
+    return ~(fits | F.isnan(value))
+
+
+def _is_bad_text(text: Column) -> Column:
+    return text.isNotNull() & whole_number(text).isNull()

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 WEEK = 7
 
-_EXACT_DATE = r"\A(?!0000)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])\z"
+_EXACT_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _YEAR_FIRST = r"\A((?!0000)\d{4}-\d\d?-\d\d?)(?: |\z)"
 _DAY_FIRST = r"\A(\d\d)/(\d\d)/((?!0000)\d{4})\z"
 
 
+def is_exact_date(text: Column) -> Column:
+    """Tell whether the text is exactly a real YYYY-MM-DD day. A cast alone accepts far more."""
+    return text.rlike(_EXACT_DATE) & text.try_cast("date").isNotNull()
+
+
 def exact_date(text: Column) -> Column:
     """Return the date if the text is exactly a real YYYY-MM-DD day, otherwise null."""
     return F.when(text.rlike(_EXACT_DATE), text.try_cast("date"))

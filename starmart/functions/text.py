@@ -1,7 +1,5 @@
 """Small expressions over names and text."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +18,3 @@ def split_status(status: Column | str) -> tuple[Column, Column]:
     """Split a measure's name at its first underscore. Without one, the detail is null."""
     parts = F.split(status, "_", 2)
     return F.get(parts, 0).alias("status_name"), F.get(parts, 1).alias("status_detail")
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """Return the names whose condition holds, joined by commas; empty text if none does."""
-    return F.concat_ws(",", *(F.when(holds, F.lit(name)) for name, holds in conditions.items()))

@@ -2,68 +2,90 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from starmart.cases import CASE_STAR
-from starmart.plans.facts import number_fact, period_sums, unnumbered_fact
+from starmart.operators.numbering import number_rows
+from starmart.plans.facts import fact_id, period_sums
 from starmart.plans.lake import typed_lake
 from starmart.session import checkpoint
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
-from starmart.spec import AreaLevel, StarSpec, TimeGrain, fact_schema
+from starmart.spec import AreaLevel, StarSpec, TimeGrain
 
 
 class MergedFact:
-    """A fact table whose rows also tell the batches they were ``inserted_in`` and ``changed_in``.
+    """A fact with durable ids: unlike in a full refresh, new rows are numbered after the old ones.
 
-    Unlike after a full refresh, its ids are durable: new rows are numbered after the existing ones.
+    The measures of an area and period always come and go together, so they are stored as one row
+    and fan out only when they are read.
     """
 
     def __init__(
         self, namespace: Namespace, level: AreaLevel, grain: TimeGrain, spec: StarSpec = CASE_STAR
     ) -> None:
-        self._shape = (level, grain, spec)
-        self._group = [level.id_column, grain.column]
-        schema = fact_schema(level, grain)
-        schema.add("inserted_in", LongType()).add("changed_in", LongType())
-        self._table = KeyedTable(namespace, level.fact(grain), schema, [*self._group, "case_id"])
+        self.level, self.grain, self.spec = level, grain, spec
+        schema = (
+            StructType()
+            .add(level.id_column, StringType())
+            .add(grain.column, StringType())
+            .add("group_no", LongType())
+            .add("inserted_in", LongType())
+            .add("totals", ArrayType(LongType()))
+            .add("changed_in", ArrayType(LongType()))
+        )
+        keys = [level.id_column, grain.column]
+        self._table = KeyedTable(namespace, f"{level.fact(grain)}_groups", schema, keys)
 
     def read(self) -> DataFrame:
-        """Return the fact as it stands."""
-        return self._table.read()
+        """Return the fact, and the batches each row was ``inserted_in`` and last ``changed_in``."""
+        cells = self._table.read().select("*", F.posexplode("totals").alias("index", "total"))
+        return cells.withColumn("case_id", F.col("index") + 1).select(
+            fact_id(self.spec),
+            self.level.id_column,
+            "case_id",
+            self.grain.column,
+            "total",
+            "inserted_in",
+            F.get("changed_in", "index").alias("changed_in"),
+        )
 
     def merge(self, reports: DataFrame, batch_id: int) -> None:
         """Add a batch of reports. Batch ids must rise; a batch that is merged again counts once.
 
-        Only the batch is summed, and only the fact rows that it changes are written.
+        Only the batch is summed, and only the areas and periods that it touches are written.
         """
-        level, grain, spec = self._shape
-        sums = period_sums(typed_lake(reports, spec, [level.code]), *self._shape)
+        sums, batch = self._sums(reports), F.lit(batch_id)
         if not self._table.live_batches(before=batch_id):
-            self._store(self._inserts(sums, 0, batch_id), batch_id)
+            self._table.upsert(self._inserts(sums, 0, batch_id), batch_id)
             return
 
-        sums = checkpoint(sums)
         stored = self._table.before(batch_id)
-        (last_id,) = stored.agg(F.max("id")).first()
-        # Codes are stored as text, but new rows are numbered in the order of their own type.
-        area_text = F.col(level.id_column).cast("string")
-        updates = (
-            unnumbered_fact(sums.withColumn(level.id_column, area_text), *self._shape)
-            .withColumnRenamed("total", "added")
-            .where(F.col("added") != 0)
-            .join(stored, self._table.keys)
-            .withColumn("total", F.col("total") + F.col("added"))
-            .drop("added", "changed_in")
+        matched = checkpoint(sums.join(stored, self._table.keys, "left"))
+        updates = matched.where(F.isnotnull("group_no")).withColumns(
+            {
+                "totals": F.zip_with("totals", "added", lambda old, n: old + n),
+                "changed_in": F.zip_with(
+                    "changed_in", "added", lambda old, n: F.when(n != 0, batch).otherwise(old)
+                ),
+            }
         )
-        known = stored.where(F.col("case_id") == 1).select(*self._group).toDF("area", "period")
-        is_known = (area_text == F.col("area")) & (F.col(grain.column) == F.col("period"))
-        inserts = self._inserts(sums.join(known, is_known, "left_anti"), last_id, batch_id)
-        self._store(updates.unionByName(inserts), batch_id)
+        inserts = self._inserts(matched.where(F.isnull("group_no")), stored.count(), batch_id)
+        self._table.upsert(updates.unionByName(inserts), batch_id)
 
-    def _inserts(self, sums: DataFrame, last_id: int, batch_id: int) -> DataFrame:
-        rows = number_fact(sums, *self._shape, after_id=last_id)
-        return rows.withColumn("inserted_in", F.lit(batch_id))
+    def _sums(self, reports: DataFrame) -> DataFrame:
+        """Sum a batch. Codes are stored as text, but ``code`` keeps the type that they sort by."""
+        rows = typed_lake(reports, self.spec, [self.level.code])
+        return period_sums(rows, self.level, self.grain, self.spec).select(
+            F.col(self.level.id_column).alias("code"),
+            F.col(self.level.id_column).cast("string"),
+            self.grain.column,
+            F.array(*self.spec.measures).alias("added"),
+        )
 
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.upsert(rows.withColumn("changed_in", F.lit(batch_id)), batch_id)
+    def _inserts(self, sums: DataFrame, first_group: int, batch_id: int) -> DataFrame:
+        numbered = number_rows(sums, [self.grain.column, "code"], "group_no", first_group)
+        changed_in = F.array_repeat(F.lit(batch_id), len(self.spec.measures))
+        return numbered.withColumns(
+            {"inserted_in": F.lit(batch_id), "totals": F.col("added"), "changed_in": changed_in}
+        )

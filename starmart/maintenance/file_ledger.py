@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.ranking import keep_first
-from starmart.plans.ingest import append_to_lake, unpacked_once
-from starmart.session import checkpoint, checkpoint_and_count
+from starmart.plans.ingest import append_to_lake, unpack
+from starmart.session import cached, checkpoint
 from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import OK
-from starmart.sources.files import FILE_COLUMNS
+from starmart.sources.files import FILE_COLUMNS, spread_documents
 
 _LEDGER_COLUMNS = (
     "file_id bigint, file_name string, fetched_at timestamp_ntz, digest string, "
@@ -23,41 +23,50 @@ def ledger_table(namespace: Namespace, lake_table: str) -> AppendTable:
     return AppendTable(namespace, f"{lake_table}_ledger", StructType.fromDDL(_LEDGER_COLUMNS))
 
 
-def ingest_new_files(documents: DataFrame, namespace: Namespace, lake_table: str) -> int:
+def ingest_new_files(
+    documents: DataFrame, namespace: Namespace, lake_table: str, run_no: int | None = None
+) -> int:
     """Append the records of the files that no earlier run took; return how many files that were.
 
-    A file's outcome is ``rejected``, ``repeat`` if its body came before, or ``loaded``. The ledger
-    is written last. A run that stops short of it is redone under the same number, which replaces
-    whatever it had written. Only one run may be active at a time.
+    The ledger is written last. A run that stops short of it is redone as the same batch, which
+    replaces whatever it had written. Only one run may be active at a time. ``run_no`` labels the
+    run in the ledger; by default the runs that took any file are counted.
     """
-    documents = documents.select(*FILE_COLUMNS, "body")
     ledger = ledger_table(namespace, lake_table)
-    run_no = max(ledger.batches(), default=0) + 1
-    taken = ledger.read().where(F.col(BATCH) < run_no)
+    batch_id = max(ledger.batches(), default=0) + 1
+    taken = ledger.read().where(F.col(BATCH) < batch_id)
 
     # Ids and times are enough to bound the new files, so that older bodies are not even read.
     waiting = documents.join(taken, "file_id", "left_anti")
     (oldest,) = waiting.agg(F.min("fetched_at").cast("string")).first()
     if oldest is None:
         return 0
-    recent = documents.where(F.col("fetched_at") >= oldest)
-    files, file_count = checkpoint_and_count(_new_files(recent, taken))
+    recent = documents.where(F.col("fetched_at") >= oldest).select(*FILE_COLUMNS, "body")
+    files = checkpoint(_new_files(recent, taken))
 
+    new = spread_documents(recent).join(files.select("file_id", "is_repeat"), "file_id")
     is_accepted = F.col("verdict") == OK
-    with unpacked_once(recent.join(files.select("file_id", "is_repeat"), "file_id")) as unpacked:
+    with cached(unpack(new)) as unpacked:
         unrepeated = unpacked.where(~(is_accepted & F.col("is_repeat")))
-        append_to_lake(unrepeated, namespace, lake_table, run_no)
-        rejected = unpacked.where(~is_accepted).select("file_id", "verdict")
-        stored = namespace.read(lake_table).where(F.col(BATCH) == run_no).groupBy("file_id").count()
-        outcome = (
-            F.when(F.isnotnull("verdict"), "rejected")
-            .when(F.col("is_repeat"), "repeat")
-            .otherwise("loaded")
-        )
-        results = {"run_no": F.lit(run_no), "outcome": outcome, "lake_rows": F.zeroifnull("count")}
-        entries = files.join(rejected, "file_id", "left").join(stored, "file_id", "left")
-        ledger.append(entries.withColumns(results), run_no)
-    return file_count
+        append_to_lake(unrepeated, namespace, lake_table, batch_id)
+        stored = namespace.read(lake_table).where(F.col(BATCH) == batch_id)
+        entries = _with_outcomes(files, unpacked.where(~is_accepted), stored)
+        ledger.append(entries.withColumn("run_no", F.lit(run_no or batch_id)), batch_id)
+    return files.count()
+
+
+def _with_outcomes(files: DataFrame, rejected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark each file ``rejected``, ``repeat`` or ``loaded``, and count its rows in the lake."""
+    outcome = (
+        F.when(F.isnotnull("verdict"), "rejected")
+        .when(F.col("is_repeat"), "repeat")
+        .otherwise("loaded")
+    )
+    return (
+        files.join(rejected.select("file_id", "verdict"), "file_id", "left")
+        .join(stored.groupBy("file_id").count(), "file_id", "left")
+        .withColumns({"outcome": outcome, "lake_rows": F.zeroifnull("count")})
+    )
 
 
 def _new_files(documents: DataFrame, taken: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from starmart.maintenance.fact_merge import MergedFact
 from starmart.maintenance.file_ledger import ingest_new_files, ledger_table
 from starmart.plans.reports import received_before
 from starmart.sources.catalog import scratch_namespace
-from starmart.sources.files import read_table
+from starmart.sources.files import read_table, read_tables
 from starmart.spec import DAILY, MONTHLY
 
 
@@ -26,8 +26,9 @@ def incremental_file_ingest(
     """Fill a lake from the landed files in two runs; return its ledger."""
     documents = read_table(spark, folder, "report_files")
     lake = scratch_namespace(spark, "lake")
-    ingest_new_files(documents.where(received_before(cutoff, "fetched_at")), lake, "cases")
-    ingest_new_files(documents, lake, "cases")
+    early = documents.where(received_before(cutoff, "fetched_at"))
+    ingest_new_files(early, lake, "cases", run_no=1)
+    ingest_new_files(documents, lake, "cases", run_no=2)
     return ledger_table(lake, "cases").read().select("file_id", "run_no", "outcome", "lake_rows")
 
 
@@ -59,18 +60,17 @@ def late_month_backfill(
 
 
 def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the reports as they stand after all corrections; return them."""
-    reports = read_table(spark, folder, "case_reports")
-    log = read_table(spark, folder, "report_revisions")
-    lake = scratch_namespace(spark, "lake")
-    revisions.store_current_reports(reports, log, lake, "current_reports")
-    return lake.read("current_reports")
+    """Store each report's latest delivery and apply the corrections; return what stands."""
+    reports, log = read_tables(spark, folder, "case_reports", "report_revisions")
+    current = revisions.CurrentReports(scratch_namespace(spark, "lake"))
+    current.load(reports)
+    current.apply(log, batch_id=1)
+    return current.read()
 
 
 def revision_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly district totals that corrections add, remove or change."""
-    log = read_table(spark, folder, "report_revisions")
-    return revisions.fact_changes(read_table(spark, folder, "case_reports"), log)
+    return revisions.fact_changes(*read_tables(spark, folder, "case_reports", "report_revisions"))
 
 
 def dim_district_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starmart.cases import DATE, DISTRICT, LOAD_COLUMNS, MEASURES
+from starmart.cases import DATE, DISTRICT, LOAD_COLUMNS, MEASURES, TEXT_COLUMNS
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import by_case
 from starmart.plans.reports import latest_deliveries
-from starmart.sources.base import Store
+from starmart.session import core_count
+from starmart.sources.batches import KeyedTable
+from starmart.sources.catalog import Namespace
 from starmart.spec import MONTHLY
 
 
@@ -17,28 +20,39 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
     return keep_first(revisions, ["report_id"], [F.desc("revised_at"), F.desc("revision_id")])
 
 
-def current_reports(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Return every report that stands, with the ``revision_id`` that it owes its content to.
+class CurrentReports:
+    """The stored table of the reports that stand, each with the ``revision_id`` applied to it.
 
-    Revisions replace, insert and withdraw reports. Both sides are already partitioned by report
-    when they meet, so the join adds no shuffle.
+    Corrections are stored on top of the deliveries, so applying them never rewrites the lake. The
+    table is bucketed by report, one bucket per core by default, and is read without a shuffle.
     """
-    last = last_revisions(revisions)
-    columns = ["report_id", "revision_id", *LOAD_COLUMNS]
-    unrevised = (
-        latest_deliveries(reports)
-        .join(last.select("report_id", "revision_id"), "report_id", "left")
-        .where(F.isnull("revision_id"))
-    )
-    return unrevised.select(*columns).union(last.where(~F.col("withdrawn")).select(*columns))
 
+    def __init__(
+        self, namespace: Namespace, table: str = "current_reports", buckets: int | None = None
+    ) -> None:
+        names = ["report_id", "revision_id", *LOAD_COLUMNS]
+        schema = StructType(
+            [StructField(n, StringType() if n in TEXT_COLUMNS else LongType()) for n in names]
+        )
+        buckets = buckets or core_count(namespace.spark)
+        self._table = KeyedTable(namespace, table, schema, ["report_id"], buckets)
+
+    def load(self, reports: DataFrame) -> None:
+        """Fill the new table with each report's latest delivery, as batch 0."""
+        self._table.upsert(latest_deliveries(reports).withColumn("revision_id", F.lit(None)), 0)
+
+    def apply(self, revisions: DataFrame, batch_id: int) -> None:
+        """Replace, insert and withdraw reports by the whole log so far. Batch ids rise from 1.
+
+        Applying a log again changes nothing, under the same batch id or a later one.
+        """
+        if batch_id < 1:
+            raise ValueError("Batch 0 holds the deliveries; revisions start at batch 1")
+        self._table.upsert(last_revisions(revisions), batch_id, delete=F.col("withdrawn"))
 
-def store_current_reports(
-    reports: DataFrame, revisions: DataFrame, store: Store, table: str
-) -> None:
-    """Replace the table of current reports. It depends only on the lake and the whole log."""
-    store.create()
-    store.replace_lake(table, current_reports(reports, revisions))
+    def read(self) -> DataFrame:
+        """Return one row per report that has not been withdrawn."""
+        return self._table.read()
 
 
 def fact_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.cases import DATE, DISTRICT
 from starmart.models.fitting import DECIMALS
 from starmart.plans.reports import dated, new_cases
-from starmart.session import checkpoint, checkpoint_and_count, run_together
+from starmart.session import checkpoint, run_together
 from starmart.spec import MONTHLY
 
 _CURVES_PER_TASK = 200_000
@@ -27,7 +27,8 @@ def cluster_curves(reports: DataFrame, clusters: int = 6) -> DataFrame:
     a curve's Euclidean distance from its cluster's mean.
     """
     curves = checkpoint(_monthly_shares(reports))
-    shapes, shape_count = checkpoint_and_count(curves.groupBy("curve").count())
+    shapes = checkpoint(curves.groupBy("curve").count())
+    shape_count = shapes.count()
     if shape_count <= clusters:
         few = shapes.agg(F.sort_array(F.collect_list("curve"))).scalar()
         cluster_no = (F.array_position(few, F.col("curve")) - 1).cast("int")
@@ -44,8 +45,8 @@ def cluster_curves(reports: DataFrame, clusters: int = 6) -> DataFrame:
         model = _best_k_means(points, clusters, list(itertools.islice(starts, _STARTS)))
         assigned = model.transform(curves.withColumn("features", array_to_vector("curve")))
         mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-        means, filled = checkpoint_and_count(assigned.groupBy("cluster_no").agg(mean))
-        if filled == clusters:
+        means = checkpoint(assigned.groupBy("cluster_no").agg(mean))
+        if means.count() == clusters:
             break
     return assigned.join(F.broadcast(means), "cluster_no").select(
         "district_id", "cases", "cluster_no", _distance("curve", "mean").alias("distance")

@@ -33,7 +33,7 @@ def forecast_cases(reports: DataFrame, test_from: date = TEST_FROM) -> DataFrame
     The model is linear in logarithms, and weighted by size because errors are judged in cases.
     Without enough history to learn from, the forecast is last week's level.
     """
-    weekly = _weekly_signals(reports)
+    weekly = checkpoint(_weekly_signals(reports))
     is_past = F.col("week_start") < F.lit(test_from)
     known = weekly.where(is_past).select("district_id").distinct()
     panel = _panel(weekly, known, test_from).withColumn("actual", F.greatest("cases", F.lit(0)))
@@ -55,9 +55,10 @@ def surge_chances(
 
     Without enough history to learn from, the chance is 0.
     """
-    population = F.col("population")
+    districts, population = populated_districts(register), F.col("population")
+    weekly = checkpoint(_weekly_signals(reports).join(districts, "district_id", "left_semi"))
     candidates = (
-        _panel(_weekly_signals(reports), populated_districts(register), test_from)
+        _panel(weekly, districts, test_from)
         .where(~reaches_incidence(F.col("cases_before"), population, threshold))
         .withColumn("surged", reaches_incidence(F.col("cases"), population, threshold))
         .withColumn("cases_needed", F.log1p(population / PER_INHABITANTS * threshold))
@@ -71,7 +72,7 @@ def surge_chances(
 
 
 def _weekly_signals(reports: DataFrame) -> DataFrame:
-    return checkpoint(
+    return (
         dated(reports, DISTRICT)
         .groupBy("district_id", week_start(DAY).alias("week_start"))
         .agg(
@@ -109,13 +110,16 @@ def _panel(weekly: DataFrame, districts: DataFrame, test_from: date) -> DataFram
         .where(F.col("week_start") <= latest)
         .withColumns(history)
         .join(districts, "district_id")
-        .join(_national_growth(weekly), "week_start", "left")
+        .join(F.broadcast(_national_growth(weekly)), "week_start", "left")
         .fillna(0.0, ["national_growth"])
     )
 
 
 def _national_growth(weekly: DataFrame) -> DataFrame:
-    """Give each week the growth of the country's mean report between the two weeks before it."""
+    """Give each week the growth of the country's mean report between the two weeks before it.
+
+    There is at most one row per calendar week, whatever the size of the lake.
+    """
     level = F.sum(F.col("level").cast("decimal(20, 3)")).cast("double") / F.sum("rows")
     national = weekly.groupBy("week_start").agg(F.log1p(level).alias("size"))
 

@@ -6,19 +6,18 @@ Spark joins the results across blocks, and only a row count leaves the executors
 simply span several blocks. The task functions are closures, which travel with the job.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
-from starmart.session import checkpoint, checkpoint_and_count
+from starmart.session import checkpoint
 
 EDGES_PER_BLOCK = 200_000
 
@@ -46,9 +45,10 @@ def chain_ends(links: DataFrame) -> DataFrame:
             F.coalesce("next_target", "target").alias("target"),
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
-        state, now_ended = checkpoint_and_count(jumped, F.col("ended"))
+        state = checkpoint(jumped)
+        now_ended, nodes = state.agg(F.count_if("ended"), F.count("*")).first()
         # While a finite chain is unfinished, some node on it ends in every pass.
-        if now_ended == ended:
+        if now_ended in (ended, nodes):
             return state.where("ended").select("node", "target")
         ended = now_ended
 
@@ -62,8 +62,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     """
     merges = []
     while True:
-        edges, edge_count = checkpoint_and_count(undirected(edges))
-        block_count = max(math.ceil(edge_count / edges_per_block), 1)
+        edges = checkpoint(undirected(edges))
+        block_count = max(math.ceil(edges.count() / edges_per_block), 1)
         blocks = edges.repartitionByRange(block_count, "src", "dst")
         labels = _components_within_blocks(blocks, seed=len(merges))
         if block_count == 1:
@@ -95,8 +95,8 @@ def nearest_sources(
     improved = best.select("*", no_block)
     while True:
         onward = improved.join(exits, "node").where("block != found_in").select(*_LABEL, "block")
-        seeds, seed_count = checkpoint_and_count(onward)
-        if not seed_count:
+        seeds = checkpoint(onward)
+        if seeds.isEmpty():
             return best
         # A label that is already known sorts first, so finding it again is no improvement.
         offers = best.select("*", no_block).union(_search_within_blocks(seeds, blocks))
@@ -105,42 +105,51 @@ def nearest_sources(
 
 
 def _components_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                kept, merged = sorted(map(root, ends), key=lambda node: (hash((seed, node)), node))
-                parent[merged] = kept
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ends = np.concatenate([np.empty(0, np.int64), *(b.to_numpy().ravel() for b in batches)])
+        # This hash is one-to-one, so the nodes can be numbered by it, least first.
+        _, first_seen, numbers = np.unique(
+            pd.util.hash_array(ends + seed), return_index=True, return_inverse=True
+        )
+        nodes, root = ends[first_seen], np.arange(len(first_seen))
+        while True:
+            lesser, greater = np.sort(root[numbers].reshape(-1, 2)).T
+            if (lesser == greater).all():
+                break
+            np.minimum.at(root, greater, lesser)
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    return blocks.mapInArrow(union_find, "node bigint, component bigint")
+    return blocks.mapInPandas(contract, "node bigint, component bigint")
 
 
 def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
-    def dijkstra(starts: pa.Table, edges: pa.Table) -> pa.Table:
-        onward = defaultdict(list)
-        for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-            onward[src].append(dst)
-        queue = sorted(zip(*(starts[name].to_pylist() for name in ("hops", "source", "node"))))
-        (group,), found = starts.slice(0, 1).to_pylist(), {}
-        while queue:
-            hops, source, node = heapq.heappop(queue)
-            if node not in found:
-                found[node] = {**group, "node": node, "hops": hops, "source": source}
-                for neighbour in onward[node]:
-                    if neighbour not in found:
-                        heapq.heappush(queue, (hops + 1, source, neighbour))
-        return pa.Table.from_pylist(list(found.values()), starts.schema)
+    def search(key: tuple, starts: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        columns = [edges["src"], edges["dst"], starts["node"], starts["source"]]
+        nodes = pd.Index(pd.concat(columns).unique()).sort_values()
+        src, dst, frontier, source = map(nodes.get_indexer, columns)
+        targets, degree = dst[np.argsort(src)], np.bincount(src, minlength=len(nodes))
+        last_edge = np.cumsum(degree)
+
+        # A label is hops * len(nodes) + source, so the least label is the best one.
+        unreached = np.iinfo(np.int64).max
+        label = np.full(len(nodes), unreached)
+        label[frontier] = starts["hops"].to_numpy(np.int64) * len(nodes) + source
+        while len(frontier):
+            fan_out = degree[frontier]
+            shift = np.repeat(last_edge[frontier] - np.cumsum(fan_out), fan_out)
+            reached = targets[shift + np.arange(len(shift))]
+            offers = np.repeat(label[frontier] + len(nodes), fan_out)
+            frontier = np.unique(reached[offers < label[reached]])
+            np.minimum.at(label, reached, offers)
+
+        found = label != unreached
+        hops, source = np.divmod(label[found], len(nodes))
+        labels = {"node": nodes[found], "hops": hops, "source": nodes[source]}
+        return pd.DataFrame(labels).assign(layer=key[0], block=key[1])
 
     searches = seeds.select("layer", "block").distinct().toDF("edge_layer", "edge_block")
     edges = blocks.join(searches, F.col("block") == F.col("edge_block")).drop("block")
     grouped = seeds.groupBy("layer", "block").cogroup(edges.groupBy(*searches.columns))
-    return grouped.applyInArrow(dijkstra, seeds.schema)
+    return grouped.applyInPandas(search, seeds.schema)

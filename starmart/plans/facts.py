@@ -5,7 +5,7 @@ only at the end. A measure's position gives both its case id and its offset with
 ids, so the fan-out needs neither a shuffle nor a join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR
@@ -35,8 +35,17 @@ def build_fact(
             .groupBy(level.key(), grain.period(spec.date))
             .agg(*totals(spec.measures))
         )
+    keys = [grain.column, level.id_column]
     with refusals_as_input_errors():
-        return number_fact(sums, level, grain, spec)
+        groups = number_rows(sums, keys, "group_no", first=0)
+    return by_case(groups, ["group_no", *keys], spec.measures).select(
+        fact_id(spec), F.col(level.id_column).cast("string"), "case_id", grain.column, "total"
+    )
+
+
+def fact_id(spec: StarSpec) -> Column:
+    """Return a fact row's id from its ``case_id`` and the ``group_no`` of its area and period."""
+    return (F.col("group_no") * len(spec.measures) + F.col("case_id")).alias("id")
 
 
 def period_sums(
@@ -52,22 +61,3 @@ def unnumbered_fact(
     """Lay out ``period_sums`` as a fact without ids."""
     long = by_case(sums, [level.id_column, grain.column], spec.measures)
     return long.select(level.id_column, "case_id", grain.column, "total")
-
-
-def number_fact(
-    sums: DataFrame,
-    level: AreaLevel,
-    grain: TimeGrain,
-    spec: StarSpec = CASE_STAR,
-    after_id: int = 0,
-) -> DataFrame:
-    """Lay out ``period_sums`` as a fact whose ids follow ``after_id`` without gaps."""
-    keys = [grain.column, level.id_column]
-    groups = number_rows(sums, keys, "_group", first=0)
-    return by_case(groups, ["_group", *keys], spec.measures).select(
-        (F.col("_group") * len(spec.measures) + F.col("case_id") + after_id).alias("id"),
-        F.col(level.id_column).cast("string"),
-        "case_id",
-        grain.column,
-        "total",
-    )

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterable
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
-from starmart.functions.counts import whole_number
+from starmart.functions.counts import whole_numbers
+from starmart.functions.text import literal
 from starmart.session import cached, run_together
 from starmart.sources.base import Store
 from starmart.sources.batches import AppendTable
 from starmart.sources.catalog import Namespace
-from starmart.sources.envelopes import OK, lowercase_keys, open_envelopes, with_exact_numbers
+from starmart.sources.envelopes import OK, open_envelopes, with_exact_numbers
 from starmart.sources.files import FILE_COLUMNS, read_documents, spread_documents
 
 EXTRA_FIELDS = "extra_fields"
@@ -28,42 +29,57 @@ def record_fields(documents: DataFrame) -> DataFrame:
     """Return one row per record of each accepted document, and one for each other document.
 
     The documents' columns pass through, the body only for rejected ones. Added are ``verdict``,
-    ``clashing_keys``, ``record_no`` (from 0) and ``fields``, the record under lower-case keys.
+    ``clashing_keys``, ``record_no`` (from 0), the ``record``, and what ``field`` needs to read it.
     """
     accepted = F.col("verdict") == OK
-    opened = open_envelopes(documents, with_exact_numbers(F.col("body"), COUNT_COLUMNS))
+    names = F.transform(F.map_keys("record"), lambda key: F.lower(key))
+    opened = open_envelopes(documents, with_exact_numbers(F.col("body"), LOAD_COLUMNS))
     return (
         opened.withColumn("body", F.when(~accepted, F.col("body")))
         .select(
             *documents.columns,
             "verdict",
             "clashing_keys",
-            F.posexplode_outer(F.when(accepted, F.col("records"))).alias("record_no", "fields"),
+            F.posexplode_outer(F.when(accepted, F.col("records"))).alias("record_no", "record"),
         )
-        .withColumn("fields", lowercase_keys(F.col("fields")))
+        .withColumns({"_names": F.reverse(names), "_values": F.reverse(F.map_values("record"))})
     )
 
 
+def field(name: str) -> str:
+    """Return SQL for the text that a row of ``record_fields`` has under a lower-case key.
+
+    ``name`` is SQL too. Names and values are held in reverse, so a key that is written twice gives
+    its last value.
+    """
+    return f"get(_values, int(array_position(_names, {name})) - 1)"
+
+
 def unpack(documents: DataFrame) -> DataFrame:
     """Like ``record_fields``, with the fields turned into typed load columns and ``extra_fields``.
 
     ``bad_counts`` names the measures that hold anything but a whole number; such a record is
     also kept as it came, in ``record``.
     """
-    fields, names = F.col("fields"), F.lit(list(COUNT_COLUMNS))
-    texts, counts = F.col("_texts"), F.col("_counts")
-    bad_names = F.filter(names, lambda _, i: texts[i].isNotNull() & counts[i].isNull())
-    extras = F.map_filter(fields, lambda name, _: ~name.isin(*LOAD_COLUMNS))
+    extra_names = f"sort_array(array_except(_names, {_array(map(literal, LOAD_COLUMNS))}))"
+    written, counts = F.col("_written"), F.col("_counts")
+    bad_names = F.filter(
+        F.lit(list(COUNT_COLUMNS)), lambda _, i: counts[i].isNull() & written[i].isNotNull()
+    )
     return (
         record_fields(documents)
-        .withColumn("_texts", F.transform(names, lambda name: fields[name]))
-        .withColumn("_counts", F.transform(texts, whole_number))
-        .withColumns({"bad_counts": F.array_join(bad_names, ","), EXTRA_FIELDS: extras})
         .selectExpr(
-            "* EXCEPT (fields, _texts, _counts)",
-            *(f"fields['{name}'] AS {name}" for name in TEXT_COLUMNS),
+            "* EXCEPT (_names, _values)",
+            *(f"{field(literal(name))} AS {name}" for name in TEXT_COLUMNS),
+            f"{_array(field(literal(name)) for name in COUNT_COLUMNS)} AS _written",
+            f"map_from_entries(transform({extra_names}, n -> (n, {field('n')}))) AS {EXTRA_FIELDS}",
+        )
+        .withColumn("_counts", whole_numbers(written))
+        .withColumn("bad_counts", F.array_join(bad_names, ","))
+        .selectExpr(
+            "* EXCEPT (record, _written, _counts)",
             *(f"_counts[{index}] AS {name}" for index, name in enumerate(COUNT_COLUMNS)),
-            "if(bad_counts != '', to_json(fields), NULL) AS record",
+            "if(bad_counts != '', to_json(record), NULL) AS record",
         )
     )
 
@@ -73,11 +89,6 @@ def is_bad_record() -> Column:
     return F.col("bad_counts") != ""
 
 
-def unpacked_once(documents: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Hold the unpacked documents for the length of a block, so that they are parsed only once."""
-    return cached(unpack(spread_documents(documents)))
-
-
 def accepted_records(unpacked: DataFrame) -> DataFrame:
     """Return the records that go into the lake."""
     is_good = F.isnotnull("record_no") & ~is_bad_record()
@@ -105,7 +116,7 @@ def ingest(source: DataFrame | str | PathLike, lake: Store, lake_table: str) ->
     """
     documents = source if isinstance(source, DataFrame) else read_documents(lake.spark, source)
     lake.create()
-    with unpacked_once(documents.select(*FILE_COLUMNS, "body")) as unpacked:
+    with cached(unpack(spread_documents(documents.select(*FILE_COLUMNS, "body")))) as unpacked:
         lake.replace_lake(lake_table, _with_extra_columns(accepted_records(unpacked)))
         quarantined = quarantine_tables(unpacked, lake_table)
         run_together(lake.spark, lambda table: lake.replace(table, quarantined[table]), quarantined)
@@ -130,6 +141,10 @@ def append_to_lake(unpacked: DataFrame, lake: Namespace, lake_table: str, batch_
     run_together(unpacked.sparkSession, append, outputs)
 
 
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def _with_extra_columns(records: DataFrame) -> DataFrame:
     """Give the commonest extra fields a column each. All others stay in ``extra_fields``."""
     extras, name = F.col(EXTRA_FIELDS), F.col("name")
@@ -144,7 +159,7 @@ def _with_extra_columns(records: DataFrame) -> DataFrame:
     promoted = sorted(row["name"] for row in commonest)
     return records.select(
         *LOAD_COLUMNS,
-        *(extras[field].alias(field) for field in promoted),
+        *(extras[key].alias(key) for key in promoted),
         "file_id",
-        F.map_filter(extras, lambda field, _: ~field.isin(promoted)).alias(EXTRA_FIELDS),
+        F.map_filter(extras, lambda key, _: ~key.isin(promoted)).alias(EXTRA_FIELDS),
     )

@@ -1,15 +1,12 @@
 """Bringing a lake into the shape that the builders expect, whatever types it was stored with."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR
-from starmart.functions.counts import as_count
-from starmart.functions.text import names_where
+from starmart.functions.counts import as_count, bad_counts
 from starmart.operators.columns import lowercase_columns, require_columns, select_columns
 from starmart.spec import StarSpec
 
@@ -26,13 +23,15 @@ def typed_lake(
     """
     areas = spec.area_columns if area_columns is None else area_columns
     rows = select_columns(lowercase_columns(lake), [spec.date, *areas, *spec.measures])
-    types = dict(rows.dtypes)
-    casts = {name: _strict_count(rows, name) for name in spec.measures if types[name] != "bigint"}
-    if types[spec.date] != "string":
-        is_instant = types[spec.date].startswith("timestamp")
-        date = F.col(spec.date).cast("date") if is_instant else F.col(spec.date)
-        casts[spec.date] = date.cast("string")
-    return rows.withColumns(casts) if casts else rows
+    date_type = dict(rows.dtypes)[spec.date]
+    if date_type != "string":
+        date = F.col(spec.date).cast("date" if date_type.startswith("timestamp") else date_type)
+        rows = rows.withColumn(spec.date, date.cast("string"))
+    if untyped := _untyped_measures(rows, spec):
+        bad = bad_counts(untyped)
+        refusal = F.raise_error(F.concat(F.lit("A row holds no whole 64-bit number in "), bad))
+        rows = _with_counts(rows.where(F.when(bad != "", refusal).otherwise(True)), untyped)
+    return rows
 
 
 def refusing_undated(spec: StarSpec, keep: Column) -> Column:
@@ -49,15 +48,17 @@ def split_unloadable(lake: DataFrame, spec: StarSpec = CASE_STAR) -> tuple[DataF
     """
     rows = lowercase_columns(lake)
     require_columns(rows, spec.columns)
-    faults = {spec.date: F.isnull(spec.date)}
-    for name, kind in rows.dtypes:
-        if name in spec.measures and kind != "bigint":
-            _, faults[name] = as_count(name, rows.schema[name].dataType)
-    refused = reduce(or_, faults.values())
-    return rows.where(~refused), rows.where(refused).withColumn(FAULTS, names_where(faults))
-
-
-def _strict_count(rows: DataFrame, name: str) -> Column:
-    count, is_bad = as_count(name, rows.schema[name].dataType)
-    message = f"A row holds a value in {name} that is no whole 64-bit number"
-    return F.when(is_bad, F.raise_error(message)).otherwise(count)
+    untyped, is_undated = _untyped_measures(rows, spec), F.isnull(spec.date)
+    bad = bad_counts(untyped)
+    is_refused = is_undated | (bad != "")
+    faults = F.concat_ws(",", F.when(is_undated, F.lit(spec.date)), F.nullif(bad, F.lit("")))
+    loadable = _with_counts(rows.where(~is_refused), untyped)
+    return loadable, rows.where(is_refused).withColumn(FAULTS, faults)
+
+
+def _untyped_measures(rows: DataFrame, spec: StarSpec) -> dict[str, str]:
+    return {name: kind for name, kind in rows.dtypes if name in spec.measures and kind != "bigint"}
+
+
+def _with_counts(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: as_count(name, kind) for name, kind in types.items()})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR, DATE, NEW_CASES
 from starmart.functions.counts import total
-from starmart.functions.dates import exact_date
+from starmart.functions.dates import is_exact_date
 from starmart.functions.text import literal
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
@@ -35,15 +35,13 @@ def received_before(moment: date, column: str = "received_at") -> Column:
 
 def dated(reports: DataFrame, level: AreaLevel) -> DataFrame:
     """Keep the rows with an area code and an exact date; add the area's id and ``report_date``."""
-    added = reports.withColumns({level.id_column: F.col(level.code), DAY: exact_date(F.col(DATE))})
-    return without_nulls(added, level.id_column, DAY)
+    return _with_day(without_nulls(reports, level.code)).withColumn(level.id_column, level.key())
 
 
 def dated_at_every_level(reports: DataFrame) -> DataFrame:
     """Like ``dated``, but give each row once per area level, as ``area_level`` and ``area_id``."""
-    rows = without_nulls(reports.withColumn(DAY, exact_date(F.col(DATE))), DAY)
     areas = [dict(zip(AREA, (literal(level.name), level.code))) for level in CASE_STAR.levels]
-    return without_nulls(stack(rows, ["*"], areas), "area_id")
+    return without_nulls(stack(_with_day(reports), ["*"], areas), "area_id")
 
 
 def new_cases() -> Column:
@@ -64,3 +62,7 @@ def populated_districts(register: DataFrame) -> DataFrame:
     """Return (district_id, population) for the registered districts that have inhabitants."""
     inhabited = register.where(F.col("population") > 0)
     return inhabited.select(F.col("kode_kab").alias("district_id"), "population")
+
+
+def _with_day(reports: DataFrame) -> DataFrame:
+    return reports.where(is_exact_date(F.col(DATE))).withColumn(DAY, F.col(DATE).try_cast("date"))

@@ -12,7 +12,7 @@ from starmart.plans import warehouse
 from starmart.plans.contents import table_columns
 from starmart.plans.dimensions import area_members, case_dimension, join_cases
 from starmart.plans.export import EXPORT_COLUMNS, EXPORT_ORDER
-from starmart.plans.ingest import record_fields
+from starmart.plans.ingest import field, record_fields
 from starmart.plans.queries import fact_district_monthly
 from starmart.plans.reports import latest_deliveries
 from starmart.sources.catalog import scratch_namespace
@@ -34,7 +34,7 @@ def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The records of accepted documents as text, under lower-case column names."""
     records = record_fields(spread_documents(read_table(spark, folder, "report_files")))
-    values = [F.col("fields")[name].alias(name) for name in LOAD_COLUMNS]
+    values = [F.expr(field(text.literal(name))).alias(name) for name in LOAD_COLUMNS]
     return aggregate.without_nulls(records, "record_no").select("file_id", "record_no", *values)
 
 

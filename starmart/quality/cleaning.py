@@ -35,7 +35,7 @@ def write_clean_lake(reports: DataFrame, store: Store, table: str) -> None:
 
     Rejected reports keep their verdict and their original values.
     """
-    judged = repair(checkpoint(latest_deliveries(reports)))
+    judged = checkpoint(repair(latest_deliveries(reports)))
     is_usable = F.col("verdict") == "ok"
     clean = judged.where(is_usable).drop("verdict", DATE, PROVINCE.code, DISTRICT.code)
     store.create()

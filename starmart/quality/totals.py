@@ -8,6 +8,7 @@ from starmart.functions.counts import total, totals
 from starmart.operators.aggregate import commonest, grouped_sum, without_nulls
 from starmart.operators.reshape import by_case, stack
 from starmart.plans.facts import period_sums
+from starmart.plans.reports import latest_deliveries
 from starmart.session import checkpoint
 from starmart.spec import MONTHLY
 
@@ -17,35 +18,26 @@ _GROUP = ["province_id", "month"]
 def repeat_impact(reports: DataFrame) -> DataFrame:
     """Split each total into latest deliveries, earlier deliveries and further copies of either.
 
-    A narrow pass finds the few reports with several rows. Only their rows are grouped by delivery.
+    Both shuffles of the lake collapse a report's copies inside each task first.
     """
-    repeated = checkpoint(
-        reports.groupBy("report_id")
-        .agg(F.count("*").alias("rows"), F.max("received_at").alias("last_received"))
-        .where(F.col("rows") > 1)
-    )
     deliveries = (
         without_nulls(reports, DATE, PROVINCE.code)
-        .join(repeated, "report_id")
-        .groupBy("report_id", "received_at", "last_received", PROVINCE.key(), MONTHLY.period(DATE))
-        .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in MEASURES))
+        .groupBy("report_id", "received_at", PROVINCE.key(), MONTHLY.period(DATE), *MEASURES)
+        .count()
     )
-    weights = [
-        {"part": "'resends'", "weight": "if(received_at < last_received, 1, 0)"},
-        {"part": "'copies'", "weight": "copies - 1"},
-    ]
-    surplus = (
+    weights = [{"part": "'rows'", "weight": "count"}, {"part": "'deliveries'", "weight": 1}]
+    delivered = (
         stack(deliveries, [*_GROUP, *MEASURES], weights)
         .groupBy(*_GROUP, "part")
         .agg(*totals(MEASURES, weight="weight"))
     )
-    loaded = period_sums(reports, PROVINCE, MONTHLY).withColumn("part", F.lit("loaded"))
+    latest = period_sums(latest_deliveries(reports), PROVINCE, MONTHLY)
     return _breakdown(
-        loaded.unionByName(surplus),
-        loaded_total=_part("loaded"),
-        single_total=_part("loaded") - _part("resends") - _part("copies"),
-        from_resends=_part("resends"),
-        from_copies=_part("copies"),
+        delivered.unionByName(latest.withColumn("part", F.lit("latest"))),
+        loaded_total=_part("rows"),
+        single_total=_part("latest"),
+        from_resends=_part("deliveries") - _part("latest"),
+        from_copies=_part("rows") - _part("deliveries"),
     )
 
 

@@ -11,8 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -74,6 +73,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def core_count(spark: SparkSession) -> int:
+    """Return the number of tasks that the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def partition_count(rows: DataFrame) -> int:
     """Return the number of tasks that would read a scan or a checkpoint."""
     return rows.rdd.getNumPartitions()
@@ -85,13 +89,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and, in the same pass, count them or those that meet a condition."""
-    seen = Observation()
-    count = F.count_if(F.lit(True) if counted is None else counted).alias("rows")
-    return checkpoint(rows.observe(seen, count)), seen.get["rows"]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold the rows for the length of a block. Whatever an executor loses is computed again."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from starmart.errors import InputError
 from starmart.functions.text import quoted
 from starmart.operators.joins import join_null_safe
 from starmart.operators.ranking import keep_first
@@ -30,6 +31,8 @@ class AppendTable:
         stored = StructType([*schema, StructField(BATCH, LongType())])
         namespace.create()
         namespace.create_table(name, stored, partition_by=[BATCH])
+        if BATCH not in self.read().columns:
+            raise InputError(f"{name} was not written in batches; appending would overwrite it")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as this batch, in place of any earlier attempt at it."""

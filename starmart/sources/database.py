@@ -6,6 +6,7 @@ import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from starmart.errors import PublishError
 from starmart.functions.text import quoted
-from starmart.session import checkpoint, is_local, unique_name
+from starmart.session import checkpoint, is_local, shared_folder, unique_name
 from starmart.sources.base import Store, column_definitions
 
 SETTINGS_PREFIX = "spark.starmart.database."
@@ -24,7 +25,6 @@ SLICE_COLUMN = "_read_slice"
 _SLICES = 1024
 _WRITE_ATTEMPTS = 3
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-_IN_PROCESS_URL = "jdbc:derby:memory:starmart;create=true"
 
 # Addresses by engine, each with the switch that sends a batch of rows as one statement.
 _URLS = {
@@ -151,7 +151,7 @@ class DatabaseSchema(Store):
 def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
     """Create a fresh namespace in the database that ``spark.starmart.database.*`` describes.
 
-    A local session without those settings gets an in-memory database that only its own process
+    A local session without those settings gets an embedded database that only its own process
     sees. Executors on a cluster could not reach that one, so there the settings are required.
     """
     settings = {
@@ -159,10 +159,12 @@ def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
         for name in spark.conf.getAll
         if name.startswith(SETTINGS_PREFIX)
     }
+    folder = urlparse(shared_folder(spark))
     if settings:
         connection = Connection.from_settings(settings)
-    elif is_local(spark):
-        connection = Connection(_IN_PROCESS_URL, max_connections=1)
+    elif is_local(spark) and folder.scheme in ("", "file"):
+        files = f"{folder.path}/database_{spark.sparkContext.applicationId}"
+        connection = Connection(f"jdbc:derby:{files};create=true", max_connections=1)
     else:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     schema = DatabaseSchema(spark, connection, unique_name(label))

@@ -25,7 +25,9 @@ _END_MARK = '{"is_end":true}'
 
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
 _KEY_AND_STRING = rf'("{_STRING_TAIL})(?:[ \t\r\n]*+(:)[ \t\r\n]*+(")({_STRING_TAIL}))?'
-_BEYOND_DOUBLE = r"(?=-?[\d.]{17}|-?[\d.]+[eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+# Ahead lies a number with a fraction or exponent, and not a short one like 7.0 that is safe anyway.
+_AT_RISK = r"(?=-?\d++[.eE])(?!-?\d{1,7}\.\d[^\deE])"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def open_envelopes(documents: DataFrame, text: Column | None = None) -> DataFrame:
@@ -72,19 +74,15 @@ def record_entries(record: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 
 
-def lowercase_keys(record: Column) -> Column:
-    """Return a record of an accepted document with its keys in lower case."""
-    lowered = F.transform(record_entries(record), lambda e: F.struct(F.lower(e["key"]), e["value"]))
-    return F.map_from_entries(lowered)
-
-
 def with_exact_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """Put quotes around those numbers under the given keys that the parser might round.
+    """Put quotes around those numbers under the given keys that the parser might alter.
 
     The parser passes any number with a fraction or exponent through a double, which would make
-    1.00000000000000000001 look whole.
+    1.00000000000000000001 look whole and turn a code of 32010000.0 into 3.201E7.
     """
-    return F.regexp_replace(text, rf'("(?i:{"|".join(keys)})"\s*+:\s*+){_BEYOND_DOUBLE}', '$1"$2"')
+    # The key is looked at last, behind the rare number, which keeps the scan fast.
+    after_key = rf'(?<="(?i:{"|".join(keys)})"\s{{0,16}}:\s{{0,64}})'
+    return F.regexp_replace(text, rf":\s*+{_AT_RISK}{after_key}({_NUMBER})", ':"$1"')
 
 
 def with_marked_strings(text: Column) -> Column:

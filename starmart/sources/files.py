@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import partition_count
+from starmart.session import core_count, partition_count
 from starmart.sources.base import Source
 
 # What is known of a landed document besides its body.
@@ -61,7 +61,7 @@ def spread_documents(documents: DataFrame) -> DataFrame:
     JSON packs so well into Parquet that one split can hold minutes of parsing. Input with enough
     splits is not shuffled.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(documents.sparkSession)
     if partition_count(documents) * 2 > cores:
         return documents
     return documents.repartition(cores, "file_id")

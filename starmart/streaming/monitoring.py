@@ -9,7 +9,8 @@ from starmart.cases import DISTRICT, NEW_CASES, PROVINCE
 from starmart.functions.counts import incidence, reaches_incidence, total
 from starmart.functions.dates import WEEK, week_start
 from starmart.operators.aggregate import without_nulls
-from starmart.plans.reports import DAY, dated, new_cases, populated_districts
+from starmart.operators.reshape import stack
+from starmart.plans.reports import DAY, dated, populated_districts
 from starmart.session import cached
 from starmart.sources.batches import AppendTable, KeyedTable
 from starmart.sources.catalog import Namespace
@@ -56,12 +57,7 @@ def alert_job(
     An alert that negative counts undo is withdrawn.
     """
     keys = ["district_id", "window_end"]
-    windows = (
-        dated(reports, DISTRICT)
-        .withColumn("days_later", F.explode(F.lit(list(range(WEEK)))))
-        .groupBy("district_id", F.date_add(DAY, "days_later").alias("window_end"))
-        .agg(new_cases())
-    )
+    windows = _seven_day_sums(dated(reports, DISTRICT))
     cases, population = F.col("cases"), F.col("population")
 
     def rated(batch: DataFrame) -> DataFrame:
@@ -114,6 +110,25 @@ def silence_job(
     return StreamJob(arrivals, store_batch, silences.read)
 
 
+def _seven_day_sums(rows: DataFrame) -> DataFrame:
+    """Sum the cases of the seven days up to each ``window_end``, with one state row per week.
+
+    A row counts for the windows that end in its own week and the next. That makes two updates per
+    row and a seventh of the state that a key for every window would.
+    """
+    both_weeks = [{"weeks_on": 0}, {"weeks_on": 1}]
+    sums = [total(NEW_CASES, F.col("day_no").between(end - WEEK + 1, end)) for end in range(WEEK)]
+    return (
+        stack(rows, ["district_id", DAY, NEW_CASES], both_weeks)
+        .withColumn("week_start", F.date_add(week_start(DAY), F.col("weeks_on") * WEEK))
+        .withColumn("day_no", F.datediff(DAY, "week_start"))
+        .groupBy("district_id", "week_start")
+        .agg(F.array(*sums).alias("sums"))
+        .select("district_id", "week_start", F.posexplode("sums").alias("day_no", "cases"))
+        .select("district_id", F.date_add("week_start", "day_no").alias("window_end"), "cases")
+    )
+
+
 def _joined_spells(spells: DataFrame, limit: Column) -> DataFrame:
     """Join the spells that overlap or lie within the limit, and tell each when the next begins."""
     timeline = Window.partitionBy("district_id").orderBy("first_heard")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from starmart.errors import InputError
 from starmart.sources.batches import AppendTable, KeyedTable
 
 SCHEMA = StructType().add("key", StringType()).add("n", LongType())
@@ -59,3 +60,9 @@ def test_appending_a_batch_again_replaces_it(spark, namespace):
         table.append(rows(spark, values), batch_id)
     assert sorted(table.read().collect()) == [("a", 1, 1), ("c", 3, 2)]
     assert table.batches() == [1, 2]
+
+
+def test_a_table_that_was_written_whole_cannot_be_appended_to(spark, namespace):
+    namespace.replace("numbers", rows(spark, {"a": 1}))
+    with pytest.raises(InputError, match="not written in batches"):
+        AppendTable(namespace, "numbers", SCHEMA)

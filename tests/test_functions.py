@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.functions.counts import as_count, reaches_incidence, whole_number
+from starmart.functions.counts import as_count, bad_counts, reaches_incidence, whole_number
 from starmart.functions.dates import exact_date, repaired_date, week_start
 from starmart.functions.text import literal, quoted, split_status
 
@@ -68,8 +68,9 @@ def test_whole_number_agrees_with_exact_arithmetic(spark, texts):
 def test_floats_are_counts_only_if_whole_and_in_range(spark):
     values = [7.0, -(2.0**63), None, float("nan"), 1.5, float("inf"), 2.0**63]
     rows = spark.createDataFrame([(value,) for value in values], "value double")
-    judged = rows.select(*as_count("value", rows.schema["value"].dataType)).collect()
-    assert judged == [(7, False), (-(2**63), False), *[(None, False)] * 2, *[(None, True)] * 3]
+    judged = rows.select(as_count("value", "double"), bad_counts({"value": "double"})).collect()
+    assert judged[:4] == [(7, ""), (-(2**63), ""), (None, ""), (None, "")]
+    assert [fault for _, fault in judged[4:]] == ["value"] * 3
 
 
 def test_incidence_threshold_is_exact_and_does_not_overflow(spark):

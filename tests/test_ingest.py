@@ -87,6 +87,13 @@ def test_counts_are_never_rounded(spark, namespace):
     assert namespace.read("cases_rejected_records").count() == len(bad)
 
 
+def test_codes_that_are_not_strings_keep_their_json_text(spark, namespace):
+    codes = ["32", "32.0", "32.50", "32010000.0", "1e3", "true", '[1,"a"]', "9" * 30]
+    records = [f'{{"kode_kab": {code}}}' for code in codes]
+    ingest(documents(spark, envelope(*records)), namespace, "cases")
+    assert rows_of(namespace.read("cases"), "kode_kab") == Counter((code,) for code in codes)
+
+
 def test_a_repeated_key_keeps_its_last_value(spark, namespace):
     record = '{"note": "a", "suspect_diisolasi": "x", "n\\u006fte": null, "suspect_diisolasi": 2}'
     ingest(documents(spark, envelope(record)), namespace, "cases")

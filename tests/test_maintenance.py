@@ -9,6 +9,7 @@ from starmart.cases import DISTRICT
 from starmart.maintenance.backfill import refresh_months
 from starmart.maintenance.fact_merge import MergedFact
 from starmart.maintenance.file_ledger import ingest_new_files, ledger_table
+from starmart.maintenance.revisions import CurrentReports
 from starmart.quality.cleaning import write_clean_lake
 from starmart.spec import MONTHLY
 from tests.compare import rows_of
@@ -81,6 +82,22 @@ def test_a_backfill_leaves_the_files_of_untouched_months_alone(spark, namespace)
     assert stored.select("total", "load_no").collect() == [(2, 2), (1, 1), (1, 2), (1, 2)]
 
 
+def test_a_growing_log_withdraws_inserts_and_restores(spark, namespace):
+    def revision(number, report_id, withdrawn):
+        fields = {"revision_id": number, "revised_at": datetime(2021, 1, 1), "withdrawn": withdrawn}
+        return report(cases=number * 10, report_id=report_id, **fields)
+
+    def standing_after(entries, batch_id):
+        current.apply(frame(spark, entries, "report_revisions"), batch_id)
+        return sorted(rows_of(current.read(), "report_id", "revision_id", "suspect_diisolasi"))
+
+    current = CurrentReports(namespace)
+    current.load(frame(spark, [report(report_id=1), report(report_id=2)]))
+    log = [revision(1, 1, True), revision(2, 3, False), revision(3, 1, False)]
+    assert standing_after(log[:2], 1) == standing_after(log[:2], 1) == [(2, None, 1), (3, 2, 20)]
+    assert standing_after(log, 2) == [(1, 3, 30), (2, None, 1), (3, 2, 20)]
+
+
 def test_the_cleaning_quarantine_keeps_original_values(spark, namespace):
     reports = [
         report(" 1/2/2021", report_id=1),

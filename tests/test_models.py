@@ -106,6 +106,12 @@ def test_without_history_the_forecast_is_last_week(spark):
     assert result.forecast.tolist() == pytest.approx([9, 0])
 
 
+def test_unregistered_districts_add_no_weeks_to_the_surge_warning(spark):
+    register = frame(spark, [{"kode_kab": "1101", "population": 1000}], "district_register")
+    reports = frame(spark, [report("2021-11-02"), report("2021-12-01", district="other")])
+    assert surge_chances(reports, register).collect() == [("1101", TEST_FROM, True, 0.0)]
+
+
 def test_nowcasts_remove_most_of_the_error(spark, medium_folder):
     result = queries.nowcast_late_reports(spark, medium_folder).toPandas()
     errors = result[["estimate", "known"]].sub(result.final_total, axis=0).abs().sum()

@@ -39,7 +39,11 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a landing folder, one document per file, as (file_id, file_name, fetched_at, body)."""
+    """Read a landing folder, one document per file, as (file_id, file_name, fetched_at, body).
+
+    A file that is not UTF-8 gets a null body. Spark does not list files of zero bytes, nor those
+    whose name starts with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     return _as_documents(files)
 

@@ -11,7 +11,7 @@ from starmart.operators.joins import join_group_values
 from starmart.operators.reshape import by_case
 from starmart.plans.facts import period_sums
 from starmart.plans.reports import dated, new_cases, populated_districts
-from starmart.session import checkpoint
+from starmart.session import checkpoint, spread
 from starmart.spec import MONTHLY, YEARLY
 
 # Monthly cases per 100,000 inhabitants from which a district counts as hot.
@@ -121,7 +121,7 @@ def hotspot_hops(
     # These are real calendar months, so their list is short whatever the size of the lake.
     months = hot.agg(F.collect_set("month")).scalar()
     return (
-        populated_districts(register)
+        spread(populated_districts(register), "district_id")
         .select(F.explode(months).alias("month"), "district_id")
         .join(reached.toDF(*keys, "hops", "nearest_hot"), keys, "left")
     )

@@ -7,7 +7,7 @@ from starmart.cases import DISTRICT
 from starmart.functions.counts import incidence, reaches_incidence
 from starmart.functions.dates import WEEK, days_between, week_start
 from starmart.plans.reports import DAY, dated, new_cases, populated_districts
-from starmart.session import checkpoint
+from starmart.session import checkpoint, spread
 
 # Weekly cases per 100,000 inhabitants from which a week counts as high.
 HIGH_WEEK = 100
@@ -28,7 +28,8 @@ def weekly_rates(reports: DataFrame, register: DataFrame) -> DataFrame:
     weekly = checkpoint(weekly_cases(reports).join(districts.select("district_id"), "district_id"))
     weeks = weekly.agg(days_between(F.min("week_start"), F.max("week_start"), WEEK)).scalar()
     return (
-        districts.withColumn("week_start", F.explode(weeks))
+        spread(districts, "district_id")
+        .withColumn("week_start", F.explode(weeks))
         .join(weekly, ["district_id", "week_start"], "left")
         .fillna(0, ["row_count", "cases"])
         .withColumn("per_100k", incidence(F.col("cases"), F.col("population")))

@@ -18,11 +18,12 @@ def leading_districts(reports: DataFrame, places: int = 5) -> DataFrame:
     ``share`` is a district's part of all positive district totals there. Ties go to the least code.
     """
     sums = grouped_sum(reports, [PROVINCE.key(), MONTHLY.period(DATE), DISTRICT.key()], MEASURES)
-    long = by_case(sums, ["province_id", "month", "district_id"], MEASURES)
-    positive = long.where(F.col("total") > 0)
-    contest = ["province_id", "month", "case_id"]
+    group = ["province_id", "month"]
+    contest = [*group, "case_id"]
+    positive = by_case(sums, [*group, "district_id"], MEASURES).where(F.col("total") > 0)
     leaders = top_rows(positive, contest, [F.desc("total"), "district_id"], places, "place")
-    overall = positive.groupBy(*contest).agg(F.sum("total").alias("overall"))
+    positive_sums = [F.sum(F.greatest(name, F.lit(0))).alias(name) for name in MEASURES]
+    overall = by_case(sums.groupBy(*group).agg(*positive_sums), group, MEASURES, overall="{}")
     share = F.col("total") / F.col("overall")
     return leaders.join(overall, contest).select(
         *contest, "place", "district_id", "total", share.alias("share")

@@ -1,4 +1,5 @@
-SELECT *, median(cases::DOUBLE) OVER recent AS baseline, (count(*) OVER recent)::INT AS baseline_days
+SELECT *, median(cases::DOUBLE) OVER recent AS baseline,
+       (count(*) OVER recent)::INT AS baseline_days
 FROM district_days
 WINDOW recent AS (
     PARTITION BY district_id ORDER BY report_date

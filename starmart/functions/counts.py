@@ -1,4 +1,4 @@
-"""Counts as exact 64-bit integers, and arithmetic on them that neither rounds nor overflows."""
+"""Counts as exact 64-bit integers, and arithmetic on them that stays exact."""
 
 from collections.abc import Callable, Iterable, Mapping
 
@@ -26,6 +26,7 @@ def whole_number(text: Column) -> Column:
     # With no more significant digits than a long has, this decimal holds the value unrounded.
     value = text.try_cast(_EXACT_DECIMAL)
     is_whole = (significant_digits <= _LONG_DIGITS) & (value != 0) & (value % 1 == 0)
+    # A cast that fails is slow, so the common 7.0 does not attempt one.
     return (
         F.when(~text.contains(".") & (integer.cast("string") == text), integer)
         .when(text.rlike(_ZERO), 0)

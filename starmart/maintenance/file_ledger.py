@@ -6,11 +6,11 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.ranking import keep_first
 from starmart.plans.ingest import append_to_lake, unpack
-from starmart.session import cached, checkpoint
+from starmart.session import cached, checkpoint, spread
 from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import OK
-from starmart.sources.files import FILE_COLUMNS, spread_documents
+from starmart.sources.files import FILE_COLUMNS
 
 _LEDGER_COLUMNS = (
     "file_id bigint, file_name string, fetched_at timestamp_ntz, digest string, "
@@ -44,7 +44,7 @@ def ingest_new_files(
     recent = documents.where(F.col("fetched_at") >= oldest).select(*FILE_COLUMNS, "body")
     files = checkpoint(_new_files(recent, taken))
 
-    new = spread_documents(recent).join(files.select("file_id", "is_repeat"), "file_id")
+    new = spread(recent, "file_id").join(files.select("file_id", "is_repeat"), "file_id")
     is_accepted = F.col("verdict") == OK
     with cached(unpack(new)) as unpacked:
         unrepeated = unpacked.where(~(is_accepted & F.col("is_repeat")))

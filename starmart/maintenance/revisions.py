@@ -9,7 +9,7 @@ from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import by_case
 from starmart.plans.reports import latest_deliveries
-from starmart.session import core_count
+from starmart.session import bucket_count
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.spec import MONTHLY
@@ -24,7 +24,7 @@ class CurrentReports:
     """The stored table of the reports that stand, each with the ``revision_id`` applied to it.
 
     Corrections are stored on top of the deliveries, so applying them never rewrites the lake. The
-    table is bucketed by report, one bucket per core by default, and is read without a shuffle.
+    table is bucketed by report, so it is read without a shuffle.
     """
 
     def __init__(
@@ -34,7 +34,7 @@ class CurrentReports:
         schema = StructType(
             [StructField(n, StringType() if n in TEXT_COLUMNS else LongType()) for n in names]
         )
-        buckets = buckets or core_count(namespace.spark)
+        buckets = buckets or bucket_count(namespace.spark)
         self._table = KeyedTable(namespace, table, schema, ["report_id"], buckets)
 
     def load(self, reports: DataFrame) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
-from starmart.session import checkpoint
+from starmart.session import checkpoint, written
 
 EDGES_PER_BLOCK = 200_000
 
@@ -45,7 +45,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             F.coalesce("next_target", "target").alias("target"),
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
-        state = checkpoint(jumped)
+        state = written(jumped)
         now_ended, nodes = state.agg(F.count_if("ended"), F.count("*")).first()
         # While a finite chain is unfinished, some node on it ends in every pass.
         if now_ended in (ended, nodes):
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         labels = _components_within_blocks(blocks, seed=len(merges))
         if block_count == 1:
             break
-        pieces = checkpoint(labels)
+        pieces = written(labels)
         merges.append(checkpoint(pieces.groupBy("node").agg(F.min("component").alias("into"))))
         edges = pieces.join(merges[-1], "node").select("component", "into").toDF("src", "dst")
     for merge in reversed(merges):
@@ -100,12 +100,14 @@ def nearest_sources(
             return best
         # A label that is already known sorts first, so finding it again is no improvement.
         offers = best.select("*", no_block).union(_search_within_blocks(seeds, blocks))
-        merged = checkpoint(keep_first(offers, ["layer", "node"], ["hops", "source", "found_in"]))
+        merged = written(keep_first(offers, ["layer", "node"], ["hops", "source", "found_in"]))
         best, improved = merged.select(*_LABEL), merged.where(F.col("found_in") != _NO_BLOCK)
 
 
 def _components_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Label each partition's nodes by hooking every root under its least neighbouring root."""
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.concatenate([np.empty(0, np.int64), *(b.to_numpy().ravel() for b in batches)])
         # This hash is one-to-one, so the nodes can be numbered by it, least first.
         _, first_seen, numbers = np.unique(
@@ -121,10 +123,12 @@ def _components_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    return blocks.mapInPandas(contract, "node bigint, component bigint")
+    return blocks.mapInPandas(label, "node bigint, component bigint")
 
 
 def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Spread each layer's seeds through one block, a whole frontier at a time."""
+
     def search(key: tuple, starts: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         columns = [edges["src"], edges["dst"], starts["node"], starts["source"]]
         nodes = pd.Index(pd.concat(columns).unique()).sort_values()
@@ -137,6 +141,7 @@ def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
         label = np.full(len(nodes), unreached)
         label[frontier] = starts["hops"].to_numpy(np.int64) * len(nodes) + source
         while len(frontier):
+            # Gather the run of targets that belongs to each node of the frontier.
             fan_out = degree[frontier]
             shift = np.repeat(last_edge[frontier] - np.cumsum(fan_out), fan_out)
             reached = targets[shift + np.arange(len(shift))]

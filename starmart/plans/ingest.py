@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
 from starmart.functions.counts import whole_numbers
 from starmart.functions.text import literal
-from starmart.session import cached, run_together
+from starmart.session import cached, run_together, spread
 from starmart.sources.base import Store
 from starmart.sources.batches import AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import OK, open_envelopes, with_exact_numbers
-from starmart.sources.files import FILE_COLUMNS, read_documents, spread_documents
+from starmart.sources.files import FILE_COLUMNS, read_documents
 
 EXTRA_FIELDS = "extra_fields"
 MAX_EXTRA_COLUMNS = 200
@@ -59,7 +59,7 @@ def unpack(documents: DataFrame) -> DataFrame:
     """Like ``record_fields``, with the fields turned into typed load columns and ``extra_fields``.
 
     ``bad_counts`` names the measures that hold anything but a whole number; such a record is
-    also kept as it came, in ``record``.
+    also kept whole in ``record``, as JSON with every value quoted.
     """
     extra_names = f"sort_array(array_except(_names, {_array(map(literal, LOAD_COLUMNS))}))"
     written, counts = F.col("_written"), F.col("_counts")
@@ -116,10 +116,9 @@ def ingest(source: DataFrame | str | PathLike, lake: Store, lake_table: str) ->
     """
     documents = source if isinstance(source, DataFrame) else read_documents(lake.spark, source)
     lake.create()
-    with cached(unpack(spread_documents(documents.select(*FILE_COLUMNS, "body")))) as unpacked:
+    with cached(unpack(spread(documents.select(*FILE_COLUMNS, "body"), "file_id"))) as unpacked:
         lake.replace_lake(lake_table, _with_extra_columns(accepted_records(unpacked)))
-        quarantined = quarantine_tables(unpacked, lake_table)
-        run_together(lake.spark, lambda table: lake.replace(table, quarantined[table]), quarantined)
+        lake.replace_all(quarantine_tables(unpacked, lake_table))
 
 
 def extra_field(lake: DataFrame, name: str) -> Column:

@@ -15,9 +15,10 @@ from starmart.plans.export import EXPORT_COLUMNS, EXPORT_ORDER
 from starmart.plans.ingest import field, record_fields
 from starmart.plans.queries import fact_district_monthly
 from starmart.plans.reports import latest_deliveries
+from starmart.session import spread
 from starmart.sources.catalog import scratch_namespace
 from starmart.sources.envelopes import open_envelopes, record_entries
-from starmart.sources.files import ParquetFolder, read_table, spread_documents
+from starmart.sources.files import ParquetFolder, read_table
 from starmart.spec import DAILY, MONTHLY, YEARLY
 
 _REPORT_KEYS = ["report_id", DATE, PROVINCE.code, DISTRICT.code]
@@ -25,7 +26,7 @@ _REPORT_KEYS = ["report_id", DATE, PROVINCE.code, DISTRICT.code]
 
 def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every landed record, under the key that it was written with."""
-    opened = open_envelopes(spread_documents(read_table(spark, folder, "report_files")))
+    opened = open_envelopes(spread(read_table(spark, folder, "report_files"), "file_id"))
     records = opened.select("file_id", F.posexplode_outer("records").alias("record_no", "record"))
     fields = F.inline(record_entries(F.col("record"))).alias("field_name", "value")
     return records.select("file_id", "record_no", fields)
@@ -33,7 +34,7 @@ def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The records of accepted documents as text, under lower-case column names."""
-    records = record_fields(spread_documents(read_table(spark, folder, "report_files")))
+    records = record_fields(spread(read_table(spark, folder, "report_files"), "file_id"))
     values = [F.expr(field(text.literal(name))).alias(name) for name in LOAD_COLUMNS]
     return aggregate.without_nulls(records, "record_no").select("file_id", "record_no", *values)
 
@@ -150,7 +151,7 @@ def create_dim_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill the three dimension tables; list their stored columns."""
     star = scratch_namespace(spark, "star")
     warehouse.create_tables(star, CASE_STAR.dimension_schemas)
-    warehouse.replace_tables(star, warehouse.build_dimensions(lake_scan(spark, folder)))
+    star.replace_all(warehouse.build_dimensions(lake_scan(spark, folder)))
     return table_columns(star, CASE_STAR.dimension_schemas)
 
 
@@ -159,5 +160,5 @@ def create_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
     star = scratch_namespace(spark, "star")
     tables = warehouse.build_star(aggregate.without_nulls(lake_scan(spark, folder), DATE))
     warehouse.create_tables(star, CASE_STAR.fact_schemas)
-    warehouse.replace_tables(star, {name: tables[name] for name in CASE_STAR.fact_schemas})
+    star.replace_all({name: tables[name] for name in CASE_STAR.fact_schemas})
     return table_columns(star, CASE_STAR.fact_schemas)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.cases import DATE, LOAD_COLUMNS
 from starmart.plans.ingest import is_bad_record, unpack
+from starmart.session import spread
 from starmart.sources.envelopes import (
     OK,
     json_type,
@@ -12,7 +13,6 @@ from starmart.sources.envelopes import (
     record_entries,
     with_marked_strings,
 )
-from starmart.sources.files import spread_documents
 
 
 def audit_files(documents: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def audit_files(documents: DataFrame) -> DataFrame:
         F.when(F.col("verdict") == OK, F.count_if(condition)).alias(name)
         for name, condition in counted.items()
     ]
-    unpacked = unpack(spread_documents(documents.select("file_id", "body")))
+    unpacked = unpack(spread(documents.select("file_id", "body"), "file_id"))
     return unpacked.groupBy("file_id", "verdict", "clashing_keys").agg(*counts)
 
 
@@ -36,7 +36,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
     Files whose keys clash in case are included, since they show the drift most clearly.
     """
-    opened = open_envelopes(spread_documents(documents), with_marked_strings(F.col("body")))
+    opened = open_envelopes(spread(documents, "file_id"), with_marked_strings(F.col("body")))
     file = ["file_id", "fetched_at"]
     per_file = (
         opened.select(*file, F.explode_outer("records").alias("record"))

@@ -73,9 +73,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def core_count(spark: SparkSession) -> int:
-    """Return the number of tasks that the session can run at once."""
-    return spark.sparkContext.defaultParallelism
+def bucket_count(spark: SparkSession) -> int:
+    """Return into how many parts to hash stored state: a shuffle's, or locally one per core."""
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -83,12 +85,33 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share a scan among all cores if it has too few splits to keep them busy.
+
+    This is for rows that are few in bytes and much in work, such as packed JSON or rows that are
+    about to fan out. A scan with enough splits is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if partition_count(rows) * 2 > cores else rows.repartition(cores, unique_key)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for the state that a loop carries from pass to pass.
+
+    A checkpoint keeps its plan's size estimate, and every join squares that. After some twenty
+    passes, planning would be busy with numbers of millions of digits. Files have a real size.
+    """
+    path = scratch_path(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold the rows for the length of a block. Whatever an executor loses is computed again."""

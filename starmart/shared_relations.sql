@@ -46,7 +46,8 @@ revised_reports AS (
         ) = 1
     ) WHERE NOT withdrawn
     UNION ALL BY NAME
-    SELECT report_id, COLUMNS('^(tanggal|kode_|nama_|suspect_|closecontact_|probable_|confirmation_)')
+    SELECT report_id,
+           COLUMNS('^(tanggal|kode_|nama_|suspect_|closecontact_|probable_|confirmation_)')
     FROM latest_reports ANTI JOIN report_revisions USING (report_id)
 ),
 -- All six facts, stacked.
@@ -58,7 +59,10 @@ facts AS (
            area.level AS area_level, area.code AS area_id, case_id, span.period,
            sum(n)::BIGINT AS total
     FROM (
-        SELECT *, unnest([{level: 'province', code: kode_prov}, {level: 'district', code: kode_kab}]) AS area
+        SELECT *, unnest([
+            {level: 'province', code: kode_prov},
+            {level: 'district', code: kode_kab}
+        ]) AS area
         FROM (
             SELECT *, unnest([
                 {grain: 'daily', period: tanggal},
@@ -94,7 +98,8 @@ hot_districts AS (
 envelopes AS (
     SELECT * EXCLUDE (content),
            CASE WHEN json_type(content) = 'ARRAY'
-                 AND list_has_all(['OBJECT'], json_type(content, '$[*]')) THEN content END AS content
+                 AND list_has_all(['OBJECT'], json_type(content, '$[*]'))
+                THEN content END AS content
     FROM (
         SELECT *, try_cast(body AS JSON) AS document, document -> '$.data.content' AS content
         FROM report_files
@@ -153,7 +158,9 @@ ingested_counts AS (
            field['kode_kab'] AS kode_kab, case_id,
            coalesce(try_cast(field[status] AS BIGINT), 0) AS n
     FROM (
-        SELECT field, unnest((SELECT list({status: status, case_id: case_id}) FROM cases), recursive := true)
+        SELECT field, unnest(
+            (SELECT list({status: status, case_id: case_id}) FROM cases), recursive := true
+        )
         FROM records WHERE NOT is_bad
     )
 )

@@ -1,11 +1,13 @@
 """What jobs need from the places that hold tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.functions.text import quoted
+from starmart.session import run_together
 
 
 class Source(ABC):
@@ -38,6 +40,10 @@ class Store(Source):
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the table hold exactly these rows and columns. Repeating it repairs a stop."""
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        run_together(self.spark, lambda table: self.replace(table, tables[table]), tables)
+
     def replace_lake(self, table: str, rows: DataFrame) -> None:
         """Replace a large table that has no key, such that it can be read back in parallel."""
         self.replace(table, rows)

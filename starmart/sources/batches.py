@@ -14,6 +14,7 @@ from starmart.errors import InputError
 from starmart.functions.text import quoted
 from starmart.operators.joins import join_null_safe
 from starmart.operators.ranking import keep_first
+from starmart.session import checkpoint
 from starmart.sources.catalog import Namespace
 
 BATCH = "batch_id"
@@ -56,6 +57,8 @@ class KeyedTable:
     bucket, and neither reading nor joining the table shuffles it.
     """
 
+    snapshot_every = 50
+
     def __init__(
         self,
         namespace: Namespace,
@@ -63,14 +66,12 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         buckets: int | None = None,
-        snapshot_every: int = 50,
     ) -> None:
         self.namespace = namespace
         self.name = name
         self.columns = schema.fieldNames()
         self.keys = list(keys)
         self.buckets = buckets
-        self.snapshot_every = snapshot_every
         self._changes = f"{name}_changes"
         bookkeeping = {_DELETED: BooleanType(), BATCH: LongType(), _SNAPSHOT: BooleanType()}
         stored = StructType([*schema, *(StructField(*field) for field in bookkeeping.items())])
@@ -98,6 +99,8 @@ class KeyedTable:
         changes = rows.select(*self.columns, deleted.alias(_DELETED))
         is_snapshot = len(self.live_batches(before=batch_id)) >= self.snapshot_every
         if is_snapshot:
+            # The changes are needed twice, and a stream's state must be stepped only once.
+            changes = checkpoint(changes)
             unchanged = join_null_safe(self.before(batch_id), changes, self.keys, "left_anti")
             changes = changes.unionByName(unchanged.withColumn(_DELETED, F.lit(False)))
         if self.buckets:

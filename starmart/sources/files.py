@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import core_count, partition_count
 from starmart.sources.base import Source
 
 # What is known of a landed document besides its body.
@@ -59,18 +58,6 @@ def stream_documents(spark: SparkSession, folder: str, files_per_batch: int = 10
     return _as_documents(files)
 
 
-def spread_documents(documents: DataFrame) -> DataFrame:
-    """Share documents among all cores if they come in too few splits to keep the cores busy.
-
-    JSON packs so well into Parquet that one split can hold minutes of parsing. Input with enough
-    splits is not shuffled.
-    """
-    cores = core_count(documents.sparkSession)
-    if partition_count(documents) * 2 > cores:
-        return documents
-    return documents.repartition(cores, "file_id")
-
-
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import bucket_count
+
 # State is never evicted, so it is kept on disk and off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +42,9 @@ class StreamJob:
             .option("checkpointLocation", str(checkpoint_folder))
             .foreachBatch(self.store_batch)
         )
-        with _one_start_at_a_time, _defaulting(self.rows.sparkSession, _STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(bucket_count(spark))}
+        with _one_start_at_a_time, _defaulting(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, checkpoint_folder: str) -> DataFrame:

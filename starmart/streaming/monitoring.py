@@ -11,7 +11,7 @@ from starmart.functions.dates import WEEK, week_start
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.reshape import stack
 from starmart.plans.reports import DAY, dated, populated_districts
-from starmart.session import cached
+from starmart.session import checkpoint
 from starmart.sources.batches import AppendTable, KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.streaming.job import StreamJob
@@ -57,22 +57,28 @@ def alert_job(
     An alert that negative counts undo is withdrawn.
     """
     keys = ["district_id", "window_end"]
-    windows = _seven_day_sums(dated(reports, DISTRICT))
+    weeks = _seven_day_sums(dated(reports, DISTRICT))
     cases, population = F.col("cases"), F.col("population")
 
-    def rated(batch: DataFrame) -> DataFrame:
-        inhabited = batch.join(populated_districts(register), "district_id")
-        return inhabited.withColumn("per_100k", incidence(cases, population))
+    def windows(batch: DataFrame) -> DataFrame:
+        return (
+            batch.join(populated_districts(register), "district_id")
+            .select("*", F.posexplode("sums").alias("day_no", "cases"))
+            .withColumn("window_end", F.date_add("week_start", "day_no"))
+            .select(*keys, cases, incidence(cases, population).alias("per_100k"), population)
+        )
 
-    alerts = KeyedTable(namespace, "incidence_alerts", rated(windows).drop(population).schema, keys)
+    alerts = KeyedTable(namespace, "incidence_alerts", windows(weeks).drop(population).schema, keys)
     is_alert = reaches_incidence(cases, population, threshold)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        # State is saved only if the batch is read to its end, which a join does not promise.
+        touched = windows(checkpoint(batch))
         raised = alerts.before(batch_id).select(*keys, F.lit(True).alias("was_alert"))
-        changes = rated(batch).join(raised, keys, "left").where(is_alert | F.col("was_alert"))
+        changes = touched.join(raised, keys, "left").where(is_alert | F.col("was_alert"))
         alerts.upsert(changes, batch_id, delete=~is_alert)
 
-    return StreamJob(windows, store_batch, alerts.read)
+    return StreamJob(weeks, store_batch, alerts.read)
 
 
 def silence_job(
@@ -96,22 +102,22 @@ def silence_job(
     spells, silences = table("active_spells", "first_heard"), table("silences", "resumed_at")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        # No silence fits inside a day, so a day's first and last arrival stand for all of them.
-        days = batch.groupBy("district_id", moment.cast("date").alias("day")).agg(
+        # No silence fits inside a slot, so its first and last arrival stand for all of them.
+        slot = F.floor(F.unix_date(moment.cast("date")) / longer_than_days)
+        slots = batch.groupBy("district_id", slot.alias("slot")).agg(
             F.min(moment).alias("first_heard"), F.max(moment).alias("last_heard")
         )
-        known = days.drop("day").unionByName(spells.before(batch_id))
-        with cached(_joined_spells(known, limit)) as joined:
-            spells.sync(joined, batch_id)
-            now = joined.agg(F.max("last_heard")).scalar()
-            is_silence = F.coalesce("resumed_at", now) > F.col("last_heard") + limit
-            silences.sync(joined.where(is_silence), batch_id)
+        known = slots.drop("slot").unionByName(spells.before(batch_id))
+        joined = checkpoint(_joined_spells(known, limit))
+        spells.sync(joined, batch_id)
+        ends_at = F.coalesce("resumed_at", joined.agg(F.max("last_heard")).scalar())
+        silences.sync(joined.where(ends_at > F.col("last_heard") + limit), batch_id)
 
     return StreamJob(arrivals, store_batch, silences.read)
 
 
 def _seven_day_sums(rows: DataFrame) -> DataFrame:
-    """Sum the cases of the seven days up to each ``window_end``, with one state row per week.
+    """Give each district and week the ``sums`` of the seven-day windows that end on its days.
 
     A row counts for the windows that end in its own week and the next. That makes two updates per
     row and a seventh of the state that a key for every window would.
@@ -124,8 +130,6 @@ def _seven_day_sums(rows: DataFrame) -> DataFrame:
         .withColumn("day_no", F.datediff(DAY, "week_start"))
         .groupBy("district_id", "week_start")
         .agg(F.array(*sums).alias("sums"))
-        .select("district_id", "week_start", F.posexplode("sums").alias("day_no", "cases"))
-        .select("district_id", F.date_add("week_start", "day_no").alias("window_end"), "cases")
     )
 
 

@@ -8,7 +8,7 @@ from starmart.functions.counts import totals
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import by_case, stack
-from starmart.session import cached, core_count
+from starmart.session import bucket_count, cached
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.spec import MONTHLY
@@ -31,7 +31,7 @@ def revised_totals_job(
         revisions, F.lit(True), F.col("revised_at"), F.col("revision_id"), ~F.col("withdrawn")
     )
     stream = delivered.union(revised)
-    buckets = buckets or core_count(namespace.spark)
+    buckets = buckets or bucket_count(namespace.spark)
     versions = KeyedTable(namespace, "report_versions", stream.schema, ["report_id"], buckets)
     layout = _net_amounts(stream.withColumn("old_content", F.col("content"))).schema
     table = KeyedTable(namespace, "revised_totals", layout, [*_GROUP, "case_id"])

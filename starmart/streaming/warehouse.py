@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.cases import DISTRICT, LOAD_COLUMNS, PROVINCE
 from starmart.plans.facts import period_sums, unnumbered_fact
 from starmart.plans.ingest import accepted_records, append_to_lake, unpack
-from starmart.session import cached, core_count
+from starmart.session import bucket_count, cached
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.spec import DAILY, MONTHLY, AreaLevel, TimeGrain
@@ -53,7 +53,7 @@ def latest_delivery_job(
         )
         .select("report_id", "content.*", "first_received", "received_at")
     )
-    buckets = buckets or core_count(namespace.spark)
+    buckets = buckets or bucket_count(namespace.spark)
     table = KeyedTable(namespace, "latest_deliveries", latest.schema, ["report_id"], buckets)
     return StreamJob(latest, table.upsert, table.read)
 

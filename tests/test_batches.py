@@ -24,7 +24,8 @@ def as_dict(frame):
 
 @pytest.mark.parametrize("buckets", [None, 3])
 def test_upserts_deletes_repeats_and_snapshots(spark, namespace, buckets):
-    table = KeyedTable(namespace, "numbers", SCHEMA, ["key"], buckets, snapshot_every=2)
+    table = KeyedTable(namespace, "numbers", SCHEMA, ["key"], buckets)
+    table.snapshot_every = 2
     rng, expected = random.Random(4), {}
     for batch_id in range(6):
         changes = {key: rng.randrange(3) for key in rng.sample([None, "", "a", "A", "b"], 3)}

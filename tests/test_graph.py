@@ -71,10 +71,10 @@ def test_nearest_sources_match_brute_force(spark, edges_per_block):
     assert rows_of(found) == Counter((*key, *min(labels)) for key, labels in offers.items())
 
 
-def test_search_has_no_limit_on_hops(spark):
+def test_search_has_no_limit_on_hops_or_passes(spark):
     road = undirected(spark.range(3000).selectExpr("id AS src", "id + 1 AS dst"))
     start = spark.createDataFrame([("a", 0)], "layer string, node bigint")
-    found = nearest_sources(road, start, edges_per_block=2500)
+    found = nearest_sources(road, start, edges_per_block=220)
     assert rows_of(found, "node", "hops") == Counter((node, node) for node in range(3001))
 
 

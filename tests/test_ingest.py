@@ -1,5 +1,7 @@
 """From JSON documents to the lake. The broken documents here are made up for the tests."""
 
+import json
+import random
 from collections import Counter
 
 from starmart.plans import ingest as ingesting
@@ -57,6 +59,42 @@ def test_each_kind_of_document_gets_its_verdict(spark):
     assert [(body, row.verdict) for (body, _), row in zip(cases, audited, strict=True)] == cases
 
 
+def records_by_plain_parser(body):
+    """Return a document's records, or the verdict that says why it has none."""
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "malformed"
+    match document:
+        case {"data": {"content": list(content)}} if all(isinstance(r, dict) for r in content):
+            return content
+    return "no_content"
+
+
+def test_damaged_documents_are_judged_as_a_plain_parser_would(spark):
+    rng = random.Random(6)
+    intact = envelope('{"tanggal": "a\\": ", "b": [{"c": -1.5e3}], "suspect_diisolasi": 7.25}', {})
+    bodies = []
+    for _ in range(4000):
+        body = intact
+        for _ in range(rng.choice([1, 1, 2])):
+            start = rng.randrange(len(body) + 1)
+            patch = rng.choice(["", *'{}[]",:\\ \n0.-eB', "null", "[]", "{}", '"B":1,'])
+            body = body[:start] + patch + body[start + rng.choice([0, 0, 1, 1, 3, 60]) :]
+        bodies.append(body)
+
+    verdicts, spellings = {}, Counter()
+    for file_id, records in enumerate(map(records_by_plain_parser, bodies)):
+        keys = [] if isinstance(records, str) else [key for record in records for key in record]
+        clashes = len(set(map(str.lower, keys))) < len(set(keys))
+        verdicts[file_id] = records if isinstance(records, str) else ("ok", "name_clash")[clashes]
+        spellings.update(keys)
+    files = documents(spark, *bodies)
+    assert set(verdicts.values()) == set(VERDICTS)
+    assert dict(audit_files(files).select("file_id", "verdict").collect()) == verdicts
+    assert dict(field_inventory(files).groupBy("field_name").sum("records").collect()) == spellings
+
+
 def test_a_folder_reaches_the_lake_or_its_quarantine(spark, namespace, tmp_path):
     good = '{\n"TANGGAL": "2021-03-01",\n"Kode_Prov": 32, "Channel": {"kind": "fax"}}'
     (tmp_path / "day=1").mkdir()

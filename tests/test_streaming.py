@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.crosscheck import crosscheck_sql
 from starmart.plans.queries import ingest_raw
+from starmart.sources.batches import KeyedTable
 from starmart.sources.files import read_table, stream_documents, table_path
 from starmart.streaming import queries
 from starmart.streaming.monitoring import alert_job, bulletin_job, silence_job
@@ -75,6 +76,12 @@ def test_a_job_resumes(check_resumed, shuffled, namespace, query, stopped_table,
     check_resumed(query, stopped_table, build_job, shuffled(), namespace)
 
 
+def test_a_job_with_state_resumes_across_snapshots(check_resumed, shuffled, namespace, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 1)
+    query = queries.stream_dim_district
+    check_resumed(query, "dim_district_changes", dimension_job, shuffled(), namespace)
+
+
 def test_landing_resumes_without_doubling_the_lake(check_resumed, shuffled, namespace, odd_folder):
     query, table = queries.stream_files_to_facts, "province_monthly_totals_changes"
     check_resumed(query, table, landing_job, shuffled("report_files"), namespace, "cases")
@@ -115,6 +122,11 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, namespace, tmp_path):
     assert alerts_after(3, cases=-2) == {1: 2, 2: 3}
 
 
+def test_a_register_without_inhabitants_raises_no_alert(spark, namespace, shuffled, tmp_path):
+    register = frame(spark, [{"kode_kab": "1101", "population": 0}], "district_register")
+    assert alert_job(shuffled(), register, namespace).catch_up(tmp_path / "p").isEmpty()
+
+
 def test_a_silence_is_opened_closed_split_and_withdrawn(spark, namespace, tmp_path):
     feed = Feed(spark, tmp_path)
     job = silence_job(feed.stream, namespace)

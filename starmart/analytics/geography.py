@@ -121,7 +121,7 @@ def hotspot_hops(
     # These are real calendar months, so their list is short whatever the size of the lake.
     months = hot.agg(F.collect_set("month")).scalar()
     return (
-        spread(populated_districts(register), "district_id")
+        spread(populated_districts(register))
         .select(F.explode(months).alias("month"), "district_id")
         .join(reached.toDF(*keys, "hops", "nearest_hot"), keys, "left")
     )

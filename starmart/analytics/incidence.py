@@ -28,7 +28,7 @@ def weekly_rates(reports: DataFrame, register: DataFrame) -> DataFrame:
     weekly = checkpoint(weekly_cases(reports).join(districts.select("district_id"), "district_id"))
     weeks = weekly.agg(days_between(F.min("week_start"), F.max("week_start"), WEEK)).scalar()
     return (
-        spread(districts, "district_id")
+        spread(districts)
         .withColumn("week_start", F.explode(weeks))
         .join(weekly, ["district_id", "week_start"], "left")
         .fillna(0, ["row_count", "cases"])

@@ -96,12 +96,20 @@ def death_lags(reports: DataFrame, max_lag_days: int = 28) -> DataFrame:
         F.when(is_full, F.sum("cases").over(last_week)).alias("cases"),
         F.sum("deaths").over(last_week).alias("deaths"),
     )
+    # The first cases and the last deaths are in a pair at every lag. Counting from them keeps a
+    # huge level, such as a typing error, from drowning the variation in floating point.
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centred = {
+        "cases": F.col("cases") - F.first("cases", ignorenulls=True).over(whole),
+        "deaths": F.col("deaths") - F.last("deaths").over(whole),
+    }
     # Days without a partner stay as rows of nulls, so that every province gets every lag.
     later_deaths = F.get("coming_deaths", "lag_days")
     is_pair = F.isnotnull("cases") & later_deaths.isNotNull()
     coming = F.collect_list("deaths").over(timeline.rowsBetween(0, max_lag_days))
     pairs = (
-        smoothed.withColumn("coming_deaths", coming)
+        smoothed.withColumns(centred)
+        .withColumn("coming_deaths", coming)
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
         .withColumns({"x": F.when(is_pair, F.col("cases")), "y": F.when(is_pair, later_deaths)})
     )

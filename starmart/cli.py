@@ -16,7 +16,7 @@ from starmart.plans.ingest import ingest
 from starmart.plans.warehouse import create_star_schema, full_refresh, load_warehouse
 from starmart.quality.warehouse import audit_star
 from starmart.registry import all_queries
-from starmart.session import build_session
+from starmart.session import PERSISTENT_CATALOG, build_session
 from starmart.sources.base import Store
 from starmart.sources.catalog import Namespace
 from starmart.sources.database import Connection, DatabaseSchema
@@ -33,9 +33,6 @@ _JOBS = {
     "watch": "keep the lake table and monthly province totals current as files land",
 }
 
-# Jobs must find the tables of earlier runs, which the default in-memory catalog forgets.
-_PERSISTENT_CATALOG = {"spark.sql.catalogImplementation": "hive"}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and exit with a message if the input is refused."""
@@ -69,7 +66,7 @@ def _run_query(name: str, tables: str, output: str | None) -> None:
 
 
 def _run_job(job: str, config: Mapping[str, Any]) -> None:
-    spark = build_session(settings={**_PERSISTENT_CATALOG, **config.get("spark", {})})
+    spark = build_session(settings={**PERSISTENT_CATALOG, **config.get("spark", {})})
     lake, warehouse = (open_store(spark, config[part]) for part in ("lake", "warehouse"))
     table = config["lake"]["table"]
     if job in ("append", "watch") and not isinstance(lake, Namespace):

@@ -44,7 +44,7 @@ def ingest_new_files(
     recent = documents.where(F.col("fetched_at") >= oldest).select(*FILE_COLUMNS, "body")
     files = checkpoint(_new_files(recent, taken))
 
-    new = spread(recent, "file_id").join(files.select("file_id", "is_repeat"), "file_id")
+    new = spread(recent.join(files.select("file_id", "is_repeat"), "file_id"), scan=recent)
     is_accepted = F.col("verdict") == OK
     with cached(unpack(new)) as unpacked:
         unrepeated = unpacked.where(~(is_accepted & F.col("is_repeat")))

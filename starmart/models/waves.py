@@ -23,6 +23,7 @@ def find_waves(
 
     A wave needs a rise within the data. Its ``end_date`` is null until it has clearly fallen, and
     can move on for as long as the curve keeps falling. ``peak_level`` is in cases per reported day.
+    Corrections and typing errors (see ``plausible``) are left out of the curve and of ``cases``.
     """
     curves = _smoothed(reports, smoothing_days // 2, errors)
     points, peak = F.col("points"), F.col("peak")

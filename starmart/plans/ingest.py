@@ -12,7 +12,7 @@ from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
 from starmart.functions.counts import whole_numbers
 from starmart.functions.text import literal
 from starmart.session import cached, run_together, spread
-from starmart.sources.base import Store
+from starmart.sources.base import Store, in_few_files
 from starmart.sources.batches import AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import OK, open_envelopes, with_exact_numbers
@@ -104,8 +104,8 @@ def quarantine_tables(unpacked: DataFrame, lake_table: str) -> dict[str, DataFra
         *FILE_COLUMNS, "record_no", "bad_counts", "record"
     )
     return {
-        f"{lake_table}_rejected_documents": documents,
-        f"{lake_table}_rejected_records": records,
+        f"{lake_table}_rejected_documents": in_few_files(documents),
+        f"{lake_table}_rejected_records": in_few_files(records),
     }
 
 
@@ -116,7 +116,7 @@ def ingest(source: DataFrame | str | PathLike, lake: Store, lake_table: str) ->
     """
     documents = source if isinstance(source, DataFrame) else read_documents(lake.spark, source)
     lake.create()
-    with cached(unpack(spread(documents.select(*FILE_COLUMNS, "body"), "file_id"))) as unpacked:
+    with cached(unpack(spread(documents.select(*FILE_COLUMNS, "body")))) as unpacked:
         lake.replace_lake(lake_table, _with_extra_columns(accepted_records(unpacked)))
         lake.replace_all(quarantine_tables(unpacked, lake_table))
 

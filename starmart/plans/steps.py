@@ -26,7 +26,7 @@ _REPORT_KEYS = ["report_id", DATE, PROVINCE.code, DISTRICT.code]
 
 def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every landed record, under the key that it was written with."""
-    opened = open_envelopes(spread(read_table(spark, folder, "report_files"), "file_id"))
+    opened = open_envelopes(spread(read_table(spark, folder, "report_files")))
     records = opened.select("file_id", F.posexplode_outer("records").alias("record_no", "record"))
     fields = F.inline(record_entries(F.col("record"))).alias("field_name", "value")
     return records.select("file_id", "record_no", fields)
@@ -34,7 +34,7 @@ def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The records of accepted documents as text, under lower-case column names."""
-    records = record_fields(spread(read_table(spark, folder, "report_files"), "file_id"))
+    records = record_fields(spread(read_table(spark, folder, "report_files")))
     values = [F.expr(field(text.literal(name))).alias(name) for name in LOAD_COLUMNS]
     return aggregate.without_nulls(records, "record_no").select("file_id", "record_no", *values)
 

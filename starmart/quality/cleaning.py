@@ -7,7 +7,7 @@ from starmart.cases import DATE, DISTRICT, PROVINCE
 from starmart.functions.dates import repaired_date
 from starmart.plans.reports import DAY, latest_deliveries
 from starmart.session import checkpoint
-from starmart.sources.base import Store
+from starmart.sources.base import Store, in_few_files
 
 
 def repair(reports: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def write_clean_lake(reports: DataFrame, store: Store, table: str) -> None:
     is_usable = F.col("verdict") == "ok"
     clean = judged.where(is_usable).drop("verdict", DATE, PROVINCE.code, DISTRICT.code)
     store.create()
-    store.replace_all({table: clean, f"{table}_rejected": judged.where(~is_usable)})
+    store.replace_all({table: clean, f"{table}_rejected": in_few_files(judged.where(~is_usable))})
 
 
 def _trimmed(column: str) -> Column:

@@ -27,7 +27,7 @@ def audit_files(documents: DataFrame) -> DataFrame:
         F.when(F.col("verdict") == OK, F.count_if(condition)).alias(name)
         for name, condition in counted.items()
     ]
-    unpacked = unpack(spread(documents.select("file_id", "body"), "file_id"))
+    unpacked = unpack(spread(documents.select("file_id", "body")))
     return unpacked.groupBy("file_id", "verdict", "clashing_keys").agg(*counts)
 
 
@@ -36,7 +36,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
     Files whose keys clash in case are included, since they show the drift most clearly.
     """
-    opened = open_envelopes(spread(documents, "file_id"), with_marked_strings(F.col("body")))
+    opened = open_envelopes(spread(documents), with_marked_strings(F.col("body")))
     file = ["file_id", "fetched_at"]
     per_file = (
         opened.select(*file, F.explode_outer("records").alias("record"))

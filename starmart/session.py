@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Jobs that run in separate processes need this: Spark's default catalog forgets its tables.
+PERSISTENT_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -85,14 +88,16 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Share a scan among all cores if it has too few splits to keep them busy.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share the rows among all cores if their scan has too few splits to keep the cores busy.
 
     This is for rows that are few in bytes and much in work, such as packed JSON or rows that are
-    about to fan out. A scan with enough splits is not shuffled.
+    about to fan out. Give ``scan`` if the rows have been joined since, as counting the partitions
+    of a join would run it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if partition_count(rows) * 2 > cores else rows.repartition(cores, unique_key)
+    splits = partition_count(rows if scan is None else scan)
+    return rows if splits * 2 > cores else rows.repartition(cores)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

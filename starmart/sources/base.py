@@ -49,6 +49,11 @@ class Store(Source):
         self.replace(table, rows)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a thin selection from a large table, so that not every task writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 def column_definitions(schema: StructType) -> str:
     """Return the column list of a CREATE TABLE statement, with every column nullable."""
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)

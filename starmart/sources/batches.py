@@ -84,14 +84,13 @@ class KeyedTable:
         return self._query(self._current_rows_sql())
 
     def before(self, batch_id: int, only: DataFrame | None = None) -> DataFrame:
-        """Return the rows as they stood before a batch, or only those with a key in ``only``."""
+        """Return the rows as of before a batch, or those with a non-null key of ``only``."""
         live = self.live_batches(before=batch_id)
         if not live:
             return self._query(self._latest_rows_sql("false"))
         rows = self._query(self._latest_rows_sql(f"{BATCH} BETWEEN {live[0]} AND {live[-1]}"))
-        if only is None:
-            return rows
-        return join_null_safe(rows, only.select(*self.keys), self.keys, "left_semi")
+        # A null-safe join would hash other values than the buckets do, and shuffle the table.
+        return rows if only is None else rows.join(only.select(*self.keys), self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int, delete: Column | None = None) -> None:
         """Store one row per key as this batch. Rows for which ``delete`` holds remove their key."""

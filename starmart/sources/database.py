@@ -159,12 +159,10 @@ def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
         for name in spark.conf.getAll
         if name.startswith(SETTINGS_PREFIX)
     }
-    folder = urlparse(shared_folder(spark))
     if settings:
         connection = Connection.from_settings(settings)
-    elif is_local(spark) and folder.scheme in ("", "file"):
-        files = f"{folder.path}/database_{spark.sparkContext.applicationId}"
-        connection = Connection(f"jdbc:derby:{files};create=true", max_connections=1)
+    elif is_local(spark):
+        connection = _embedded_connection(spark)
     else:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     schema = DatabaseSchema(spark, connection, unique_name(label))
@@ -172,6 +170,14 @@ def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
     return schema
 
 
+def _embedded_connection(spark: SparkSession) -> Connection:
+    """Derby keeps its files on a local disk or in memory, and is fastest with a single writer."""
+    folder = urlparse(shared_folder(spark))
+    place = f"{folder.path}/" if folder.scheme in ("", "file") else "memory:"
+    url = f"jdbc:derby:{place}database_{spark.sparkContext.applicationId};create=true"
+    return Connection(url, max_connections=1)
+
+
 def _nested_as_json(rows: DataFrame) -> DataFrame:
     nested_types = (ArrayType, MapType, StructType)
     nested = [column.name for column in rows.schema if isinstance(column.dataType, nested_types)]

@@ -12,6 +12,7 @@ from starmart.operators.aggregate import without_nulls
 from starmart.operators.reshape import stack
 from starmart.plans.reports import DAY, dated, populated_districts
 from starmart.session import checkpoint
+from starmart.sources.base import in_few_files
 from starmart.sources.batches import AppendTable, KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.streaming.job import StreamJob
@@ -42,7 +43,7 @@ def bulletin_job(reports: DataFrame, namespace: Namespace, grace_days: int = 3)
     late_reports = AppendTable(namespace, "late_reports", reports.schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        late_reports.append(batch.where(is_late), batch_id)
+        late_reports.append(in_few_files(batch.where(is_late)), batch_id)
         bulletins.add(tally(batch), batch_id)
 
     return StreamJob(rows, store_batch, bulletins.read)
@@ -54,29 +55,28 @@ def alert_job(
     """Maintain ``incidence_alerts``: the seven-day windows with ``threshold`` cases per 100,000.
 
     The state holds the sum of every window, so a batch revisits only the windows that it touches.
-    An alert that negative counts undo is withdrawn.
+    A window that falls short only through negative counts may have had an alert, which is then
+    withdrawn. The stored alerts therefore never have to be read.
     """
-    keys = ["district_id", "window_end"]
     weeks = _seven_day_sums(dated(reports, DISTRICT))
-    cases, population = F.col("cases"), F.col("population")
+    keys, cases, population = ["district_id", "window_end"], F.col("cases"), F.col("population")
 
-    def windows(batch: DataFrame) -> DataFrame:
+    def candidates(batch: DataFrame) -> DataFrame:
         return (
             batch.join(populated_districts(register), "district_id")
             .select("*", F.posexplode("sums").alias("day_no", "cases"))
+            .where(reaches_incidence(cases - F.col("corrections"), population, threshold))
             .withColumn("window_end", F.date_add("week_start", "day_no"))
-            .select(*keys, cases, incidence(cases, population).alias("per_100k"), population)
+            .withColumn("per_100k", incidence(cases, population))
         )
 
-    alerts = KeyedTable(namespace, "incidence_alerts", windows(weeks).drop(population).schema, keys)
-    is_alert = reaches_incidence(cases, population, threshold)
+    layout = candidates(weeks).select(*keys, cases, "per_100k").schema
+    alerts = KeyedTable(namespace, "incidence_alerts", layout, keys)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # State is saved only if the batch is read to its end, which a join does not promise.
-        touched = windows(checkpoint(batch))
-        raised = alerts.before(batch_id).select(*keys, F.lit(True).alias("was_alert"))
-        changes = touched.join(raised, keys, "left").where(is_alert | F.col("was_alert"))
-        alerts.upsert(changes, batch_id, delete=~is_alert)
+        changes = candidates(checkpoint(batch))
+        alerts.upsert(changes, batch_id, delete=~reaches_incidence(cases, population, threshold))
 
     return StreamJob(weeks, store_batch, alerts.read)
 
@@ -124,12 +124,13 @@ def _seven_day_sums(rows: DataFrame) -> DataFrame:
     """
     both_weeks = [{"weeks_on": 0}, {"weeks_on": 1}]
     sums = [total(NEW_CASES, F.col("day_no").between(end - WEEK + 1, end)) for end in range(WEEK)]
+    corrections = total(NEW_CASES, where=F.col(NEW_CASES) < 0)
     return (
         stack(rows, ["district_id", DAY, NEW_CASES], both_weeks)
         .withColumn("week_start", F.date_add(week_start(DAY), F.col("weeks_on") * WEEK))
         .withColumn("day_no", F.datediff(DAY, "week_start"))
         .groupBy("district_id", "week_start")
-        .agg(F.array(*sums).alias("sums"))
+        .agg(F.array(*sums).alias("sums"), corrections.alias("corrections"))
     )
 
 

@@ -70,12 +70,13 @@ def test_documents_are_parsed_once_and_never_shuffled(spark, odd_folder, plan_of
     assert not re.search("Exchange|Python", plan)
 
 
-def test_a_bucketed_table_is_merged_without_a_shuffle(spark, namespace, plan_of):
+def test_a_bucketed_table_is_never_shuffled(spark, namespace, many_partitions, plan_of):
     rows = spark.range(100).withColumn("n", F.lit(1))
-    table = KeyedTable(namespace, "numbers", rows.schema, ["id"], buckets=4)
+    table = KeyedTable(namespace, "numbers", rows.schema, ["id"], buckets=8)
     for batch_id in range(2):
         table.upsert(rows, batch_id)
     assert "Exchange" not in plan_of(table.read())
+    assert plan_of(table.before(2, only=spark.range(10).repartition(3))).count("Exchange hash") == 1
 
 
 def test_a_hot_group_is_split_when_it_meets_its_totals(spark, configure, plan_of):

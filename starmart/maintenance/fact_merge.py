@@ -55,8 +55,11 @@ class MergedFact:
 
         Only the batch is summed, and only the areas and periods that it touches are written.
         """
+        merged = self._table.batches()
+        if batch_id in merged:
+            return
         sums, batch = self._sums(reports), F.lit(batch_id)
-        if not self._table.live_batches(before=batch_id):
+        if not merged:
             self._table.upsert(self._inserts(sums, 0, batch_id), batch_id)
             return
 

@@ -14,7 +14,7 @@ from starmart.plans.reports import dated, new_cases
 from starmart.session import checkpoint, run_together
 from starmart.spec import MONTHLY
 
-_CURVES_PER_TASK = 200_000
+_CURVES_PER_TASK = 20_000
 _STARTS = 3
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-5

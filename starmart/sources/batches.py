@@ -1,10 +1,11 @@
 """Catalog tables that are written in numbered batches, so that a repeated batch counts once.
 
 Each batch is one partition. A job derives batch N only from its input and the batches before N,
-so running it again after a stop replaces the partition with the same rows.
+so running it again after a stop replaces the partition with the same rows. Only the latest batch
+can be repeated: an earlier number means that a job has lost track of its progress, and is refused.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as this batch, in place of any earlier attempt at it."""
+        _refuse_earlier_batch(self.name, batch_id, self.batches())
         self.namespace.replace_partitions(self.name, rows.withColumn(BATCH, F.lit(batch_id)))
 
     def read(self) -> DataFrame:
@@ -96,7 +98,9 @@ class KeyedTable:
         """Store one row per key as this batch. Rows for which ``delete`` holds remove their key."""
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         changes = rows.select(*self.columns, deleted.alias(_DELETED))
-        is_snapshot = len(self.live_batches(before=batch_id)) >= self.snapshot_every
+        stored = self._stored_batches()
+        _refuse_earlier_batch(self.name, batch_id, stored)
+        is_snapshot = len(_since_snapshot(stored, batch_id)) >= self.snapshot_every
         if is_snapshot:
             # The changes are needed twice, and a stream's state must be stepped only once.
             changes = checkpoint(changes)
@@ -132,18 +136,21 @@ class KeyedTable:
         )
         self.upsert(keep_first(one_sided, self.keys, ["_stored"]), batch_id, F.col("_stored"))
 
+    def batches(self) -> list[int]:
+        """List the batches that changed anything."""
+        return sorted(self._stored_batches())
+
     def live_batches(self, before: int | None = None) -> list[int]:
         """List the batches that readers need: the last snapshot and those after it.
 
         The partitions of older batches are left to the retention policy of the table's owner.
         """
-        stored = {
-            int(partition[BATCH]): partition[_SNAPSHOT] == "true"
-            for partition in self.namespace.partitions(self._changes)
-            if before is None or int(partition[BATCH]) < before
-        }
-        start = max((batch for batch, is_snapshot in stored.items() if is_snapshot), default=0)
-        return sorted(batch for batch in stored if batch >= start)
+        return _since_snapshot(self._stored_batches(), before)
+
+    def _stored_batches(self) -> dict[int, bool]:
+        """Tell for each stored batch whether it is a snapshot."""
+        partitions = self.namespace.partitions(self._changes)
+        return {int(partition[BATCH]): partition[_SNAPSHOT] == "true" for partition in partitions}
 
     def _declare_view(self) -> None:
         view = self.namespace.qualified(self.name)
@@ -168,3 +175,15 @@ class KeyedTable:
             )
             WHERE _recency = 1 AND NOT {_DELETED}
         """
+
+
+def _since_snapshot(is_snapshot: Mapping[int, bool], before: int | None) -> list[int]:
+    batches = sorted(batch for batch in is_snapshot if before is None or batch < before)
+    start = max((batch for batch in batches if is_snapshot[batch]), default=0)
+    return [batch for batch in batches if batch >= start]
+
+
+def _refuse_earlier_batch(table: str, batch_id: int, stored: Iterable[int]) -> None:
+    latest = max(stored, default=0)
+    if batch_id < latest:
+        raise InputError(f"{table} has reached batch {latest} and cannot take batch {batch_id}")

@@ -67,3 +67,12 @@ def test_a_table_that_was_written_whole_cannot_be_appended_to(spark, namespace):
     namespace.replace("numbers", rows(spark, {"a": 1}))
     with pytest.raises(InputError, match="not written in batches"):
         AppendTable(namespace, "numbers", SCHEMA)
+
+
+def test_an_earlier_batch_is_refused(spark, namespace):
+    appended = AppendTable(namespace, "appended", SCHEMA)
+    keyed = KeyedTable(namespace, "keyed", SCHEMA, ["key"])
+    for write in (appended.append, keyed.upsert):
+        write(rows(spark, {"a": 1}), 1)
+        with pytest.raises(InputError, match="reached batch 1 and cannot take batch 0"):
+            write(rows(spark, {"a": 2}), 0)

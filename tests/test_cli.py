@@ -1,10 +1,12 @@
 """The command line, run inside the tests' own session."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from starmart import cli
+from starmart.registry import all_queries
 from starmart.session import unique_name
 from tests.tables import envelope
 
@@ -44,6 +46,11 @@ def test_append_takes_each_file_once(tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["Took 1 new files", "Took 0 new files"]
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_listed_query_can_be_written_out(spark, empty_folder, tmp_path, capsys):
     cli.main(["list"])
     assert "dim_case" in capsys.readouterr().out

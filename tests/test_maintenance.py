@@ -66,6 +66,16 @@ def test_merging_keeps_ids_and_counts_a_repeated_batch_once(spark, namespace):
     ]
 
 
+def test_a_stopped_merge_counts_once_when_it_is_resumed(spark, namespace, stop_at):
+    fact, batch = MergedFact(namespace, DISTRICT, MONTHLY), frame(spark, [report(cases=3)])
+    fact.merge(batch, 1)
+    stop_at("replace_partitions", "fact_district_monthly_groups_changes")
+    with pytest.raises(RuntimeError, match="stopped"):
+        fact.merge(batch, 2)
+    fact.merge(batch, 2)
+    assert rows_of(fact.read().where("total != 0"), "id", "total") == {(9, 6): 1}
+
+
 def test_a_backfill_leaves_the_files_of_untouched_months_alone(spark, namespace):
     def files(month):
         return [file for file in namespace.read("fact").inputFiles() if f"month={month}" in file]

@@ -131,7 +131,7 @@ def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
 
     def search(key: tuple, starts: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         columns = [edges["src"], edges["dst"], starts["node"], starts["source"]]
-        nodes = pd.Index(pd.concat(columns).unique()).sort_values()
+        nodes = pd.Index(sorted(set(pd.concat(columns).tolist())))
         src, dst, frontier, source = map(nodes.get_indexer, columns)
         targets, degree = dst[np.argsort(src)], np.bincount(src, minlength=len(nodes))
         last_edge = np.cumsum(degree)

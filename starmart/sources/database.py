@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from starmart.errors import PublishError
 from starmart.functions.text import quoted
-from starmart.session import checkpoint, is_local, shared_folder, unique_name
+from starmart.session import checkpoint, is_local, scratch_path, unique_name
 from starmart.sources.base import Store, column_definitions
 
 SETTINGS_PREFIX = "spark.starmart.database."
@@ -172,10 +172,9 @@ def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
 
 def _embedded_connection(spark: SparkSession) -> Connection:
     """Derby keeps its files on a local disk or in memory, and is fastest with a single writer."""
-    folder = urlparse(shared_folder(spark))
-    place = f"{folder.path}/" if folder.scheme in ("", "file") else "memory:"
-    url = f"jdbc:derby:{place}database_{spark.sparkContext.applicationId};create=true"
-    return Connection(url, max_connections=1)
+    folder = urlparse(scratch_path(spark, "database"))
+    place = folder.path if folder.scheme in ("", "file") else f"memory:{unique_name('database')}"
+    return Connection(f"jdbc:derby:{place};create=true", max_connections=1)
 
 
 def _nested_as_json(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,14 @@ def test_nearest_sources_match_brute_force(spark, edges_per_block):
     assert rows_of(found) == Counter((*key, *min(labels)) for key, labels in offers.items())
 
 
+def test_text_nodes_are_told_apart_and_ordered_by_code_point(spark):
+    pairs = [("😀", "a\0b"), ("～", "a\0b"), ("a\0b", "a\0c"), ("a\0c", "")]
+    edges = undirected(spark.createDataFrame(pairs, "src string, dst string"))
+    sources = spark.createDataFrame([(1, "😀"), (1, "～")], "layer int, node string")
+    found = nearest_sources(edges, sources).where("hops > 0").orderBy("hops")
+    assert found.collect() == [(1, "a\0b", 1, "～"), (1, "a\0c", 2, "～"), (1, "", 3, "～")]
+
+
 def test_search_has_no_limit_on_hops_or_passes(spark):
     road = undirected(spark.range(3000).selectExpr("id AS src", "id + 1 AS dst"))
     start = spark.createDataFrame([("a", 0)], "layer string, node bigint")

@@ -33,6 +33,14 @@ _JOBS = {
     "watch": "keep the lake table and monthly province totals current as files land",
 }
 
+_ALWAYS_NEEDED = ("lake.namespace", "lake.table", "warehouse.namespace")
+_ALSO_NEEDED = {
+    "refresh": ("landing",),
+    "ingest": ("landing",),
+    "append": ("landing",),
+    "watch": ("landing", "progress"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and exit with a message if the input is refused."""
@@ -66,6 +74,7 @@ def _run_query(name: str, tables: str, output: str | None) -> None:
 
 
 def _run_job(job: str, config: Mapping[str, Any]) -> None:
+    _require_settings(config, *_ALWAYS_NEEDED, *_ALSO_NEEDED.get(job, ()))
     spark = build_session(settings={**PERSISTENT_CATALOG, **config.get("spark", {})})
     lake, warehouse = (open_store(spark, config[part]) for part in ("lake", "warehouse"))
     table = config["lake"]["table"]
@@ -90,6 +99,13 @@ def _run_job(job: str, config: Mapping[str, Any]) -> None:
             watcher.start(config["progress"]).awaitTermination()
 
 
+def _require_settings(config: Mapping[str, Any], *names: str) -> None:
+    for name in names:
+        part, _, key = name.rpartition(".")
+        if key not in (config.get(part, {}) if part else config):
+            raise InputError(f"The configuration lacks {name}")
+
+
 def _report_audit(warehouse: Store) -> None:
     """Exit with the failed checks, of which there are at most a few per table."""
     failed = audit_star(warehouse).where("violations > 0").collect()

@@ -8,7 +8,7 @@ from starmart.cases import CASE_STAR
 from starmart.operators.numbering import number_rows
 from starmart.plans.facts import fact_id, period_sums
 from starmart.plans.lake import typed_lake
-from starmart.session import checkpoint
+from starmart.session import bucket_count, checkpoint
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.spec import AreaLevel, StarSpec, TimeGrain
@@ -18,11 +18,16 @@ class MergedFact:
     """A fact with durable ids: unlike in a full refresh, new rows are numbered after the old ones.
 
     The measures of an area and period always come and go together, so they are stored as one row
-    and fan out only when they are read.
+    and fan out only when they are read. The table is bucketed, so a merge never shuffles it.
     """
 
     def __init__(
-        self, namespace: Namespace, level: AreaLevel, grain: TimeGrain, spec: StarSpec = CASE_STAR
+        self,
+        namespace: Namespace,
+        level: AreaLevel,
+        grain: TimeGrain,
+        spec: StarSpec = CASE_STAR,
+        buckets: int | None = None,
     ) -> None:
         self.level, self.grain, self.spec = level, grain, spec
         schema = (
@@ -34,8 +39,8 @@ class MergedFact:
             .add("totals", ArrayType(LongType()))
             .add("changed_in", ArrayType(LongType()))
         )
-        keys = [level.id_column, grain.column]
-        self._table = KeyedTable(namespace, f"{level.fact(grain)}_groups", schema, keys)
+        keys, buckets = [level.id_column, grain.column], buckets or bucket_count(namespace.spark)
+        self._table = KeyedTable(namespace, f"{level.fact(grain)}_groups", schema, keys, buckets)
 
     def read(self) -> DataFrame:
         """Return the fact, and the batches each row was ``inserted_in`` and last ``changed_in``."""
@@ -53,7 +58,8 @@ class MergedFact:
     def merge(self, reports: DataFrame, batch_id: int) -> None:
         """Add a batch of reports. Batch ids must rise; a batch that is merged again counts once.
 
-        Only the batch is summed, and only the areas and periods that it touches are written.
+        Only the batch is summed, and only the areas and periods that it touches are written. Rows
+        without a date or an area code are left out.
         """
         merged = self._table.batches()
         if batch_id in merged:

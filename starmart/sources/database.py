@@ -26,9 +26,11 @@ _SLICES = 1024
 _WRITE_ATTEMPTS = 3
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
-# Addresses by engine, each with the switch that sends a batch of rows as one statement.
+# Addresses by engine, with the switches that make it write and read rows in batches.
 _URLS = {
-    "mysql": "jdbc:mysql://{host}:{port}/{database}?rewriteBatchedStatements=true",
+    "mysql": (
+        "jdbc:mysql://{host}:{port}/{database}?rewriteBatchedStatements=true&useCursorFetch=true"
+    ),
     "postgresql": "jdbc:postgresql://{host}:{port}/{database}?reWriteBatchedInserts=true",
 }
 

@@ -24,6 +24,8 @@ _ENVELOPE = "struct<data: struct<content: array<map<string, string>>>, is_end: s
 _END_MARK = '{"is_end":true}'
 
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
+# A whole string and, if it is a key with a string value, that value too. Matching strings whole,
+# from the left, keeps quotes and colons inside them from being taken for syntax.
 _KEY_AND_STRING = rf'("{_STRING_TAIL})(?:[ \t\r\n]*+(:)[ \t\r\n]*+(")({_STRING_TAIL}))?'
 # Ahead lies a number with a fraction or exponent, and not a short one like 7.0 that is safe anyway.
 _AT_RISK = r"(?=-?\d++[.eE])(?!-?\d{1,7}\.\d[^\deE])"

@@ -14,11 +14,15 @@ from starmart.streaming.job import StreamJob
 
 
 def fact_job(
-    reports: DataFrame, namespace: Namespace, level: AreaLevel = DISTRICT, grain: TimeGrain = DAILY
+    reports: DataFrame,
+    namespace: Namespace,
+    level: AreaLevel = DISTRICT,
+    grain: TimeGrain = DAILY,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Maintain a fact without ids. State and table hold one wide row per area and period."""
     sums = period_sums(reports, level, grain)
-    table = _sums_table(namespace, sums, level, grain)
+    table = _sums_table(namespace, sums, level, grain, buckets or bucket_count(namespace.spark))
     return StreamJob(sums, table.upsert, lambda: unnumbered_fact(table.read(), level, grain))
 
 
@@ -65,7 +69,7 @@ def landing_job(documents: DataFrame, namespace: Namespace, lake_table: str) ->
     def monthly_sums(batch: DataFrame) -> DataFrame:
         return period_sums(accepted_records(batch), PROVINCE, MONTHLY)
 
-    table = _sums_table(namespace, monthly_sums(unpacked), PROVINCE, MONTHLY)
+    table = _sums_table(namespace, monthly_sums(unpacked), PROVINCE, MONTHLY, buckets=None)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -79,7 +83,7 @@ def landing_job(documents: DataFrame, namespace: Namespace, lake_table: str) ->
 
 
 def _sums_table(
-    namespace: Namespace, sums: DataFrame, level: AreaLevel, grain: TimeGrain
+    namespace: Namespace, sums: DataFrame, level: AreaLevel, grain: TimeGrain, buckets: int | None
 ) -> KeyedTable:
     keys = [level.id_column, grain.column]
-    return KeyedTable(namespace, f"{level.name}_{grain.name}_totals", sums.schema, keys)
+    return KeyedTable(namespace, f"{level.name}_{grain.name}_totals", sums.schema, keys, buckets)

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart import cli
 from starmart.registry import all_queries
@@ -46,6 +47,21 @@ def test_append_takes_each_file_once(tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["Took 1 new files", "Took 0 new files"]
 
 
+def test_watch_needs_a_progress_folder_and_then_fills_the_lake(spark, tmp_path, monkeypatch):
+    def work_then_stop(query):
+        query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", work_then_stop)
+    config = Path(write_config(tmp_path))
+    with pytest.raises(SystemExit, match="lacks progress"):
+        cli.main(["watch", str(config)])
+    settings = json.loads(config.read_text()) | {"progress": str(tmp_path / "progress")}
+    config.write_text(json.dumps(settings))
+    cli.main(["watch", str(config)])
+    assert spark.table(f"{settings['lake']['namespace']}.cases").count() == 1
+
+
 def test_the_guide_lists_every_query():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

@@ -1,11 +1,17 @@
-"""Equi-joins. None forces a broadcast: Spark picks one only for a side that it finds small."""
+"""Equi-joins that cope with hot keys. None broadcasts a side without knowing its size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint
+from starmart.session import bucket_count, checkpoint
+
+BROADCAST_BYTES_SETTING = "spark.starmart.broadcast.maxBytes"
+
+_BROADCAST_BYTES = 32 << 20
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 100
 
 
 def join_null_safe(
@@ -24,3 +30,46 @@ def join_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     shuffle. The checkpoint makes that true of the aggregates.
     """
     return join_null_safe(rows, checkpoint(rows.groupBy(*keys).agg(*aggregates)), keys)
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure stored rows against ``spark.starmart.broadcast.maxBytes``, 32 MB by default."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Store one side of a join, and have it broadcast if it proves small, else shuffled."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
+
+
+def look_up(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    size: str,
+    spread_by: Column | str,
+    group_bytes: Column | int | None = None,
+) -> DataFrame:
+    """Join rows to their stored group, however many of them one group has.
+
+    ``size`` names the column of ``groups`` that counts a group's rows. The rows of the 10,000
+    largest groups are dealt over many tasks by ``spread_by``, with a copy of the group in each;
+    any other group has under a ten-thousandth of the rows. Hot groups are told by the first key.
+    If the rows are heavy, give ``group_bytes``: groups that prove small are then broadcast.
+    """
+    if group_bytes is not None and fits_broadcast(groups, group_bytes):
+        return rows.join(F.broadcast(groups), list(keys), how)
+    key = keys[0]
+    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(_HOT_KEYS)
+    wanted = F.least(F.ceil(F.max(size) / _ROWS_PER_SALT), F.lit(bucket_count(rows.sparkSession)))
+    hot = F.broadcast(largest.groupBy(key).agg(wanted.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = groups.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -29,7 +29,6 @@ def assign_shards(
     text_column: str = "text",
     group_column: str | None = None,
     tokens_column: str | None = None,
-    priorities: Sequence[float] = (16.0, 1.0, 1.0),
     heavy_groups: int = 256,
     groups_per_lane: int = 20_000,
 ) -> DataFrame:
@@ -37,8 +36,8 @@ def assign_shards(
 
     Rows that are equal in ``group_column``, by default the text, share a shard. A row weighs the
     UTF-8 bytes of its text plus 1, and the tokens in ``tokens_column`` or else its words. Where the
-    three measures cannot all be even, ``priorities`` says how much each of them matters.
-    ``heavy_groups`` per shard are placed before the lanes start.
+    three measures cannot all be even, the bytes are. ``heavy_groups`` per shard are placed before
+    the lanes start.
 
     A null text is empty, null groups form one group, and null tokens are 0. A text or group that
     outweighs a shard is not cut, and the other shards share the rest. Ties go to the lowest shard.
@@ -63,7 +62,7 @@ def assign_shards(
     sums = [F.sum(measure).alias(measure) for measure in _MEASURES]
     cells = checkpoint(rows.groupBy("group", "cell").agg(*sums))
     groups = checkpoint(cells.groupBy("group").agg(*sums))
-    placed = _place_groups(groups, shards, priorities, heavy_groups * shards, groups_per_lane)
+    placed = _place_groups(groups, shards, heavy_groups * shards, groups_per_lane)
     starts = cells.select("group", "cell", _rows_before(["group"], "cell").alias("in_group"))
     seated = rows.join(starts.join(placed, "group").hint("shuffle_hash"), ["group", "cell"])
     in_cell = F.row_number().over(Window.partitionBy("group", "cell").orderBy("id")) - 1
@@ -82,21 +81,24 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
 
 
 def place_vectors(vectors: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Return the bin of each vector, taking the vectors out of the bins' ``room`` in place."""
+    """Return the bin of each vector, taking the vectors out of the bins' ``room`` in place.
+
+    Only bins with enough room in the first measure compete, or if none has, those with the most.
+    """
     bins = np.empty(len(vectors), np.int32)
     for index in np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable"):
-        bins[index] = best = (room @ vectors[index]).argmax()
-        room[best] -= vectors[index]
+        vector = vectors[index]
+        fits = room[:, 0] >= min(vector[0], room[:, 0].max())
+        bins[index] = best = np.where(fits, np.maximum(room, 0) @ vector, -1).argmax()
+        room[best] -= vector
     return bins
 
 
-def _place_groups(
-    groups: DataFrame, shards: int, priorities: Sequence[float], heavy_count: int, lane_size: int
-) -> DataFrame:
+def _place_groups(groups: DataFrame, shards: int, heavy_count: int, lane_size: int) -> DataFrame:
     """Return (group, shard, first_slot)."""
     count, *totals = groups.agg(F.count("*"), *map(F.sum, _MEASURES)).first()
     totals = np.array([total or 0 for total in totals], float)
-    scale = np.sqrt(priorities) / np.maximum(totals, 1)
+    scale = 1 / np.maximum(totals, 1)
     heft = sum((F.col(name) * float(factor)) ** 2 for name, factor in zip(_MEASURES, scale))
     heavy = groups.orderBy(heft.desc(), "group").limit(heavy_count).toArrow()
     room = np.tile(totals * scale / shards, (shards, 1))

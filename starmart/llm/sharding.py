@@ -20,6 +20,9 @@ from starmart.llm.tasks import share_package
 from starmart.session import bucket_count, checkpoint
 
 _MEASURES = ("bytes", "tokens", "rows")
+# Bytes matter most. A shard may overdraw its share of them by so much, to even out the others.
+_EMPHASIS = (4.0, 1.0, 1.0)
+_SLACK = 0.001
 
 
 def assign_shards(
@@ -85,10 +88,10 @@ def place_vectors(vectors: np.ndarray, room: np.ndarray) -> np.ndarray:
 
     Only bins with enough room in the first measure compete, or if none has, those with the most.
     """
-    bins = np.empty(len(vectors), np.int32)
+    bins, slack = np.empty(len(vectors), np.int32), _SLACK * room[:, 0].mean()
     for index in np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable"):
         vector = vectors[index]
-        fits = room[:, 0] >= min(vector[0], room[:, 0].max())
+        fits = room[:, 0] >= min(vector[0] - slack, room[:, 0].max())
         bins[index] = best = np.where(fits, np.maximum(room, 0) @ vector, -1).argmax()
         room[best] -= vector
     return bins
@@ -98,7 +101,7 @@ def _place_groups(groups: DataFrame, shards: int, heavy_count: int, lane_size: i
     """Return (group, shard, first_slot)."""
     count, *totals = groups.agg(F.count("*"), *map(F.sum, _MEASURES)).first()
     totals = np.array([total or 0 for total in totals], float)
-    scale = 1 / np.maximum(totals, 1)
+    scale = _EMPHASIS / np.maximum(totals, 1)
     heft = sum((F.col(name) * float(factor)) ** 2 for name, factor in zip(_MEASURES, scale))
     heavy = groups.orderBy(heft.desc(), "group").limit(heavy_count).toArrow()
     room = np.tile(totals * scale / shards, (shards, 1))

@@ -1,7 +1,5 @@
 """Grouping districts by the shape of their epidemic curves."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -40,17 +38,25 @@ def cluster_curves(reports: DataFrame, clusters: int = 6) -> DataFrame:
         .sortWithinPartitions("curve")
         .withColumn("features", array_to_vector("curve"))
     )
-    starts = itertools.count()
-    while True:
-        model = _best_k_means(points, clusters, list(itertools.islice(starts, _STARTS)))
-        assigned = model.transform(curves.withColumn("features", array_to_vector("curve")))
-        mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-        means = checkpoint(assigned.groupBy("cluster_no").agg(mean))
-        if means.count() == clusters:
-            break
-    return assigned.join(F.broadcast(means), "cluster_no").select(
-        "district_id", "cases", "cluster_no", _distance("curve", "mean").alias("distance")
-    )
+    model = _best_k_means(points, clusters, list(range(_STARTS)))
+    assigned = model.transform(curves.withColumn("features", array_to_vector("curve")))
+    measured, used = _with_distances(assigned)
+    for empty in sorted(set(range(clusters)) - used):
+        # With more shapes than clusters, the farthest curve never is the only shape of its own.
+        (farthest,) = measured.orderBy(F.desc("distance"), "curve").select("curve").first()
+        reseeded = F.when(F.col("curve") == F.lit(farthest), empty).otherwise(F.col("cluster_no"))
+        assigned = assigned.withColumn("cluster_no", reseeded)
+        measured, _ = _with_distances(assigned)
+    return measured.select("district_id", "cases", "cluster_no", "distance")
+
+
+def _with_distances(assigned: DataFrame) -> tuple[DataFrame, set[int]]:
+    """Add each curve's distance from its cluster's mean, and tell which clusters have curves."""
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
+    means = checkpoint(assigned.groupBy("cluster_no").agg(mean))
+    used = {number for (number,) in means.select("cluster_no").collect()}
+    measured = assigned.join(F.broadcast(means), "cluster_no")
+    return measured.withColumn("distance", _distance("curve", "mean")), used
 
 
 def _monthly_shares(reports: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Regressions that MLlib fits on the cluster and that come back as plain column expressions."""
+"""Weights against outliers, and MLlib regressions that come back as plain column expressions."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.counts import ratio, total
@@ -14,29 +14,56 @@ from starmart.session import cached
 # Models learn from what precedes this Monday and are tested on the rest, unless told otherwise.
 TEST_FROM = date(2021, 11, 1)
 
-# No clinic sees more people in a day; a larger count is a typing error.
-MAX_PLAUSIBLE_COUNT = 100_000
-
 # Fitted values are cut to this many decimals, far above the noise that summing order causes.
 DECIMALS = 6
 
 _RIDGE = 1e-5
 _ROOT_UNITS = 1000
 
+# A value begins to lose weight at so many times the median of its neighbours in time.
+_OUTLIER_RATIO = 8
+
+
+def signed_root(count: Column) -> Column:
+    """Return a count's square root, which is negative for a correction."""
+    return F.signum(count) * F.sqrt(F.abs(count.cast("double")))
+
 
-def plausible(count: Column | str) -> Column:
-    """Return the count, or null for the corrections and typing errors that would mislead a fit."""
-    count = F.col(count) if isinstance(count, str) else count
-    return F.when(count.between(0, MAX_PLAUSIBLE_COUNT), count)
+def usual_size(values: Column) -> Column:
+    """Return the lower median magnitude of an array's non-zero values, or null if it has none."""
+    sizes = F.transform(F.array_remove(F.array_compact(values), 0.0), lambda value: F.abs(value))
+    return F.get(F.sort_array(sizes), F.shiftright(F.size(sizes) - 1, 1))
 
 
-def damped_total(measure: Column | str) -> Column:
+def trust(value: Column, limit: Column) -> Column:
+    """Return a value's weight: 1 up to the limit, then falling with the square of its excess."""
+    return F.when(F.abs(value) > limit, (limit / value) ** 2).otherwise(1.0)
+
+
+def temper(series: DataFrame, around: WindowSpec, **columns: str) -> DataFrame:
+    """Add copies of columns in which outliers are drawn to the level of the periods around them.
+
+    Only the ratio to the area's own level counts, so a backlog or a typing error fades whatever
+    the size of the area, and multiplying all counts multiplies the result.
+    """
+    for name, source in columns.items():
+        value, usual = F.col(source).cast("double"), F.col("_usual")
+        weight = trust(value, _OUTLIER_RATIO * usual)
+        series = (
+            series.withColumn("_nearby", F.collect_list(value).over(around))
+            .withColumn("_usual", F.zeroifnull(usual_size(F.col("_nearby"))))
+            .withColumn(name, weight * value + (1 - weight) * usual)
+        )
+    return series.drop("_nearby", "_usual")
+
+
+def damped_total(measure: Column) -> Column:
     """Aggregate a measure to about its sum, but such that a single backlog hardly moves it.
 
     Counts are averaged as square roots. Those are summed as integers, so order has no effect.
     """
-    root = (F.sqrt(plausible(measure)) * _ROOT_UNITS).cast("bigint")
-    return F.zeroifnull(ratio((total(root) / _ROOT_UNITS) ** 2, F.count(root)))
+    root = (signed_root(measure) * _ROOT_UNITS).cast("bigint")
+    return F.zeroifnull(ratio(F.greatest(total(root) / _ROOT_UNITS, F.lit(0)) ** 2, F.count(root)))
 
 
 def fit_linear(

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import MEASURES, NEW_CASES
-from starmart.models.fitting import DECIMALS, TEST_FROM, fit_linear, plausible
+from starmart.functions.counts import ratio
+from starmart.models.fitting import DECIMALS, TEST_FROM, fit_linear, signed_root, trust, usual_size
 from starmart.plans.reports import latest_deliveries, received_before
 from starmart.session import checkpoint
 
@@ -14,6 +15,8 @@ _PREDICTORS = [measure for measure in MEASURES if measure != NEW_CASES]
 
 # Makes a report without any usable count come out as one of average size.
 _SMOOTHING = 0.1
+# A count begins to lose weight at so many times the usual one of its own report.
+_OUTLIER_RATIO = 200
 
 
 def impute_new_cases(reports: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -21,30 +24,55 @@ def impute_new_cases(reports: DataFrame, test_from: date = TEST_FROM) -> DataFra
 
     It learns from the reports received before ``test_from``. Returned are the reports that lack
     the count and, to show how good the estimates are, all later ones with what they ``reported``.
+    A count far above the others of its report, such as a typing error, has little weight.
     """
-    roots = checkpoint(
-        latest_deliveries(reports).select(
+    counts = checkpoint(
+        latest_deliveries(reports)
+        .select(
             "report_id",
             F.col(NEW_CASES).alias("reported"),
             (F.isnotnull(NEW_CASES) & received_before(test_from)).alias("is_training"),
-            *(F.sqrt(plausible(name)).alias(name) for name in _PREDICTORS),
+            F.array(*_PREDICTORS).cast("array<double>").alias("counts"),
         )
+        .withColumn("usual", usual_size(F.col("counts")))
+    )
+    # Counts are measured in the geometric mean of the usual ones, so that scale does not matter.
+    mean_log = F.zeroifnull(F.avg(F.log("usual")))
+    (unit,) = counts.where("is_training").agg(F.exp(F.round(mean_log, DECIMALS))).first()
+    limit = _OUTLIER_RATIO * F.greatest("usual", F.lit(unit))
+    completed = _with_predictors(counts, unit, limit)
+    reported = F.col("reported").cast("double")
+    root = fit_linear(
+        completed.where("is_training"),
+        _PREDICTORS,
+        signed_root(reported / unit),
+        trust(reported, limit),
     )
-    completed = _fill_predictors(roots)
-    target = F.sqrt(plausible("reported"))
-    training = completed.where(F.col("is_training") & target.isNotNull())
-    estimate = F.greatest(fit_linear(training, _PREDICTORS, target), F.lit(0.0)) ** 2
     return completed.where(~F.col("is_training")).select(
-        "report_id", "reported", estimate.alias("estimate")
+        "report_id", "reported", (F.greatest(root, F.lit(0.0)) ** 2 * unit).alias("estimate")
     )
 
 
-def _fill_predictors(roots: DataFrame) -> DataFrame:
-    """Replace an unusable count by its training mean, scaled to the size of the report's others."""
-    averages = [F.round(F.zeroifnull(F.avg(name)), DECIMALS).alias(name) for name in _PREDICTORS]
-    means = roots.where("is_training").agg(*averages).first()
-    seen = sum(F.zeroifnull(name) for name in _PREDICTORS)
-    usual = sum(F.when(F.isnotnull(name), means[name]).otherwise(0.0) for name in _PREDICTORS)
-    return roots.withColumn("size", (seen + _SMOOTHING) / (usual + _SMOOTHING)).withColumns(
-        {name: F.coalesce(name, F.col("size") * means[name]) for name in _PREDICTORS}
+def _with_predictors(counts: DataFrame, unit: float, limit: Column) -> DataFrame:
+    """Add the root of each count as a column.
+
+    As far as a count lacks weight, its training mean stands in, scaled to the report's others.
+    """
+    weighed = counts.withColumns(
+        {
+            "roots": F.transform("counts", lambda n: F.zeroifnull(signed_root(n / unit))),
+            "weights": F.transform("counts", lambda n: trust(n, limit) * n.isNotNull().cast("int")),
+        }
+    )
+    pairs = [(F.col("roots")[at], F.col("weights")[at]) for at in range(len(_PREDICTORS))]
+    averages = (ratio(F.sum(root * weight), F.sum(weight)) for root, weight in pairs)
+    rounded = [F.round(F.zeroifnull(average), DECIMALS) for average in averages]
+    means = weighed.where("is_training").agg(*rounded).first()
+    seen = sum(root * weight for root, weight in pairs)
+    usual = sum(abs(mean) * weight for mean, (_, weight) in zip(means, pairs))
+    return weighed.withColumn("size", (seen + _SMOOTHING) / (usual + _SMOOTHING)).withColumns(
+        {
+            name: weight * root + (1 - weight) * F.col("size") * mean
+            for name, mean, (root, weight) in zip(_PREDICTORS, means, pairs)
+        }
     )

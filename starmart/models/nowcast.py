@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.cases import NEW_CASES, PROVINCE
 from starmart.functions.counts import ratio, total
 from starmart.functions.dates import WEEK, week_start
-from starmart.models.fitting import TEST_FROM, damped_total
+from starmart.models.fitting import TEST_FROM, damped_total, temper
 from starmart.plans.reports import DAY, dated, received_before
 from starmart.session import checkpoint
 
@@ -47,7 +47,8 @@ def nowcast_weeks(reports: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     )
     estimate = F.col("known") + F.col("known_level") * late_per_prompt
     return (
-        weekly.withColumns({"late": late.over(province), "prompt": prompt.over(province)})
+        temper(weekly, province.orderBy("week_start").rowsBetween(-4, 0), known_level="known_level")
+        .withColumns({"late": late.over(province), "prompt": prompt.over(province)})
         .where((F.col("week_start") >= F.lit(test_from)) & (F.col("prompt_rows") > 0))
         .select("province_id", "week_start", "known", "final_total", estimate.alias("estimate"))
     )

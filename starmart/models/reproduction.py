@@ -1,38 +1,41 @@
 """The daily reproduction number, by the renewal method of Cori and others (2013).
 
 A day's expected count is R, times the infection pressure of the days before it, times the day's
-visibility: the part of its cases that its weekday and its recency let one see by now.
+visibility: the part of its cases that its weekday and its recency let one see by now. A silent day
+has no visibility, so it says nothing about R.
 """
 
 import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.cases import DATE, NEW_CASES
-from starmart.functions.counts import ratio, total
+from starmart.cases import DATE
+from starmart.functions.counts import ratio, totals
 from starmart.functions.dates import WEEK, exact_date
-from starmart.models.fitting import plausible
+from starmart.models.fitting import temper
 from starmart.operators.calendar import fill_days
-from starmart.plans.reports import AREA, DAY, dated_at_every_level
+from starmart.operators.reshape import stack
+from starmart.plans.reports import AREA, DAY, cases_at_every_level
 
 # A weak gamma prior for R with mean 1, so that sparse districts are not pulled towards growth.
 _PRIOR_SHAPE, _PRIOR_RATE = 1.0, 1.0
-# Below this many expected cases in a week, an estimate would say little more than the prior.
-_MIN_CASES = 12
 
-_LONGEST_INTERVAL = 14
-_LONGEST_DELAY = 14
 _WEEKDAY_SMOOTHING = 100
 _Z_95 = 1.959964
 
 
 def serial_interval(mean: float, deviation: float) -> list[float]:
-    """Return the chance of 1, 2, ... days between one case and the next, from a gamma density."""
+    """Return the chance of 1, 2, ... days between one case and the next, from a gamma density.
+
+    The list reaches eight standard deviations past the mean.
+    """
     shape, scale = (mean / deviation) ** 2, deviation**2 / mean
-    days = range(1, _LONGEST_INTERVAL + 1)
-    density = [day ** (shape - 1) * math.exp(-day / scale) for day in days]
+    days = range(1, math.ceil(mean + 8 * deviation) + 1)
+    logs = [(shape - 1) * math.log(day) - day / scale for day in days]
+    density = [math.exp(value - max(logs)) for value in logs]
     return [value / sum(density) for value in density]
 
 
@@ -46,84 +49,99 @@ def estimate_reproduction(
 
     Only rows received by the end of ``as_of`` are used; by default that is the last arrival.
     ``r_low`` and ``r_high`` bound a 95% interval, which is widened where counts scatter more than
-    Poisson counts would. All three are null in an area's first days and where cases are too few.
-    Corrections and typing errors (see ``plausible``) are left out of ``cases``.
+    Poisson counts would. With little to go on, as in an area's first days or after a silent week,
+    R is near 1 and the interval is wide. ``cases`` is the plain sum; in ``adjusted_cases`` and in
+    the estimate, a day far above those around it has little weight.
     """
     arrival, day = F.col("received_at").cast("date"), exact_date(F.col(DATE))
     if as_of is not None:
         reports = reports.where(arrival <= F.lit(as_of))
     last_arrival, last_day = reports.agg(F.max(arrival), F.max(F.when(day <= arrival, day))).first()
     today = F.lit(as_of or last_arrival).cast("date")
-    until = F.lit(last_day).cast("date")
-
-    rows = dated_at_every_level(reports).where(F.col(DAY) <= until)
-    days = rows.groupBy(*AREA, DAY).agg(total(plausible(NEW_CASES)).alias("cases"))
-    arrived_share = F.coalesce(F.get("arrived_by_age", F.datediff(today, DAY)), F.lit(1.0))
-    visible = (
-        _with_weekday_effect(fill_days(days, AREA, DAY, ["cases"], until))
-        .join(_arrival_shares(rows, today), AREA, "left")
-        .withColumn("visibility", F.col("weekday_effect") * arrived_share)
-        .withColumn("adjusted_cases", F.col("cases") / F.col("visibility"))
-    )
+    is_past = F.col(DAY) <= F.lit(last_day).cast("date")
+
+    delay = F.greatest(F.datediff(arrival, DAY), F.lit(0)).alias("delay")
+    days = _with_arrived_share(cases_at_every_level(reports, delay).where(is_past), today)
+    visible = _with_visibility(days.where(is_past))
     return _posterior(visible, serial_interval(interval_mean, interval_deviation))
 
 
-def _with_weekday_effect(days: DataFrame) -> DataFrame:
-    """Compare each weekday's cases with the mean of the weeks centred on it, area by area."""
-    centred = Window.partitionBy(*AREA).orderBy(DAY).rowsBetween(-(WEEK // 2), WEEK // 2)
-    same_weekday = Window.partitionBy(*AREA, "weekday")
-    seen, usual = (
-        F.sum(F.col(name) * F.col("is_whole_week").cast("int")).over(same_weekday)
-        for name in ("cases", "week_mean")
+def _with_arrived_share(sums: DataFrame, today: Column) -> DataFrame:
+    """Give each area every day up to today, with the share of such a day's reports that is in.
+
+    A delay can be seen only on days at least that old. So the share is a product over all longer
+    delays, each judged among the reports that could have shown it (Lagakos and others, 1988).
+    Delays are tallied on the day that is just that old, which keeps this to one series per area.
+    """
+    tallies = [
+        {DAY: DAY, "cases": "cases", "rows": "rows", "delayed": 0},
+        {DAY: "date_sub(today, delay)", "cases": 0, "rows": 0, "delayed": "rows"},
+    ]
+    counts = ["cases", "rows", "delayed"]
+    tallied = stack(sums.withColumn("today", today), AREA, tallies)
+    days = fill_days(tallied.groupBy(*AREA, DAY).agg(*totals(counts)), AREA, DAY, counts, today)
+    so_far = Window.partitionBy(*AREA).orderBy(DAY)
+    could_show = F.sum(F.col("rows") - F.col("delayed")).over(so_far) + F.col("delayed")
+    longer_delays = F.sum("log_share").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return days.withColumn("log_share", F.log1p(-F.col("delayed") / (could_show + 1))).withColumn(
+        "arrived_share", F.exp(F.coalesce(longer_delays, F.lit(0.0)))
     )
+
+
+def _with_visibility(days: DataFrame) -> DataFrame:
+    """Add ``visibility`` and ``adjusted_cases``, which keep their last level through a silence."""
+    timeline = Window.partitionBy(*AREA).orderBy(DAY)
+    centred, is_reported = timeline.rowsBetween(-(WEEK // 2), WEEK // 2), F.col("rows") > 0
+    completed = days.withColumn("full", F.col("cases") / F.col("arrived_share"))
     weeks = {
-        "week_mean": F.avg("cases").over(centred),
-        "is_whole_week": F.count("*").over(centred) == WEEK,
+        "week_mean": F.avg("full").over(centred),
+        "is_usable": is_reported & (F.count("*").over(centred) == WEEK),
         "weekday": F.weekday(DAY),
     }
-    effect = (seen + _WEEKDAY_SMOOTHING) / (usual + _WEEKDAY_SMOOTHING)
-    return days.withColumns(weeks).withColumn("weekday_effect", effect)
-
-
-def _arrival_shares(rows: DataFrame, today: Column) -> DataFrame:
-    """Give each area the share of its reports that is in after 0, 1, ... days.
-
-    Only days old enough to have shown their delays are used, and a report that takes longer still
-    counts as never coming, which scales all days alike.
-    """
-    delay = F.datediff(F.col("received_at").cast("date"), DAY)
-    arrived = [F.count_if(F.col("delay") <= age) + 1 for age in range(_LONGEST_DELAY + 1)]
+    seen, usual = (
+        F.sum(F.when(F.col("is_usable"), F.col(name)).otherwise(0.0)).over(
+            Window.partitionBy(*AREA, "weekday")
+        )
+        for name in ("full", "week_mean")
+    )
+    adjusted = F.col("full") / F.col("weekday_effect")
+    recent_level = F.when(is_reported, F.avg(adjusted).over(timeline.rowsBetween(1 - WEEK, 0)))
+    visibility = F.col("weekday_effect") * F.col("arrived_share") * is_reported.cast("int")
     return (
-        rows.where(F.datediff(today, DAY) >= _LONGEST_DELAY)
-        .withColumn("delay", delay)
-        .groupBy(*AREA)
-        .agg(F.array(*(count / arrived[-1] for count in arrived)).alias("arrived_by_age"))
+        temper(completed, timeline.rowsBetween(-2 * WEEK, 2 * WEEK), full="full")
+        .withColumn("full", F.when(is_reported, F.greatest("full", F.lit(0.0))))
+        .withColumns(weeks)
+        .withColumn("weekday_effect", (seen + _WEEKDAY_SMOOTHING) / (usual + _WEEKDAY_SMOOTHING))
+        .withColumns({"visibility": visibility, "level": recent_level})
+        .withColumn("adjusted_cases", F.coalesce(adjusted, F.last("level", True).over(timeline)))
     )
 
 
 def _posterior(days: DataFrame, interval: list[float]) -> DataFrame:
     timeline = Window.partitionBy(*AREA).orderBy(DAY)
     last_week = timeline.rowsBetween(1 - WEEK, 0)
-    pressure = sum(
-        F.lag("adjusted_cases", lag, 0.0).over(timeline) * chance
-        for lag, chance in enumerate(interval, start=1)
-    )
-    weekly = days.withColumn("expected", pressure * F.col("visibility")).withColumns(
-        {
-            "week_cases": F.sum("cases").over(last_week),
-            "week_expected": F.sum("expected").over(last_week),
-            "week_squares": F.sum(ratio(F.col("cases") ** 2, F.col("expected"))).over(last_week),
-            "is_warm": F.row_number().over(timeline) >= _LONGEST_INTERVAL + WEEK,
-        }
+    earlier = F.collect_list("adjusted_cases").over(timeline.rowsBetween(-len(interval), -1))
+    terms = F.zip_with(F.reverse("earlier"), F.lit(interval), lambda n, p: F.zeroifnull(n) * p)
+    pressure = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    # In an area's first days only a share of the pressure is known, and so only that share counts.
+    known_share = F.get(F.lit([0.0, *accumulate(interval)]), F.size("earlier"))
+    counted = F.col("adjusted_cases") * F.col("visibility") * known_share
+    weekly = (
+        days.withColumn("earlier", earlier)
+        .withColumns({"counted": counted, "expected": pressure * F.col("visibility")})
+        .withColumns(
+            {
+                "week_cases": F.sum("counted").over(last_week),
+                "week_expected": F.sum("expected").over(last_week),
+                "week_squares": F.sum(ratio(F.col("counted") ** 2, F.col("expected"))).over(last_week),
+                "week_days": F.count_if(F.col("expected") > 0).over(last_week),
+            }
+        )
     )
     cases, expected = F.col("week_cases"), F.col("week_expected")
     pearson = ratio(F.col("week_squares") * expected, cases) - cases
-    dispersion = F.greatest(pearson / (WEEK - 1), F.lit(1.0))
-    is_estimable = F.col("is_warm") & (expected >= _MIN_CASES)
-    gamma = {
-        "shape": F.when(is_estimable, cases / dispersion + _PRIOR_SHAPE),
-        "rate": expected / dispersion + _PRIOR_RATE,
-    }
+    dispersion = F.greatest(ratio(pearson, F.col("week_days") - 1), F.lit(1.0))
+    gamma = {"shape": cases / dispersion + _PRIOR_SHAPE, "rate": expected / dispersion + _PRIOR_RATE}
     return weekly.withColumns(gamma).select(
         *AREA,
         DAY,

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.cases import NEW_CASES
-from starmart.models.fitting import plausible
-from starmart.operators.aggregate import without_nulls
-from starmart.plans.reports import AREA, DAY, dated_at_every_level
+from starmart.functions.dates import WEEK
+from starmart.models.fitting import temper
+from starmart.plans.reports import AREA, DAY, cases_at_every_level
 
 # A wave starts and ends where its curve is this far up from the neighbouring trough to the peak.
 _FOOT = 0.1
@@ -19,27 +18,31 @@ def find_waves(
 
     The curve is a centred mean over reported days; a silent day is unknown, not zero. A rise or
     fall counts only if its two ends differ by ``min_ratio`` even after each has given up so many
-    standard ``errors``. A lone backlog raises the error as much as the mean, so it makes no wave.
+    standard ``errors``. A day far above those around it has little weight in the curve.
 
-    A wave needs a rise within the data. Its ``end_date`` is null until it has clearly fallen, and
-    can move on for as long as the curve keeps falling. ``peak_level`` is in cases per reported day.
-    Corrections and typing errors (see ``plausible``) are left out of the curve and of ``cases``.
+    ``onset_date`` is null for a wave that was already high on the first day. ``end_date`` is null
+    until it has clearly fallen, and can move on for as long as the curve keeps falling.
+    ``peak_level`` is in cases per reported day, and ``cases`` is the plain sum over the wave.
     """
     curves = _smoothed(reports, smoothing_days // 2, errors)
     points, peak = F.col("points"), F.col("peak")
     first_turn = (F.col("wave_no") - 1) * 2
+    lead_in = F.filter(points, lambda p: (p[DAY] < peak[DAY]) & (p.high * min_ratio < peak.low))
+    first_trough = F.array_min(F.transform(lead_in, lambda p: F.struct(p.high, p.alias("point"))))
+    trough_before = F.when(first_turn == 0, first_trough.point).otherwise(F.get("turns", first_turn))
     waves = (
         curves.withColumn("turns", _turning_points(points, min_ratio))
         .withColumn("wave_no", F.explode_outer(_numbers_up_to(F.floor(F.size("turns") / 2))))
         .where(F.isnotnull("wave_no"))
         .withColumn("peak", F.get("turns", first_turn + 1))
-        .withColumn("trough_before", F.get("turns", first_turn))
+        .withColumn("trough_before", trough_before)
         .withColumn("trough_after", F.get("turns", first_turn + 2))
+        .where(F.isnotnull("trough_before") | F.isnotnull("trough_after"))
     )
     before = F.filter(points, lambda p: (p[DAY] < peak[DAY]) & _at_foot(p, "trough_before"))
     after = F.filter(points, lambda p: (p[DAY] > peak[DAY]) & _at_foot(p, "trough_after"))
     onset, end = F.col("onset_date"), F.col("end_date")
-    within = F.filter(points, lambda p: (p[DAY] >= onset) & (end.isNull() | (p[DAY] <= end)))
+    within = F.filter(points, lambda p: F.coalesce(p[DAY].between(onset, end), F.lit(True)))
     return waves.withColumns(
         {"onset_date": F.date_add(F.array_max(before[DAY]), 1), "end_date": F.array_min(after[DAY])}
     ).select(
@@ -56,10 +59,12 @@ def find_waves(
 def _smoothed(reports: DataFrame, reach: int, errors: float) -> DataFrame:
     """Return each area's reported days in order, as one array that the calendar bounds."""
     days = (
-        dated_at_every_level(reports)
+        cases_at_every_level(reports)
         .groupBy(*AREA, DAY)
-        .agg(F.sum(plausible(NEW_CASES)).alias("cases"))
+        .agg(F.sum("cases").alias("cases"))
+        .withColumn("day_no", F.unix_date(DAY))
     )
+    neighbours = Window.partitionBy(*AREA).orderBy("day_no").rowsBetween(-WEEK, WEEK)
     around = Window.partitionBy(*AREA).orderBy("day_no").rangeBetween(-reach, reach)
     level, spread = F.col("level"), F.col("mean_square") - F.col("level") ** 2
     # Counts vary at least as much as Poisson counts do, even if a few days happen to agree.
@@ -68,13 +73,12 @@ def _smoothed(reports: DataFrame, reach: int, errors: float) -> DataFrame:
     bounds = (level - margin).alias("low"), (level + margin).alias("high")
     point = F.struct(DAY, "cases", level, *bounds)
     return (
-        without_nulls(days, "cases")
-        .withColumn("day_no", F.unix_date(DAY))
+        temper(days, neighbours, tempered="cases")
         .withColumns(
             {
                 "days": F.count("*").over(around),
-                "level": F.avg("cases").over(around),
-                "mean_square": F.avg(F.col("cases") ** 2).over(around),
+                "level": F.greatest(F.avg("tempered").over(around), F.lit(0.0)),
+                "mean_square": F.avg(F.col("tempered") ** 2).over(around),
             }
         )
         .groupBy(*AREA)
@@ -83,7 +87,7 @@ def _smoothed(reports: DataFrame, reach: int, errors: float) -> DataFrame:
 
 
 def _turning_points(points: Column, min_ratio: float) -> Column:
-    """Return troughs and peaks by turns, starting with a trough. The last is still unconfirmed."""
+    """Return the first point, then peaks and troughs by turns. The last is still unconfirmed."""
 
     def state(extreme: Column, turns: Column) -> Column:
         return F.struct(extreme.alias("extreme"), turns.alias("turns"))
@@ -106,7 +110,7 @@ def _turning_points(points: Column, min_ratio: float) -> Column:
         )
         return F.when(F.size(turns) % 2 == 1, rising).otherwise(falling)
 
-    start = state(F.get(points, 0), F.slice(points, 1, 0))
+    start = state(F.get(points, 0), F.slice(points, 1, 1))
     return F.aggregate(points, start, step, with_extreme)
 
 

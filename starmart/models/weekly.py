@@ -13,7 +13,7 @@ from starmart.analytics.incidence import HIGH_WEEK
 from starmart.cases import DISTRICT, ENTERED, NEW_CASES, RELEASED, measure_of
 from starmart.functions.counts import PER_INHABITANTS, reaches_incidence
 from starmart.functions.dates import WEEK, week_start
-from starmart.models.fitting import TEST_FROM, damped_total, fit_linear, fit_logistic
+from starmart.models.fitting import TEST_FROM, damped_total, fit_linear, fit_logistic, temper
 from starmart.operators.calendar import fill_days
 from starmart.plans.reports import DAY, dated, new_cases, populated_districts
 from starmart.session import checkpoint
@@ -23,6 +23,11 @@ from starmart.session import checkpoint
 _LAGS = {"level": 4, "rows": 4, "contacts": 1, "releases": 1}
 _LAGGED = {f"{name}_{lag}": (name, lag) for name in _LAGS for lag in range(1, _LAGS[name] + 1)}
 _FEATURES = [*_LAGGED, "national_growth"]
+_MEASURED = {
+    "level": NEW_CASES,
+    "contacts": measure_of("closecontact", ENTERED),
+    "releases": measure_of("suspect", RELEASED),
+}
 
 _TIMELINE = ("district_id", "week_start")
 
@@ -40,10 +45,10 @@ def forecast_cases(reports: DataFrame, test_from: date = TEST_FROM) -> DataFrame
     log_cases = fit_linear(
         panel.where(is_past & F.col("has_history")),
         _FEATURES,
-        F.log1p("actual"),
+        F.log1p(F.col("actual") / F.col("unit")),
         weight=sum(F.exp(name) for name, (signal, _) in _LAGGED.items() if signal == "level"),
     )
-    cases = F.expm1(F.coalesce(log_cases, "level_1"))
+    cases = F.expm1(F.coalesce(log_cases, "level_1")) * F.col("unit")
     forecast = F.least(F.greatest(cases, F.lit(0.0)), F.lit(2.0**63))
     return panel.where(~is_past).select(*_TIMELINE, "actual", forecast.alias("forecast"))
 
@@ -57,11 +62,12 @@ def surge_chances(
     """
     districts, population = populated_districts(register), F.col("population")
     weekly = checkpoint(_weekly_signals(reports).join(districts, "district_id", "left_semi"))
+    cases_needed = population / PER_INHABITANTS * threshold
     candidates = (
         _panel(weekly, districts, test_from)
         .where(~reaches_incidence(F.col("cases_before"), population, threshold))
         .withColumn("surged", reaches_incidence(F.col("cases"), population, threshold))
-        .withColumn("cases_needed", F.log1p(population / PER_INHABITANTS * threshold))
+        .withColumn("cases_needed", F.log1p(cases_needed / F.col("unit")))
     )
     is_past = F.col("week_start") < F.lit(test_from)
     history = candidates.where(is_past & F.col("has_history"))
@@ -72,25 +78,33 @@ def surge_chances(
 
 
 def _weekly_signals(reports: DataFrame) -> DataFrame:
-    return (
+    weeks = (
         dated(reports, DISTRICT)
         .groupBy("district_id", week_start(DAY).alias("week_start"))
         .agg(
             new_cases(),
             F.count("*").alias("rows"),
-            damped_total(NEW_CASES).alias("level"),
-            damped_total(measure_of("closecontact", ENTERED)).alias("contacts"),
-            damped_total(measure_of("suspect", RELEASED)).alias("releases"),
+            F.min(F.when(F.col(NEW_CASES) > 0, F.col(NEW_CASES))).alias("step"),
+            *(damped_total(F.col(measure)).alias(name) for name, measure in _MEASURED.items()),
         )
     )
+    recent = Window.partitionBy("district_id").orderBy("week_start").rowsBetween(-4, 0)
+    return temper(weeks, recent, **{name: name for name in _MEASURED})
 
 
 def _panel(weekly: DataFrame, districts: DataFrame, test_from: date) -> DataFrame:
-    """Give the districts a row with features for every week up to the latest, silent or not."""
+    """Give the districts a row with features for every week up to the latest, silent or not.
+
+    Counts are measured in a ``unit``, the least positive one reported before ``test_from``, so
+    that the models do not depend on their scale.
+    """
     if test_from.weekday() != 0:
         raise ValueError(f"Weeks start on Mondays, which {test_from} is not")
     signals = ["cases", *_LAGS]
     latest = weekly.agg(F.max("week_start")).scalar()
+    past_steps = F.when(F.col("week_start") < F.lit(test_from), F.col("step"))
+    (unit,) = weekly.agg(F.coalesce(F.min(past_steps), F.lit(1))).first()
+    weekly = weekly.withColumns({name: F.col(name) / unit for name in _MEASURED})
     # A row for the first test week starts the series of a district that has not reported by then.
     starts = districts.select("district_id", F.lit(test_from).alias("week_start"))
     reported = (
@@ -103,6 +117,7 @@ def _panel(weekly: DataFrame, districts: DataFrame, test_from: date) -> DataFram
     history = {
         **{name: F.log1p(F.lag(*source, 0).over(timeline)) for name, source in _LAGGED.items()},
         "cases_before": F.lag("cases", 1, 0).over(timeline),
+        "unit": F.lit(unit),
         "has_history": F.row_number().over(timeline) > max(_LAGS.values()),
     }
     return checkpoint(
@@ -120,7 +135,7 @@ def _national_growth(weekly: DataFrame) -> DataFrame:
 
     There is at most one row per calendar week, whatever the size of the lake.
     """
-    level = F.sum(F.col("level").cast("decimal(20, 3)")).cast("double") / F.sum("rows")
+    level = F.sum(F.col("level").cast("decimal(28, 3)")).cast("double") / F.sum("rows")
     national = weekly.groupBy("week_start").agg(F.log1p(level).alias("size"))
 
     def weeks_ago(weeks: int) -> DataFrame:

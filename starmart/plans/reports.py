@@ -38,10 +38,15 @@ def dated(reports: DataFrame, level: AreaLevel) -> DataFrame:
     return _with_day(without_nulls(reports, level.code)).withColumn(level.id_column, level.key())
 
 
-def dated_at_every_level(reports: DataFrame) -> DataFrame:
-    """Like ``dated``, but give each row once per area level, as ``area_level`` and ``area_id``."""
+def cases_at_every_level(reports: DataFrame, *keys: Column) -> DataFrame:
+    """Give ``cases`` and ``rows`` by day and keys, once per ``area_level`` with its ``area_id``.
+
+    The lake is summed before it fans out, so a province has a row for each of its districts.
+    """
+    codes = [level.code for level in CASE_STAR.levels]
+    sums = _with_day(reports).groupBy(*codes, DAY, *keys).agg(new_cases(), F.count("*").alias("rows"))
     areas = [dict(zip(AREA, (literal(level.name), level.code))) for level in CASE_STAR.levels]
-    return without_nulls(stack(_with_day(reports), ["*"], areas), "area_id")
+    return without_nulls(stack(sums, ["*"], areas), "area_id").drop(*codes)
 
 
 def new_cases() -> Column:

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.models import queries
+from starmart.cases import MEASURES
+from starmart.models import clustering, queries
 from starmart.models.clustering import cluster_curves
-from starmart.models.fitting import MAX_PLAUSIBLE_COUNT, TEST_FROM
+from starmart.models.fitting import TEST_FROM
 from starmart.models.imputation import impute_new_cases
 from starmart.models.nowcast import nowcast_weeks
 from starmart.models.reproduction import estimate_reproduction, serial_interval
@@ -99,6 +100,13 @@ def test_weekly_models_are_repeatable_and_blind_to_the_future(spark, odd_reports
         assert before and before == after
 
 
+@pytest.mark.parametrize("estimate", [forecast_cases, nowcast_weeks, impute_new_cases])
+def test_multiplying_all_counts_multiplies_the_estimates(odd_reports, estimate):
+    larger = odd_reports.withColumns({name: F.col(name) * 10**6 for name in MEASURES})
+    small, large = ([r[-1] for r in sorted(estimate(t).collect())] for t in (odd_reports, larger))
+    np.testing.assert_allclose(np.array(large) / 10**6, small, rtol=0.01, atol=0.01)
+
+
 def test_without_history_the_forecast_is_last_week(spark):
     reports = frame(spark, [report("2021-10-31", cases=9), report("2021-11-08", cases=-4)])
     result = by_week(forecast_cases(reports))
@@ -173,17 +181,25 @@ def test_clusters_are_tight_stable_and_repeatable(spark, request, tables):
     pd.testing.assert_frame_equal(result, again)
 
 
+def test_a_cluster_that_k_means_leaves_empty_is_reseeded(odd_reports, monkeypatch):
+    fit = clustering._best_k_means
+    monkeypatch.setattr(clustering, "_best_k_means", lambda points, k, _: fit(points, k - 2, [0]))
+    assert {row.cluster_no for row in cluster_curves(odd_reports).collect()} == set(range(6))
+
+
 def test_few_different_curves_each_form_a_cluster(spark):
     rows = [report("2021-01-01", "a", 1), report("2021-01-09", "b", 5), report("2021-02-01", "c")]
     result = cluster_curves(frame(spark, [*rows, report(district="d", cases=-1)]))
     assert sorted(result.collect()) == [("a", 1, 1, 0.0), ("b", 5, 1, 0.0), ("c", 1, 0, 0.0)]
 
 
-def test_waves_survive_weekends_a_backlog_and_a_silence(spark):
+@pytest.mark.parametrize("scale", [1, 1_000_000])
+def test_waves_survive_weekends_a_backlog_and_a_silence(spark, scale):
     peaks = (60, 180, 300)
     curve = [5 + sum(200 * math.exp(-(((day - p) / 20) ** 2)) for p in peaks) for day in range(295)]
-    counts = [count * (0.6 if day % 7 > 4 else 1) for day, count in enumerate(curve)]
+    counts = [scale * count * (0.6 if day % 7 > 4 else 1) for day, count in enumerate(curve)]
     counts[120] *= 200
+    counts[45] = -20 * scale
     counts[188:200] = [None] * 12
     found = find_waves(frame(spark, daily_reports(counts)))
     first, second, third = sorted(found.where("area_level = 'district'").collect())
@@ -195,6 +211,13 @@ def test_waves_survive_weekends_a_backlog_and_a_silence(spark):
     assert found.count() == 6
 
 
+def test_a_wave_at_its_peak_on_the_first_day_has_no_onset(spark):
+    counts = [round(5 + 300 * math.exp(-((day / 25) ** 2))) for day in range(120)]
+    (wave,) = find_waves(frame(spark, daily_reports(counts))).where("area_id = '11'").collect()
+    assert wave.onset_date is None and (wave.peak_date - MONDAY).days < 5
+    assert wave.cases == sum(counts[: (wave.end_date - MONDAY).days + 1])
+
+
 def test_noise_makes_no_wave(spark):
     counts = np.random.default_rng(1).poisson(20, 400).tolist()
     assert find_waves(frame(spark, daily_reports(counts))).isEmpty()
@@ -205,20 +228,23 @@ def test_waves_follow_each_other_without_overlap(spark, request, tables):
     waves = sorted(queries.wave_segmentation(spark, request.getfixturevalue(tables)).collect())
     assert waves
     for wave, following in zip(waves, [*waves[1:], None]):
-        assert wave.onset_date <= wave.peak_date < (wave.end_date or date.max)
+        assert wave.onset_date or wave.wave_no == 1
+        assert (wave.onset_date or date.min) <= wave.peak_date < (wave.end_date or date.max)
         if following and following[:2] == wave[:2]:
             assert wave.end_date < following.onset_date and following.wave_no == wave.wave_no + 1
 
 
-@pytest.mark.parametrize("growth", [-0.02, 0.03])
-def test_reproduction_is_recovered_despite_weekends_and_late_reports(spark, growth):
-    counts = [2500 * math.exp(growth * day) * (0.5 if day % 7 > 4 else 1) for day in range(120)]
-    assert max(counts) < MAX_PLAUSIBLE_COUNT
-    reports = frame(spark, daily_reports(counts) + daily_reports(counts, delay=3))
+@pytest.mark.parametrize(
+    ("growth", "size", "delay"), [(-0.02, 2500, 3), (0.03, 2500, 3), (0.03, 2.5e9, 30)]
+)
+def test_reproduction_is_recovered_despite_weekends_and_late_reports(spark, growth, size, delay):
+    counts = [size * math.exp(growth * day) * (0.5 if day % 7 > 4 else 1) for day in range(120)]
+    reports = frame(spark, daily_reports(counts) + daily_reports(counts, delay))
     result = estimate_reproduction(reports, as_of=MONDAY + timedelta(119)).toPandas().dropna()
     interval = enumerate(serial_interval(4.7, 2.9), start=1)
     truth = 1 / sum(chance * math.exp(-growth * lag) for lag, chance in interval)
-    assert len(result) == 2 * 100
+    assert len(result) == 2 * 120
+    result = result[result.report_date >= MONDAY + timedelta(20)]
     np.testing.assert_allclose(result.r, truth, rtol=0.02)
     assert ((result.r_low < truth) & (truth < result.r_high)).mean() > 0.9
 
@@ -229,6 +255,20 @@ def test_reproduction_intervals_cover_a_steady_noisy_epidemic(spark):
     assert 0.85 < ((result.r_low < 1) & (1 < result.r_high)).mean() < 1
 
 
+def test_silent_days_say_nothing_about_reproduction(spark):
+    counts = [100] * 50 + [None] * 10 + [100] * 30 + [10**10, -3] + [100] * 20
+    result = estimate_reproduction(frame(spark, daily_reports(counts)))
+    days = result.where("area_level = 'district'").orderBy("report_date").toPandas()
+    assert days.cases.tolist() == [count or 0 for count in counts]
+    assert ((days.r_low < 1) & (1 < days.r_high))[:91].all() and days.r.between(0.8, 1.2).all()
+    assert days.r_high[59] > 3 and days.r_high[49] < 1.1
+
+
+def test_the_serial_interval_is_as_long_as_its_parameters_need():
+    chances = serial_interval(30, 10)
+    assert sum(day * p for day, p in enumerate(chances, start=1)) == pytest.approx(30, abs=0.01)
+
+
 def test_reproduction_copes_with_odd_rows(odd_reports):
     result = estimate_reproduction(odd_reports).toPandas().dropna()
     assert len(result) and np.isfinite(result[["adjusted_cases", "r_high"]]).all(axis=None)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starmart.cases import DATE, DISTRICT, LOAD_COLUMNS, MEASURES, TEXT_COLUMNS
 from starmart.operators.aggregate import without_nulls
@@ -23,36 +23,46 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
 class CurrentReports:
     """The stored table of the reports that stand, each with the ``revision_id`` applied to it.
 
-    Corrections are stored on top of the deliveries, so applying them never rewrites the lake. The
-    table is bucketed by report, so it is read without a shuffle.
+    Deliveries and corrections are stored side by side, and each report shows the one that ranks
+    highest. So they can come in any order and any number of times, and none rewrites the lake. The
+    table is bucketed by report, so it is read without a shuffle. Only one writer may be active.
     """
 
     def __init__(
         self, namespace: Namespace, table: str = "current_reports", buckets: int | None = None
     ) -> None:
-        names = ["report_id", "revision_id", *LOAD_COLUMNS]
-        schema = StructType(
-            [StructField(n, StringType() if n in TEXT_COLUMNS else LongType()) for n in names]
+        load = [f"{name} {'string' if name in TEXT_COLUMNS else 'bigint'}" for name in LOAD_COLUMNS]
+        rank = "revision_id bigint, made_at timestamp_ntz, withdrawn boolean"
+        self.namespace, self.name = namespace, table
+        self._versions = KeyedTable(
+            namespace,
+            f"{table}_versions",
+            StructType.fromDDL(", ".join(["report_id bigint", rank, *load])),
+            ["report_id"],
+            buckets or bucket_count(namespace.spark),
+            precedence=["revision_id IS NULL", "made_at DESC", "revision_id DESC"],
+        )
+        namespace.declare_view(
+            table,
+            f"SELECT report_id, revision_id, {', '.join(LOAD_COLUMNS)} "
+            f"FROM {namespace.qualified(self._versions.name)} WHERE withdrawn IS NOT TRUE",
         )
-        buckets = buckets or bucket_count(namespace.spark)
-        self._table = KeyedTable(namespace, table, schema, ["report_id"], buckets)
 
     def load(self, reports: DataFrame) -> None:
-        """Fill the new table with each report's latest delivery, as batch 0."""
-        self._table.upsert(latest_deliveries(reports).withColumn("revision_id", F.lit(None)), 0)
-
-    def apply(self, revisions: DataFrame, batch_id: int) -> None:
-        """Replace, insert and withdraw reports by the whole log so far. Batch ids rise from 1.
+        """Take in deliveries. They replace earlier ones of their report, but never a revision."""
+        rank = {"revision_id": F.lit(None), "made_at": F.col("received_at")}
+        self._store(latest_deliveries(reports).withColumns(rank | {"withdrawn": F.lit(False)}))
 
-        Applying a log again changes nothing, under the same batch id or a later one.
-        """
-        if batch_id < 1:
-            raise ValueError("Batch 0 holds the deliveries; revisions start at batch 1")
-        self._table.upsert(last_revisions(revisions), batch_id, delete=F.col("withdrawn"))
+    def apply(self, revisions: DataFrame) -> None:
+        """Replace, insert and withdraw reports by the log, or by any part of it."""
+        self._store(last_revisions(revisions).withColumnRenamed("revised_at", "made_at"))
 
     def read(self) -> DataFrame:
         """Return one row per report that has not been withdrawn."""
-        return self._table.read()
+        return self.namespace.read(self.name)
+
+    def _store(self, versions: DataFrame) -> None:
+        self._versions.upsert(versions, max(self._versions.batches(), default=-1) + 1)
 
 
 def fact_changes(reports: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from starmart.session import bucket_count, checkpoint
 BROADCAST_BYTES_SETTING = "spark.starmart.broadcast.maxBytes"
 
 _BROADCAST_BYTES = 32 << 20
+_KEYS_IN_FILTER = 100
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 100
 
@@ -44,6 +45,18 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose key is in the one column of ``keys``.
+
+    A few keys become a filter, which lets the scan skip the stretches of files that hold none.
+    """
+    keys, (name,) = checkpoint(keys), keys.columns
+    some = [key for (key,) in keys.take(_KEYS_IN_FILTER + 1)]
+    if len(some) <= _KEYS_IN_FILTER:
+        return rows.where(F.col(name).isin(some))
+    return rows.join(keys, name, "left_semi")
+
+
 def look_up(
     rows: DataFrame,
     groups: DataFrame,

@@ -1,13 +1,15 @@
 """What jobs need from the places that hold tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.functions.text import quoted
-from starmart.session import run_together
+from starmart.session import checkpoint, run_together
+
+# The column that names the table which a row of ``replace_parts`` goes to.
+PART = "part_of"
 
 
 class Source(ABC):
@@ -48,6 +50,15 @@ class Store(Source):
         """Replace a large table that has no key, such that it can be read back in parallel."""
         self.replace(table, rows)
 
+    def replace_parts(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
+        """Replace a lake and its side tables from rows that are too costly to compute twice.
+
+        Each table gets the rows that name it in ``PART``, with its columns given as SQL.
+        """
+        rows = checkpoint(rows)
+        for table, columns in tables.items():
+            self.replace_lake(table, rows.where(rows[PART] == table).selectExpr(*columns))
+
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Gather a thin selection from a large table, so that not every task writes a tiny file."""
@@ -56,4 +67,4 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 def column_definitions(schema: StructType) -> str:
     """Return the column list of a CREATE TABLE statement, with every column nullable."""
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return schema.toNullable().toDDL()

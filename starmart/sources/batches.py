@@ -33,8 +33,11 @@ class AppendTable:
         stored = StructType([*schema, StructField(BATCH, LongType())])
         namespace.create()
         namespace.create_table(name, stored, partition_by=[BATCH])
-        if BATCH not in self.read().columns:
+        found = self.read().schema
+        if BATCH not in found.names:
             raise InputError(f"{name} was not written in batches; appending would overwrite it")
+        if found.simpleString() != stored.simpleString():
+            raise InputError(f"{name} was created with other columns: {found.simpleString()}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as this batch, in place of any earlier attempt at it."""
@@ -54,12 +57,17 @@ class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes. Keys may be null.
 
     A batch writes only the rows that it changes, to ``<name>_changes``, and the view ``<name>``
-    shows each key's latest row. After ``snapshot_every`` batches the next one writes the whole
-    table, and readers skip everything before it. With ``buckets``, a key always lies in the same
-    bucket, and neither reading nor joining the table shuffles it.
+    shows each key's latest row. With ``precedence``, an ORDER BY list, it shows the first in that
+    order instead, and the ``least`` columns hold their least value ever, so that a writer need not
+    look at what is stored. With ``buckets``, a key always lies in the same bucket, and neither
+    reading nor joining the table shuffles it.
+
+    Every ``snapshot_every`` batches the changes are counted. If they amount to ``snapshot_share``
+    of the table, the next batch writes it whole, and readers skip everything before that.
     """
 
     snapshot_every = 50
+    snapshot_share = 0.5
 
     def __init__(
         self,
@@ -68,12 +76,16 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         buckets: int | None = None,
+        precedence: Sequence[str] = (),
+        least: Sequence[str] = (),
     ) -> None:
         self.namespace = namespace
         self.name = name
         self.columns = schema.fieldNames()
         self.keys = list(keys)
         self.buckets = buckets
+        self._order = ", ".join([*precedence, f"{BATCH} DESC"])
+        self._least = least
         self._changes = f"{name}_changes"
         bookkeeping = {_DELETED: BooleanType(), BATCH: LongType(), _SNAPSHOT: BooleanType()}
         stored = StructType([*schema, *(StructField(*field) for field in bookkeeping.items())])
@@ -85,31 +97,28 @@ class KeyedTable:
         """Return the current rows."""
         return self._query(self._current_rows_sql())
 
-    def before(self, batch_id: int, only: DataFrame | None = None) -> DataFrame:
-        """Return the rows as of before a batch, or those with a non-null key of ``only``."""
+    def before(self, batch_id: int) -> DataFrame:
+        """Return the rows as of before a batch. A filter on the keys reaches the files."""
         live = self.live_batches(before=batch_id)
-        if not live:
-            return self._query(self._latest_rows_sql("false"))
-        rows = self._query(self._latest_rows_sql(f"{BATCH} BETWEEN {live[0]} AND {live[-1]}"))
-        # A null-safe join would hash other values than the buckets do, and shuffle the table.
-        return rows if only is None else rows.join(only.select(*self.keys), self.keys, "left_semi")
+        return self._query(self._standing_rows_sql(self._batches_sql(live)))
 
     def upsert(self, rows: DataFrame, batch_id: int, delete: Column | None = None) -> None:
         """Store one row per key as this batch. Rows for which ``delete`` holds remove their key."""
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        changes = rows.select(*self.columns, deleted.alias(_DELETED))
+        changes = rows.select(*self.columns, deleted.alias(_DELETED), F.lit(batch_id).alias(BATCH))
         stored = self._stored_batches()
         _refuse_earlier_batch(self.name, batch_id, stored)
-        is_snapshot = len(_since_snapshot(stored, batch_id)) >= self.snapshot_every
-        if is_snapshot:
-            # The changes are needed twice, and a stream's state must be stepped only once.
-            changes = checkpoint(changes)
-            unchanged = join_null_safe(self.before(batch_id), changes, self.keys, "left_anti")
-            changes = changes.unionByName(unchanged.withColumn(_DELETED, F.lit(False)))
+        live = _since_snapshot(stored, batch_id)
+        if is_snapshot := self._is_snapshot_due(live):
+            earlier = self._query(f"SELECT * EXCEPT ({_SNAPSHOT}) FROM {self._batches_sql(live)}")
+            # A stream's state must be stepped only once, and in the stream's own session.
+            both = earlier.unionByName(checkpoint(changes))
+            merged = self.namespace.spark.sql(self._standing_rows_sql("{both}"), both=both)
+            changes = merged.withColumns({_DELETED: F.lit(False), BATCH: F.lit(batch_id)})
         if self.buckets:
             changes = changes.repartition(self.buckets, *self.keys)
-        partition = {BATCH: F.lit(batch_id), _SNAPSHOT: F.lit(is_snapshot)}
-        self.namespace.replace_partitions(self._changes, changes.withColumns(partition))
+        changes = changes.withColumn(_SNAPSHOT, F.lit(is_snapshot))
+        self.namespace.replace_partitions(self._changes, changes)
         if is_snapshot:
             self._declare_view()
 
@@ -121,11 +130,11 @@ class KeyedTable:
         summed = join_null_safe(amounts, stored, self.keys, "left").withColumns(sums)
         self.upsert(summed, batch_id, delete)
 
-    def sync(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the table hold exactly these rows, storing only the differences as this batch."""
+    def sync(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Put new rows in the place of some stored ones, storing only the differences."""
         wanted, stored = (
             side.select(*self.columns, F.lit(is_stored).alias("_stored"))
-            for side, is_stored in ((rows, False), (self.before(batch_id), True))
+            for side, is_stored in ((new, False), (old, True))
         )
         one_sided = (
             wanted.union(stored)
@@ -152,28 +161,42 @@ class KeyedTable:
         partitions = self.namespace.partitions(self._changes)
         return {int(partition[BATCH]): partition[_SNAPSHOT] == "true" for partition in partitions}
 
+    def _is_snapshot_due(self, live: list[int]) -> bool:
+        if not live or len(live) % self.snapshot_every:
+            return False
+        tally = f"count_if({BATCH} = {live[0]}), count_if({BATCH} > {live[0]})"
+        base, changed = self._query(f"SELECT {tally} FROM {self._batches_sql(live)}").first()
+        return changed >= self.snapshot_share * base
+
     def _declare_view(self) -> None:
-        view = self.namespace.qualified(self.name)
-        self.namespace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._current_rows_sql()}")
+        self.namespace.declare_view(self.name, self._current_rows_sql())
 
     def _query(self, sql: str) -> DataFrame:
         self.namespace.spark.catalog.refreshTable(self.namespace.qualified(self._changes))
         return self.namespace.spark.sql(sql)
 
-    def _current_rows_sql(self) -> str:
-        return self._latest_rows_sql(f"{BATCH} >= {min(self.live_batches(), default=0)}")
+    def _batches_sql(self, batches: list[int]) -> str:
+        condition = f"{BATCH} BETWEEN {batches[0]} AND {batches[-1]}" if batches else "false"
+        return f"{self.namespace.qualified(self._changes)} WHERE {condition}"
 
-    def _latest_rows_sql(self, batches: str) -> str:
+    def _current_rows_sql(self) -> str:
+        changes, first = self.namespace.qualified(self._changes), min(self.live_batches(), default=0)
+        return self._standing_rows_sql(f"{changes} WHERE {BATCH} >= {first}")
+
+    def _standing_rows_sql(self, changes: str) -> str:
+        same_key = f"PARTITION BY {', '.join(map(quoted, self.keys))}"
+        values = (
+            f"min({name}) OVER ({same_key}) AS {name}" if plain in self._least else name
+            for plain, name in zip(self.columns, map(quoted, self.columns))
+        )
         return f"""
             SELECT {", ".join(map(quoted, self.columns))}
             FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(map(quoted, self.keys))} ORDER BY {BATCH} DESC
-                ) AS _recency
-                FROM {self.namespace.qualified(self._changes)}
-                WHERE {batches}
+                SELECT {", ".join(values)}, {_DELETED},
+                       row_number() OVER ({same_key} ORDER BY {self._order}) AS _place
+                FROM {changes}
             )
-            WHERE _recency = 1 AND NOT {_DELETED}
+            WHERE _place = 1 AND NOT {_DELETED}
         """
 
 

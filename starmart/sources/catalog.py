@@ -1,14 +1,17 @@
 """Parquet tables in a namespace of the Spark catalog."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.text import literal, quoted
 from starmart.operators.columns import select_columns
 from starmart.session import shared_folder, unique_name
-from starmart.sources.base import Store, column_definitions
+from starmart.sources.base import PART, Store, column_definitions
 
 
 class Namespace(Store):
@@ -52,28 +55,76 @@ class Namespace(Store):
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the table hold exactly these rows and columns, partition columns last."""
         # The table is declared before any file is written. A stopped saveAsTable would leave
         # files without a table, and the next run would refuse their folder.
-        name = self.qualified(table)
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != rows.dtypes:
+        name, kind = self.qualified(table), self.kind_of(table)
+        # Overwriting a partitioned table would keep the partitions that get no row.
+        if kind == "VIEW" or kind and (partition_by or self.spark.table(name).dtypes != rows.dtypes):
+            self.spark.sql(f"DROP {kind} {name}")
+        self.create_table(table, rows.schema, partition_by)
+        self._overwrite(table, rows)
+
+    def replace_parts(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
+        """Write the rows once, to ``<first table>_parts``, and make each table a view of a part."""
+        stored = f"{next(iter(tables))}_parts"
+        self.replace(stored, rows, [PART])
+        for table, columns in tables.items():
+            part = f"{self.qualified(stored)} WHERE {PART} = {literal(table)}"
+            self.declare_view(table, f"SELECT {', '.join(columns)} FROM {part}")
+
+    def declare_view(self, view: str, sql: str) -> None:
+        """Make the name stand for a query. An existing view changes in one step."""
+        name, kind = self.qualified(view), self.kind_of(view)
+        if kind == "TABLE":
             self.spark.sql(f"DROP TABLE {name}")
-        self.create_table(table, rows.schema)
-        rows.write.insertInto(name, overwrite=True)
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {sql}")
+
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: str | int) -> None:
+        """Make one partition hold exactly these rows, even none. The table is created if absent."""
+        self.create_table(table, rows.withColumn(column, F.lit(value)).schema, [column])
+        partition = f"{self.qualified(table)} PARTITION ({quoted(column)} = {literal(value)})"
+        escaped = partition.replace("{", "{{").replace("}", "}}")
+        self.spark.sql(f"INSERT OVERWRITE {escaped} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave all other files alone.
 
         The table must come from ``create_table`` with ``partition_by``.
         """
-        name = self.qualified(table)
-        select_columns(rows, self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        self._overwrite(table, rows)
 
     def partitions(self, table: str) -> list[dict[str, str]]:
         """List a table's partitions. The catalog learns of one only once it is written whole."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return [dict(part.split("=", 1) for part in path.split("/")) for (path,) in listed]
 
+    def has(self, table: str) -> bool:
+        """Tell whether a table or view of this name exists."""
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def table_location(self, table: str) -> str:
+        """Return the folder of a table."""
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0]
+        return unquote(json.loads(facts)["location"])
+
+    def move_partition(self, table: str, column: str, value: str, folder: str) -> None:
+        """Have a partition read from another folder from now on. No file is touched."""
+        partition = f"{self.qualified(table)} PARTITION ({quoted(column)} = {literal(value)})"
+        self.spark.sql(f"ALTER TABLE {partition} SET LOCATION {literal(folder)}")
+
+    def _overwrite(self, table: str, rows: DataFrame) -> None:
+        name = self.qualified(table)
+        select_columns(rows, self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+
+    def kind_of(self, table: str) -> str | None:
+        """Tell whether a name stands for a TABLE, a VIEW or nothing."""
+        if not self.has(table):
+            return None
+        is_view = self.spark.catalog.getTable(self.qualified(table)).tableType == "VIEW"
+        return "VIEW" if is_view else "TABLE"
+
 
 def scratch_namespace(spark: SparkSession, label: str = "scratch") -> Namespace:
     """Create a fresh namespace inside the cluster's shared folder."""

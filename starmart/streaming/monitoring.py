@@ -9,6 +9,7 @@ from starmart.cases import DISTRICT, NEW_CASES, PROVINCE
 from starmart.functions.counts import incidence, reaches_incidence, total
 from starmart.functions.dates import WEEK, week_start
 from starmart.operators.aggregate import without_nulls
+from starmart.operators.joins import with_keys
 from starmart.operators.reshape import stack
 from starmart.plans.reports import DAY, dated, populated_districts
 from starmart.session import checkpoint
@@ -86,34 +87,55 @@ def silence_job(
 ) -> StreamJob:
     """Maintain ``silences``: the gaps between a district's arrivals, and those that still last.
 
-    The job remembers only ``active_spells``, the stretches of arrivals with no such gap inside. A
-    row that comes out of order extends a spell, joins two, or starts one in the midst of a silence.
+    That is a view of ``spells``, the stretches of arrivals with no such gap inside. A row that
+    comes out of order extends a spell, joins two, or starts one in the midst of a silence. A batch
+    redoes only its own districts, and those whose silence it opens by moving the ``feed_clock``.
     """
     if longer_than_days < 1:
         raise ValueError("A silence lasts at least a day")
     limit = F.lit(timedelta(days=longer_than_days))
     arrivals = without_nulls(reports, DISTRICT.code).select(DISTRICT.key(), "received_at")
-    keys, moment = ["district_id", "last_heard"], F.col("received_at")
-
-    def table(name: str, other_end: str) -> KeyedTable:
-        layout = arrivals.select("district_id", moment.alias("last_heard"), moment.alias(other_end))
-        return KeyedTable(namespace, name, layout.schema, keys)
+    moment, last_heard = F.col("received_at"), F.col("last_heard")
+    times = [moment.alias(name) for name in ("first_heard", "last_heard", "resumed_at")]
+    layout = arrivals.select("district_id", *times, F.lit(True).alias("falls_silent")).schema
+    spells = KeyedTable(namespace, "spells", layout, ["district_id", "last_heard"])
+    clock = AppendTable(namespace, "feed_clock", arrivals.select(moment).schema)
+    namespace.declare_view(
+        "silences",
+        f"SELECT district_id, last_heard, resumed_at FROM {namespace.qualified(spells.name)} "
+        "WHERE falls_silent",
+    )
 
-    spells, silences = table("active_spells", "first_heard"), table("silences", "resumed_at")
+    def latest(moments: DataFrame) -> Column:
+        (text,) = moments.agg(F.max(moment).cast("string")).first()
+        return F.lit(text).cast(layout["last_heard"].dataType)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a slot, so its first and last arrival stand for all of them.
         slot = F.floor(F.unix_date(moment.cast("date")) / longer_than_days)
-        slots = batch.groupBy("district_id", slot.alias("slot")).agg(
-            F.min(moment).alias("first_heard"), F.max(moment).alias("last_heard")
+        slots = checkpoint(
+            batch.groupBy("district_id", slot.alias("slot"))
+            .agg(F.min(moment).alias("first_heard"), F.max(moment).alias("last_heard"))
+            .drop("slot")
+        )
+        ticks = clock.read().where(F.col(BATCH) == batch_id - 1).select(moment)
+        was, now = latest(ticks), latest(ticks.union(slots.select(last_heard)))
+        stored = spells.before(batch_id)
+        expiring = stored.where((last_heard >= was - limit) & (last_heard < now - limit))
+        districts = slots.select("district_id").union(
+            expiring.where(~F.col("falls_silent")).select("district_id")
         )
-        known = slots.drop("slot").unionByName(spells.before(batch_id))
-        joined = checkpoint(_joined_spells(known, limit))
-        spells.sync(joined, batch_id)
-        ends_at = F.coalesce("resumed_at", joined.agg(F.max("last_heard")).scalar())
-        silences.sync(joined.where(ends_at > F.col("last_heard") + limit), batch_id)
+        old = checkpoint(with_keys(stored, districts.distinct()))
+        new = _joined_spells(slots.union(old.select(slots.columns)), limit)
+        falls_silent = F.coalesce("resumed_at", now) > last_heard + limit
+        spells.sync(old, new.withColumn("falls_silent", falls_silent), batch_id)
+        clock.append(batch.sparkSession.range(0, 1, 1, 1).select(now.alias("received_at")), batch_id)
+
+    return StreamJob(arrivals, store_batch, lambda: _silences(spells.read()))
+
 
-    return StreamJob(arrivals, store_batch, silences.read)
+def _silences(spells: DataFrame) -> DataFrame:
+    return spells.where("falls_silent").select("district_id", "last_heard", "resumed_at")
 
 
 def _seven_day_sums(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from starmart.cases import DATE, MEASURES, PROVINCE
 from starmart.functions.counts import totals
 from starmart.operators.aggregate import without_nulls
-from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import by_case, stack
-from starmart.session import bucket_count, cached
+from starmart.session import checkpoint
 from starmart.sources.batches import KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.spec import MONTHLY
@@ -17,34 +16,38 @@ from starmart.streaming.job import StreamJob
 _GROUP = ["province_id", "month"]
 
 
-def revised_totals_job(
-    reports: DataFrame, revisions: DataFrame, namespace: Namespace, buckets: int | None = None
-) -> StreamJob:
+def revised_totals_job(reports: DataFrame, revisions: DataFrame, namespace: Namespace) -> StreamJob:
     """Maintain ``revised_totals`` from a stream of deliveries and a stream of revisions.
 
-    ``report_versions`` remembers what each report contributes at present. When a version of higher
-    rank arrives, the old contribution is taken back and the new one added, so no total is ever
-    summed anew. Withdrawn reports stay on record, to outrank deliveries that are still to come.
+    The state holds each report's versions, stamped with their batch. When one of higher rank
+    arrives, the old contribution is taken back and the new one added, so a batch touches only its
+    own reports. Withdrawn reports stay on record, to outrank deliveries that are still to come.
     """
     delivered = _versions(reports, F.lit(False), F.col("received_at"), F.lit(0), F.lit(True))
     revised = _versions(
         revisions, F.lit(True), F.col("revised_at"), F.col("revision_id"), ~F.col("withdrawn")
     )
-    stream = delivered.union(revised)
-    buckets = buckets or bucket_count(namespace.spark)
-    versions = KeyedTable(namespace, "report_versions", stream.schema, ["report_id"], buckets)
-    layout = _net_amounts(stream.withColumn("old_content", F.col("content"))).schema
+    # In a stream this is the time of the batch, and a repeated batch gets the same one.
+    stamp = F.current_timestamp()
+    earlier = F.filter("versions", lambda version: version["stamp"] != stamp)
+    changes = (
+        delivered.union(revised)
+        .withColumn("stamp", stamp)
+        .groupBy("report_id")
+        .agg(F.collect_set(F.struct("rank", "content", "stamp")).alias("versions"))
+        .select(
+            F.array_max("versions")["content"].alias("content"),
+            F.array_max(earlier)["content"].alias("old_content"),
+        )
+    )
+    layout = _net_amounts(changes).schema
     table = KeyedTable(namespace, "revised_totals", layout, [*_GROUP, "case_id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        best = keep_first(batch, ["report_id"], [F.desc("rank")])
-        stored = versions.before(batch_id, only=best).toDF("report_id", "old_rank", "old_content")
-        outranks = F.isnull("old_rank") | (F.col("rank") > F.col("old_rank"))
-        with cached(best.join(stored, "report_id", "left").where(outranks)) as changes:
-            versions.upsert(changes, batch_id)
-            table.add(_net_amounts(changes), batch_id, delete=F.col("reports") == 0)
+        # State is saved only if the batch is read to its end, which a join does not promise.
+        table.add(checkpoint(_net_amounts(batch)), batch_id, delete=F.col("reports") == 0)
 
-    return StreamJob(stream, store_batch, table.read)
+    return StreamJob(changes, store_batch, table.read)
 
 
 def _versions(

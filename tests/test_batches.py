@@ -38,6 +38,16 @@ def test_upserts_deletes_repeats_and_snapshots(spark, namespace, buckets):
     assert as_dict(namespace.read("numbers")) == expected
 
 
+def test_the_table_is_rewritten_only_once_much_of_it_has_changed(spark, namespace):
+    table = KeyedTable(namespace, "numbers", SCHEMA, ["key"], precedence=["n DESC"])
+    table.snapshot_every = 1
+    start = {str(key): 5 for key in range(10)}
+    for batch_id, changes in enumerate([start, {"0": 9}, dict.fromkeys("0123", 1), {"1": 2}]):
+        table.upsert(rows(spark, changes), batch_id)
+        assert table.live_batches()[0] == (3 if batch_id == 3 else 0)
+    assert as_dict(table.read()) == start | {"0": 9}
+
+
 def test_a_batch_that_is_added_twice_counts_once(spark, namespace):
     table = KeyedTable(namespace, "numbers", SCHEMA, ["key"])
     table.add(rows(spark, {"a": 1, "b": 2, None: 3}), 0)
@@ -49,8 +59,8 @@ def test_a_batch_that_is_added_twice_counts_once(spark, namespace):
 
 def test_sync_stores_only_the_differences(spark, namespace):
     table = KeyedTable(namespace, "numbers", SCHEMA, ["key"])
-    table.sync(rows(spark, {"same": None, "changed": 1, "gone": 2}), 0)
-    table.sync(rows(spark, {"same": None, "changed": None, "new": 3}), 1)
+    table.sync(table.before(0), rows(spark, {"same": None, "changed": 1, "gone": 2}), 0)
+    table.sync(table.before(1), rows(spark, {"same": None, "changed": None, "new": 3}), 1)
     assert as_dict(table.read()) == {"same": None, "changed": None, "new": 3}
     assert namespace.read("numbers_changes").where("batch_id = 1").count() == 3
 

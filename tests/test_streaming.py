@@ -69,7 +69,7 @@ def check_resumed(tmp_path, odd_folder, stop_at):
         (queries.stream_fact_district_daily, "district_daily_totals_changes", fact_job),
         (queries.stream_dim_district, "dim_district_changes", dimension_job),
         (queries.stream_latest_delivery, "latest_deliveries_changes", latest_delivery_job),
-        (queries.stream_silent_districts, "silences_changes", silence_job),
+        (queries.stream_silent_districts, "feed_clock", silence_job),
     ],
 )
 def test_a_job_resumes(check_resumed, shuffled, namespace, query, stopped_table, build_job):
@@ -78,6 +78,7 @@ def test_a_job_resumes(check_resumed, shuffled, namespace, query, stopped_table,
 
 def test_a_job_with_state_resumes_across_snapshots(check_resumed, shuffled, namespace, monkeypatch):
     monkeypatch.setattr(KeyedTable, "snapshot_every", 1)
+    monkeypatch.setattr(KeyedTable, "snapshot_share", 0)
     query = queries.stream_dim_district
     check_resumed(query, "dim_district_changes", dimension_job, shuffled(), namespace)
 
@@ -158,6 +159,36 @@ def test_a_withdrawal_empties_a_group_and_outranks_later_deliveries(spark, names
     assert totals_after(revisions, restored) == {("2021-04", 6): 1}
 
 
+@pytest.mark.parametrize("table", ["latest_deliveries", "revised_totals", "spells"])
+def test_a_batch_of_one_row_costs_what_it_changes(spark, namespace, tmp_path, monkeypatch, table):
+    feed, revisions = Feed(spark, tmp_path), Feed(spark, tmp_path, "report_revisions")
+    job = {
+        "latest_deliveries": lambda: latest_delivery_job(feed.stream, namespace),
+        "revised_totals": lambda: revised_totals_job(feed.stream, revisions.stream, namespace),
+        "spells": lambda: silence_job(feed.stream, namespace),
+    }[table]()
+    feed.send(*(report(district=str(n), report_id=n) for n in range(500)))
+    job.catch_up(tmp_path / "p")
+
+    rows_read, before, sync = [], KeyedTable.before, KeyedTable.sync
+
+    def counting_before(self, batch_id):
+        rows_read.append(before(self, batch_id).count())
+        return before(self, batch_id)
+
+    def counting_sync(self, old, *arguments):
+        rows_read.append(old.count())
+        sync(self, old, *arguments)
+
+    # Spells are fetched through a filter on their key, so what counts is what passes it.
+    counting = ("sync", counting_sync) if table == "spells" else ("before", counting_before)
+    monkeypatch.setattr(KeyedTable, *counting)
+    feed.send(report(district="7", report_id=7, received_at=datetime(2021, 3, 3)))
+    job.catch_up(tmp_path / "p")
+    assert sum(rows_read) <= 11
+    assert 0 < namespace.read(f"{table}_changes").where("batch_id = 1").count() <= 11
+
+
 def test_json_files_are_picked_up_as_they_land(spark, namespace, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -169,12 +200,14 @@ def test_json_files_are_picked_up_as_they_land(spark, namespace, tmp_path):
         assert totals.collect() == [("11", 9, "2021-03", 4 * number)]
 
 
-@pytest.mark.parametrize("files", [1, 4, 10])
-def test_replay_gives_every_row_once_in_three_batches(spark, tmp_path, files):
+@pytest.mark.parametrize(
+    ("files", "batch_bytes", "expected"), [(1, 10**9, 3), (4, 10**9, 3), (10, 10**9, 3), (10, 700, 10)]
+)
+def test_replay_gives_every_row_once_in_bounded_batches(spark, tmp_path, files, batch_bytes, expected):
     spark.range(0, 100, numPartitions=files).write.parquet(str(tmp_path / "numbers"))
-    batches = []
-    writer = replay(spark, str(tmp_path / "numbers")).writeStream.trigger(availableNow=True)
+    batches, stream = [], replay(spark, str(tmp_path / "numbers"), batch_bytes=batch_bytes)
+    writer = stream.writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
     writer.start(checkpointLocation=str(tmp_path / "p")).awaitTermination()
-    assert len(batches) == 3
+    assert len(batches) == expected
     assert sum(batches, Counter()) == rows_of(spark.range(100))

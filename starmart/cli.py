@@ -20,7 +20,7 @@ from starmart.session import PERSISTENT_CATALOG, build_session
 from starmart.sources.base import Store
 from starmart.sources.catalog import Namespace
 from starmart.sources.database import Connection, DatabaseSchema
-from starmart.sources.files import read_documents, stream_documents
+from starmart.sources.files import read_documents
 from starmart.streaming.warehouse import landing_job
 
 _JOBS = {
@@ -77,14 +77,14 @@ def _run_job(job: str, config: Mapping[str, Any]) -> None:
     _require_settings(config, *_ALWAYS_NEEDED, *_ALSO_NEEDED.get(job, ()))
     spark = build_session(settings={**PERSISTENT_CATALOG, **config.get("spark", {})})
     lake, warehouse = (open_store(spark, config[part]) for part in ("lake", "warehouse"))
-    table = config["lake"]["table"]
+    table, extras = config["lake"]["table"], config["lake"].get("extras")
     if job in ("append", "watch") and not isinstance(lake, Namespace):
         raise InputError(f"'{job}' needs a lake in the Spark catalog, not in a database")
     match job:
         case "refresh":
-            full_refresh(config["landing"], lake, table, warehouse)
+            full_refresh(config["landing"], lake, table, warehouse, extras)
         case "ingest":
-            ingest(config["landing"], lake, table)
+            ingest(config["landing"], lake, table, extras)
         case "create":
             create_star_schema(warehouse)
         case "load":
@@ -92,10 +92,11 @@ def _run_job(job: str, config: Mapping[str, Any]) -> None:
         case "audit":
             _report_audit(warehouse)
         case "append":
-            taken = ingest_new_files(read_documents(spark, config["landing"]), lake, table)
+            landed = read_documents(spark, config["landing"])
+            taken = ingest_new_files(landed, lake, table, extras=extras)
             print(f"Took {taken} new files")
         case "watch":
-            watcher = landing_job(stream_documents(spark, config["landing"]), lake, table)
+            watcher = landing_job(config["landing"], lake, table, extras)
             watcher.start(config["progress"]).awaitTermination()
 
 
@@ -108,7 +109,7 @@ def _require_settings(config: Mapping[str, Any], *names: str) -> None:
 
 def _report_audit(warehouse: Store) -> None:
     """Exit with the failed checks, of which there are at most a few per table."""
-    failed = audit_star(warehouse).where("violations > 0").collect()
+    failed = audit_star(warehouse).collect()
     if failed:
         sys.exit("\n".join(f"{table}: {count} x {problem}" for table, problem, count in failed))
     print("The warehouse is consistent")

@@ -34,6 +34,12 @@ def whole_number(text: Column) -> Column:
     )
 
 
+def real_number(text: Column) -> Column:
+    """Return the double nearest to a JSON number, or null if there is none or it is no number."""
+    value = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def whole_numbers(texts: Column) -> Column:
     """Apply ``whole_number`` to an array. An array of plain integers needs only one cast."""
     integers = texts.try_cast("array<bigint>")

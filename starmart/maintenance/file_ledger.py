@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.ranking import keep_first
-from starmart.plans.ingest import append_to_lake, unpack
+from starmart.plans.ingest import Extras, append_to_lake, unpack
 from starmart.session import cached, checkpoint, spread
 from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import OK
-from starmart.sources.files import FILE_COLUMNS
+from starmart.sources.files import FILE_COLUMNS, document_columns
 
 _LEDGER_COLUMNS = (
     "file_id bigint, file_name string, fetched_at timestamp_ntz, digest string, "
@@ -24,7 +24,11 @@ def ledger_table(namespace: Namespace, lake_table: str) -> AppendTable:
 
 
 def ingest_new_files(
-    documents: DataFrame, namespace: Namespace, lake_table: str, run_no: int | None = None
+    documents: DataFrame,
+    namespace: Namespace,
+    lake_table: str,
+    run_no: int | None = None,
+    extras: Extras | None = None,
 ) -> int:
     """Append the records of the files that no earlier run took; return how many files that were.
 
@@ -41,12 +45,12 @@ def ingest_new_files(
     (oldest,) = waiting.agg(F.min("fetched_at").cast("string")).first()
     if oldest is None:
         return 0
-    recent = documents.where(F.col("fetched_at") >= oldest).select(*FILE_COLUMNS, "body")
+    recent = document_columns(documents.where(F.col("fetched_at") >= oldest))
     files = checkpoint(_new_files(recent, taken))
 
     new = spread(recent.join(files.select("file_id", "is_repeat"), "file_id"), scan=recent)
     is_accepted = F.col("verdict") == OK
-    with cached(unpack(new)) as unpacked:
+    with cached(unpack(new, extras)) as unpacked:
         unrepeated = unpacked.where(~(is_accepted & F.col("is_repeat")))
         append_to_lake(unrepeated, namespace, lake_table, batch_id)
         stored = namespace.read(lake_table).where(F.col(BATCH) == batch_id)

@@ -1,73 +1,88 @@
-"""From landed JSON documents to the lake, with everything unusable kept in quarantine."""
+"""From landed JSON documents to the lake, with everything unusable kept in quarantine.
+
+The lake's columns depend only on the caller's declaration: the load columns, the declared extras in
+their types, ``file_id``, and a map with the text of all other fields.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
-from starmart.functions.counts import whole_numbers
-from starmart.functions.text import literal
-from starmart.session import cached, run_together, spread
-from starmart.sources.base import Store, in_few_files
-from starmart.sources.batches import AppendTable
+from starmart.errors import InputError
+from starmart.functions.counts import real_number, whole_number, whole_numbers
+from starmart.functions.text import literal, quoted
+from starmart.session import run_together, spread
+from starmart.sources.base import PART, Store, in_few_files
+from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
-from starmart.sources.envelopes import OK, open_envelopes, with_exact_numbers
-from starmart.sources.files import FILE_COLUMNS, read_documents
+from starmart.sources.envelopes import MARK, OK, open_envelopes, written_boolean, written_text
+from starmart.sources.files import FILE_COLUMNS, document_columns, read_documents
 
 EXTRA_FIELDS = "extra_fields"
-MAX_EXTRA_COLUMNS = 200
 
-# Names that every supported store accepts for a column.
-_PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,62}\z"
+# The record fields that get a column besides the load columns, each with its type.
+Extras = Mapping[str, str]
+
+_EXTRA_TYPES = ("bigint", "double", "boolean", "string")
 
 
-def record_fields(documents: DataFrame) -> DataFrame:
+def record_fields(documents: DataFrame, mark_booleans: bool = False) -> DataFrame:
     """Return one row per record of each accepted document, and one for each other document.
 
     The documents' columns pass through, the body only for rejected ones. Added are ``verdict``,
     ``clashing_keys``, ``record_no`` (from 0), the ``record``, and what ``field`` needs to read it.
     """
     accepted = F.col("verdict") == OK
-    names = F.transform(F.map_keys("record"), lambda key: F.lower(key))
-    opened = open_envelopes(documents, with_exact_numbers(F.col("body"), LOAD_COLUMNS))
+    names, values = F.transform(F.map_keys("record"), lambda k: F.lower(k)), F.map_values("record")
+    texts = F.when(F.isnull(MARK), values).otherwise(F.transform(values, written_text))
     return (
-        opened.withColumn("body", F.when(~accepted, F.col("body")))
+        open_envelopes(documents, mark_booleans=mark_booleans)
+        .withColumn("body", F.when(~accepted, F.col("body")))
         .select(
             *documents.columns,
             "verdict",
             "clashing_keys",
+            MARK,
             F.posexplode_outer(F.when(accepted, F.col("records"))).alias("record_no", "record"),
         )
-        .withColumns({"_names": F.reverse(names), "_values": F.reverse(F.map_values("record"))})
+        .withColumns({"_names": F.reverse(names), "_values": F.reverse(texts)})
     )
 
 
-def field(name: str) -> str:
+def field(name: str, values: str = "_values") -> str:
     """Return SQL for the text that a row of ``record_fields`` has under a lower-case key.
 
     ``name`` is SQL too. Names and values are held in reverse, so a key that is written twice gives
     its last value.
     """
-    return f"get(_values, int(array_position(_names, {name})) - 1)"
+    return f"get({values}, int(array_position(_names, {name})) - 1)"
 
 
-def unpack(documents: DataFrame) -> DataFrame:
-    """Like ``record_fields``, with the fields turned into typed load columns and ``extra_fields``.
+def unpack(documents: DataFrame, extras: Extras | None = None) -> DataFrame:
+    """Like ``record_fields``, with typed load columns, ``declared`` extras and ``extra_fields``.
 
     ``bad_counts`` names the measures that hold anything but a whole number; such a record is
-    also kept whole in ``record``, as JSON with every value quoted.
+    also kept whole in ``record``, as JSON with every value quoted. An extra that does not fit its
+    type rejects nothing: its column is null, and its text stays in ``extra_fields``.
     """
-    extra_names = f"sort_array(array_except(_names, {_array(map(literal, LOAD_COLUMNS))}))"
+    declared = _checked(extras or {})
+    typed = [_typed_extra(name, kind).alias(name) for name, kind in declared.items()]
+    fitting = (f"nvl2(declared.{quoted(name)}, {literal(name)}, NULL)" for name in declared)
+    placed = _array([*map(literal, LOAD_COLUMNS), *fitting])
+    extra_names = f"sort_array(array_except(_names, {placed}))"
     written, counts = F.col("_written"), F.col("_counts")
     bad_names = F.filter(
         F.lit(list(COUNT_COLUMNS)), lambda _, i: counts[i].isNull() & written[i].isNotNull()
     )
+    whole_record = F.to_json(F.transform_values("record", lambda _, value: written_text(value)))
     return (
-        record_fields(documents)
+        record_fields(documents, mark_booleans="boolean" in declared.values())
+        .withColumn("declared", F.struct(*typed, "file_id"))
         .selectExpr(
             "* EXCEPT (_names, _values)",
             *(f"{field(literal(name))} AS {name}" for name in TEXT_COLUMNS),
@@ -76,10 +91,10 @@ def unpack(documents: DataFrame) -> DataFrame:
         )
         .withColumn("_counts", whole_numbers(written))
         .withColumn("bad_counts", F.array_join(bad_names, ","))
+        .withColumn("record", F.when(is_bad_record(), whole_record))
         .selectExpr(
-            "* EXCEPT (record, _written, _counts)",
+            f"* EXCEPT (_written, _counts, {MARK})",
             *(f"_counts[{index}] AS {name}" for index, name in enumerate(COUNT_COLUMNS)),
-            "if(bad_counts != '', to_json(record), NULL) AS record",
         )
     )
 
@@ -91,74 +106,86 @@ def is_bad_record() -> Column:
 
 def accepted_records(unpacked: DataFrame) -> DataFrame:
     """Return the records that go into the lake."""
-    is_good = F.isnotnull("record_no") & ~is_bad_record()
-    return unpacked.where(is_good).select(*LOAD_COLUMNS, "file_id", EXTRA_FIELDS)
-
-
-def quarantine_tables(unpacked: DataFrame, lake_table: str) -> dict[str, DataFrame]:
-    """Return what does not go into the lake, by the name of the table that keeps it."""
-    documents = unpacked.where(F.col("verdict") != OK).select(
-        *FILE_COLUMNS, F.col("verdict").alias("reason"), "clashing_keys", "body"
-    )
-    records = unpacked.where(is_bad_record()).select(
-        *FILE_COLUMNS, "record_no", "bad_counts", "record"
-    )
-    return {
-        f"{lake_table}_rejected_documents": in_few_files(documents),
-        f"{lake_table}_rejected_records": in_few_files(records),
-    }
+    return _tables(unpacked, "lake")["lake"]
 
 
-def ingest(source: DataFrame | str | PathLike, lake: Store, lake_table: str) -> None:
+def ingest(
+    source: DataFrame | str | PathLike, lake: Store, lake_table: str, extras: Extras | None = None
+) -> None:
     """Replace the lake table, and its two quarantine tables, with what the documents hold.
 
     ``source`` is a folder of JSON files, or rows of (file_id, file_name, fetched_at, body).
+    ``extras`` declares fields, in any case, as bigint, double, boolean or string. Numbers may be
+    quoted, booleans may not. Each document is parsed once and nothing is cached.
     """
     documents = source if isinstance(source, DataFrame) else read_documents(lake.spark, source)
+    unpacked = unpack(spread(document_columns(documents)), extras)
     lake.create()
-    with cached(unpack(spread(documents.select(*FILE_COLUMNS, "body")))) as unpacked:
-        lake.replace_lake(lake_table, _with_extra_columns(accepted_records(unpacked)))
-        lake.replace_all(quarantine_tables(unpacked, lake_table))
+    lake.replace_parts(_with_part(unpacked, lake_table), _layouts(lake_table))
 
 
-def extra_field(lake: DataFrame, name: str) -> Column:
-    """Return an extra record field of the lake, whether or not it has a column of its own."""
-    return (F.col(name) if name in lake.columns else F.col(EXTRA_FIELDS)[name]).alias(name)
+def extra_field(name: str) -> Column:
+    """Return the text of a record field that has no column of its own in the lake."""
+    return F.col(EXTRA_FIELDS)[name].alias(name)
 
 
 def append_to_lake(unpacked: DataFrame, lake: Namespace, lake_table: str, batch_id: int) -> None:
-    """Store a batch of unpacked documents in the lake and its quarantine; a repeat replaces it.
-
-    The columns of such a lake never change, because all extra fields stay in ``extra_fields``.
-    """
-    outputs = {lake_table: accepted_records(unpacked), **quarantine_tables(unpacked, lake_table)}
+    """Store a batch of unpacked documents in the lake and its quarantine; a repeat replaces it."""
+    outputs = _tables(unpacked, lake_table)
 
     def append(table: str) -> None:
-        AppendTable(lake, table, outputs[table].schema).append(outputs[table], batch_id)
+        rows = outputs[table] if table == lake_table else in_few_files(outputs[table])
+        AppendTable(lake, table, rows.schema).append(rows, batch_id)
 
     lake.create()
     run_together(unpacked.sparkSession, append, outputs)
 
 
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+def _layouts(lake_table: str) -> dict[str, list[str]]:
+    """Return the columns of the lake and of its two quarantine tables, as SQL."""
+    rejected_document = ["verdict AS reason", "clashing_keys", "body"]
+    return {
+        lake_table: [*LOAD_COLUMNS, "declared.*", EXTRA_FIELDS],
+        f"{lake_table}_rejected_documents": [*FILE_COLUMNS, *rejected_document],
+        f"{lake_table}_rejected_records": [*FILE_COLUMNS, "record_no", "bad_counts", "record"],
+    }
 
 
-def _with_extra_columns(records: DataFrame) -> DataFrame:
-    """Give the commonest extra fields a column each. All others stay in ``extra_fields``."""
-    extras, name = F.col(EXTRA_FIELDS), F.col("name")
-    commonest = (
-        records.select(F.explode(F.map_keys(extras)).alias("name"))
-        .groupBy("name")
-        .count()
-        .where(name.rlike(_PLAIN_NAME) & ~name.isin(*records.columns))
-        .orderBy(F.desc("count"), "name")
-        .take(MAX_EXTRA_COLUMNS)
-    )
-    promoted = sorted(row["name"] for row in commonest)
-    return records.select(
-        *LOAD_COLUMNS,
-        *(extras[key].alias(key) for key in promoted),
-        "file_id",
-        F.map_filter(extras, lambda key, _: ~key.isin(promoted)).alias(EXTRA_FIELDS),
+def _with_part(unpacked: DataFrame, lake_table: str) -> DataFrame:
+    """Name the table that each row goes to. A document with an empty list goes to none."""
+    lake, documents, records = _layouts(lake_table)
+    part = (
+        F.when(F.col("verdict") != OK, documents)
+        .when(is_bad_record(), records)
+        .when(F.isnotnull("record_no"), lake)
     )
+    return unpacked.withColumn(PART, part)
+
+
+def _tables(unpacked: DataFrame, lake_table: str) -> dict[str, DataFrame]:
+    parted = _with_part(unpacked, lake_table)
+    return {
+        table: parted.where(F.col(PART) == table).selectExpr(*columns)
+        for table, columns in _layouts(lake_table).items()
+    }
+
+
+def _checked(extras: Extras) -> dict[str, str]:
+    declared = {name.lower(): kind for name, kind in extras.items()}
+    taken = sorted(declared.keys() & {*LOAD_COLUMNS, "file_id", EXTRA_FIELDS, BATCH})
+    if taken or len(declared) < len(extras):
+        raise InputError(f"Extras need names of their own: {', '.join(taken or extras)}")
+    if not set(declared.values()) <= set(_EXTRA_TYPES):
+        raise InputError(f"The type of an extra is one of {', '.join(_EXTRA_TYPES)}")
+    return declared
+
+
+def _typed_extra(name: str, kind: str) -> Column:
+    if kind == "boolean":
+        return written_boolean(F.expr(field(literal(name), "reverse(map_values(record))")))
+    text = F.expr(field(literal(name)))
+    return text if kind == "string" else (whole_number if kind == "bigint" else real_number)(text)
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"

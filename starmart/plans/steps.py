@@ -1,5 +1,8 @@
 """Single steps of the load as queries, to see what one step makes of the data or to time it."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +15,36 @@ from starmart.plans import warehouse
 from starmart.plans.contents import table_columns
 from starmart.plans.dimensions import area_members, case_dimension, join_cases
 from starmart.plans.export import EXPORT_COLUMNS, EXPORT_ORDER
+from starmart.plans.facts import build_fact
 from starmart.plans.ingest import field, record_fields
-from starmart.plans.queries import fact_district_monthly
-from starmart.plans.reports import latest_deliveries
-from starmart.session import spread
-from starmart.sources.catalog import scratch_namespace
-from starmart.sources.envelopes import open_envelopes, record_entries
+from starmart.plans.reports import latest_deliveries, received_before
+from starmart.session import run_together, spread
+from starmart.sources.catalog import Namespace, scratch_namespace
+from starmart.sources.envelopes import (
+    MALFORMED,
+    MARK,
+    NO_CONTENT,
+    open_envelopes,
+    record_entries,
+    written_text,
+)
 from starmart.sources.files import ParquetFolder, read_table
 from starmart.spec import DAILY, MONTHLY, YEARLY
 
+_EARLIER_LOAD = date(2021, 10, 1)
 _REPORT_KEYS = ["report_id", DATE, PROVINCE.code, DISTRICT.code]
 
 
 def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field of every landed record, under the key that it was written with."""
+    """Every field of every landed record as it was written, and a row for each broken document."""
     opened = open_envelopes(spread(read_table(spark, folder, "report_files")))
-    records = opened.select("file_id", F.posexplode_outer("records").alias("record_no", "record"))
-    fields = F.inline(record_entries(F.col("record"))).alias("field_name", "value")
-    return records.select("file_id", "record_no", fields)
+    file = ["file_id", "verdict"]
+    records = opened.select(*file, MARK, F.posexplode_outer("records").alias("record_no", "record"))
+    no_field = F.array(F.lit(None).cast("struct<key string, value string>"))
+    is_broken = F.col("verdict").isin(MALFORMED, NO_CONTENT)
+    entries = F.when(is_broken, no_field).otherwise(record_entries(F.col("record")))
+    fields = records.select(*file, MARK, "record_no", F.inline(entries).alias("field_name", "value"))
+    return fields.withColumn("value", written_text(F.col("value"))).drop(MARK)
 
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +55,10 @@ def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace a lake table in the catalog with the reports; return it as it is read back."""
+    """Replace an earlier lake table in the catalog with all reports; return it as read back."""
     lake = scratch_namespace(spark, "lake")
-    lake.replace_lake("cases", lake_scan(spark, folder))
+    for reports in _earlier_and_present(spark, folder):
+        lake.replace_lake("cases", reports)
     return lake.read("cases")
 
 
@@ -52,9 +68,10 @@ def lake_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace one warehouse table, the monthly district fact; return it as it is read back."""
+    """Replace an earlier monthly district fact with the present one; return it as read back."""
     star, table = scratch_namespace(spark, "star"), DISTRICT.fact(MONTHLY)
-    star.replace(table, fact_district_monthly(spark, folder))
+    for reports in _earlier_and_present(spark, folder):
+        star.replace(table, build_fact(aggregate.without_nulls(reports, DATE), DISTRICT, MONTHLY))
     return star.read(table)
 
 
@@ -151,7 +168,7 @@ def create_dim_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill the three dimension tables; list their stored columns."""
     star = scratch_namespace(spark, "star")
     warehouse.create_tables(star, CASE_STAR.dimension_schemas)
-    star.replace_all(warehouse.build_dimensions(lake_scan(spark, folder)))
+    _fill(star, warehouse.build_dimensions(lake_scan(spark, folder)))
     return table_columns(star, CASE_STAR.dimension_schemas)
 
 
@@ -160,5 +177,15 @@ def create_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
     star = scratch_namespace(spark, "star")
     tables = warehouse.build_star(aggregate.without_nulls(lake_scan(spark, folder), DATE))
     warehouse.create_tables(star, CASE_STAR.fact_schemas)
-    star.replace_all({name: tables[name] for name in CASE_STAR.fact_schemas})
+    _fill(star, {name: tables[name] for name in CASE_STAR.fact_schemas})
     return table_columns(star, CASE_STAR.fact_schemas)
+
+
+def _earlier_and_present(spark: SparkSession, folder: str) -> list[DataFrame]:
+    reports = lake_scan(spark, folder)
+    return [reports.where(received_before(_EARLIER_LOAD)), reports]
+
+
+def _fill(star: Namespace, tables: Mapping[str, DataFrame]) -> None:
+    """Insert into tables that must exist, and that keep the columns they were created with."""
+    run_together(star.spark, lambda name: tables[name].write.insertInto(star.qualified(name)), tables)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, PROVINCE
 from starmart.functions.dates import repaired_date
+from starmart.functions.text import quoted
 from starmart.plans.reports import DAY, latest_deliveries
-from starmart.session import checkpoint
-from starmart.sources.base import Store, in_few_files
+from starmart.sources.base import PART, Store
 
 
 def repair(reports: DataFrame) -> DataFrame:
@@ -34,11 +34,13 @@ def write_clean_lake(reports: DataFrame, store: Store, table: str) -> None:
 
     Rejected reports keep their verdict and their original values.
     """
-    judged = checkpoint(repair(latest_deliveries(reports)))
-    is_usable = F.col("verdict") == "ok"
-    clean = judged.where(is_usable).drop("verdict", DATE, PROVINCE.code, DISTRICT.code)
+    judged, rejected = repair(latest_deliveries(reports)), f"{table}_rejected"
+    clean = judged.drop("verdict", DATE, PROVINCE.code, DISTRICT.code)
     store.create()
-    store.replace_all({table: clean, f"{table}_rejected": in_few_files(judged.where(~is_usable))})
+    store.replace_parts(
+        judged.withColumn(PART, F.when(F.col("verdict") == "ok", table).otherwise(rejected)),
+        {table: list(map(quoted, clean.columns)), rejected: list(map(quoted, judged.columns))},
+    )
 
 
 def _trimmed(column: str) -> Column:

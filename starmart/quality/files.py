@@ -7,12 +7,15 @@ from starmart.cases import DATE, LOAD_COLUMNS
 from starmart.plans.ingest import is_bad_record, unpack
 from starmart.session import spread
 from starmart.sources.envelopes import (
+    MARK,
     OK,
     json_type,
     open_envelopes,
     record_entries,
     with_marked_strings,
+    written_text,
 )
+from starmart.sources.files import document_columns
 
 
 def audit_files(documents: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def audit_files(documents: DataFrame) -> DataFrame:
         F.when(F.col("verdict") == OK, F.count_if(condition)).alias(name)
         for name, condition in counted.items()
     ]
-    unpacked = unpack(spread(documents.select("file_id", "body")))
+    unpacked = unpack(spread(document_columns(documents)))
     return unpacked.groupBy("file_id", "verdict", "clashing_keys").agg(*counts)
 
 
@@ -39,8 +42,9 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     opened = open_envelopes(spread(documents), with_marked_strings(F.col("body")))
     file = ["file_id", "fetched_at"]
     per_file = (
-        opened.select(*file, F.explode_outer("records").alias("record"))
-        .select(*file, F.inline(record_entries(F.col("record"))).alias("field_name", "value"))
+        opened.select(*file, MARK, F.explode_outer("records").alias("record"))
+        .select(*file, MARK, F.inline(record_entries(F.col("record"))).alias("field_name", "value"))
+        .withColumn("value", written_text(F.col("value")))
         .groupBy(*file, "field_name", json_type(F.col("value")).alias("json_type"))
         .count()
     )

@@ -3,53 +3,62 @@
 Records are parsed as maps of text, because their keys are not known beforehand and a fixed schema
 would silently null every key that is spelled in another case. A string keeps its value, and any
 other value becomes its JSON text.
-"""
 
-from collections.abc import Sequence
+Spark's parser passes fractions through a double, which would make 1.00000000000000000001 look
+whole and turn 32010000.0 into 3.201E7. Such numbers are therefore parsed as strings that begin
+with a mark. The mark is the digest of the body, which the body itself cannot contain.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.files import UNREAD
+
 OK = "ok"
 MALFORMED = "malformed"
 NO_CONTENT = "no_content"
 NAME_CLASH = "name_clash"
 
+MARK = "_mark"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ENVELOPE = "struct<data: struct<content: array<map<string, string>>>, is_end: string>"
-_END_MARK = '{"is_end":true}'
+_ENVELOPE = "struct<data: struct<content: array<map<string, string>>>, fence: string>"
 
+# The patterns match strings whole, from the left, so that nothing inside one is taken for syntax.
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
-# A whole string and, if it is a key with a string value, that value too. Matching strings whole,
-# from the left, keeps quotes and colons inside them from being taken for syntax.
+# A string and, if it is a key with a string value, that value too.
 _KEY_AND_STRING = rf'("{_STRING_TAIL})(?:[ \t\r\n]*+(:)[ \t\r\n]*+(")({_STRING_TAIL}))?'
-# Ahead lies a number with a fraction or exponent, and not a short one like 7.0 that is safe anyway.
-_AT_RISK = r"(?=-?\d++[.eE])(?!-?\d{1,7}\.\d[^\deE])"
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# The numbers that come through the parser as they were written.
+_SAFE_NUMBER = r"(?:-?[1-9]\d{0,17}+|0|-?\d{1,7}+\.\d)(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_VALUE_END = r"(?=[ \t\r\n]*+(?:[,\]}]|\z))"
 
 
-def open_envelopes(documents: DataFrame, text: Column | None = None) -> DataFrame:
+def open_envelopes(
+    documents: DataFrame, text: Column | None = None, mark_booleans: bool = False
+) -> DataFrame:
     """Add ``records``, ``verdict`` and ``clashing_keys`` to documents that have a ``body``.
 
-    ``records`` is null without a list of objects at ``data.content``. The verdict is the first
-    that applies of ``malformed``, ``no_content``, ``name_clash`` (two record keys differ only in
-    case) and ``ok``. ``text`` is parsed in place of the body if it is given.
+    ``records`` is null without a list of objects at ``data.content``. Read its values through
+    ``written_text``, which needs the added column ``MARK``. The verdict is the first that applies
+    of why the file was left unread, ``malformed``, ``no_content``, ``name_clash`` (two record keys
+    differ only in case) and ``ok``. ``text`` is parsed in place of the body if it is given.
     """
-    text = F.col("body") if text is None else text
+    text, mark = F.col("body") if text is None else text, F.col(MARK)
     parsed, records, names = F.col("_parsed"), F.col("records"), F.col("_names")
-    content = F.get(parsed["items"], 0)["data"]["content"]
-    is_envelope = _is_whole(parsed, F.get(parsed["items"], 1)["is_end"].isNotNull())
+    content = F.get(parsed["items"], 1)["data"]["content"]
+    is_envelope = _is_whole(parsed, parsed["items"]["fence"], mark)
     has_content = is_envelope & ~F.exists(content, lambda record: record.isNull())
     spellings = F.array_distinct(F.flatten(F.transform(records, lambda r: F.map_keys(r))))
     clashes = F.array_distinct(F.filter(names, lambda name, i: name == F.get(names, i - 1)))
 
     # Only documents without content are parsed again, to tell the two kinds of failure apart.
-    plain = _parse(F.col("body"), "string")
-    is_json = _is_whole(plain, F.get(plain["items"], 1) == _END_MARK)
+    plain = _parse(F.col("_marked"), "string")
+    is_json = _is_whole(plain, plain["items"], _fence())
     has_clash = F.array_size("_clashes") > 0
     verdict = (
         F.when(records.isNull(), F.when(is_json, NO_CONTENT).otherwise(MALFORMED))
@@ -57,16 +66,40 @@ def open_envelopes(documents: DataFrame, text: Column | None = None) -> DataFram
         .otherwise(OK)
     )
     return (
-        documents.withColumn("_parsed", _parse(text, _ENVELOPE))
+        documents.withColumn(MARK, F.substring(F.sha2("body", 256), 1, 32))
+        .withColumn("_marked", _with_marked_literals(text, mark_booleans))
+        .withColumn("_parsed", _parse(F.col("_marked"), _ENVELOPE))
         .withColumn("records", F.when(has_content, content))
         .withColumn("_names", F.sort_array(F.transform(spellings, lambda key: F.lower(key))))
         .withColumn("_clashes", clashes)
-        .withColumn("verdict", verdict)
-        .withColumn("clashing_keys", F.when(has_clash, F.array_join("_clashes", ",")))
-        .drop("_parsed", "_names", "_clashes")
+        .withColumns(
+            {
+                "verdict": F.coalesce(UNREAD, verdict) if UNREAD in documents.columns else verdict,
+                "clashing_keys": F.when(has_clash, F.array_join("_clashes", ",")),
+                MARK: F.when(F.contains("_marked", mark), mark),
+            }
+        )
+        .drop("_marked", "_parsed", "_names", "_clashes")
     )
 
 
+def written_text(value: Column) -> Column:
+    """Take the marks out of a record's value, so that each number reads as it was written."""
+    mark = F.col(MARK)
+    nested = F.regexp_replace(value, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), "$1")
+    return (
+        F.when(value.startswith(mark), F.replace(value, mark))
+        .when(value.contains(mark), nested)
+        .otherwise(value)
+    )
+
+
+def written_boolean(value: Column) -> Column:
+    """Return a value if it is JSON true or false, not a string. This needs ``mark_booleans``."""
+    literal = F.when(value.startswith(F.col(MARK)), F.replace(value, MARK))
+    return F.when(literal.isin("true", "false"), literal == "true")
+
+
 def record_entries(record: Column) -> Column:
     """Return a record's (key, value) pairs. A key that is written twice keeps its last value."""
     keys, entries = F.map_keys(record), F.map_entries(record)
@@ -76,40 +109,43 @@ def record_entries(record: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 
 
-def with_exact_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """Put quotes around those numbers under the given keys that the parser might alter.
-
-    The parser passes any number with a fraction or exponent through a double, which would make
-    1.00000000000000000001 look whole and turn a code of 32010000.0 into 3.201E7.
-    """
-    # The key is looked at last, behind the rare number, which keeps the scan fast.
-    after_key = rf'(?<="(?i:{"|".join(keys)})"\s{{0,16}}:\s{{0,64}})'
-    return F.regexp_replace(text, rf":\s*+{_AT_RISK}{after_key}({_NUMBER})", ':"$1"')
-
-
 def with_marked_strings(text: Column) -> Column:
     """Start the string value of every key with a colon, so that "7" and 7 parse differently."""
     return F.regexp_replace(text, _KEY_AND_STRING, "$1$2$3$2$4")
 
 
-def json_type(marked_value: Column) -> Column:
-    """Return the JSON type of a value that was parsed from ``with_marked_strings`` text."""
+def json_type(value: Column) -> Column:
+    """Return the JSON type of a ``written_text`` that was parsed from ``with_marked_strings``."""
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(marked_value.startswith(":"), "string")
-        .when(marked_value.startswith("{"), "object")
-        .when(marked_value.startswith("["), "array")
-        .when(marked_value.isin("true", "false"), "boolean")
-        .when(marked_value.rlike(r"\A-?\d+\z"), "integer")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(":"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("float")
     )
 
 
+def _with_marked_literals(text: Column, booleans: bool) -> Column:
+    """In one pass, quote and mark the numbers that the parser might alter, and maybe booleans."""
+    initials, literal = ("tf", f"{_NUMBER}|true|false") if booleans else ("", _NUMBER)
+    harmless = rf'(?:[^"0-9{initials}-]++|"{_STRING_TAIL}|{_SAFE_NUMBER})*+'
+    quoted = F.concat(F.lit('$1"'), MARK, F.lit('$2"'))
+    return F.regexp_replace(text, rf"\G({harmless})({literal}){_VALUE_END}", quoted)
+
+
+def _fence() -> Column:
+    return F.concat(F.lit('{"fence":"'), MARK, F.lit('"}'))
+
+
 def _parse(text: Column, item_type: str) -> Column:
-    """Parse the text as the first of two list items, since ``from_json`` ignores trailing junk."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END_MARK}]}}"))
+    """Parse the text as a list item between two fences, since ``from_json`` ignores what trails."""
+    items = F.concat(_fence(), F.lit(","), text, F.lit(","), _fence())
+    wrapped = F.concat(F.lit('{"items":['), items, F.lit("]}"))
     return F.from_json(wrapped, f"items array<{item_type}>, corrupt string", _STRICT_JSON)
 
 
-def _is_whole(parsed: Column, ends_with_mark: Column) -> Column:
-    return parsed["corrupt"].isNull() & (F.array_size(parsed["items"]) == 2) & ends_with_mark
+def _is_whole(parsed: Column, items: Column, fence: Column) -> Column:
+    is_fenced = (F.get(items, 0) == fence) & (F.get(items, 2) == fence)
+    return parsed["corrupt"].isNull() & (F.array_size(items) == 3) & is_fenced

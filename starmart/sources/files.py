@@ -1,5 +1,9 @@
 """Tables and landed documents that lie in plain folders."""
 
+import re
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +12,11 @@ from starmart.sources.base import Source
 # What is known of a landed document besides its body.
 FILE_COLUMNS = ("file_id", "file_name", "fetched_at")
 
+# Why a landed file was not read. Documents need not have this column.
+UNREAD = "unread_because"
+
+# The names that Spark leaves out when it lists a folder.
+_UNLISTED = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -40,15 +49,15 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a landing folder, one document per file, as (file_id, file_name, fetched_at, body).
 
-    A file that is not UTF-8 gets a null body. Spark does not list files of zero bytes, nor those
-    whose name starts with a dot or an underscore.
+    A file that is not UTF-8 gets a null body. So do those of ``unread_documents``, which have
+    their reason in a further column.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return _as_documents(files)
+    files = _landed_files(spark, folder)
+    return _as_documents(files).unionByName(_unread(files, folder), allowMissingColumns=True)
 
 
 def stream_documents(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Watch a landing folder and give its files as a stream, in the form of ``read_documents``."""
+    """Watch a landing folder and give its files as a stream, but for ``unread_documents``."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -58,10 +67,72 @@ def stream_documents(spark: SparkSession, folder: str, files_per_batch: int = 10
     return _as_documents(files)
 
 
-def _as_documents(files: DataFrame) -> DataFrame:
+def unread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """List the landed files that Spark passes over, so that they can be quarantined.
+
+    The reason is ``empty_file``, or ``hidden_name`` where the name of a file or of a folder above
+    it starts with a dot or an underscore, as those of unfinished uploads do.
+    """
+    return _unread(_landed_files(spark, folder), folder)
+
+
+def document_columns(documents: DataFrame) -> DataFrame:
+    """Keep just the columns that describe landed documents."""
+    return documents.select(*FILE_COLUMNS, "body", *({UNREAD} & set(documents.columns)))
+
+
+def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+
+
+def _as_documents(files: DataFrame, *more_columns: str) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        *more_columns,
+    )
+
+
+def _unread(files: DataFrame, folder: str) -> DataFrame:
+    spark = files.sparkSession
+    found = {
+        status.getPath().toString(): (status.getModificationTime(), status.getLen())
+        for status in _passed_over(files, folder)
+    }
+    rows = [(path, *facts) for path, facts in found.items()]
+    described = spark.createDataFrame(rows, "path string, millis bigint, length bigint").withColumns(
+        {
+            "modificationTime": F.timestamp_millis("millis"),
+            "content": F.lit(None),
+            UNREAD: F.when(F.col("length") == 0, "empty_file").otherwise("hidden_name"),
+        }
     )
+    return _as_documents(described.coalesce(1), UNREAD)
+
+
+def _passed_over(files: DataFrame, folder: str) -> Iterator[JavaObject]:
+    """Yield the Hadoop status of each file that a scan skips. No other name leaves the JVM."""
+    spark = files.sparkSession
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    system = hadoop_path(str(folder)).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    skipped = DataFrame(listed.toDF(), spark).subtract(files.select(F.input_file_name()))
+    for (address,) in skipped.toLocalIterator():
+        yield system.getFileStatus(hadoop_path(jvm.java.net.URI(address)))
+
+    level, hidden = str(folder).rstrip("/"), []
+    while system.globStatus(hadoop_path(f"{level}/*")):
+        matches = system.globStatus(hadoop_path(f"{level}/{{[._]*,*._COPYING_}}")) or []
+        hidden += [match for match in matches if _UNLISTED.fullmatch(match.getPath().getName())]
+        level += "/*"
+    while hidden:
+        status = hidden.pop()
+        if status.isDirectory():
+            hidden += system.listStatus(status.getPath())
+        else:
+            yield status

@@ -1,14 +1,19 @@
 """The lake, a dimension and facts, maintained from streams in place of a full refresh."""
 
+from __future__ import annotations
+
+from os import PathLike
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import DISTRICT, LOAD_COLUMNS, PROVINCE
 from starmart.plans.facts import period_sums, unnumbered_fact
-from starmart.plans.ingest import accepted_records, append_to_lake, unpack
-from starmart.session import bucket_count, cached
-from starmart.sources.batches import KeyedTable
+from starmart.plans.ingest import Extras, accepted_records, append_to_lake, unpack
+from starmart.session import bucket_count, cached, checkpoint
+from starmart.sources.batches import BATCH, KeyedTable
 from starmart.sources.catalog import Namespace
+from starmart.sources.files import stream_documents, unread_documents
 from starmart.spec import DAILY, MONTHLY, AreaLevel, TimeGrain
 from starmart.streaming.job import StreamJob
 
@@ -47,24 +52,54 @@ def dimension_job(
 def latest_delivery_job(
     reports: DataFrame, namespace: Namespace, buckets: int | None = None
 ) -> StreamJob:
-    """Maintain each report's latest delivery. An older one that comes later does not replace it."""
-    latest = (
-        reports.groupBy("report_id")
-        .agg(
-            F.max_by(F.struct(*LOAD_COLUMNS), "received_at").alias("content"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("received_at"),
+    """Maintain each report's latest delivery. An older one that comes later does not replace it.
+
+    The table itself ranks a report's deliveries, so the job keeps no state and reads nothing back.
+    """
+
+    def latest(batch: DataFrame) -> DataFrame:
+        return (
+            batch.groupBy("report_id")
+            .agg(
+                F.max_by(F.struct(*LOAD_COLUMNS), "received_at").alias("content"),
+                F.min("received_at").alias("first_received"),
+                F.max("received_at").alias("received_at"),
+            )
+            .select("report_id", "content.*", "first_received", "received_at")
         )
-        .select("report_id", "content.*", "first_received", "received_at")
+
+    table = KeyedTable(
+        namespace,
+        "latest_deliveries",
+        latest(reports).schema,
+        ["report_id"],
+        buckets or bucket_count(namespace.spark),
+        precedence=["received_at DESC"],
+        least=["first_received"],
     )
-    buckets = buckets or bucket_count(namespace.spark)
-    table = KeyedTable(namespace, "latest_deliveries", latest.schema, ["report_id"], buckets)
-    return StreamJob(latest, table.upsert, table.read)
+    return StreamJob(reports, lambda batch, number: table.upsert(latest(batch), number), table.read)
+
+
+def landing_job(
+    source: DataFrame | str | PathLike,
+    namespace: Namespace,
+    lake_table: str,
+    extras: Extras | None = None,
+) -> StreamJob:
+    """Append landed documents to the lake or its quarantine, and keep monthly province totals.
 
+    ``source`` is a stream of documents or a folder to watch. A folder's empty and hidden files
+    start no batch; they are quarantined with the next one.
+    """
+    is_folder = not isinstance(source, DataFrame)
+    unpacked = unpack(stream_documents(namespace.spark, source) if is_folder else source, extras)
 
-def landing_job(documents: DataFrame, namespace: Namespace, lake_table: str) -> StreamJob:
-    """Append landed documents to the lake or its quarantine, and keep monthly province totals."""
-    unpacked = unpack(documents)
+    def with_unread(batch: DataFrame, batch_id: int) -> DataFrame:
+        unread = unread_documents(batch.sparkSession, source)
+        if namespace.has(rejected := f"{lake_table}_rejected_documents"):
+            known = namespace.read(rejected).where(F.col(BATCH) < batch_id)
+            unread = checkpoint(unread.join(known, "file_id", "left_anti"))
+        return batch.unionByName(unpack(unread, extras).select(batch.columns))
 
     def monthly_sums(batch: DataFrame) -> DataFrame:
         return period_sums(accepted_records(batch), PROVINCE, MONTHLY)
@@ -72,9 +107,9 @@ def landing_job(documents: DataFrame, namespace: Namespace, lake_table: str) ->
     table = _sums_table(namespace, monthly_sums(unpacked), PROVINCE, MONTHLY, buckets=None)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_to_lake(batch, namespace, lake_table, batch_id)
-            table.add(monthly_sums(batch), batch_id)
+        with cached(with_unread(batch, batch_id) if is_folder else batch) as rows:
+            append_to_lake(rows, namespace, lake_table, batch_id)
+            table.add(monthly_sums(rows), batch_id)
 
     def read() -> DataFrame:
         return unnumbered_fact(table.read(), PROVINCE, MONTHLY)

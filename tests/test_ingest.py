@@ -4,9 +4,14 @@ import json
 import random
 from collections import Counter
 
-from starmart.plans import ingest as ingesting
+import pytest
+
+from starmart.errors import InputError
+from starmart.maintenance.file_ledger import ingest_new_files
 from starmart.plans.ingest import extra_field, ingest
 from starmart.quality.files import audit_files, field_inventory
+from starmart.sources.files import read_documents
+from starmart.streaming.warehouse import landing_job
 from tests.compare import rows_of
 from tests.tables import envelope, frame, landed
 
@@ -16,7 +21,7 @@ VERDICTS = {
         envelope({}),
         f" \n{envelope({'a': {'b': 1, 'B': 2}})}\r\n",
         envelope('{"a": 1, "a": 2}'),
-        '{"corrupt": 1, "is_end": "no", "items": 2, "DATA": 3, "data": {"content": [{}]}}',
+        '{"corrupt": 1, "fence": "no", "items": 2, "DATA": 3, "data": {"content": [{}]}}',
     ],
     "malformed": [
         None,
@@ -32,6 +37,11 @@ VERDICTS = {
         envelope('{"suspect_diisolasi": 01e2}'),
         envelope('{"a": "line\nbreak"}'),
         '{"data": 3, "x": tru}',
+        envelope({}) + ',{"is_end":true}]} <html>junk',
+        envelope({}) + ',{"fence":"0"}]} <html>junk',
+        '{}], "items": [{}, ' + envelope({}),
+        envelope("{1.25: 3}"),
+        envelope('{"a": 01.25}'),
     ],
     "no_content": [
         "null",
@@ -104,7 +114,8 @@ def test_a_folder_reaches_the_lake_or_its_quarantine(spark, namespace, tmp_path)
     for _ in range(2):
         ingest(tmp_path, namespace, "cases")
 
-    stored = rows_of(namespace.read("cases"), "tanggal", "kode_prov", "kode_kab", "channel")
+    lake = namespace.read("cases")
+    stored = rows_of(lake, "tanggal", "kode_prov", "kode_kab", extra_field("channel"))
     assert stored == Counter([("2021-03-01", "32", None, '{"kind":"fax"}')])
     rejected = namespace.read("cases_rejected_documents")
     assert rows_of(rejected, "reason", "clashing_keys") == Counter(
@@ -120,7 +131,7 @@ def test_counts_are_never_rounded(spark, namespace):
     texts = [*whole, *bad]
     records = [f'{{"note": {n}, "Suspect_Diisolasi" : {text}}}' for n, text in enumerate(texts)]
     ingest(documents(spark, envelope(*records)), namespace, "cases")
-    stored = namespace.read("cases").collect()
+    stored = namespace.read("cases").select("*", extra_field("note")).collect()
     assert {texts[int(row.note)]: row.suspect_diisolasi for row in stored} == whole
     assert namespace.read("cases_rejected_records").count() == len(bad)
 
@@ -134,26 +145,125 @@ def test_codes_that_are_not_strings_keep_their_json_text(spark, namespace):
 
 def test_a_repeated_key_keeps_its_last_value(spark, namespace):
     record = '{"note": "a", "suspect_diisolasi": "x", "n\\u006fte": null, "suspect_diisolasi": 2}'
-    ingest(documents(spark, envelope(record)), namespace, "cases")
+    ingest(documents(spark, envelope(record)), namespace, "cases", {"note": "string"})
     assert rows_of(namespace.read("cases"), "note", "suspect_diisolasi") == Counter([(None, 2)])
 
 
-def test_every_extra_field_reaches_the_lake(spark, namespace, monkeypatch):
-    monkeypatch.setattr(ingesting, "MAX_EXTRA_COLUMNS", 1)
-    odd = {"Usual": 1, "Rare": 2, "File_ID": 3, "two words.": 4, "": 5}
-    ingest(documents(spark, envelope(odd, {"Usual": 6})), namespace, "cases")
+class Number(str):
+    """A JSON number as it is written."""
+
+
+def laid_out(value, rng=None):
+    """Write JSON compactly, or with random white space and escapes."""
+
+    def gap():
+        return rng.choice(["", "", " ", "\n\t", " " * 70]) if rng else ""
+
+    def spelled(character):
+        if rng and ord(character) < 0x10000 and rng.random() < 0.3:
+            return f"\\u{ord(character):04x}"
+        return json.dumps(character, ensure_ascii=False)[1:-1]
+
+    match value:
+        case Number():
+            text = value
+        case str():
+            text = '"' + "".join(map(spelled, value)) + '"'
+        case list():
+            text = "[" + ",".join(laid_out(item, rng) for item in value) + "]"
+        case dict():
+            pairs = (f"{laid_out(key, rng)}:{laid_out(item, rng)}" for key, item in value.items())
+            text = "{" + ",".join(pairs) + "}"
+        case _:
+            text = json.dumps(value)
+    return gap() + text + gap()
+
+
+def test_values_do_not_depend_on_layout_or_escapes(spark, namespace):
+    rng = random.Random(11)
+    numbers = ["32010000.0", "12345678.50", "1e400", "1.25", "-0", "-0.0", "7.0", "1E+2", "9" * 1200]
+    leaves = [*map(Number, numbers), None, True, "1.25", 'a": 1.50, "\\', "é$1", ""]
+
+    def value(depth):
+        nested = [[value(depth - 1), value(0)], {"kode_kab": value(depth - 1)}] if depth else []
+        return rng.choice(leaves + 4 * nested)
+
+    def text_of(item):
+        return item if item is None or isinstance(item, str) else laid_out(item)
+
+    counts = [Number("9007199254740993.0")] * 3 + [Number("1.00000000000000000001")]
+    records = [
+        {"kode_kab": value(1), "note": value(2), "suspect_diisolasi": rng.choice(counts)}
+        for _ in range(400)
+    ]
+    bodies = [laid_out({"data": {"content": [record]}}, rng) for record in records]
+    ingest(documents(spark, *bodies), namespace, "cases")
+    columns = "file_id", "kode_kab", extra_field("note"), "suspect_diisolasi"
+    assert rows_of(namespace.read("cases"), *columns) == Counter(
+        (file_id, text_of(record["kode_kab"]), text_of(record["note"]), 2**53 + 1)
+        for file_id, record in enumerate(records)
+        if record["suspect_diisolasi"] == counts[0]
+    )
+
+
+def test_every_extra_field_reaches_the_lake_and_none_changes_its_columns(spark, namespace):
+    odd = {"Usual": 1, "File_ID": 3, "two words.": 4, "": 5} | {f"f{n}": n for n in range(300)}
+    ingest(documents(spark, envelope({})), namespace, "plain")
+    ingest(documents(spark, envelope(odd)), namespace, "cases")
     lake = namespace.read("cases")
-    assert rows_of(lake, "usual", extra_field(lake, "rare")) == Counter([("1", "2"), ("6", None)])
-    others = lake.where("usual = '1'").first().extra_fields
-    assert others == {"rare": "2", "file_id": "3", "two words.": "4", "": "5"}
+    assert lake.dtypes == namespace.read("plain").dtypes
+    assert lake.first().extra_fields == {name.lower(): str(n) for name, n in odd.items()}
+    assert lake.select("file_id", extra_field("file_id")).collect() == [(0, "3")]
+
 
+def test_declared_extras_are_typed_and_misfits_stay_as_text(spark, namespace):
+    extras = {"N": "bigint", "x.y": "double", "body": "boolean"}
+    records = [
+        '{"n": "7.0", "X.Y": 1.50, "Body": false}',
+        '{"n": 1.5, "X.Y": "NaN", "Body": "true"}',
+        '{"n": true, "X.Y": 1e400, "Body": [true, 1.50]}',
+    ]
+    ingest(documents(spark, envelope(*records)), namespace, "cases", extras)
+    assert namespace.read("cases").select("n", "`x.y`", "body", "extra_fields").collect() == [
+        (7, 1.5, False, {}),
+        (None, None, None, {"n": "1.5", "x.y": "NaN", "body": "true"}),
+        (None, None, None, {"n": "true", "x.y": "1e400", "body": "[true,1.50]"}),
+    ]
+    for refused in ({"Tanggal": "string"}, {"a": "string", "A": "string"}, {"a": "date"}):
+        with pytest.raises(InputError):
+            ingest(documents(spark), namespace, "cases", refused)
 
-def test_a_later_ingest_replaces_rows_and_columns(spark, namespace):
-    ingest(documents(spark, envelope({"old": 1}, {"old": 2})), namespace, "cases")
-    ingest(documents(spark, envelope({"new": 3})), namespace, "cases")
+
+def test_a_later_ingest_replaces_rows_columns_and_quarantine(spark, namespace):
+    namespace.replace("cases", spark.range(3))
+    earlier = documents(spark, envelope({"old": 1}, {"old": 2}), "<html>")
+    ingest(earlier, namespace, "cases", {"old": "bigint"})
+    ingest(documents(spark, envelope({"new": 3})), namespace, "cases", {"new": "string"})
     lake = namespace.read("cases")
     assert "old" not in lake.columns
     assert rows_of(lake, "new") == Counter([("3",)])
+    assert namespace.read("cases_rejected_documents").isEmpty()
+
+
+def test_all_three_ways_store_the_same_columns_and_lose_no_file(spark, namespace, tmp_path):
+    landing, extras = tmp_path / "the landing", {"n": "bigint"}
+    (landing / "deep" / "_inner").mkdir(parents=True)
+    for number, name in enumerate(["a.json", "_a=b.json", "_b.json", ".c", "deep/_inner/d.json"]):
+        (landing / name).write_text(envelope({"n": number}))
+    (landing / "deep" / "no bytes.json").touch()
+    for _ in range(2):
+        ingest(landing, namespace, "whole", extras)
+        ingest_new_files(read_documents(spark, landing), namespace, "appended", extras=extras)
+        landing_job(landing, namespace, "watched", extras).catch_up(tmp_path / "progress")
+        if not (landing / "later.json").exists():
+            (landing / "later.json").write_text(envelope({"n": 9}))
+
+    for table in ("whole", "appended", "watched"):
+        lake = namespace.read(table).drop("batch_id")
+        assert lake.dtypes == namespace.read("whole").dtypes
+        assert rows_of(lake, "n") == {(0,): 1, (1,): 1, (9,): 1}
+        reasons = rows_of(namespace.read(f"{table}_rejected_documents"), "reason")
+        assert reasons == {("hidden_name",): 3, ("empty_file",): 1}
 
 
 def test_inventory_goes_by_how_a_value_is_written(spark):

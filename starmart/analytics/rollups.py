@@ -22,16 +22,17 @@ _OUTCOME_COLUMNS = ("dikarantina", "diisolasi", "discarded", "meninggal", "sembu
 def all_grains(reports: DataFrame) -> DataFrame:
     """Total each measure for country, provinces and districts, by day, month, year and overall.
 
-    Only the daily totals are taken from the lake's rows; the rest come from its monthly sums.
+    The lake is read once and summed by day and area; everything else comes from those sums.
     """
-    rows = without_nulls(reports, DATE)
+    codes = [PROVINCE.code, DISTRICT.code]
+    daily = without_nulls(reports, DATE).groupBy(DATE, *codes).agg(*totals(MEASURES))
     monthly = (
-        rows.groupBy(MONTHLY.period(DATE), PROVINCE.code, DISTRICT.code)
+        daily.groupBy(MONTHLY.period(DATE), *codes)
         .agg(*totals(MEASURES))
         .withColumn("year", YEARLY.period("month"))
     )
     longer = {"month": "month", "year": "year", "all": "'all'"}
-    sums = _at_every_level(rows, {"day": DATE}).union(_at_every_level(monthly, longer))
+    sums = _at_every_level(daily, {"day": DATE}).union(_at_every_level(monthly, longer))
     return by_case(sums, _CELL, MEASURES)
 
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
@@ -23,6 +24,7 @@ EDGES_PER_BLOCK = 200_000
 
 _LABEL = ["layer", "node", "hops", "source"]
 _NO_BLOCK = -1
+_KEY_BYTES = 64
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -85,23 +87,55 @@ def nearest_sources(
 
     Returns (layer, node, hops, source) for every node that can be reached; among equally near
     sources the least wins. A pass searches only the blocks that a better label has just reached,
-    so there are as many passes as a shortest path changes blocks.
+    and stores only the labels that it improves. There are as many passes as a shortest path
+    changes blocks, so the blocks are cut along the graph's own neighbourhoods.
     """
-    numbered = number_rows(edges, ["src", "dst"], "edge_no", first=0)
-    blocks = numbered.selectExpr("src", "dst", f"edge_no div {edges_per_block} AS block")
-    exits = blocks.select(F.col("src").alias("node"), "block").distinct()
-    no_block = F.lit(_NO_BLOCK).alias("found_in")
-    best = sources.selectExpr("layer", "node", "0 AS hops", "node AS source")
-    improved = best.select("*", no_block)
+    blocks = _connected_blocks(checkpoint(edges), edges_per_block)
+    exits = checkpoint(blocks.select(F.col("src").alias("node"), "block").distinct())
+    keys, order = ["layer", "node"], ["hops", "source"]
+    improved = sources.selectExpr(*keys, "0 AS hops", "node AS source", f"{_NO_BLOCK}L AS found_in")
+    known, no_block = improved.select(*_LABEL), F.lit(_NO_BLOCK).alias("found_in")
     while True:
         onward = improved.join(exits, "node").where("block != found_in").select(*_LABEL, "block")
         seeds = checkpoint(onward)
         if seeds.isEmpty():
-            return best
+            return keep_first(known, keys, order)
+        offers = written(_search_within_blocks(seeds, blocks))
+        offered = broadcast_if_small(offers.select(*keys), _KEY_BYTES)
         # A label that is already known sorts first, so finding it again is no improvement.
-        offers = best.select("*", no_block).union(_search_within_blocks(seeds, blocks))
-        merged = written(keep_first(offers, ["layer", "node"], ["hops", "source", "found_in"]))
-        best, improved = merged.select(*_LABEL), merged.where(F.col("found_in") != _NO_BLOCK)
+        rivals = known.join(offered, keys, "left_semi").select(*_LABEL, no_block)
+        best = keep_first(rivals.union(offers), keys, [*order, "found_in"])
+        improved = written(best.where(F.col("found_in") != _NO_BLOCK))
+        known = known.union(improved.select(*_LABEL))
+
+
+def _connected_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
+    """Add a ``block`` to the edges, such that nearby nodes mostly share one."""
+    if edges.count() <= edges_per_block:
+        return edges.selectExpr("src", "dst", "0L AS block")
+    links = edges.select(*(F.xxhash64(end).alias(end) for end in ("src", "dst")))
+    placed = edges.join(_ancestries(links), F.xxhash64("src") == F.col("node"), "left")
+    numbered = number_rows(placed, ["ancestry", "src", "dst"], "edge_no", first=0)
+    return numbered.selectExpr("src", "dst", f"edge_no div {edges_per_block} AS block")
+
+
+def _ancestries(links: DataFrame) -> DataFrame:
+    """Return (node, ancestry): the nested clusters that a node lies in, the widest first.
+
+    Every node joins the one of least hash among itself and its neighbours, and the clusters are
+    clustered in turn. Each round shrinks the graph by a constant factor.
+    """
+    links = written(undirected(links))
+    if links.isEmpty():
+        return links.select(F.col("src").alias("node"), F.array("dst").alias("ancestry"))
+    least_hash = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst")))
+    parents = written(links.groupBy(F.col("src").alias("node")).agg(least_hash.alias("parent")))
+    for end in ("src", "dst"):
+        joined = links.join(parents.toDF(end, "parent"), end)
+        links = joined.drop(end).withColumnRenamed("parent", end)
+    above = _ancestries(links).toDF("parent", "ancestry")
+    ancestry = F.array_append(F.coalesce("ancestry", F.array()), F.col("parent"))
+    return parents.join(above, "parent", "left").select("node", ancestry.alias("ancestry"))
 
 
 def _components_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:

@@ -1,14 +1,12 @@
 """Where the warehouse's monthly province totals come from, and why they may not add up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, MEASURES, PROVINCE
 from starmart.functions.counts import total, totals
 from starmart.operators.aggregate import commonest, grouped_sum, without_nulls
 from starmart.operators.reshape import by_case, stack
-from starmart.plans.facts import period_sums
-from starmart.plans.reports import latest_deliveries
 from starmart.session import checkpoint
 from starmart.spec import MONTHLY
 
@@ -18,26 +16,26 @@ _GROUP = ["province_id", "month"]
 def repeat_impact(reports: DataFrame) -> DataFrame:
     """Split each total into latest deliveries, earlier deliveries and further copies of either.
 
-    Both shuffles of the lake collapse a report's copies inside each task first.
+    The lake is read once, and a report's copies are collapsed inside each task first.
     """
+    is_latest = F.col("received_at") == F.max("received_at").over(Window.partitionBy("report_id"))
     deliveries = (
-        without_nulls(reports, DATE, PROVINCE.code)
-        .groupBy("report_id", "received_at", PROVINCE.key(), MONTHLY.period(DATE), *MEASURES)
+        reports.groupBy("report_id", "received_at", PROVINCE.key(), MONTHLY.period(DATE), *MEASURES)
         .count()
+        .withColumn("is_latest", is_latest)
     )
-    weights = [{"part": "'rows'", "weight": "count"}, {"part": "'deliveries'", "weight": 1}]
-    delivered = (
-        stack(deliveries, [*_GROUP, *MEASURES], weights)
-        .groupBy(*_GROUP, "part")
-        .agg(*totals(MEASURES, weight="weight"))
-    )
-    latest = period_sums(latest_deliveries(reports), PROVINCE, MONTHLY)
+    weights = [
+        {"part": "if(is_latest, 'latest', 'resends')", "weight": 1},
+        {"part": "'copies'", "weight": "count - 1"},
+    ]
+    parts = stack(without_nulls(deliveries, *_GROUP), [*_GROUP, *MEASURES], weights)
+    sums = parts.where("weight > 0").groupBy(*_GROUP, "part").agg(*totals(MEASURES, "weight"))
     return _breakdown(
-        delivered.unionByName(latest.withColumn("part", F.lit("latest"))),
-        loaded_total=_part("rows"),
+        sums,
+        loaded_total=total("total"),
         single_total=_part("latest"),
-        from_resends=_part("deliveries") - _part("latest"),
-        from_copies=_part("rows") - _part("deliveries"),
+        from_resends=_part("resends"),
+        from_copies=_part("copies"),
     )
 
 

@@ -11,7 +11,7 @@ class InputError(ValueError):
 
 
 class PublishError(RuntimeError):
-    """A database table does not hold the rows that were sent to it."""
+    """What was written is not whole, or not what was sent, and readers must not get it."""
 
 
 @contextmanager

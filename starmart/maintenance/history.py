@@ -1,10 +1,15 @@
 """How districts and published totals changed over time."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.cases import DATE, DISTRICT, MEASURES, PROVINCE
-from starmart.operators.aggregate import commonest, grouped_sum, without_nulls
+from starmart.functions.counts import totals
+from starmart.functions.dates import month_label
+from starmart.operators.aggregate import grouped_sum, without_nulls
 from starmart.operators.reshape import by_case
 from starmart.plans.reports import DAY, dated
 from starmart.spec import MONTHLY
@@ -14,11 +19,15 @@ _STATE = ["province_id", "district_name"]
 
 def current_districts(reports: DataFrame) -> DataFrame:
     """Return one row per district code, with the last province and name received for it."""
+    # One number in place of a struct lets Spark aggregate the lake by hashing, without a sort.
+    since = F.col("received_at") - F.lit("2000-01-01").cast("timestamp_ntz")
+    micros = (since.cast("decimal(18, 6)") * 10**6).cast("bigint")
+    arrival_order = micros * F.lit(Decimal(2**64)) + F.col("report_id")
     variants = (
         without_nulls(reports, DISTRICT.code)
         .withColumnsRenamed(DISTRICT.dimension_columns)
         .groupBy("district_id", *_STATE)
-        .agg(F.max(F.struct("received_at", "report_id")).alias("last_seen"))
+        .agg(F.max(arrival_order).alias("last_seen"))
     )
     return variants.groupBy("district_id").agg(
         *map(_last_known, _STATE),
@@ -33,24 +42,25 @@ def district_versions(reports: DataFrame) -> DataFrame:
     A day's state is the one on most of its rows. ``valid_to`` is exclusive, and null for the
     present version.
     """
-    names = {PROVINCE.code: "province_id", DISTRICT.label: "district_name"}
-    rows = dated(reports, DISTRICT).withColumnsRenamed(names)
-    timeline = Window.partitionBy("district_id").orderBy(DAY)
-    state = F.struct(*_STATE)
-    changes = (
-        commonest(rows, ["district_id", DAY], _STATE)
-        .withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(timeline)))
-        .where("is_change")
-    )
+    changes = _versioned_days(reports, []).where("is_change")
+    valid_to = F.lead(DAY).over(Window.partitionBy("district_id").orderBy(DAY))
     return changes.select(
-        "district_id",
-        F.row_number().over(timeline).alias("version"),
-        *_STATE,
-        F.col(DAY).alias("valid_from"),
-        F.lead(DAY).over(timeline).alias("valid_to"),
+        "district_id", "version", "state.*", F.col(DAY).alias("valid_from"), valid_to.alias("valid_to")
     )
 
 
+def totals_by_version(reports: DataFrame) -> DataFrame:
+    """Give the monthly district totals under the version of the district that held on each day.
+
+    Days before a district's first version count under a null one. Versions and sums come from the
+    same pass over the lake, so nothing is joined.
+    """
+    days = _versioned_days(reports, MEASURES).withColumn("month", month_label(DAY))
+    sums = days.groupBy("district_id", "version", "month", "state").agg(*totals(MEASURES))
+    keys = ["district_id", "version", "month"]
+    return by_case(sums, [*keys, "state"], MEASURES).select(*keys, "case_id", "state.*", "total")
+
+
 def total_vintages(reports: DataFrame) -> DataFrame:
     """Show each monthly province total as it stood on every day that added to it."""
     known_on = F.col("received_at").cast("date").alias("known_on")
@@ -66,5 +76,24 @@ def total_vintages(reports: DataFrame) -> DataFrame:
     )
 
 
+def _versioned_days(reports: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Sum each district's days, and give each the ``state`` and ``version`` that then held."""
+    names = {PROVINCE.code: "province_id", DISTRICT.label: "district_name"}
+    has_state = F.isnotnull("province_id") & F.isnotnull("district_name")
+    vote = F.when(has_state, F.struct(-F.col("rows"), F.struct(*_STATE).alias("state")))
+    timeline = Window.partitionBy("district_id").orderBy(DAY)
+    return (
+        dated(reports, DISTRICT)
+        .withColumnsRenamed(names)
+        .groupBy("district_id", DAY, *_STATE)
+        .agg(F.count("*").alias("rows"), *totals(measures))
+        .groupBy("district_id", DAY)
+        .agg(F.min(vote)["state"].alias("state"), *totals(measures))
+        .withColumn("state", F.last("state", True).over(timeline))
+        .withColumn("is_change", ~F.col("state").eqNullSafe(F.lag("state").over(timeline)))
+        .withColumn("version", F.nullifzero(F.count_if("is_change").over(timeline)).cast("int"))
+    )
+
+
 def _last_known(column: str) -> Column:
     return F.max_by(column, F.when(F.isnotnull(column), F.col("last_seen"))).alias(column)

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.cases import DISTRICT, PROVINCE
-from starmart.maintenance import history, revisions
+from starmart.cases import DISTRICT, MEASURES, PROVINCE
+from starmart.functions.counts import total
+from starmart.maintenance import compaction, history, revisions
 from starmart.maintenance.backfill import refresh_months
 from starmart.maintenance.fact_merge import MergedFact
 from starmart.maintenance.file_ledger import ingest_new_files, ledger_table
 from starmart.plans.reports import received_before
+from starmart.session import checkpoint
 from starmart.sources.catalog import scratch_namespace
 from starmart.sources.files import read_table, read_tables
 from starmart.spec import DAILY, MONTHLY
@@ -59,12 +61,33 @@ def late_month_backfill(
     return star.read(table).select("province_id", "case_id", "date", "month", "total", "load_no")
 
 
+def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lake in daily files and merge those of closed months; return each month's totals."""
+    lake, month = scratch_namespace(spark, "lake"), F.col(compaction.MONTH)
+    compaction.append_days(read_table(spark, folder, "case_reports"), lake, "cases")
+    before = checkpoint(compaction.month_files(lake, "cases"))
+    compaction.compact_months(lake, "cases")
+    after = compaction.month_files(lake, "cases").select(
+        month, F.col("files").alias("files_after"), F.col("rows").alias("row_count")
+    )
+    measured = [
+        F.count_distinct("report_id").alias("reports"),
+        total(sum(map(F.zeroifnull, MEASURES))).alias("total_sum"),
+    ]
+    is_closed = month < before.agg(F.max(month)).scalar()
+    return (
+        before.select(month, is_closed.alias("compacted"), F.col("files").alias("files_before"))
+        .join(after, compaction.MONTH)
+        .join(lake.read("cases").groupBy(month).agg(*measured), compaction.MONTH)
+    )
+
+
 def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Store each report's latest delivery and apply the corrections; return what stands."""
     reports, log = read_tables(spark, folder, "case_reports", "report_revisions")
     current = revisions.CurrentReports(scratch_namespace(spark, "lake"))
     current.load(reports)
-    current.apply(log, batch_id=1)
+    current.apply(log)
     return current.read()
 
 
@@ -83,6 +106,11 @@ def dim_district_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.district_versions(read_table(spark, folder, "case_reports"))
 
 
+def fact_by_district_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly district totals under the name and province that held on each day."""
+    return history.totals_by_version(read_table(spark, folder, "case_reports"))
+
+
 def fact_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """What a refresh on any past day would have shown for each monthly province total."""
     return history.total_vintages(read_table(spark, folder, "case_reports"))

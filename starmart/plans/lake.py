@@ -56,6 +56,14 @@ def split_unloadable(lake: DataFrame, spec: StarSpec = CASE_STAR) -> tuple[DataF
     return loadable, rows.where(is_refused).withColumn(FAULTS, faults)
 
 
+def split_bad_counts(lake: DataFrame, spec: StarSpec = CASE_STAR) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_unloadable``, but a row without a date is accepted."""
+    rows = lowercase_columns(lake)
+    untyped = _untyped_measures(rows, spec)
+    bad = bad_counts(untyped)
+    return _with_counts(rows.where(bad == ""), untyped), rows.where(bad != "").withColumn(FAULTS, bad)
+
+
 def _untyped_measures(rows: DataFrame, spec: StarSpec) -> dict[str, str]:
     return {name: kind for name, kind in rows.dtypes if name in spec.measures and kind != "bigint"}
 

@@ -3,19 +3,26 @@
 Jobs write to fresh namespaces in the shared folder and return what they stored there.
 """
 
+from datetime import date
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR, DATE, DISTRICT, LOAD_COLUMNS, PROVINCE
 from starmart.operators.aggregate import without_nulls
 from starmart.operators.columns import select_columns
-from starmart.plans import warehouse
+from starmart.plans import feeds, warehouse
 from starmart.plans.contents import stacked_star, table_columns, table_totals
 from starmart.plans.dimensions import area_dimension, case_dimension
 from starmart.plans.export import export_sorted
 from starmart.plans.facts import build_fact
-from starmart.plans.ingest import extra_field, ingest
+from starmart.plans.ingest import EXTRA_FIELDS, extra_field, ingest
+from starmart.plans.releases import ReleasedWarehouse
+from starmart.plans.reports import received_before
+from starmart.session import checkpoint
 from starmart.sources.catalog import scratch_namespace
-from starmart.sources.database import scratch_database_schema
+from starmart.sources.database import configured_database_schema
 from starmart.sources.files import ParquetFolder, read_table
 from starmart.spec import DAILY, MONTHLY, YEARLY, AreaLevel, TimeGrain
 
@@ -31,8 +38,18 @@ def ingest_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the landed documents into a lake table; return its load columns and notes."""
     lake = scratch_namespace(spark, "lake")
     ingest(read_table(spark, folder, "report_files"), lake, "cases")
-    stored = lake.read("cases")
-    return stored.select(*LOAD_COLUMNS, extra_field(stored, "note"))
+    return lake.read("cases").select(*LOAD_COLUMNS, extra_field("note"))
+
+
+def ingest_typed_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lake with ids, flag and note as typed columns; name the fields that stayed text."""
+    extras = {"report_id": "bigint", "clinic_id": "bigint", "verified": "boolean", "note": "string"}
+    lake = scratch_namespace(spark, "lake")
+    ingest(read_table(spark, folder, "report_files"), lake, "cases", extras)
+    untyped = F.map_keys(F.map_filter(EXTRA_FIELDS, lambda _, text: text.isNotNull()))
+    return lake.read("cases").select(
+        "file_id", DATE, DISTRICT.code, *extras, F.array_join(untyped, ",").alias("untyped_fields")
+    )
 
 
 def create_star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +68,47 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return stacked_star(star)
 
 
+def consolidate_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Load one warehouse from three feeds; return the monthly district fact with each one's part."""
+    lake, star = scratch_namespace(spark, "lake"), scratch_namespace(spark, "star")
+    sources = {
+        "reports": (feeds.load_table_feed, "case_reports"),
+        "files": (feeds.load_document_feed, "report_files"),
+        "numeric": (feeds.load_table_feed, "numeric_reports"),
+    }
+    for feed, (load, table) in sources.items():
+        load(read_table(spark, folder, table), lake, "cases", feed)
+    warehouse.load_warehouse(lake, "cases", star, quarantine=lake)
+    fact = star.read(DISTRICT.fact(MONTHLY))
+    return feeds.with_feed_shares(fact, lake.read("cases"), DISTRICT, MONTHLY, list(sources))
+
+
+def warehouse_release(
+    spark: SparkSession, folder: str, cutoff: date = date(2022, 2, 1)
+) -> DataFrame:
+    """What readers see as a release is published, the next stops and resumes, and is rolled back."""
+    lake, star = scratch_namespace(spark, "lake"), scratch_namespace(spark, "star")
+    reports = warehouse.set_aside_unloadable(read_table(spark, folder, "case_reports"), lake, "cases")
+    releases = ReleasedWarehouse(star)
+
+    def seen(moment: str) -> DataFrame:
+        labels = {"moment": F.lit(moment), "release_no": F.lit(releases.current_release())}
+        return checkpoint(table_totals(star, CASE_STAR.schemas).withColumns(labels))
+
+    releases.load(reports.where(received_before(cutoff)), 1)
+    moments = seen("published")
+    releases.stage(dict(islice(warehouse.build_star(reports).items(), 6)), 2)
+    moments = moments.union(seen("stopped"))
+    releases.load(reports, 2)
+    moments = moments.union(seen("resumed"))
+    releases.publish(1)
+    moments = moments.union(seen("rolled_back"))
+    return moments.select("moment", "table_name", "release_no", "row_count", "total_sum")
+
+
 def lake_database_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the lake in a relational database; return it as it is read back."""
-    database = scratch_database_schema(spark, "lake")
+    database = configured_database_schema(spark, "lake")
     reports = read_table(spark, folder, "case_reports")
     database.replace_lake("cases", select_columns(reports, LOAD_COLUMNS))
     return database.read("cases")
@@ -61,7 +116,7 @@ def lake_database_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_database_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star schema to a relational database; return each table's control totals."""
-    database = scratch_database_schema(spark, "star")
+    database = configured_database_schema(spark, "star")
     warehouse.load_star(without_nulls(read_table(spark, folder, "case_reports"), DATE), database)
     return table_totals(database, CASE_STAR.schemas)
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS
 from starmart.plans.reports import DAY
-from starmart.plans.warehouse import build_dimensions, load_warehouse
+from starmart.plans.warehouse import build_dimensions
 from starmart.quality import cleaning, files, profiles, rules, sampling, timeliness, totals
-from starmart.quality.warehouse import audit_star
+from starmart.quality.recovery import recover_districts
+from starmart.quality.warehouse import audit_rows
 from starmart.sources.catalog import scratch_namespace
-from starmart.sources.files import ParquetFolder, read_table
+from starmart.sources.files import read_table, read_tables
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,10 +19,8 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star schema, then count the ways in which its stored tables disagree."""
-    star, quarantine = scratch_namespace(spark, "star"), scratch_namespace(spark, "quarantine")
-    load_warehouse(ParquetFolder(spark, folder), "case_reports", star, quarantine)
-    return audit_star(star)
+    """What stopped loads and edits by hand have broken, per warehouse and table of a dump."""
+    return audit_rows(read_table(spark, folder, "warehouse_rows"))
 
 
 def json_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +63,11 @@ def clean_lake(spark: SparkSession, folder: str) -> DataFrame:
     return clean.select(*columns).union(store.read("reports_rejected").select(*columns))
 
 
+def recover_district_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A district for each report without a registered code, from its code or from its clinic."""
+    return recover_districts(*read_tables(spark, folder, "case_reports", "district_register"))
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of a week or more for which a district has no report."""
     return timeliness.silent_stretches(read_table(spark, folder, "case_reports"))

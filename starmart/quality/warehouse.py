@@ -4,76 +4,188 @@ A load has no transaction across its tables, so one that stopped halfway leaves
 side by side. These checks tell such a warehouse from a whole one before anybody reads it.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR
-from starmart.functions.counts import totals
 from starmart.functions.text import literal
 from starmart.operators.reshape import stack
+from starmart.plans.contents import stacked_star
 from starmart.session import checkpoint
 from starmart.sources.base import Source
-from starmart.spec import CASE_DIMENSION, StarSpec
+from starmart.spec import CASE_DIMENSION, AreaLevel, StarSpec, TimeGrain
+
+_TABLE = ["warehouse_id", "table_name"]
 
 
 def audit_star(warehouse: Source, spec: StarSpec = CASE_STAR) -> DataFrame:
-    """Count the violations of each kind per fact table; all are 0 after a complete load.
+    """Return (table_name, problem, violations) for one stored warehouse; see ``audit_rows``."""
+    rows = stacked_star(warehouse, spec).withColumn("warehouse_id", F.lit(0))
+    return audit_rows(rows, spec).drop("warehouse_id")
+
+
+def audit_rows(rows: DataFrame, spec: StarSpec = CASE_STAR, sure_areas: int = 3) -> DataFrame:
+    """Count each table's problems in a dump of warehouses. A complete load gives no row.
 
-    ``id_gap`` is how far the greatest id is from the number of rows. ``unknown_area`` and
-    ``unknown_case`` count the rows that a dimension has no member for. ``grain_mismatch`` counts
-    the areas and cases whose overall total differs from that at the level's first grain.
+    ``rows`` has the layout of ``stacked_star`` and a ``warehouse_id``. The problems are:
+
+    - ``empty_table``: it has no row, though other tables show that it should.
+    - ``null_value``: fact rows that lack their id, area, case, period or total.
+    - ``id_gap``, ``repeated_id``: numbers up to the greatest that no row has, and rows whose id is
+      taken or below 1.
+    - ``unknown_area``, ``unknown_case``: fact rows that a dimension has no member for.
+    - ``repeated_key``: further rows for one area, case and period.
+    - ``grain_mismatch``: totals that differ from the next finer fact, rolled up.
+    - ``level_mismatch``: periods and cases whose sum differs from the parent level's. Where null
+      codes may explain that, only those that one level has for ``sure_areas`` and the other lacks.
     """
-    cell = ["level", "area_id", "case_id"]
-    sums = checkpoint(
-        _all_facts(warehouse, spec)
-        .groupBy("table_name", *cell)
-        .agg(F.count("*").alias("rows"), F.max("id").alias("last_id"), *totals(["total"]))
+    area = _by_fact(spec, lambda level, _: F.col(level.id_column)).alias("area_id")
+    facts = rows.where(F.col("table_name").isin(*spec.fact_schemas)).select(
+        *_TABLE, "id", area, "case_id", "period", F.col("total").cast("decimal(28, 0)")
     )
-    areas = [
-        warehouse.read(level.dimension).select(F.lit(level.name), level.id_column)
-        for level in spec.levels
+    has_null = reduce(or_, map(F.isnull, facts.columns))
+    usage = checkpoint(
+        facts.groupBy(*_TABLE, "area_id", "case_id").agg(
+            F.count("*").alias("rows"), F.count_if(has_null).alias("null_value")
+        )
+    )
+    members = checkpoint(_members(rows, spec))
+    findings = [
+        _listed(usage, "null_value"),
+        _empty_tables(usage, members, spec),
+        _id_problems(rows),
+        _unknown_members(usage, members, spec),
+        _cell_problems(facts, spec),
+        _level_mismatches(facts, members, spec, sure_areas),
     ]
-    known_areas = reduce(DataFrame.union, areas).toDF("level", "area_id")
-    known_cases = warehouse.read(CASE_DIMENSION).select(F.col("id").alias("case_id"))
-    tables = _table_list(warehouse, spec)
-    first_facts = [level.fact(spec.grains[0]) for level in spec.levels]
-    first_grain = sums.where(F.col("table_name").isin(first_facts))
-    expected = first_grain.select(*cell, F.col("total").alias("expected")).join(tables, "level")
-
-    found = {
-        "id_gap": sums.groupBy("table_name").agg(F.abs(F.max("last_id") - F.sum("rows"))),
-        "unknown_area": sums.join(known_areas, cell[:2], "left_anti").select("table_name", "rows"),
-        "unknown_case": sums.join(known_cases, "case_id", "left_anti").select("table_name", "rows"),
-        "grain_mismatch": sums.join(expected, ["table_name", *cell], "full")
-        .where(~F.col("total").eqNullSafe(F.col("expected")))
-        .select("table_name", F.lit(1)),
-    }
-    none = stack(tables, ["table_name"], [{"violations": 0, "problem": literal(p)} for p in found])
-    findings = (rows.withColumn("problem", F.lit(problem)) for problem, rows in found.items())
     return (
-        reduce(DataFrame.union, findings, none)
-        .groupBy("table_name", "problem")
-        .agg(*totals(["violations"]))
+        reduce(DataFrame.union, findings)
+        .groupBy(*_TABLE, "problem")
+        .agg(F.sum("violations").alias("violations"))
     )
 
 
-def _all_facts(warehouse: Source, spec: StarSpec) -> DataFrame:
-    facts = (
-        warehouse.read(level.fact(grain))
-        .select("id", F.col(level.id_column).alias("area_id"), "case_id", "total")
-        .withColumns({"table_name": F.lit(level.fact(grain)), "level": F.lit(level.name)})
+def _by_fact(spec: StarSpec, value: Callable[[AreaLevel, TimeGrain], object]) -> Column:
+    """Return ``value(level, grain)`` for the fact that a row belongs to."""
+    cases = (
+        F.when(F.col("table_name") == level.fact(grain), value(level, grain))
         for level in spec.levels
         for grain in spec.grains
     )
-    return reduce(DataFrame.union, facts)
+    return F.coalesce(*cases)
 
 
-def _table_list(warehouse: Source, spec: StarSpec) -> DataFrame:
-    tables = [
-        {"table_name": literal(level.fact(grain)), "level": literal(level.name)}
-        for level in spec.levels
-        for grain in spec.grains
+def _listed(counts: DataFrame, *problems: str) -> DataFrame:
+    """Turn columns that count problems into rows of (problem, violations) above 0."""
+    variants = [{"problem": literal(name), "violations": f"bigint({name})"} for name in problems]
+    return stack(counts, _TABLE, variants).where("violations > 0")
+
+
+def _members(rows: DataFrame, spec: StarSpec) -> DataFrame:
+    """Return the distinct keys of every dimension, as text."""
+    keys = {level.dimension: level.id_column for level in spec.levels} | {CASE_DIMENSION: "id"}
+    table = F.col("table_name")
+    member = F.coalesce(*(F.when(table == t, F.col(key).cast("string")) for t, key in keys.items()))
+    return rows.where(table.isin(*keys)).select(*_TABLE, member.alias("member")).distinct()
+
+
+def _empty_tables(usage: DataFrame, members: DataFrame, spec: StarSpec) -> DataFrame:
+    def companions(level: AreaLevel) -> Column:
+        return F.lit([CASE_DIMENSION, level.dimension, *map(level.fact, spec.grains)])
+
+    facts = usage.select(*_TABLE).distinct()
+    table = F.col("table_name")
+    own_facts = (F.when(table == level.dimension, companions(level)) for level in spec.levels)
+    needed = F.coalesce(_by_fact(spec, lambda level, _: companions(level)), *own_facts)
+    filled = facts.union(members.where("member IS NOT NULL").select(*_TABLE).distinct())
+    expected = filled.select("warehouse_id", F.explode(needed).alias("table_name"))
+    empty = expected.subtract(facts.union(members.select(*_TABLE)))
+    return _listed(empty.withColumn("empty_table", F.lit(1)), "empty_table")
+
+
+def _id_problems(rows: DataFrame) -> DataFrame:
+    """Count distinct ids in bitmaps, so that 64 consecutive ids are shuffled as one row."""
+    bit = F.expr("if(id > 0, shiftleft(1L, int(id % 64)), 0L)")
+    words = (
+        rows.where("id IS NOT NULL")
+        .groupBy(*_TABLE, F.shiftright("id", 6))
+        .agg(F.bit_or(bit).alias("bits"), F.count("*").alias("rows"), F.max("id").alias("last_id"))
+    )
+    distinct = F.sum(F.bit_count("bits"))
+    counts = words.groupBy(*_TABLE).agg(
+        (F.max("last_id") - distinct).alias("id_gap"), (F.sum("rows") - distinct).alias("repeated_id")
+    )
+    return _listed(counts, "id_gap", "repeated_id")
+
+
+def _unknown_members(usage: DataFrame, members: DataFrame, spec: StarSpec) -> DataFrame:
+    references = [
+        {"problem": "'unknown_area'", "dimension": "dimension", "member": "area_id"},
+        {"problem": "'unknown_case'", "dimension": literal(CASE_DIMENSION), "member": "string(case_id)"},
+    ]
+    usage = usage.withColumn("dimension", _by_fact(spec, lambda level, _: level.dimension))
+    keys = ["warehouse_id", "dimension", "member"]
+    return (
+        stack(usage, [*_TABLE, "rows"], references)
+        .where("member IS NOT NULL")
+        .join(members.toDF(*keys), keys, "left_anti")
+        .select(*_TABLE, "problem", "rows")
+    )
+
+
+def _cell_problems(facts: DataFrame, spec: StarSpec) -> DataFrame:
+    """Count each row in its own cell, and as a part of its cell in the next coarser fact."""
+    coarser = dict(pairwise(spec.grains))
+    rolled_up = {
+        "next_table": _by_fact(spec, lambda level, g: level.fact(coarser[g]) if g in coarser else None),
+        "next_period": _by_fact(spec, lambda _, g: coarser.get(g, g).period("period")),
+    }
+    sides = [
+        {"table_name": "table_name", "period": "period", "is_own": True},
+        {"table_name": "next_table", "period": "next_period", "is_own": False},
     ]
-    return stack(warehouse.spark.range(0, 1, numPartitions=1), [], tables)
+    cell = ["warehouse_id", "area_id", "case_id"]
+    cells = _compared(stack(facts.withColumns(rolled_up), [*cell, "total"], sides), cell)
+    has_finer = _by_fact(spec, lambda _, grain: grain != spec.grains[0])
+    problems = {"repeated_key": F.col("own_rows") - 1, "grain_mismatch": has_finer & F.col("differs")}
+    return _listed(cells.withColumns(problems), *problems)
+
+
+def _level_mismatches(
+    facts: DataFrame, members: DataFrame, spec: StarSpec, sure_areas: int
+) -> DataFrame:
+    child = {level.parent: level for level in spec.levels}
+    below = _by_fact(spec, lambda level, g: child[level].fact(g) if level in child else None)
+    sides = [{"table_name": "table_name", "is_own": True}, {"table_name": "below", "is_own": False}]
+    cell = ["warehouse_id", "case_id"]
+    cells = _compared(stack(facts.withColumn("below", below), [*cell, "period", "total"], sides), cell)
+    null_codes = members.where(F.col("table_name") != CASE_DIMENSION).groupBy("warehouse_id").agg(
+        F.bool_or(F.isnull("member")).alias("has_null_codes")
+    )
+    is_one_sided = (F.least("own_rows", "other_rows") == 0) & (
+        F.greatest("own_rows", "other_rows") >= sure_areas
+    )
+    mismatch = F.when(F.col("has_null_codes"), is_one_sided).otherwise(F.col("differs"))
+    has_parent = _by_fact(spec, lambda level, _: level.parent in spec.levels)
+    judged = cells.where(has_parent).join(null_codes, "warehouse_id", "left")
+    return _listed(judged.withColumn("level_mismatch", mismatch), "level_mismatch")
+
+
+def _compared(sides: DataFrame, cell: list[str]) -> DataFrame:
+    """Count a table's own rows and the others in each cell, and tell if the two sides differ."""
+    is_own = F.col("is_own")
+    own, other = (F.sum(F.when(side, F.zeroifnull("total"))) for side in (is_own, ~is_own))
+    return (
+        sides.where("table_name IS NOT NULL")
+        .groupBy(*cell, "table_name", "period")
+        .agg(
+            F.count_if(is_own).alias("own_rows"),
+            F.count_if(~is_own).alias("other_rows"),
+            (~own.eqNullSafe(other)).alias("differs"),
+        )
+    )

@@ -55,15 +55,15 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _shared_folder_lock:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+        named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+        folder = named or in_use
         if folder is None:
             if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
             folder = tempfile.mkdtemp(prefix="starmart-")
         if in_use is None:
             context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def unique_name(label: str) -> str:

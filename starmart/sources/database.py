@@ -8,13 +8,13 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from starmart.errors import PublishError
 from starmart.functions.text import quoted
-from starmart.session import checkpoint, is_local, scratch_path, unique_name
+from starmart.session import checkpoint, is_local, shared_folder, unique_name
 from starmart.sources.base import Store, column_definitions
 
 SETTINGS_PREFIX = "spark.starmart.database."
@@ -24,6 +24,7 @@ SLICE_COLUMN = "_read_slice"
 
 _SLICES = 1024
 _WRITE_ATTEMPTS = 3
+_EMBEDDED_CONNECTIONS = 3
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 # Addresses by engine, with the switches that make it write and read rows in batches.
@@ -101,12 +102,11 @@ class DatabaseSchema(Store):
         inserts its rows twice. The check catches that, and the table is then written anew.
         """
         rows = _nested_as_json(rows)
-        expected = rows.count()
         with self._one_write_at_a_time:
             for _ in range(_WRITE_ATTEMPTS):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
                 self.create_table(table, rows.schema)
-                self._insert(table, rows)
+                expected = self._insert(table, rows)
                 arrived = self._aggregated_in_database(table).count()
                 if arrived == expected:
                     return
@@ -143,40 +143,45 @@ class DatabaseSchema(Store):
         """Run a SELECT in the database's own dialect and return its rows."""
         return self.spark.read.format("jdbc").options(**self._options, query=sql).load()
 
-    def _insert(self, table: str, rows: DataFrame) -> None:
-        rows.coalesce(self.connection.max_connections).writeTo(self.qualified(table)).append()
+    def _insert(self, table: str, rows: DataFrame) -> int:
+        """Send the rows and return their number. The shuffle lets all cores compute them."""
+        sent = Observation()
+        dealt = rows.repartition(self.connection.max_connections)
+        dealt.observe(sent, F.count("*").alias("rows")).writeTo(self.qualified(table)).append()
+        return sent.get["rows"]
 
     def _aggregated_in_database(self, table: str) -> DataFrame:
         return self.spark.read.option("pushDownAggregate", True).table(self.qualified(table))
 
 
-def scratch_database_schema(spark: SparkSession, label: str) -> DatabaseSchema:
-    """Create a fresh namespace in the database that ``spark.starmart.database.*`` describes.
+def configured_database_schema(spark: SparkSession, default_name: str) -> DatabaseSchema:
+    """Open the database and ``namespace`` that ``spark.starmart.database.*`` describes.
 
-    A local session without those settings gets an embedded database that only its own process
-    sees. Executors on a cluster could not reach that one, so there the settings are required.
+    A local session that names no database gets an embedded one that only its own process sees, and
+    a fresh one unless it names the namespace. Executors on a cluster could not reach that one.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name)
         for name in spark.conf.getAll
         if name.startswith(SETTINGS_PREFIX)
     }
+    namespace = settings.pop("namespace", None)
     if settings:
         connection = Connection.from_settings(settings)
     elif is_local(spark):
-        connection = _embedded_connection(spark)
+        connection = _embedded_connection(spark, "database" if namespace else unique_name("database"))
     else:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    schema = DatabaseSchema(spark, connection, unique_name(label))
+    schema = DatabaseSchema(spark, connection, namespace or default_name)
     schema.create()
     return schema
 
 
-def _embedded_connection(spark: SparkSession) -> Connection:
-    """Derby keeps its files on a local disk or in memory, and is fastest with a single writer."""
-    folder = urlparse(scratch_path(spark, "database"))
-    place = folder.path if folder.scheme in ("", "file") else f"memory:{unique_name('database')}"
-    return Connection(f"jdbc:derby:{place};create=true", max_connections=1)
+def _embedded_connection(spark: SparkSession, name: str) -> Connection:
+    """Derby keeps its files on a local disk or in memory."""
+    folder = urlparse(f"{shared_folder(spark)}/{name}")
+    place = folder.path if folder.scheme in ("", "file") else f"memory:{name}"
+    return Connection(f"jdbc:derby:{place};create=true", max_connections=_EMBEDDED_CONNECTIONS)
 
 
 def _nested_as_json(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR, LOAD_COLUMNS
 from starmart.errors import PublishError
+from starmart.plans.queries import lake_database_roundtrip
 from starmart.plans.warehouse import create_star_schema, full_refresh
 from starmart.session import unique_name
-from starmart.sources.database import Connection, DatabaseSchema, scratch_database_schema
+from starmart.sources.database import Connection, DatabaseSchema, configured_database_schema
 from starmart.sources.files import read_table
 from tests.compare import rows_of
 from tests.tables import envelope, frame, landed
@@ -66,8 +67,7 @@ def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, monkey
     insert, copies = database._insert, iter([2, 1, 2, 2, 2])
 
     def insert_with_retries(table, rows):
-        for _ in range(next(copies)):
-            insert(table, rows)
+        return [insert(table, rows) for _ in range(next(copies))][-1]
 
     monkeypatch.setattr(database, "_insert", insert_with_retries)
     database.replace("numbers", spark.range(10))
@@ -88,4 +88,13 @@ def test_a_connection_is_built_from_its_parts_and_hides_them():
 
 def test_the_session_can_name_the_database(spark, configure):
     configure({"spark.starmart.database.url": URL, "spark.starmart.database.max_connections": "2"})
-    assert scratch_database_schema(spark, "lake").connection == Connection(URL, {}, 2)
+    assert configured_database_schema(spark, "lake").connection == Connection(URL, {}, 2)
+
+
+def test_two_runs_in_a_named_namespace_leave_one_copy(spark, configure, odd_folder):
+    configure({"spark.starmart.database.namespace": "nightly"})
+    for _ in range(2):
+        result = lake_database_roundtrip(spark, odd_folder)
+    stored = configured_database_schema(spark, "unused").read("cases")
+    assert stored.count() == read_table(spark, odd_folder, "case_reports").count()
+    assert len(rows_of(result, F.spark_partition_id())) == 3

@@ -6,11 +6,14 @@ from datetime import date, datetime
 import pytest
 
 from starmart.cases import DISTRICT
+from starmart.errors import PublishError
+from starmart.maintenance import compaction
 from starmart.maintenance.backfill import refresh_months
 from starmart.maintenance.fact_merge import MergedFact
 from starmart.maintenance.file_ledger import ingest_new_files, ledger_table
 from starmart.maintenance.revisions import CurrentReports
 from starmart.quality.cleaning import write_clean_lake
+from starmart.sources.files import read_table
 from starmart.spec import MONTHLY
 from tests.compare import rows_of
 from tests.tables import envelope, frame, landed, report
@@ -92,20 +95,72 @@ def test_a_backfill_leaves_the_files_of_untouched_months_alone(spark, namespace)
     assert stored.select("total", "load_no").collect() == [(2, 2), (1, 1), (1, 2), (1, 2)]
 
 
-def test_a_growing_log_withdraws_inserts_and_restores(spark, namespace):
-    def revision(number, report_id, withdrawn):
-        fields = {"revision_id": number, "revised_at": datetime(2021, 1, 1), "withdrawn": withdrawn}
-        return report(cases=number * 10, report_id=report_id, **fields)
+def test_compaction_survives_a_stop_and_then_has_nothing_to_do(spark, namespace, stop_at, odd_folder):
+    reports = read_table(spark, odd_folder, "case_reports")
+    compaction.append_days(reports, namespace, "cases")
+    *closed, latest = sorted(compaction.month_files(namespace, "cases").collect())
+    stop_at("move_partition", "cases", occurrence=3)
+    with pytest.raises(RuntimeError, match="stopped"):
+        compaction.compact_months(namespace, "cases", rows_per_file=200)
+    assert rows_of(namespace.read("cases"), *reports.columns) == rows_of(reports)
+
+    assert len(compaction.compact_months(namespace, "cases", rows_per_file=200)) == len(closed) - 2
+    assert compaction.compact_months(namespace, "cases", rows_per_file=200) == []
+    *merged, still_open = sorted(compaction.month_files(namespace, "cases").collect())
+    assert all(month.largest <= 200 and month.files <= 1 + month.rows // 100 for month in merged)
+    assert still_open == latest
+    assert rows_of(namespace.read("cases"), *reports.columns) == rows_of(reports)
+
+
+def test_merged_files_that_differ_from_the_old_ones_are_not_used(spark, namespace, monkeypatch):
+    arrivals = [datetime(2021, 3, 1), datetime(2021, 3, 2), datetime(2021, 4, 1)]
+    compaction.append_days(frame(spark, [report(received_at=at) for at in arrivals]), namespace, "c")
+    files = sorted(namespace.read("c").inputFiles())
+    monkeypatch.setattr(compaction, "_checksums", lambda rows: rows.inputFiles())
+    with pytest.raises(PublishError, match="do not hold"):
+        compaction.compact_months(namespace, "c")
+    assert sorted(namespace.read("c").inputFiles()) == files
+
+
+def revision(number, report_id, withdrawn):
+    fields = {"revision_id": number, "revised_at": datetime(2021, 1, 1), "withdrawn": withdrawn}
+    return report(cases=number * 10, report_id=report_id, **fields)
+
 
-    def standing_after(entries, batch_id):
-        current.apply(frame(spark, entries, "report_revisions"), batch_id)
-        return sorted(rows_of(current.read(), "report_id", "revision_id", "suspect_diisolasi"))
+def standing(current):
+    return sorted(current.read().select("report_id", "revision_id", "suspect_diisolasi").collect())
+
+
+def test_a_growing_log_withdraws_inserts_and_restores(spark, namespace):
+    def standing_after(entries):
+        current.apply(frame(spark, entries, "report_revisions"))
+        return standing(current)
 
     current = CurrentReports(namespace)
     current.load(frame(spark, [report(report_id=1), report(report_id=2)]))
     log = [revision(1, 1, True), revision(2, 3, False), revision(3, 1, False)]
-    assert standing_after(log[:2], 1) == standing_after(log[:2], 1) == [(2, None, 1), (3, 2, 20)]
-    assert standing_after(log, 2) == [(1, 3, 30), (2, None, 1), (3, 2, 20)]
+    assert standing_after(log[:2]) == standing_after(log[:2]) == [(2, None, 1), (3, 2, 20)]
+    assert standing_after(log) == standing_after(log[:1]) == [(1, 3, 30), (2, None, 1), (3, 2, 20)]
+
+
+@pytest.mark.parametrize("stopped_write", [1, 2, 3, 4])
+def test_revising_can_be_rerun_after_any_stop(spark, namespace, stop_at, stopped_write):
+    reports = [report(report_id=number) for number in (1, 2, 3)]
+    log = frame(spark, [revision(1, 1, True), revision(2, 2, False)], "report_revisions")
+
+    def run(deliveries):
+        current = CurrentReports(namespace)
+        current.load(frame(spark, deliveries))
+        current.apply(log)
+        return standing(current)
+
+    stop_at("replace_partitions", "current_reports_versions_changes", stopped_write)
+    with pytest.raises(RuntimeError, match="stopped"):
+        for _ in range(2):
+            run(reports)
+    assert run(reports) == [(2, 2, 20), (3, None, 1)]
+    resent = [row | {"suspect_diisolasi": 7, "received_at": datetime(2022, 1, 1)} for row in reports]
+    assert run(resent) == [(2, 2, 20), (3, None, 7)]
 
 
 def test_the_cleaning_quarantine_keeps_original_values(spark, namespace):

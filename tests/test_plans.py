@@ -36,6 +36,8 @@ def plan_of(capsys):
         (analytics.death_lag_correlation, 2),
         (maintenance.fact_vintages, 2),
         (maintenance.dim_district_history, 3),
+        (maintenance.fact_by_district_version, 3),
+        (quality.repeated_report_impact, 4),
         (quality.lake_column_profile, 2),
         (quality.reporting_delays, 3),
     ],
@@ -47,7 +49,9 @@ def test_one_scan_few_shuffles_and_no_python(spark, odd_folder, plan_of, query,
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop|note#", plan)
 
 
-@pytest.mark.parametrize("query", [analytics.top_districts, quality.audit_sample])
+@pytest.mark.parametrize(
+    "query", [analytics.top_districts, analytics.all_grain_rollup, quality.audit_sample]
+)
 def test_two_branches_share_one_scan(spark, odd_folder, plan_of, query):
     result = query(spark, odd_folder)
     result.collect()
@@ -76,7 +80,9 @@ def test_a_bucketed_table_is_never_shuffled(spark, namespace, many_partitions, p
     for batch_id in range(2):
         table.upsert(rows, batch_id)
     assert "Exchange" not in plan_of(table.read())
-    assert plan_of(table.before(2, only=spark.range(10).repartition(3))).count("Exchange hash") == 1
+    joined = table.before(2).join(spark.range(10).repartition(3), "id")
+    assert plan_of(joined).count("Exchange hash") == 1
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(table.before(2).where("id = 3"))
 
 
 def test_a_hot_group_is_split_when_it_meets_its_totals(spark, configure, plan_of):

@@ -7,20 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from starmart.errors import InputError
+from starmart.errors import InputError, PublishError
 from starmart.plans.contents import stacked_star
 from starmart.plans.export import export_sorted
+from starmart.plans.feeds import load_document_feed, load_table_feed
+from starmart.plans.releases import ReleasedWarehouse
 from starmart.plans.warehouse import create_star_schema, full_refresh, load_star, load_warehouse
+from starmart.quality.queries import warehouse_audit
 from starmart.quality.warehouse import audit_star
 from starmart.session import unique_name
 from starmart.sources.catalog import Namespace, scratch_namespace
 from starmart.sources.files import read_table
 from tests.compare import rows_of
-from tests.tables import envelope, frame, report
+from tests.tables import envelope, frame, landed, report
 
 
 def failed_checks(warehouse):
-    return rows_of(audit_star(warehouse).where("violations > 0"))
+    return rows_of(audit_star(warehouse))
 
 
 def test_a_refresh_creates_everything_and_sets_undated_rows_aside(spark, tmp_path):
@@ -52,9 +55,8 @@ def test_a_stopped_load_fails_the_audit_and_a_rerun_repairs_it(spark, namespace,
     stop_at("replace", "fact_district_yearly")
     with pytest.raises(RuntimeError, match="stopped"):
         load_star(lake, namespace)
-    assert failed_checks(namespace) == Counter(
-        ("fact_district_yearly", *found) for found in [("unknown_area", 11), ("grain_mismatch", 22)]
-    )
+    found = [("unknown_area", 11), ("grain_mismatch", 22), ("level_mismatch", 22)]
+    assert failed_checks(namespace) == Counter(("fact_district_yearly", *each) for each in found)
 
     load_star(lake, namespace)
     fresh = scratch_namespace(spark)
@@ -73,6 +75,90 @@ def test_the_audit_finds_lost_rows_and_lost_cases(spark, namespace):
     assert ("fact_district_daily", "unknown_case", 2) in failed
 
 
+def test_the_audit_query_names_each_planted_fault(spark, namespace, tmp_path):
+    load_star(frame(spark, [report("2021-03-01", cases=5)]), namespace)
+    dump = stacked_star(namespace)
+
+    def changed(row, table, values):
+        return row | values if row["table_name"].startswith(table) else row
+
+    def ninth(row, values):
+        return changed(row, "fact_province_yearly", values) if row["id"] == 9 else row
+
+    # Each warehouse is the sound one with a fault that is made up for the test.
+    faults = [
+        lambda row: [row],
+        lambda row: [changed(row, "fact_province_daily", {"period": "2020-03-01"})],
+        lambda row: [ninth(row, {"id": 1})],
+        lambda row: [changed(row, "fact_district", {"total": row["total"] and 4})],
+        lambda row: [row] * (row["table_name"] != "dim_district"),
+        lambda row: [ninth(row, {"id": None})],
+        lambda row: [row] * (1 + (row["table_name"] == "fact_district_daily" and row["id"] == 1)),
+    ]
+    rows = [
+        made | {"warehouse_id": number}
+        for row in dump.collect()
+        for number, fault in enumerate(faults)
+        for made in fault(row.asDict())
+    ]
+    table = spark.createDataFrame(rows, dump.schema.toNullable().add("warehouse_id", "long"))
+    table.write.parquet(str(tmp_path / "warehouse_rows.parquet"))
+    assert sorted(warehouse_audit(spark, str(tmp_path)).collect()) == [
+        (1, "fact_district_daily", "level_mismatch", 22),
+        (1, "fact_province_monthly", "grain_mismatch", 22),
+        (2, "fact_province_yearly", "id_gap", 1),
+        (2, "fact_province_yearly", "repeated_id", 1),
+        *((3, f"fact_district_{g}", "level_mismatch", 1) for g in ("daily", "monthly", "yearly")),
+        (4, "dim_district", "empty_table", 1),
+        *((4, f"fact_district_{g}", "unknown_area", 11) for g in ("daily", "monthly", "yearly")),
+        (5, "fact_province_yearly", "id_gap", 1),
+        (5, "fact_province_yearly", "null_value", 1),
+        (6, "fact_district_daily", "repeated_id", 1),
+        (6, "fact_district_daily", "repeated_key", 1),
+    ]
+
+
+def test_null_codes_alone_fail_no_audit(spark, namespace, odd_folder):
+    load_star(read_table(spark, odd_folder, "case_reports").where("tanggal IS NOT NULL"), namespace)
+    assert not failed_checks(namespace)
+
+
+def test_readers_see_whole_releases_only(spark, namespace, stop_at):
+    first, second = (frame(spark, [report(district=code)]) for code in "ab")
+    releases = ReleasedWarehouse(namespace)
+    assert stacked_star(namespace).isEmpty()
+    releases.load(first, 1)
+    published = rows_of(stacked_star(namespace))
+    stop_at("replace_partition", "fact_district_yearly_releases")
+    with pytest.raises(RuntimeError, match="stopped"):
+        releases.load(first, 2)
+    with pytest.raises(PublishError, match="lacks"):
+        releases.publish(2)
+    assert rows_of(stacked_star(namespace)) == published
+
+    for lake in (second, first):
+        ReleasedWarehouse(namespace).load(lake, 2)
+        assert set(rows_of(stacked_star(namespace), "district_id")) == {(None,), ("b",)}
+    releases.publish(1)
+    assert releases.current_release() == 1 and rows_of(stacked_star(namespace)) == published
+
+
+def test_loading_a_feed_again_replaces_only_its_own_rows(spark, namespace):
+    numeric = [{"kode_kab": 7, "suspect_diisolasi": count} for count in (2.0, 1.5)]
+    files = frame(spark, landed([envelope({"kode_kab": 8}), "<html>"]), "report_files")
+    load_table_feed(frame(spark, [report()]), namespace, "cases", "emptied")
+    load_document_feed(files, namespace, "cases", "files")
+    for _ in range(2):
+        load_table_feed(frame(spark, numeric, "numeric_reports"), namespace, "cases", "numeric")
+    load_table_feed(frame(spark, []), namespace, "cases", "emptied")
+    assert rows_of(namespace.read("cases"), "feed", "kode_kab") == Counter(
+        [("files", "8"), ("numeric", "7")]
+    )
+    assert rows_of(namespace.read("cases_rejected"), "feed", "reason") == Counter(
+        [("files", "malformed"), ("numeric", "bad_count:suspect_diisolasi")]
+    )
+
+
 def test_a_write_that_fails_halfway_can_be_repeated(spark, namespace):
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stopped')) AS id")
     with pytest.raises(SparkRuntimeException):

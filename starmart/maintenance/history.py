@@ -44,9 +44,8 @@ def district_versions(reports: DataFrame) -> DataFrame:
     """
     changes = _versioned_days(reports, []).where("is_change")
     valid_to = F.lead(DAY).over(Window.partitionBy("district_id").orderBy(DAY))
-    return changes.select(
-        "district_id", "version", "state.*", F.col(DAY).alias("valid_from"), valid_to.alias("valid_to")
-    )
+    validity = [F.col(DAY).alias("valid_from"), valid_to.alias("valid_to")]
+    return changes.select("district_id", "version", "state.*", *validity)
 
 
 def totals_by_version(reports: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def late_month_backfill(
 
 
 def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the lake in daily files and merge those of closed months; return each month's totals."""
+    """Store the lake in daily files and merge those of closed months; measure each month."""
     lake, month = scratch_namespace(spark, "lake"), F.col(compaction.MONTH)
     compaction.append_days(read_table(spark, folder, "case_reports"), lake, "cases")
     before = checkpoint(compaction.month_files(lake, "cases"))

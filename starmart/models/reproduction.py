@@ -126,6 +126,7 @@ def _posterior(days: DataFrame, interval: list[float]) -> DataFrame:
     # In an area's first days only a share of the pressure is known, and so only that share counts.
     known_share = F.get(F.lit([0.0, *accumulate(interval)]), F.size("earlier"))
     counted = F.col("adjusted_cases") * F.col("visibility") * known_share
+    square = ratio(F.col("counted") ** 2, F.col("expected"))
     weekly = (
         days.withColumn("earlier", earlier)
         .withColumns({"counted": counted, "expected": pressure * F.col("visibility")})
@@ -133,7 +134,7 @@ def _posterior(days: DataFrame, interval: list[float]) -> DataFrame:
             {
                 "week_cases": F.sum("counted").over(last_week),
                 "week_expected": F.sum("expected").over(last_week),
-                "week_squares": F.sum(ratio(F.col("counted") ** 2, F.col("expected"))).over(last_week),
+                "week_squares": F.sum(square).over(last_week),
                 "week_days": F.count_if(F.col("expected") > 0).over(last_week),
             }
         )
@@ -141,7 +142,10 @@ def _posterior(days: DataFrame, interval: list[float]) -> DataFrame:
     cases, expected = F.col("week_cases"), F.col("week_expected")
     pearson = ratio(F.col("week_squares") * expected, cases) - cases
     dispersion = F.greatest(ratio(pearson, F.col("week_days") - 1), F.lit(1.0))
-    gamma = {"shape": cases / dispersion + _PRIOR_SHAPE, "rate": expected / dispersion + _PRIOR_RATE}
+    gamma = {
+        "shape": cases / dispersion + _PRIOR_SHAPE,
+        "rate": expected / dispersion + _PRIOR_RATE,
+    }
     return weekly.withColumns(gamma).select(
         *AREA,
         DAY,

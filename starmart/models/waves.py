@@ -29,13 +29,13 @@ def find_waves(
     first_turn = (F.col("wave_no") - 1) * 2
     lead_in = F.filter(points, lambda p: (p[DAY] < peak[DAY]) & (p.high * min_ratio < peak.low))
     first_trough = F.array_min(F.transform(lead_in, lambda p: F.struct(p.high, p.alias("point"))))
-    trough_before = F.when(first_turn == 0, first_trough.point).otherwise(F.get("turns", first_turn))
+    trough = F.when(first_turn == 0, first_trough.point).otherwise(F.get("turns", first_turn))
     waves = (
         curves.withColumn("turns", _turning_points(points, min_ratio))
         .withColumn("wave_no", F.explode_outer(_numbers_up_to(F.floor(F.size("turns") / 2))))
         .where(F.isnotnull("wave_no"))
         .withColumn("peak", F.get("turns", first_turn + 1))
-        .withColumn("trough_before", trough_before)
+        .withColumn("trough_before", trough)
         .withColumn("trough_after", F.get("turns", first_turn + 2))
         .where(F.isnotnull("trough_before") | F.isnotnull("trough_after"))
     )

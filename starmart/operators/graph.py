@@ -6,6 +6,7 @@ Spark joins the results across blocks, and only a row count leaves the executors
 simply span several blocks. The task functions are closures, which travel with the job.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ EDGES_PER_BLOCK = 200_000
 _LABEL = ["layer", "node", "hops", "source"]
 _NO_BLOCK = -1
 _KEY_BYTES = 64
+_PASSES_PER_MERGE = 12
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def nearest_sources(
     keys, order = ["layer", "node"], ["hops", "source"]
     improved = sources.selectExpr(*keys, "0 AS hops", "node AS source", f"{_NO_BLOCK}L AS found_in")
     known, no_block = improved.select(*_LABEL), F.lit(_NO_BLOCK).alias("found_in")
-    while True:
+    for passes in itertools.count(1):
         onward = improved.join(exits, "node").where("block != found_in").select(*_LABEL, "block")
         seeds = checkpoint(onward)
         if seeds.isEmpty():
@@ -107,6 +109,8 @@ def nearest_sources(
         best = keep_first(rivals.union(offers), keys, [*order, "found_in"])
         improved = written(best.where(F.col("found_in") != _NO_BLOCK))
         known = known.union(improved.select(*_LABEL))
+        if passes % _PASSES_PER_MERGE == 0:
+            known = written(keep_first(known, keys, order))
 
 
 def _connected_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:

@@ -61,7 +61,8 @@ def split_bad_counts(lake: DataFrame, spec: StarSpec = CASE_STAR) -> tuple[DataF
     rows = lowercase_columns(lake)
     untyped = _untyped_measures(rows, spec)
     bad = bad_counts(untyped)
-    return _with_counts(rows.where(bad == ""), untyped), rows.where(bad != "").withColumn(FAULTS, bad)
+    refused = rows.where(bad != "").withColumn(FAULTS, bad)
+    return _with_counts(rows.where(bad == ""), untyped), refused
 
 
 def _untyped_measures(rows: DataFrame, spec: StarSpec) -> dict[str, str]:

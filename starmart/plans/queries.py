@@ -69,7 +69,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Load one warehouse from three feeds; return the monthly district fact with each one's part."""
+    """Load one warehouse from three feeds; return the monthly district fact, feed by feed."""
     lake, star = scratch_namespace(spark, "lake"), scratch_namespace(spark, "star")
     sources = {
         "reports": (feeds.load_table_feed, "case_reports"),
@@ -86,9 +86,10 @@ def consolidate_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_release(
     spark: SparkSession, folder: str, cutoff: date = date(2022, 2, 1)
 ) -> DataFrame:
-    """What readers see as a release is published, the next stops and resumes, and is rolled back."""
+    """What readers see as releases are published, stopped, resumed and rolled back."""
     lake, star = scratch_namespace(spark, "lake"), scratch_namespace(spark, "star")
-    reports = warehouse.set_aside_unloadable(read_table(spark, folder, "case_reports"), lake, "cases")
+    delivered = read_table(spark, folder, "case_reports")
+    reports = warehouse.set_aside_unloadable(delivered, lake, "cases")
     releases = ReleasedWarehouse(star)
 
     def seen(moment: str) -> DataFrame:

@@ -59,8 +59,8 @@ class ReleasedWarehouse:
             raise PublishError(f"Release {release_no} is complete and cannot be changed")
         spark = self.namespace.spark
 
-        def store(table: str) -> None:
-            self.namespace.replace_partition(f"{table}_releases", tables[table], RELEASE, release_no)
+        def store(name: str) -> None:
+            self.namespace.replace_partition(f"{name}_releases", tables[name], RELEASE, release_no)
 
         run_together(spark, store, tables)
         names = spark.tvf.explode(F.lit(list(tables))).toDF("table_name")

@@ -44,7 +44,8 @@ def cases_at_every_level(reports: DataFrame, *keys: Column) -> DataFrame:
     The lake is summed before it fans out, so a province has a row for each of its districts.
     """
     codes = [level.code for level in CASE_STAR.levels]
-    sums = _with_day(reports).groupBy(*codes, DAY, *keys).agg(new_cases(), F.count("*").alias("rows"))
+    groups = _with_day(reports).groupBy(*codes, DAY, *keys)
+    sums = groups.agg(new_cases(), F.count("*").alias("rows"))
     areas = [dict(zip(AREA, (literal(level.name), level.code))) for level in CASE_STAR.levels]
     return without_nulls(stack(sums, ["*"], areas), "area_id").drop(*codes)
 

@@ -43,8 +43,8 @@ def json_envelope_scan(spark: SparkSession, folder: str) -> DataFrame:
     no_field = F.array(F.lit(None).cast("struct<key string, value string>"))
     is_broken = F.col("verdict").isin(MALFORMED, NO_CONTENT)
     entries = F.when(is_broken, no_field).otherwise(record_entries(F.col("record")))
-    fields = records.select(*file, MARK, "record_no", F.inline(entries).alias("field_name", "value"))
-    return fields.withColumn("value", written_text(F.col("value"))).drop(MARK)
+    fields = records.select("*", F.inline(entries).alias("field_name", "value"))
+    return fields.withColumn("value", written_text(F.col("value"))).drop(MARK, "record")
 
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,4 +188,8 @@ def _earlier_and_present(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def _fill(star: Namespace, tables: Mapping[str, DataFrame]) -> None:
     """Insert into tables that must exist, and that keep the columns they were created with."""
-    run_together(star.spark, lambda name: tables[name].write.insertInto(star.qualified(name)), tables)
+
+    def insert(name: str) -> None:
+        tables[name].write.insertInto(star.qualified(name))
+
+    run_together(star.spark, insert, tables)

@@ -44,10 +44,10 @@ def _with_registration(reports: DataFrame, register: DataFrame) -> DataFrame:
     for name, spelling in {"registered": F.col(_CODE), "trimmed": F.trim(_CODE)}.items():
         listed = register.select(F.col(_CODE).alias(name))
         codes = codes.join(listed, spelling == F.col(name), "left")
-    found = look_up(
-        reports, checkpoint(codes), [_CODE], "left", size="count", spread_by="report_id", group_bytes=80
-    )
-    return found.drop("count")
+    codes, code_bytes = checkpoint(codes), 3 * F.octet_length(_CODE) + 40
+    return look_up(
+        reports, codes, [_CODE], "left", size="count", spread_by="report_id", group_bytes=code_bytes
+    ).drop("count")
 
 
 def _with_nearest_donor(rows: DataFrame) -> DataFrame:

@@ -118,15 +118,17 @@ def _id_problems(rows: DataFrame) -> DataFrame:
     )
     distinct = F.sum(F.bit_count("bits"))
     counts = words.groupBy(*_TABLE).agg(
-        (F.max("last_id") - distinct).alias("id_gap"), (F.sum("rows") - distinct).alias("repeated_id")
+        (F.max("last_id") - distinct).alias("id_gap"),
+        (F.sum("rows") - distinct).alias("repeated_id"),
     )
     return _listed(counts, "id_gap", "repeated_id")
 
 
 def _unknown_members(usage: DataFrame, members: DataFrame, spec: StarSpec) -> DataFrame:
+    cases = literal(CASE_DIMENSION)
     references = [
         {"problem": "'unknown_area'", "dimension": "dimension", "member": "area_id"},
-        {"problem": "'unknown_case'", "dimension": literal(CASE_DIMENSION), "member": "string(case_id)"},
+        {"problem": "'unknown_case'", "dimension": cases, "member": "string(case_id)"},
     ]
     usage = usage.withColumn("dimension", _by_fact(spec, lambda level, _: level.dimension))
     keys = ["warehouse_id", "dimension", "member"]
@@ -142,7 +144,7 @@ def _cell_problems(facts: DataFrame, spec: StarSpec) -> DataFrame:
     """Count each row in its own cell, and as a part of its cell in the next coarser fact."""
     coarser = dict(pairwise(spec.grains))
     rolled_up = {
-        "next_table": _by_fact(spec, lambda level, g: level.fact(coarser[g]) if g in coarser else None),
+        "next_table": _by_fact(spec, lambda level, g: coarser.get(g) and level.fact(coarser[g])),
         "next_period": _by_fact(spec, lambda _, g: coarser.get(g, g).period("period")),
     }
     sides = [
@@ -152,7 +154,10 @@ def _cell_problems(facts: DataFrame, spec: StarSpec) -> DataFrame:
     cell = ["warehouse_id", "area_id", "case_id"]
     cells = _compared(stack(facts.withColumns(rolled_up), [*cell, "total"], sides), cell)
     has_finer = _by_fact(spec, lambda _, grain: grain != spec.grains[0])
-    problems = {"repeated_key": F.col("own_rows") - 1, "grain_mismatch": has_finer & F.col("differs")}
+    problems = {
+        "repeated_key": F.col("own_rows") - 1,
+        "grain_mismatch": has_finer & F.col("differs"),
+    }
     return _listed(cells.withColumns(problems), *problems)
 
 
@@ -163,9 +168,12 @@ def _level_mismatches(
     below = _by_fact(spec, lambda level, g: child[level].fact(g) if level in child else None)
     sides = [{"table_name": "table_name", "is_own": True}, {"table_name": "below", "is_own": False}]
     cell = ["warehouse_id", "case_id"]
-    cells = _compared(stack(facts.withColumn("below", below), [*cell, "period", "total"], sides), cell)
-    null_codes = members.where(F.col("table_name") != CASE_DIMENSION).groupBy("warehouse_id").agg(
-        F.bool_or(F.isnull("member")).alias("has_null_codes")
+    both_levels = stack(facts.withColumn("below", below), [*cell, "period", "total"], sides)
+    cells = _compared(both_levels, cell)
+    null_codes = (
+        members.where(F.col("table_name") != CASE_DIMENSION)
+        .groupBy("warehouse_id")
+        .agg(F.bool_or(F.isnull("member")).alias("has_null_codes"))
     )
     is_one_sided = (F.least("own_rows", "other_rows") == 0) & (
         F.greatest("own_rows", "other_rows") >= sure_areas

@@ -180,7 +180,8 @@ class KeyedTable:
         return f"{self.namespace.qualified(self._changes)} WHERE {condition}"
 
     def _current_rows_sql(self) -> str:
-        changes, first = self.namespace.qualified(self._changes), min(self.live_batches(), default=0)
+        changes = self.namespace.qualified(self._changes)
+        first = min(self.live_batches(), default=0)
         return self._standing_rows_sql(f"{changes} WHERE {BATCH} >= {first}")
 
     def _standing_rows_sql(self, changes: str) -> str:

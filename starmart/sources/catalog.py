@@ -61,7 +61,8 @@ class Namespace(Store):
         # files without a table, and the next run would refuse their folder.
         name, kind = self.qualified(table), self.kind_of(table)
         # Overwriting a partitioned table would keep the partitions that get no row.
-        if kind == "VIEW" or kind and (partition_by or self.spark.table(name).dtypes != rows.dtypes):
+        is_reusable = kind == "TABLE" and not partition_by
+        if kind and not (is_reusable and self.spark.table(name).dtypes == rows.dtypes):
             self.spark.sql(f"DROP {kind} {name}")
         self.create_table(table, rows.schema, partition_by)
         self._overwrite(table, rows)
@@ -106,8 +107,8 @@ class Namespace(Store):
 
     def table_location(self, table: str) -> str:
         """Return the folder of a table."""
-        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0]
-        return unquote(json.loads(facts)["location"])
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()
+        return unquote(json.loads(facts[0])["location"])
 
     def move_partition(self, table: str, column: str, value: str, folder: str) -> None:
         """Have a partition read from another folder from now on. No file is touched."""

@@ -169,7 +169,7 @@ def configured_database_schema(spark: SparkSession, default_name: str) -> Databa
     if settings:
         connection = Connection.from_settings(settings)
     elif is_local(spark):
-        connection = _embedded_connection(spark, "database" if namespace else unique_name("database"))
+        connection = _embedded_connection(spark, "derby" if namespace else unique_name("derby"))
     else:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     schema = DatabaseSchema(spark, connection, namespace or default_name)

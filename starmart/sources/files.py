@@ -17,6 +17,7 @@ UNREAD = "unread_because"
 
 # The names that Spark leaves out when it lists a folder.
 _UNLISTED = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_SMALLEST_SPLIT = 4 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -46,13 +47,25 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Count the files at a path and their bytes, without reading them."""
+    return _binary_files(spark, path).agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+
+
+def read_spread_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a table whose rows are much work. One too small to split is dealt to all cores."""
+    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    _, size = files_and_bytes(spark, table_path(folder, table))
+    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT else rows
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a landing folder, one document per file, as (file_id, file_name, fetched_at, body).
 
     A file that is not UTF-8 gets a null body. So do those of ``unread_documents``, which have
     their reason in a further column.
     """
-    files = _landed_files(spark, folder)
+    files = _binary_files(spark, folder)
     return _as_documents(files).unionByName(_unread(files, folder), allowMissingColumns=True)
 
 
@@ -73,7 +86,7 @@ def unread_documents(spark: SparkSession, folder: str) -> DataFrame:
     The reason is ``empty_file``, or ``hidden_name`` where the name of a file or of a folder above
     it starts with a dot or an underscore, as those of unfinished uploads do.
     """
-    return _unread(_landed_files(spark, folder), folder)
+    return _unread(_binary_files(spark, folder), folder)
 
 
 def document_columns(documents: DataFrame) -> DataFrame:
@@ -81,7 +94,7 @@ def document_columns(documents: DataFrame) -> DataFrame:
     return documents.select(*FILE_COLUMNS, "body", *({UNREAD} & set(documents.columns)))
 
 
-def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
 
 
@@ -102,14 +115,13 @@ def _unread(files: DataFrame, folder: str) -> DataFrame:
         for status in _passed_over(files, folder)
     }
     rows = [(path, *facts) for path, facts in found.items()]
-    described = spark.createDataFrame(rows, "path string, millis bigint, length bigint").withColumns(
-        {
-            "modificationTime": F.timestamp_millis("millis"),
-            "content": F.lit(None),
-            UNREAD: F.when(F.col("length") == 0, "empty_file").otherwise("hidden_name"),
-        }
-    )
-    return _as_documents(described.coalesce(1), UNREAD)
+    listed = spark.createDataFrame(rows, "path string, millis bigint, length bigint").coalesce(1)
+    described = {
+        "modificationTime": F.timestamp_millis("millis"),
+        "content": F.lit(None),
+        UNREAD: F.when(F.col("length") == 0, "empty_file").otherwise("hidden_name"),
+    }
+    return _as_documents(listed.withColumns(described), UNREAD)
 
 
 def _passed_over(files: DataFrame, folder: str) -> Iterator[JavaObject]:

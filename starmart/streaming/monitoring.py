@@ -14,7 +14,7 @@ from starmart.operators.reshape import stack
 from starmart.plans.reports import DAY, dated, populated_districts
 from starmart.session import checkpoint
 from starmart.sources.base import in_few_files
-from starmart.sources.batches import AppendTable, KeyedTable
+from starmart.sources.batches import BATCH, AppendTable, KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.streaming.job import StreamJob
 
@@ -129,7 +129,7 @@ def silence_job(
         new = _joined_spells(slots.union(old.select(slots.columns)), limit)
         falls_silent = F.coalesce("resumed_at", now) > last_heard + limit
         spells.sync(old, new.withColumn("falls_silent", falls_silent), batch_id)
-        clock.append(batch.sparkSession.range(0, 1, 1, 1).select(now.alias("received_at")), batch_id)
+        clock.append(batch.sparkSession.range(1).select(now.alias("received_at")), batch_id)
 
     return StreamJob(arrivals, store_batch, lambda: _silences(spells.read()))
 

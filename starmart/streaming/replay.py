@@ -4,9 +4,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.session import scratch_path
+from starmart.sources.files import files_and_bytes
 
 # A small table is still replayed in about so many batches, of a few files each.
 _BATCHES = 3
@@ -20,19 +20,14 @@ def replay(
     A file stream cannot split a file. A table with enough files for even batches is streamed where
     it lies; any other is first copied into smaller files in the shared folder.
     """
-    rows, (files, size) = spark.read.parquet(path), _files_and_bytes(spark, path)
+    rows, (files, size) = spark.read.parquet(path), files_and_bytes(spark, path)
     if files < _BATCHES**2:
         rows, path = rows.select(*columns), scratch_path(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _BATCHES**2)).parquet(path)
-        files, size = _files_and_bytes(spark, path)
+        files, size = files_and_bytes(spark, path)
     reader = spark.readStream.schema(rows.schema)
     if size > batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     else:
         reader = reader.option("maxFilesPerTrigger", math.ceil(files / _BATCHES))
     return reader.parquet(path).select(*columns)
-
-
-def _files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.agg(F.count("*"), F.sum("length")).first()

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starmart.operators import graph
 from starmart.operators.graph import chain_ends, connected_components, nearest_sources, undirected
 from tests.compare import rows_of
 
@@ -86,6 +87,22 @@ def test_search_has_no_limit_on_hops_or_passes(spark):
     assert rows_of(found, "node", "hops") == Counter((node, node) for node in range(3001))
 
 
+def test_blocks_follow_the_graph_and_not_the_order_of_its_nodes(spark, monkeypatch):
+    passes, search = [], graph._search_within_blocks
+
+    def counting(*arguments):
+        passes.append(1)
+        return search(*arguments)
+
+    monkeypatch.setattr(graph, "_search_within_blocks", counting)
+    path = random.Random(5).sample(range(200), 200)
+    road = undirected(as_frame(spark, list(zip(path, path[1:]))))
+    start = spark.createDataFrame([("a", path[0])], "layer string, node bigint")
+    found = nearest_sources(road, start, edges_per_block=100)
+    assert rows_of(found, "hops", "node") == Counter(enumerate(path))
+    assert len(passes) < 20
+
+
 def test_chains_of_any_length_end_and_loops_do_not(spark):
     chain = [(node, node + 1) for node in range(300)]
     loops = [(400, 400), (401, 402), (402, 401), (403, 404), (404, 405), (405, 403), (406, 403)]

@@ -181,7 +181,8 @@ def laid_out(value, rng=None):
 
 def test_values_do_not_depend_on_layout_or_escapes(spark, namespace):
     rng = random.Random(11)
-    numbers = ["32010000.0", "12345678.50", "1e400", "1.25", "-0", "-0.0", "7.0", "1E+2", "9" * 1200]
+    numbers = ["32010000.0", "12345678.50", "1e400", "1.25", "-0", "-0.0", "7.0", "1E+2"]
+    numbers.append("9" * 1200)
     leaves = [*map(Number, numbers), None, True, "1.25", 'a": 1.50, "\\', "é$1", ""]
 
     def value(depth):

@@ -95,7 +95,7 @@ def test_a_backfill_leaves_the_files_of_untouched_months_alone(spark, namespace)
     assert stored.select("total", "load_no").collect() == [(2, 2), (1, 1), (1, 2), (1, 2)]
 
 
-def test_compaction_survives_a_stop_and_then_has_nothing_to_do(spark, namespace, stop_at, odd_folder):
+def test_compaction_survives_a_stop_and_is_done_once(spark, namespace, stop_at, odd_folder):
     reports = read_table(spark, odd_folder, "case_reports")
     compaction.append_days(reports, namespace, "cases")
     *closed, latest = sorted(compaction.month_files(namespace, "cases").collect())
@@ -114,7 +114,8 @@ def test_compaction_survives_a_stop_and_then_has_nothing_to_do(spark, namespace,
 
 def test_merged_files_that_differ_from_the_old_ones_are_not_used(spark, namespace, monkeypatch):
     arrivals = [datetime(2021, 3, 1), datetime(2021, 3, 2), datetime(2021, 4, 1)]
-    compaction.append_days(frame(spark, [report(received_at=at) for at in arrivals]), namespace, "c")
+    reports = frame(spark, [report(received_at=moment) for moment in arrivals])
+    compaction.append_days(reports, namespace, "c")
     files = sorted(namespace.read("c").inputFiles())
     monkeypatch.setattr(compaction, "_checksums", lambda rows: rows.inputFiles())
     with pytest.raises(PublishError, match="do not hold"):
@@ -159,7 +160,7 @@ def test_revising_can_be_rerun_after_any_stop(spark, namespace, stop_at, stopped
         for _ in range(2):
             run(reports)
     assert run(reports) == [(2, 2, 20), (3, None, 1)]
-    resent = [row | {"suspect_diisolasi": 7, "received_at": datetime(2022, 1, 1)} for row in reports]
+    resent = [report(cases=7, report_id=n, received_at=datetime(2022, 1, 1)) for n in (1, 2, 3)]
     assert run(resent) == [(2, 2, 20), (3, None, 7)]
 
 

@@ -11,9 +11,10 @@ from starmart.errors import InputError
 from starmart.operators import columns
 from starmart.operators.aggregate import commonest, grouped_sum
 from starmart.operators.calendar import fill_days
-from starmart.operators.joins import join_group_values
+from starmart.operators.joins import join_group_values, look_up
 from starmart.operators.numbering import number_rows, sort_into_ranges
 from starmart.operators.reshape import by_case
+from starmart.session import checkpoint
 from tests.compare import rows_of
 
 
@@ -84,3 +85,11 @@ def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark, many_partitions)
     numbered = number_rows(rows, ["key"], "n")
     assert [row.n for row in numbered.collect()] == list(range(1, 8001))
     assert max(rows_of(numbered, F.spark_partition_id()).values()) < 1500
+
+
+def test_a_lookup_deals_a_hot_key_over_many_tasks(spark, many_partitions):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, nullif(id div 10, 5)) AS key")
+    groups = checkpoint(rows.groupBy("key").count().where("key % 2 != 0"))
+    found = look_up(rows, groups, ["key"], "left", size="count", spread_by="id")
+    assert rows_of(found) == rows_of(rows.join(groups, "key", "left"))
+    assert max(rows_of(found, F.spark_partition_id()).values()) < 2500

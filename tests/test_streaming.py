@@ -201,11 +201,11 @@ def test_json_files_are_picked_up_as_they_land(spark, namespace, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("files", "batch_bytes", "expected"), [(1, 10**9, 3), (4, 10**9, 3), (10, 10**9, 3), (10, 700, 10)]
+    ("files", "limit", "expected"), [(1, 10**9, 3), (4, 10**9, 3), (10, 10**9, 3), (10, 700, 10)]
 )
-def test_replay_gives_every_row_once_in_bounded_batches(spark, tmp_path, files, batch_bytes, expected):
+def test_replay_gives_every_row_once_in_bounded_batches(spark, tmp_path, files, limit, expected):
     spark.range(0, 100, numPartitions=files).write.parquet(str(tmp_path / "numbers"))
-    batches, stream = [], replay(spark, str(tmp_path / "numbers"), batch_bytes=batch_bytes)
+    batches, stream = [], replay(spark, str(tmp_path / "numbers"), batch_bytes=limit)
     writer = stream.writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
     writer.start(checkpointLocation=str(tmp_path / "p")).awaitTermination()

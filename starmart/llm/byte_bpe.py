@@ -36,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class ByteBpe:
-    """A vocabulary that encodes texts and decodes ids. Only its maker needs to see the rank file."""
+    """A vocabulary that encodes texts and decodes ids. Only its maker reads the rank file."""
 
     def __init__(self, rank_file: str | Path, part_chars: int = 1 << 15) -> None:
         entries = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)

@@ -1,22 +1,13 @@
 """Exact deduplication: a 128-bit hash finds the groups, and their bytes confirm them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import or_empty
+from starmart.llm.expressions import Digest, hash_128, or_empty
 from starmart.llm.rows import restore, set_aside
 from starmart.operators.joins import look_up
 from starmart.session import checkpoint
 
-Digest = Callable[[Column], Column]
-
-
-def hash_128(content: Column) -> Column:
-    """Return the first 128 bits of a text's SHA-256."""
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
-
 
 def collapse_whitespace(text: Column | str) -> Column:
     """Replace each run of ASCII white space by one space. Null counts as empty."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+Digest = Callable[[Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``.
@@ -22,6 +24,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def hash_128(content: Column) -> Column:
+    """Return the first 128 bits of a text's SHA-256."""
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+
+
 def matches_of(text: Column, pattern: str, group: int = 0) -> Column:
     """Return the leftmost non-overlapping matches of a pattern, or one group of each."""
     return F.regexp_extract_all(text, F.lit(pattern), group)
@@ -37,7 +44,7 @@ def running_sums(numbers: Column) -> Column:
 
     def double_reach(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
 
     def add_up(values: Column) -> Column:
         return F.aggregate(indices(F.ceil(F.log2(F.size(values)))), values, double_reach)

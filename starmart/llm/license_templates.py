@@ -1,4 +1,4 @@
-"""The built-in licence templates: short licences in full, standard headers, and one-line notices."""
+"""The built-in licence templates: short licences in full, standard headers, and notices."""
 
 from typing import NamedTuple
 

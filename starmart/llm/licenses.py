@@ -45,7 +45,7 @@ def scan_licenses(
     matcher = _Matcher(templates, threshold_percent)
     rows = set_aside(documents, text=text_column)
     rows = rows.withColumn("matches", matcher.matches(or_empty("text")))
-    best = F.get("matches", F.array_position("matches.shared", F.array_max("matches.shared")) - 1)
+    best = _first_greatest(F.col("matches"), "shared")
     results = {"license": best.license, "dice": best.dice, "license_matches": F.col("matches")}
     return restore(rows, documents, results)
 
@@ -128,7 +128,7 @@ class _Matcher:
                 return let(F.size(F.array_intersect(bigrams, template.bigrams)), describe)
 
             scored = F.transform(F.filter(self.templates, is_of_like_size), score)
-            return let(scored, lambda s: F.get(s, F.array_position(s.dice, F.array_max(s.dice)) - 1))
+            return let(scored, lambda matches: _first_greatest(matches, "dice"))
 
         # A shared bigram needs a template word, and nearly every distinct other word begins an
         # unshared one. That bounds Dice from above and rules out most text before it is compared.
@@ -142,6 +142,10 @@ class _Matcher:
         return 200 * shared.cast("long") >= self.percent * both_sizes.cast("long")
 
 
+def _first_greatest(matches: Column, field: str) -> Column:
+    return F.get(matches, F.array_position(matches[field], F.array_max(matches[field])) - 1)
+
+
 def _passage(lines: Column, match: Column) -> Column:
     return F.struct(lines.alias("lines"), match.alias("match"))
 

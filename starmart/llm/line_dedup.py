@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.exact_dedup import Digest, first_occurrences, hash_128
-from starmart.llm.expressions import WORD, indices, let, or_empty
+from starmart.llm.exact_dedup import first_occurrences
+from starmart.llm.expressions import WORD, Digest, hash_128, indices, let, or_empty
 from starmart.llm.rows import attach_lists, document_key, restore, set_aside
 
 
@@ -108,7 +108,7 @@ def remove_repeated_chunks(
     repeats = first_occurrences(placed, "inner", digest).where(
         "place != first_place" if keep_first else "copies > 1"
     )
-    gone = repeats.select("document", F.explode(F.sequence("first_line", "last_line")).alias("gone"))
+    gone = repeats.withColumn("gone", F.explode(F.sequence("first_line", "last_line")))
 
     def remaining(all_lines: Column) -> Column:
         numbers = F.array_except(indices(F.size(all_lines)), "gone")

@@ -129,7 +129,8 @@ def judge_hosts(
     )
     rejected = F.coalesce("host_rejected", F.lit(False))
     verdicts = {"host_rejected": rejected, "kept": ~F.col("failed") & ~rejected}
-    return restore(judged, measured, named("host", "host_documents", "host_failure_rate") | verdicts)
+    evidence = named("host", "host_documents", "host_failure_rate")
+    return restore(judged, measured, evidence | verdicts)
 
 
 def host_name(address: Column) -> Column:

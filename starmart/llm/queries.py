@@ -17,8 +17,7 @@ from starmart.llm.quality_rules import judge_hosts, measure_documents
 from starmart.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from starmart.llm.sharding import assign_shards
 from starmart.llm.tasks import utf8
-from starmart.session import spread
-from starmart.sources.files import read_table
+from starmart.sources.files import read_spread_table
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,4 +110,4 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents").select("doc_id", "text", *more_columns))
+    return read_spread_table(spark, folder, "documents").select("doc_id", "text", *more_columns)

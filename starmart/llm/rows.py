@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import InputError
+from starmart.llm.expressions import Digest
 from starmart.operators.joins import broadcast_if_small
 
+DOCUMENT_KEY_BYTES = 64
+
 
 def pick(documents: DataFrame, **roles: str) -> DataFrame:
     """Select only the columns that an operator reads, each under the name of its role."""
@@ -44,18 +47,18 @@ def named(*names: str) -> dict[str, Column]:
     return {name: F.col(name) for name in names}
 
 
-def document_key() -> Column:
+def document_key(digest: Digest = F.xxhash64) -> Column:
     """Tell documents apart by ``id`` and ``text``, so that ids may be null or repeated.
 
     Keys sort by id, null ids last.
     """
-    return F.struct(F.isnull("id").alias("no_id"), "id", F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.isnull("id").alias("no_id"), "id", digest(F.col("text")).alias("text_hash"))
 
 
 def attach_lists(rows: DataFrame, items: DataFrame, name: str, item_bytes: int) -> DataFrame:
     """Give each row the sorted list of its ``document``'s items, which is empty if it has none."""
     lists = items.groupBy("document").agg(F.sort_array(F.collect_set(name)).alias(name))
-    lists = broadcast_if_small(lists, 32 + item_bytes * F.size(name))
+    lists = broadcast_if_small(lists, DOCUMENT_KEY_BYTES + item_bytes * F.size(name))
     return rows.join(lists, "document", "left").withColumn(name, F.coalesce(name, F.array()))
 
 

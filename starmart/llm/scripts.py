@@ -9,7 +9,7 @@ import numpy as np
 
 # The Unicode blocks of each script. All letters outside them count as one further script.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x2FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "Latin": [(0x41, 0x2FF), (0x1E00, 0x1EFF), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F), (0xA640, 0xA69F)],
     "Armenian": [(0x530, 0x58F)],
@@ -62,7 +62,8 @@ def find_words(texts: list[str]) -> Words:
     character before it, and with both neighbours. Whatever is no letter reads as one blank.
     """
     script_of, folded_of = _character_tables()
-    points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
+    joined = " ".join(["", *texts, ""])
+    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
     script, folded = script_of[points], folded_of[points]
     if (marks := script == _MARK).any():
         script = script[np.maximum.accumulate(np.where(marks, 0, np.arange(len(script))))]

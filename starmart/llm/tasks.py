@@ -63,7 +63,7 @@ def map_values(
     results: str,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Replace the last column, a binary one, by the ``results`` that ``compute`` gives per value."""
+    """Replace the last column, a binary one, by the ``results`` of ``compute`` for each value."""
     added = StructType.fromDDL(results)
     row_type = pa.struct(to_arrow_schema(added))
 

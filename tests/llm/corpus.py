@@ -46,7 +46,7 @@ ODD_TEXTS = [
     "One",
     "two words",
     "  two \x0b\x0c words\n",
-    "Ä ä   x y \x1c \x00 😀😀 <|endoftext|> don't 12,5% <b>&",
+    "Ä ä \u00a0 x\u2003y \x1c \x00 😀😀 <|endoftext|> don't 12,5% <b>&",
     "a a a a a a a a a a a a",
     "same line\nsame line\n \n \nsame line\nsame line",
     "x" * 5000,

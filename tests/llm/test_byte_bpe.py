@@ -10,7 +10,7 @@ from starmart.llm import byte_bpe
 from starmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
-TRICKY_TEXT = st.text(" \n\t \x1c'sltdrev1.!é漢😀", max_size=60)
+TRICKY_TEXT = st.text(" \n\t\u00a0\x1c'sltdrev1.!é漢😀", max_size=60)
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import InputError
-from starmart.llm.exact_dedup import collapse_whitespace, hash_128, mark_exact_copies
+from starmart.llm.exact_dedup import collapse_whitespace, mark_exact_copies
+from starmart.llm.expressions import hash_128
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, with_clashing_columns
 
 ROWS = [*ODD_ROWS, (None, "one"), *((n, "flood") for n in range(300, 0, -1)), (-5, "floom")]

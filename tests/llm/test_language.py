@@ -40,16 +40,17 @@ def test_viterbi_finds_the_best_of_all_paths():
     for path, own in zip(np.split(viterbi(scores, lengths, 1.0), ends), np.hsplit(scores, ends)):
 
         def worth(states):
-            return sum(own[s, at] for at, s in enumerate(states)) - np.count_nonzero(np.diff(states))
+            switches = np.count_nonzero(np.diff(states))
+            return sum(own[state, at] for at, state in enumerate(states)) - switches
 
         assert worth(path) == pytest.approx(max(map(worth, product(range(3), repeat=len(path)))))
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["😀 abcдом, 漢字かな", "", "́é किमा9x"]
+    texts = ["😀 abcдом, 漢字かな", "", "\u0301e\u0301 किमा9x"]
     words = find_words(texts)
     spelled = [texts[t][s : s + n] for t, s, n in zip(words.text, words.start, words.length)]
-    assert spelled == ["abc", "дом", "漢字", "かな", "é", "किमा", "x"]
+    assert spelled == ["abc", "дом", "漢字", "かな", "e\u0301", "किमा", "x"]
 
 
 def test_mixed_text_is_labelled_span_by_span(spark, model):
@@ -63,7 +64,7 @@ def test_mixed_text_is_labelled_span_by_span(spark, model):
 
 
 def test_odd_rows_get_a_learned_language_if_they_have_a_letter(spark, model):
-    rows = [*ODD_ROWS, (1, "12 😀 ́"), (2, "漢字")]
+    rows = [*ODD_ROWS, (1, "12 😀 \u0301"), (2, "漢字")]
     result = identify_languages(with_clashing_columns(documents(spark, rows)), model).collect()
     assert model.languages == list(SYLLABLES)
     for (doc_id, text), row in zip(rows, result, strict=True):

@@ -61,5 +61,6 @@ def test_odd_rows_match_nothing_and_a_tie_goes_to_the_first_template(spark):
     templates = [Template("none", ""), Template("b", "Two words"), Template("a", "two, words")]
     table = with_clashing_columns(documents(spark, ODD_ROWS))
     result = scan_licenses(table, templates=templates).collect()
-    assert [row.license for row in result] == ["b" if "two" in str(t) else None for _, t in ODD_ROWS]
+    expected = ["b" if "two" in str(text) else None for _, text in ODD_ROWS]
+    assert [row.license for row in result] == expected
     assert_carried(result)

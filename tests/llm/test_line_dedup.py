@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.exact_dedup import hash_128
-from starmart.llm.expressions import let
+from starmart.llm.expressions import hash_128, let
 from starmart.llm.line_dedup import Chunking, remove_repeated_chunks
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, with_clashing_columns
 

@@ -1,4 +1,4 @@
-"""The corpus queries: their SQL statements, empty tables, and which of them stay in the JVM."""
+"""The corpus queries: their SQL statements, and empty tables."""
 
 import duckdb
 import pyarrow as pa

@@ -7,7 +7,11 @@ from starmart.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, with_clashing_columns
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+PATTERNS = {
+    "assign": (ASSIGN, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP0123456789"
@@ -26,7 +30,7 @@ def base_spans(text):
 
 def test_spans_and_masks_are_those_of_plain_python(spark):
     rng = random.Random(4)
-    parts = ["token", "API_key", "paſſword", "secret", ": ", "=", '"', " ", "\n", "😀", "﻿"]
+    parts = ["token", "API_key", "paſſword", "secret", ": ", "=", '"', " ", "\n", "😀", "\ufeff"]
     parts += ["abc", "hunter22", HEX, HEX[:31], ACCESS, ACCESS[:15], "token=", "Passwd' : '"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     texts += ["token: secret: abcdefghij", f"é {HEX} " * 3000]

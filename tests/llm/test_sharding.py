@@ -43,7 +43,8 @@ def test_lanes_balance_all_measures_whatever_the_partitioning(spark, many_partit
         for rows in (table, table.repartition(5))
     )
     loads = loads_of(result)
-    assert len(loads) == 8 and (np.ptp(loads, axis=0) / loads.mean(axis=0) < [0.01, 0.05, 0.05]).all()
+    assert len(loads) == 8
+    assert (np.ptp(loads, axis=0) / loads.mean(axis=0) < [0.01, 0.05, 0.05]).all()
     assert sorted(result) == sorted(again)
 
 

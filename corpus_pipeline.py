@@ -15,13 +15,13 @@ from starmart.llm.packing import pack_documents
 from starmart.llm.quality_rules import judge_hosts, measure_documents
 from starmart.llm.rows import restore, set_aside
 from starmart.llm.secret_scan import redact_secrets, scan_secrets
-from starmart.session import spread, written
-from starmart.sources.files import read_table
+from starmart.session import written
+from starmart.sources.files import read_spread_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null and empty ones too, and those of bad sources."""
-    measured = measure_documents(set_aside(spread(docs), text="text", source="source"))
+    measured = measure_documents(set_aside(docs, text="text", source="source"))
     return restore(judge_hosts(measured.drop("text")).where("kept"), docs, {})
 
 
@@ -34,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of each group of near copies, the document with the smallest id."""
-    return drop_near_copies(spread(docs))
+    return drop_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence of 2,048 tokens."""
-    return pack_documents(spread(docs))
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the stages on a folder's ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import InputError
 from starmart.llm.rows import pick
-from starmart.llm.scripts import GRAM_BUCKETS, GRAM_ORDERS, SCRIPTS, Words, find_words
+from starmart.llm.scripts import GRAM_BUCKETS, GRAM_ORDERS, SCRIPTS, Words
 from starmart.llm.tasks import Batches, as_strings, map_batches, map_values, slices, utf8
 
 UNDETERMINED = "und"
@@ -27,8 +27,8 @@ _POOLED_SHARE = 0.01
 # No single word counts more than this against a candidate, so that a name forces no switch.
 _WORD_EVIDENCE = 5.0
 
-_SCORING_BYTES = 1 << 17
-_SCORES_BYTES = 32 << 20
+# Viterbi takes so many bytes of text at once, divided by the number of languages.
+_BATCH_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,12 @@ class LanguageModel:
 
     def score(self, words: Words) -> np.ndarray:
         """Return scores by language and word, in which each word's best candidate has 0."""
-        scores = self.script_weights[:, words.script]
-        first_letters = np.cumsum(words.length) - words.length
-        for language in np.flatnonzero(np.isfinite(scores).any(axis=1)):
-            letters = self.gram_weights[language].take(words.grams).sum(axis=0)
-            scores[language] += np.add.reduceat(letters, first_letters)
+        scores = self.script_weights.take(words.script, axis=1)
+        for stretch, grams in words.grams():
+            first_letters = np.cumsum(words.length[stretch]) - words.length[stretch]
+            for language in np.flatnonzero(np.isfinite(scores[:, stretch]).any(axis=1)):
+                letters = self.gram_weights[language].take(grams).sum(axis=0)
+                scores[language, stretch] += np.add.reduceat(letters, first_letters)
         scores -= scores.max(axis=0)
         return np.maximum(scores, -_WORD_EVIDENCE, out=scores, where=np.isfinite(scores))
 
@@ -73,14 +74,15 @@ def train_language_model(
     def count(batches: Batches) -> Batches:
         counts = np.zeros(shape, np.int64)
         grams, scripts, texts = np.split(counts, [GRAM_BUCKETS, -1], axis=1)
-        for batch in slices(batches, 4 * _SCORING_BYTES):
+        for batch in slices(batches):
             own_labels = np.array(batch["label"].to_pylist(), object)
             for label in set(own_labels):
-                words = find_words(as_strings(batch["text"].filter(own_labels == label)))
+                words = Words(as_strings(batch["text"].filter(own_labels == label)))
                 language = labels.index(label)
-                grams[language] += np.bincount(words.grams.ravel(), minlength=GRAM_BUCKETS)
+                for _, buckets in words.grams():
+                    grams[language] += np.bincount(buckets.ravel(), minlength=GRAM_BUCKETS)
                 scripts[language] += np.bincount(words.script, minlength=SCRIPTS)
-                texts[language] += np.count_nonzero(np.bincount(words.text))
+                texts[language] += np.count_nonzero(words.counts)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "seen": counts.ravel()[cells]})
 
@@ -114,7 +116,7 @@ def identify_languages(
         pick(documents, doc_id=id_column, text=text_column).withColumn("text", utf8("text")),
         lambda texts: _label_texts(texts, shared.value, switch_penalty),
         "lang_pred string, score double, spans array<struct<start int, end int, lang string>>",
-        limit=_SCORES_BYTES // max(len(model.languages), 4),
+        limit=_BATCH_BYTES // max(len(model.languages), 4),
     )
 
 
@@ -163,12 +165,8 @@ def _label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Itera
     if not model.languages:
         yield from [(UNDETERMINED, 0.0, [])] * len(texts)
         return
-    parts = []
-    for part in slices([pa.record_batch({"text": texts})], _SCORING_BYTES):
-        words = find_words(as_strings(part["text"]))
-        word_counts = np.bincount(words.text, minlength=len(part))
-        parts.append((model.score(words), word_counts, words.start, words.length))
-    scores, counts, starts, lengths = (np.concatenate(field, axis=-1) for field in zip(*parts))
+    words = Words(as_strings(texts))
+    scores, counts, starts, lengths = model.score(words), words.counts, words.start, words.length
     firsts = np.cumsum(counts) - counts
     scores[:, firsts[counts > 0]] += model.priors
     labels = viterbi(scores, counts, penalty)

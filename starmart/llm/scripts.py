@@ -2,8 +2,8 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 
@@ -42,42 +42,47 @@ GRAM_BUCKETS = 1 << 17
 GRAM_ORDERS = 3
 
 _MARK = 255
+_WORDS_PER_STRETCH = 16_384
 _MIXER = np.uint32(0x9E3779B1)
 
 
-class Words(NamedTuple):
-    """The words of some texts, in order. Each field but the last has one entry per word."""
-
-    text: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-    script: np.ndarray
-    grams: np.ndarray
+class Words:
+    """The words of some texts, in order. A combining mark belongs to the letter before it.
 
+    ``counts`` has an entry per text. ``start`` (within its text), ``length`` and ``script`` have
+    one per word.
+    """
 
-def find_words(texts: list[str]) -> Words:
-    """Find the words of the texts. A combining mark belongs to the letter before it.
+    def __init__(self, texts: list[str]) -> None:
+        self._points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
+        script = _character_tables()[0][self._points]
+        marks = np.flatnonzero(script == _MARK)
+        bases = np.where(script[marks - 1] == _MARK, 0, marks - 1)
+        script[marks] = script[np.maximum.accumulate(bases)]
+        changes = np.flatnonzero(script[1:] != script[:-1]) + 1
+        self._starts, self._is_letter = changes[script[changes] > 0], script > 0
+        text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        self.counts = np.diff(np.searchsorted(self._starts, text_starts))
+        self.start = self._starts - np.repeat(text_starts[:-1], self.counts)
+        self.length = changes[script[changes - 1] > 0] - self._starts
+        self.script = script[self._starts]
 
-    ``grams`` has a column per letter: the buckets of the lower-case letter alone, with the
-    character before it, and with both neighbours. Whatever is no letter reads as one blank.
-    """
-    script_of, folded_of = _character_tables()
-    joined = " ".join(["", *texts, ""])
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-    script, folded = script_of[points], folded_of[points]
-    if (marks := script == _MARK).any():
-        script = script[np.maximum.accumulate(np.where(marks, 0, np.arange(len(script))))]
-    changes = np.flatnonzero(script[1:] != script[:-1]) + 1
-    starts, ends = changes[script[changes] > 0], changes[script[changes - 1] > 0]
-    text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
-    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_starts)))
+    def grams(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Yield the words a stretch at a time, with a column of n-gram buckets for each letter.
 
-    letters = np.flatnonzero(script)
-    grams, mixed = np.empty((GRAM_ORDERS, len(letters)), np.intp), np.uint32(0)
-    for order, step in enumerate((0, -1, 1)):
-        mixed = (mixed + folded[letters + step]) * _MIXER
-        grams[order] = mixed // (2**32 // GRAM_BUCKETS)
-    return Words(text, starts - text_starts[text], ends - starts, script[starts], grams)
+        The n-grams are the lower-case letter alone, with the character before it, and with both
+        neighbours. Whatever is no letter reads as one blank.
+        """
+        for first in range(0, len(self.length), _WORDS_PER_STRETCH):
+            stretch = slice(first, first + _WORDS_PER_STRETCH)
+            begin, end = self._starts[first], (self._starts[stretch] + self.length[stretch])[-1]
+            folded = _character_tables()[1][self._points[begin - 1 : end + 1]]
+            letters = np.flatnonzero(self._is_letter[begin:end]) + 1
+            grams, mixed = np.empty((GRAM_ORDERS, len(letters)), np.intp), np.uint32(0)
+            for order, step in enumerate((0, -1, 1)):
+                mixed = (mixed + folded[letters + step]) * _MIXER
+                grams[order] = mixed // (2**32 // GRAM_BUCKETS)
+            yield stretch, grams
 
 
 @cache

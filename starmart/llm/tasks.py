@@ -45,7 +45,8 @@ def share_package(spark: SparkSession) -> None:
     A cluster needs it installed, or given by ``--py-files``.
     """
     context = spark.sparkContext
-    if is_local(spark) and _PACKAGE.name not in {Path(file).name for file in context.listFiles}:
+    is_shared = _PACKAGE.name in {Path(file).name for file in context.listFiles}
+    if is_local(spark) and _PACKAGE.is_dir() and not is_shared:
         context.addFile(str(_PACKAGE), recursive=True)
 
 

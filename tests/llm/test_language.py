@@ -9,7 +9,7 @@ import pytest
 from starmart.errors import InputError
 from starmart.llm.language import identify_languages, train_language_model, viterbi
 from starmart.llm.queries import document_languages
-from starmart.llm.scripts import find_words
+from starmart.llm.scripts import Words
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 SYLLABLES = {
@@ -48,8 +48,9 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
     texts = ["😀 abcдом, 漢字かな", "", "\u0301e\u0301 किमा9x"]
-    words = find_words(texts)
-    spelled = [texts[t][s : s + n] for t, s, n in zip(words.text, words.start, words.length)]
+    words = Words(texts)
+    owners = np.repeat(range(3), words.counts)
+    spelled = [texts[t][s : s + n] for t, s, n in zip(owners, words.start, words.length)]
     assert spelled == ["abc", "дом", "漢字", "かな", "e\u0301", "किमा", "x"]
 
 

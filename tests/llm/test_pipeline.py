@@ -1,7 +1,8 @@
 """The corpus pipeline, stage by stage. The credential is made up for the test."""
 
 import corpus_pipeline
-from starmart.session import written
+from starmart.session import run_together, written
+from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, with_clashing_columns
 
 FOOTER = prose("footer", 30 * 12)
@@ -40,6 +41,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert {row.doc_id for row in packed.collect()} == set(final)
 
 
+def test_the_later_stages_keep_odd_rows_that_reach_them(spark):
+    rows = [(None, None), (1, None), (2, ""), (3, " \n"), (4, "😀"), (4, "tie on the id")]
+    table = documents(spark, rows).selectExpr("*", "bigint(NULL) AS n_chars")
+    stages = [stage for _, stage in corpus_pipeline.STAGES[1:-1]]
+    for result in run_together(spark, lambda stage: rows_of(stage(spark, table, "")), stages):
+        assert result == rows_of(table)
+
+
 def test_a_corpus_that_is_rejected_whole_gives_no_pieces(spark, tmp_path):
     documents(spark, [(1, "short"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

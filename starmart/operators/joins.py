@@ -13,6 +13,8 @@ _BROADCAST_BYTES = 32 << 20
 _KEYS_IN_FILTER = 100
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 100
+# Salts are hashed to tasks, so only several per task make an even deal.
+_SALTS_PER_TASK = 4
 
 
 def join_null_safe(
@@ -78,7 +80,8 @@ def look_up(
         return rows.join(F.broadcast(groups), list(keys), how)
     key = keys[0]
     largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(_HOT_KEYS)
-    wanted = F.least(F.ceil(F.max(size) / _ROWS_PER_SALT), F.lit(bucket_count(rows.sparkSession)))
+    most = _SALTS_PER_TASK * bucket_count(rows.sparkSession)
+    wanted = F.least(F.ceil(F.max(size) / _ROWS_PER_SALT), F.lit(most))
     hot = F.broadcast(largest.groupBy(key).agg(wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))

@@ -63,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
             folder = tempfile.mkdtemp(prefix="starmart-")
         if in_use is None:
             context.setCheckpointDir(folder)
-    return (named or context.getCheckpointDir()).rstrip("/")
+    return (named or context.getCheckpointDir() or folder).rstrip("/")
 
 
 def unique_name(label: str) -> str:

@@ -1,7 +1,7 @@
 """Licence scans: the Dice coefficient between the word bigrams of a passage and of templates.
 
-The passages of a text are the whole text, each run of lines that read like a licence, and each
-line by itself. So licence files, headers above other content and one-line notices are all found.
+The passages of a text are the whole text, each run of lines that read like a licence, each line,
+and each sentence. So licence files, headers above other content and short notices are all found.
 The scan is one projection of built-in functions, without a shuffle.
 """
 
@@ -20,6 +20,7 @@ from starmart.llm.rows import restore, set_aside
 MAX_TEMPLATE_BIGRAMS = 2_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?|] "
 _MATCH = "struct<first_line int, last_line int, license string, dice double, shared int>"
 _TEMPLATE_WORD = re.compile(r"[^\W_]+")
 
@@ -34,7 +35,7 @@ def scan_licenses(
 
     A match is (first_line, last_line, license, dice, shared): a passage, by its ``\\n``-split lines
     from 0, with its most similar template at or above the threshold and the number of bigrams that
-    they share. The match that shares most is the weightiest. A line inside a longer match is not
+    they share. The match that shares most is the weightiest. A passage inside a match is not
     listed again. Case, punctuation, line breaks and the spelling "licence" make no difference.
 
     A null or empty text has no matches and a null licence. Texts of any length are scanned whole.
@@ -51,7 +52,11 @@ def scan_licenses(
 
 
 class _Matcher:
-    """Builds the expressions that compare passages with a fixed list of templates."""
+    """Builds the expressions that compare passages with a fixed list of templates.
+
+    A passage is an array of lines, and a line an array of sentences. A sentence has the ``number``
+    of its line, its ``words``, and among them the ``foreign`` ones that no template has.
+    """
 
     def __init__(self, templates: Sequence[Template], threshold_percent: int) -> None:
         if not 0 < threshold_percent <= 100:
@@ -73,34 +78,37 @@ class _Matcher:
         """Return the matches of a text in the order of their lines."""
         normalised = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
         lines = F.transform(F.split(normalised, "\n"), self._line)
-        return let(F.filter(lines, lambda line: F.size(line.words) > 0), self._match_passages)
+        return let(F.filter(lines, lambda line: F.size(line) > 0), self._match_passages)
 
     def _line(self, text: Column, number: Column) -> Column:
         def describe(words: Column) -> Column:
             foreign = F.filter(words, lambda word: ~word.isin(self.vocabulary))
             return F.struct(number.alias("number"), words.alias("words"), foreign.alias("foreign"))
 
-        return let(matches_of(text, _WORD), describe)
+        sentences = F.transform(F.split(text, _SENTENCE_END), lambda part: matches_of(part, _WORD))
+        return F.transform(F.filter(sentences, lambda words: F.size(words) > 0), describe)
 
     def _match_passages(self, lines: Column) -> Column:
-        """Try the whole text, then its runs, then their lines, breaking up what does not match."""
+        """Try the whole text, and break up what does not match into runs, lines and sentences."""
 
         def attempt(passages: Column, level: Column) -> Column:
             def finer(passage: Column) -> Column:
                 whole = passage.lines
                 parts = (
-                    F.when(level == 0, F.array(whole))
-                    .when(F.size(whole) < 2, F.array())
-                    .when(level == 1, _runs(whole))
-                    .otherwise(F.transform(whole, lambda line: F.array(line)))
+                    F.when(level == "text", F.array(whole))
+                    .when(level == "runs", _runs(whole))
+                    .when(level == "lines", F.transform(whole, lambda line: F.array(line)))
+                    .otherwise(F.transform(F.flatten(whole), lambda one: F.array(F.array(one))))
                 )
                 tried = F.transform(parts, lambda part: _passage(part, self._best_match(part)))
-                return F.when(passage.match.isNull(), tried).otherwise(F.array(passage))
+                is_settled = passage.match.isNotNull() | (level == "lines") & (F.size(whole) == 1)
+                return F.when(is_settled, F.array(passage)).otherwise(tried)
 
             return F.flatten(F.transform(passages, finer))
 
+        levels = F.lit(["text", "runs", "lines", "sentences"])
         untried = F.array(_passage(lines, F.lit(None).cast(_MATCH)))
-        return F.array_compact(F.aggregate(F.lit([0, 1, 2]), untried, attempt).match)
+        return F.array_compact(F.aggregate(levels, untried, attempt).match)
 
     def _best_match(self, passage: Column) -> Column:
         """Return the match of a passage, or null if no template reaches the threshold."""
@@ -117,8 +125,8 @@ class _Matcher:
 
                 def describe(shared: Column) -> Column:
                     match = F.struct(
-                        passage[0].number.alias("first_line"),
-                        F.element_at(passage, -1).number.alias("last_line"),
+                        passage[0][0].number.alias("first_line"),
+                        F.element_at(passage, -1)[0].number.alias("last_line"),
                         template.license.alias("license"),
                         (2 * shared / both).alias("dice"),
                         shared.alias("shared"),
@@ -132,11 +140,11 @@ class _Matcher:
 
         # A shared bigram needs a template word, and nearly every distinct other word begins an
         # unshared one. That bounds Dice from above and rules out most text before it is compared.
-        foreign = F.flatten(passage.foreign)
-        most_shared = F.size(F.flatten(passage.words)) - F.size(foreign) - 1
+        words, foreign = (F.flatten(F.flatten(passage)[name]) for name in ("words", "foreign"))
+        most_shared = F.size(words) - F.size(foreign) - 1
         least_unshared = F.size(F.array_distinct(foreign)) - 1
-        hopeful = (most_shared > 0) & self._reaches(most_shared, 2 * most_shared + least_unshared)
-        return F.when(hopeful, let(let(F.flatten(passage.words), _bigrams), compare))
+        hopeful = let(most_shared, lambda n: (n > 0) & self._reaches(n, 2 * n + least_unshared))
+        return F.when(hopeful, let(let(words, _bigrams), compare))
 
     def _reaches(self, shared: Column, both_sizes: Column) -> Column:
         return 200 * shared.cast("long") >= self.percent * both_sizes.cast("long")
@@ -154,8 +162,8 @@ def _runs(lines: Column) -> Column:
     """Group adjacent lines in which at least half of the words are template words."""
 
     def is_like(at: Column) -> Column:
-        line = F.get(lines, at)
-        return line.isNotNull() & (2 * F.size(line.foreign) <= F.size(line.words))
+        words, foreign = (F.flatten(F.get(lines, at)[name]) for name in ("words", "foreign"))
+        return words.isNotNull() & (2 * F.size(foreign) <= F.size(words))
 
     def between(cuts: Column) -> Column:
         numbers = indices(F.size(cuts) - 1)

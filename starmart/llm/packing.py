@@ -44,15 +44,19 @@ def pack_documents(
     tokenizer: WordCachingTokenizer | None = None,
     capacity: int = 2048,
     keep_ids: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """Tokenise, cut and pack (doc_id, text) rows; see ``cut_into_pieces`` and ``pack_pieces``.
+    """Tokenise, cut and pack documents; see ``cut_into_pieces`` and ``pack_pieces``.
 
     Returns (doc_id, piece, start, length, ids_crc32, sequence_id, offset). With ``keep_ids`` the
     pieces also keep their ``ids``, for ``assemble_sequences``. The default tokenizer is
     ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
     tokenizer = tokenizer or WordCachingTokenizer(tokenizer_file("byte_bpe_50k.json"))
-    pieces = cut_into_pieces(documents, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    columns = {"id_column": id_column, "text_column": text_column}
+    pieces = cut_into_pieces(documents, tokenizer, capacity, **columns)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity)
 
 

@@ -28,7 +28,7 @@ def test_pruning_loses_no_match(spark, percent):
         words, noise = template.text.split(), rng.choice([0, 0.03, 0.08, 0.2])
         words = words[: round(len(words) * rng.choice([1, 1, 0.8, 0.7]))]
         words = [f"w{rng.randrange(9)}" if rng.random() < noise else word for word in words]
-        texts.append(" ".join(words + ["again"] * rng.choice([0, 0, 500])))
+        texts.append("-".join(words + ["again"] * rng.choice([0, 0, 500])))
     sets = [(template.license, bigrams(template.text)) for template in TEMPLATES]
     result = scan_licenses(documents(spark, enumerate(texts)), threshold_percent=percent).collect()
     for row in result:
@@ -48,12 +48,14 @@ def test_files_headers_and_notices_are_found_where_they_stand(spark):
         (2, f"/*\n{header}\n */\n{prose(1, 900)}"),
         (3, f"{prose(2, 24)}\nAll rights reserved.\nLicenced under CC BY-NC 4.0.\n{prose(3, 24)}"),
         (4, "This work is licensed under the Made Up License."),
+        (5, f"{prose(5, 24)}. By Made Up Ltd. Released under the MIT License. {prose(6, 9)}"),
     ]
     found = {row.doc_id: row for row in scan_licenses(documents(spark, rows)).collect()}
     places = {n: [match[:3] for match in row.license_matches] for n, row in found.items()}
     assert places[1] == [(0, rows[0][1].strip().count("\n"), "BSD-3-Clause")]
     assert places[2] == [(1, last_line, "Apache-2.0")]
     assert places[3] == [(2, 2, "LicenseRef-All-Rights-Reserved"), (3, 3, "CC-BY-NC-4.0")]
+    assert places[5] == [(1, 1, "MIT")]
     assert (found[3].license, found[3].dice, places[4]) == ("CC-BY-NC-4.0", 1.0, [])
 
 

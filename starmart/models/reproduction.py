@@ -129,7 +129,9 @@ def _posterior(days: DataFrame, interval: list[float]) -> DataFrame:
     square = ratio(F.col("counted") ** 2, F.col("expected"))
     weekly = (
         days.withColumn("earlier", earlier)
-        .withColumns({"counted": counted, "expected": pressure * F.col("visibility")})
+        .withColumn("expected", pressure * F.col("visibility"))
+        # Cases without any pressure before them came from outside the area.
+        .withColumn("counted", F.when(F.col("expected") > 0, counted).otherwise(0.0))
         .withColumns(
             {
                 "week_cases": F.sum("counted").over(last_week),

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.joins import fits_broadcast
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
@@ -103,7 +103,7 @@ def nearest_sources(
         if seeds.isEmpty():
             return keep_first(known, keys, order)
         offers = written(_search_within_blocks(seeds, blocks))
-        offered = broadcast_if_small(offers.select(*keys), _KEY_BYTES)
+        offered = F.broadcast(offers) if fits_broadcast(offers, _KEY_BYTES) else offers
         # A label that is already known sorts first, so finding it again is no improvement.
         rivals = known.join(offered, keys, "left_semi").select(*_LABEL, no_block)
         best = keep_first(rivals.union(offers), keys, [*order, "found_in"])
@@ -126,14 +126,17 @@ def _connected_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
 def _ancestries(links: DataFrame) -> DataFrame:
     """Return (node, ancestry): the nested clusters that a node lies in, the widest first.
 
-    Every node joins the one of least hash among itself and its neighbours, and the clusters are
-    clustered in turn. Each round shrinks the graph by a constant factor.
+    Every node chooses the one of least hash among itself and its neighbours, and joins it unless
+    it was chosen itself. These stars are clustered in turn, a constant factor fewer each round.
     """
     links = written(undirected(links))
     if links.isEmpty():
         return links.select(F.col("src").alias("node"), F.array("dst").alias("ancestry"))
     least_hash = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst")))
-    parents = written(links.groupBy(F.col("src").alias("node")).agg(least_hash.alias("parent")))
+    choices = links.groupBy(F.col("src").alias("node")).agg(least_hash.alias("choice"))
+    centres = choices.select(F.col("choice").alias("centre")).distinct()
+    starred = choices.join(centres, F.xxhash64("node") == F.col("centre"), "left")
+    parents = written(starred.select("node", F.coalesce("centre", "choice").alias("parent")))
     for end in ("src", "dst"):
         joined = links.join(parents.toDF(end, "parent"), end)
         links = joined.drop(end).withColumnRenamed("parent", end)

@@ -6,6 +6,7 @@ key stays with one, in however many repositories. No result holds a secret itsel
 functions do all the work.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -101,6 +102,7 @@ def redact_secrets(
     Any other text, a null one included, stays as it is.
     """
     rows = set_aside(scanned, text=text_column, secrets="secrets")
+    valid = F.make_valid_utf8("text")
     chosen = F.filter("secrets", lambda secret: secret.verdict.isin(*verdicts))
 
     def edge(at: str, step: int) -> Column:
@@ -119,7 +121,7 @@ def redact_secrets(
             def stretch(number: Column) -> Column:
                 start, end = cuts[2 * number], cuts[2 * number + 1]
                 part = F.substring(wide, 4 * start + 1, 4 * (end - start))
-                return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), part), "UTF-32")
+                return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
             return F.concat_ws(mask, F.transform(indices(F.shiftright(F.size(cuts), 1)), stretch))
 
@@ -127,7 +129,6 @@ def redact_secrets(
         return let(F.concat(F.array(F.lit(0)), inner, F.array(F.length(valid))), between)
 
     # In UTF-32 a position is found at once; in UTF-8 each cut would walk the text from its start.
-    valid = F.make_valid_utf8("text")
     text = F.when(F.size(chosen) > 0, let(F.encode(valid, "UTF-32"), masked))
     return restore(rows, scanned, {text_column: text.otherwise(F.col("text"))})
 
@@ -137,25 +138,17 @@ def _candidates(rows: DataFrame, min_entropy: float) -> DataFrame:
     detectors = enumerate((*BASE_DETECTORS, OPAQUE))
     *base, opaque = (_spans(or_empty("text"), *numbered) for numbered in detectors)
 
-    def with_opaque(known: Column) -> Column:
-        def unknown(tokens: Column) -> Column:
-            """Leave out the tokens that end together with a base match."""
-            ends = F.transform(F.concat(known, tokens), lambda s: F.struct(s.end, s.alias("span")))
-
-            def first_of_each_end(ordered: Column) -> Column:
-                def is_new(item: Column, at: Column) -> Column:
-                    repeated = item.span.end.eqNullSafe(F.get(ordered, at - 1).span.end)
-                    return (item.span.kind == OPAQUE.kind) & ~repeated
-
-                return F.filter(ordered, is_new).span
+    def without_known_tokens(spans: Column) -> Column:
+        """Leave out the tokens that end together with a base match, which sorts before them."""
 
-            return let(F.sort_array(ends), first_of_each_end)
+        def is_new(span: Column, at: Column) -> Column:
+            return (span.kind != OPAQUE.kind) | ~span.end.eqNullSafe(F.get(spans, at - 1).end)
 
-        return F.concat(known, unknown(F.filter(opaque, lambda span: _is_mixed(span.value))))
+        return F.filter(spans, is_new)
 
-    matches = rows.select(
-        "document", "owner", "repository", F.inline(let(F.concat(*base), with_opaque))
-    )
+    by_end = F.sort_array(F.concat(*base, F.filter(opaque, lambda span: _is_mixed(span.value))))
+    found = F.inline(let(by_end, without_known_tokens))
+    matches = rows.select("document", "owner", "repository", found)
     value = F.col("value")
     looks_live = (_entropy(value) >= min_entropy) & ~value.rlike(_PLACEHOLDER)
     facts = {"value_sha256": F.sha2(value, 256), "looks_live": looks_live}
@@ -172,11 +165,11 @@ def _spans(text: Column, number: int, detector: Detector) -> Column:
         def span(match: Column, end: Column) -> Column:
             value = F.regexp_extract(match, detector.pattern, detector.value_group)
             return F.struct(
+                end.alias("end"),
                 F.lit(number).alias("detector"),
                 F.lit(detector.kind).alias("kind"),
                 (end - F.length(match)).alias("start"),
                 (end - F.length(value)).alias("value_start"),
-                end.alias("end"),
                 value.alias("value"),
             )
 

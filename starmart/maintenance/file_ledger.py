@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.ranking import keep_first
 from starmart.plans.ingest import Extras, append_to_lake, unpack
-from starmart.session import cached, checkpoint, spread
+from starmart.session import checkpoint, spread
 from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import OK
@@ -49,25 +49,26 @@ def ingest_new_files(
     files = checkpoint(_new_files(recent, taken))
 
     new = spread(recent.join(files.select("file_id", "is_repeat"), "file_id"), scan=recent)
-    is_accepted = F.col("verdict") == OK
-    with cached(unpack(new, extras)) as unpacked:
-        unrepeated = unpacked.where(~(is_accepted & F.col("is_repeat")))
-        append_to_lake(unrepeated, namespace, lake_table, batch_id)
-        stored = namespace.read(lake_table).where(F.col(BATCH) == batch_id)
-        entries = _with_outcomes(files, unpacked.where(~is_accepted), stored)
-        ledger.append(entries.withColumn("run_no", F.lit(run_no or batch_id)), batch_id)
+    unrepeated = unpack(new, extras).where((F.col("verdict") != OK) | ~F.col("is_repeat"))
+    append_to_lake(unrepeated.drop("is_repeat"), namespace, lake_table, batch_id)
+    stored, rejected = (
+        namespace.read(table).where(F.col(BATCH) == batch_id)
+        for table in (lake_table, f"{lake_table}_rejected_documents")
+    )
+    entries = _with_outcomes(files, rejected, stored)
+    ledger.append(entries.withColumn("run_no", F.lit(run_no or batch_id)), batch_id)
     return files.count()
 
 
 def _with_outcomes(files: DataFrame, rejected: DataFrame, stored: DataFrame) -> DataFrame:
     """Mark each file ``rejected``, ``repeat`` or ``loaded``, and count its rows in the lake."""
     outcome = (
-        F.when(F.isnotnull("verdict"), "rejected")
+        F.when(F.isnotnull("reason"), "rejected")
         .when(F.col("is_repeat"), "repeat")
         .otherwise("loaded")
     )
     return (
-        files.join(rejected.select("file_id", "verdict"), "file_id", "left")
+        files.join(rejected.select("file_id", "reason"), "file_id", "left")
         .join(stored.groupBy("file_id").count(), "file_id", "left")
         .withColumns({"outcome": outcome, "lake_rows": F.zeroifnull("count")})
     )

@@ -16,18 +16,19 @@ from starmart.cases import COUNT_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
 from starmart.errors import InputError
 from starmart.functions.counts import real_number, whole_number, whole_numbers
 from starmart.functions.text import literal, quoted
-from starmart.session import run_together, spread
-from starmart.sources.base import PART, Store, in_few_files
+from starmart.session import spread
+from starmart.sources.base import PART, Store
 from starmart.sources.batches import BATCH, AppendTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.envelopes import MARK, OK, open_envelopes, written_boolean, written_text
-from starmart.sources.files import FILE_COLUMNS, document_columns, read_documents
+from starmart.sources.files import FILE_COLUMNS, UNREAD, document_columns, read_documents
 
 EXTRA_FIELDS = "extra_fields"
 
 # The record fields that get a column besides the load columns, each with its type.
 Extras = Mapping[str, str]
 
+_LAKE_COLUMNS = [*LOAD_COLUMNS, "declared.*", EXTRA_FIELDS]
 _EXTRA_TYPES = ("bigint", "double", "boolean", "string")
 
 
@@ -96,6 +97,7 @@ def unpack(documents: DataFrame, extras: Extras | None = None) -> DataFrame:
             f"* EXCEPT (_written, _counts, {MARK})",
             *(f"_counts[{index}] AS {name}" for index, name in enumerate(COUNT_COLUMNS)),
         )
+        .drop(UNREAD)
     )
 
 
@@ -106,7 +108,7 @@ def is_bad_record() -> Column:
 
 def accepted_records(unpacked: DataFrame) -> DataFrame:
     """Return the records that go into the lake."""
-    return _tables(unpacked, "lake")["lake"]
+    return unpacked.where(F.isnotnull("record_no") & ~is_bad_record()).select(*_LAKE_COLUMNS)
 
 
 def ingest(
@@ -130,22 +132,23 @@ def extra_field(name: str) -> Column:
 
 
 def append_to_lake(unpacked: DataFrame, lake: Namespace, lake_table: str, batch_id: int) -> None:
-    """Store a batch of unpacked documents in the lake and its quarantine; a repeat replaces it."""
-    outputs = _tables(unpacked, lake_table)
+    """Store a batch of unpacked documents in the lake and its quarantine; a repeat replaces it.
 
-    def append(table: str) -> None:
-        rows = outputs[table] if table == lake_table else in_few_files(outputs[table])
-        AppendTable(lake, table, rows.schema).append(rows, batch_id)
-
-    lake.create()
-    run_together(unpacked.sparkSession, append, outputs)
+    The three tables are those of ``ingest``, with a ``batch_id`` besides.
+    """
+    if lake.kind_of(lake_table) == "TABLE":
+        raise InputError(f"{lake_table} was not written in batches; appending would overwrite it")
+    stored = AppendTable(lake, f"{lake_table}_parts", unpacked.schema, parted=True)
+    stored.append(_with_part(unpacked, lake_table), batch_id)
+    layouts = {table: [*columns, BATCH] for table, columns in _layouts(lake_table).items()}
+    lake.declare_parts(stored.name, {name: layouts[name] for name in layouts if not lake.has(name)})
 
 
 def _layouts(lake_table: str) -> dict[str, list[str]]:
     """Return the columns of the lake and of its two quarantine tables, as SQL."""
     rejected_document = ["verdict AS reason", "clashing_keys", "body"]
     return {
-        lake_table: [*LOAD_COLUMNS, "declared.*", EXTRA_FIELDS],
+        lake_table: _LAKE_COLUMNS,
         f"{lake_table}_rejected_documents": [*FILE_COLUMNS, *rejected_document],
         f"{lake_table}_rejected_records": [*FILE_COLUMNS, "record_no", "bad_counts", "record"],
     }
@@ -162,14 +165,6 @@ def _with_part(unpacked: DataFrame, lake_table: str) -> DataFrame:
     return unpacked.withColumn(PART, part)
 
 
-def _tables(unpacked: DataFrame, lake_table: str) -> dict[str, DataFrame]:
-    parted = _with_part(unpacked, lake_table)
-    return {
-        table: parted.where(F.col(PART) == table).selectExpr(*columns)
-        for table, columns in _layouts(lake_table).items()
-    }
-
-
 def _checked(extras: Extras) -> dict[str, str]:
     declared = {name.lower(): kind for name, kind in extras.items()}
     taken = sorted(declared.keys() & {*LOAD_COLUMNS, "file_id", EXTRA_FIELDS, BATCH})

@@ -16,6 +16,7 @@ from starmart.functions.text import quoted
 from starmart.operators.joins import join_null_safe
 from starmart.operators.ranking import keep_first
 from starmart.session import checkpoint
+from starmart.sources.base import PART
 from starmart.sources.catalog import Namespace
 
 BATCH = "batch_id"
@@ -25,14 +26,21 @@ _SNAPSHOT = "is_snapshot"
 
 
 class AppendTable:
-    """A table that grows by one batch of rows at a time. It is created if it is absent."""
+    """A table that grows by one batch of rows at a time. It is created if it is absent.
 
-    def __init__(self, namespace: Namespace, name: str, schema: StructType) -> None:
+    The rows of a ``parted`` table also have a column ``PART``, which divides each batch.
+    """
+
+    def __init__(
+        self, namespace: Namespace, name: str, schema: StructType, parted: bool = False
+    ) -> None:
         self.namespace = namespace
         self.name = name
         stored = StructType([*schema, StructField(BATCH, LongType())])
+        if parted:
+            stored.add(PART, "string")
         namespace.create()
-        namespace.create_table(name, stored, partition_by=[BATCH])
+        namespace.create_table(name, stored, partition_by=stored.names[len(schema) :])
         found = self.read().schema
         if BATCH not in found.names:
             raise InputError(f"{name} was not written in batches; appending would overwrite it")

@@ -71,6 +71,10 @@ class Namespace(Store):
         """Write the rows once, to ``<first table>_parts``, and make each table a view of a part."""
         stored = f"{next(iter(tables))}_parts"
         self.replace(stored, rows, [PART])
+        self.declare_parts(stored, tables)
+
+    def declare_parts(self, stored: str, tables: Mapping[str, Sequence[str]]) -> None:
+        """Make each table a view of the stored rows that name it, with its columns given as SQL."""
         for table, columns in tables.items():
             part = f"{self.qualified(stored)} WHERE {PART} = {literal(table)}"
             self.declare_view(table, f"SELECT {', '.join(columns)} FROM {part}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.cases import DISTRICT, LOAD_COLUMNS, PROVINCE
 from starmart.plans.facts import period_sums, unnumbered_fact
 from starmart.plans.ingest import Extras, accepted_records, append_to_lake, unpack
-from starmart.session import bucket_count, cached, checkpoint
+from starmart.session import bucket_count, checkpoint
 from starmart.sources.batches import BATCH, KeyedTable
 from starmart.sources.catalog import Namespace
 from starmart.sources.files import stream_documents, unread_documents
@@ -99,17 +99,16 @@ def landing_job(
         if namespace.has(rejected := f"{lake_table}_rejected_documents"):
             known = namespace.read(rejected).where(F.col(BATCH) < batch_id)
             unread = checkpoint(unread.join(known, "file_id", "left_anti"))
-        return batch.unionByName(unpack(unread, extras).select(batch.columns))
+        return batch.unionByName(unpack(unread, extras))
 
-    def monthly_sums(batch: DataFrame) -> DataFrame:
-        return period_sums(accepted_records(batch), PROVINCE, MONTHLY)
-
-    table = _sums_table(namespace, monthly_sums(unpacked), PROVINCE, MONTHLY, buckets=None)
+    layout = period_sums(accepted_records(unpacked), PROVINCE, MONTHLY)
+    table = _sums_table(namespace, layout, PROVINCE, MONTHLY, buckets=None)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_unread(batch, batch_id) if is_folder else batch) as rows:
-            append_to_lake(rows, namespace, lake_table, batch_id)
-            table.add(monthly_sums(rows), batch_id)
+        rows = with_unread(batch, batch_id) if is_folder else batch
+        append_to_lake(rows, namespace, lake_table, batch_id)
+        stored = namespace.read(lake_table).where(F.col(BATCH) == batch_id)
+        table.add(period_sums(stored, PROVINCE, MONTHLY), batch_id)
 
     def read() -> DataFrame:
         return unnumbered_fact(table.read(), PROVINCE, MONTHLY)

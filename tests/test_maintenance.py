@@ -19,7 +19,7 @@ from tests.compare import rows_of
 from tests.tables import envelope, frame, landed, report
 
 
-@pytest.mark.parametrize("stopped_table", ["cases", "cases_ledger"])
+@pytest.mark.parametrize("stopped_table", ["cases_parts", "cases_ledger"])
 def test_a_stopped_ingest_neither_loses_nor_doubles(spark, namespace, stop_at, stopped_table):
     first, second = envelope({}, {"suspect_diisolasi": "x"}), envelope({}, {})
     files = frame(spark, landed([first, "<html>", second, first, "<html>", second]), "report_files")

@@ -1,5 +1,6 @@
 """Equi-joins that cope with hot keys. None broadcasts a side without knowing its size."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -78,14 +79,17 @@ def look_up(
     """
     if group_bytes is not None and fits_broadcast(groups, group_bytes):
         return rows.join(F.broadcast(groups), list(keys), how)
-    key = keys[0]
-    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(_HOT_KEYS)
-    most = _SALTS_PER_TASK * bucket_count(rows.sparkSession)
-    wanted = F.least(F.ceil(F.max(size) / _ROWS_PER_SALT), F.lit(most))
-    hot = F.broadcast(largest.groupBy(key).agg(wanted.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = groups.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salts = _salt_counts(groups, keys[0], size)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(groups: DataFrame, key: str, size: str) -> Column:
+    """Return into how many parts each key's rows are dealt: a power of two, and mostly 1."""
+    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size)).select(key, size)
+    most, tiers = _SALTS_PER_TASK * bucket_count(groups.sparkSession), defaultdict(list)
+    for value, rows in largest.take(_HOT_KEYS):
+        tiers[1 << int(min(rows // _ROWS_PER_SALT, most)).bit_length()].append(value)
+    counts = (F.when(F.col(key).isin(values), count) for count, values in tiers.items())
+    return F.coalesce(*counts, F.lit(1))

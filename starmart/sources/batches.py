@@ -119,7 +119,7 @@ class KeyedTable:
         live = _since_snapshot(stored, batch_id)
         if is_snapshot := self._is_snapshot_due(live):
             earlier = self._query(f"SELECT * EXCEPT ({_SNAPSHOT}) FROM {self._batches_sql(live)}")
-            # A stream's state must be stepped only once, and in the stream's own session.
+            # The checkpoint steps a stream's state in the stream's own session.
             both = earlier.unionByName(checkpoint(changes))
             merged = self.namespace.spark.sql(self._standing_rows_sql("{both}"), both=both)
             changes = merged.withColumns({_DELETED: F.lit(False), BATCH: F.lit(batch_id)})

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from starmart.llm.tasks import Batches, map_batches, slices
 from starmart.operators.joins import look_up
-from starmart.session import checkpoint
+from starmart.session import bucket_count, checkpoint
 
 # Takes the row numbers of the two sides of some pairs, and returns the numbers of those that pass.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -97,7 +97,7 @@ def _tiles_of_loose_members(crowded: DataFrame, groups: DataFrame, payload: str)
     block = F.when(in_core, loose + _dealt("core_blocks")).otherwise(_dealt("loose_blocks"))
     partners = _below(F.when(in_core, loose).otherwise(loose + F.col("core_blocks")))
     return (
-        look_up(crowded, groups, ["group"], size="size", spread_by="node")
+        look_up(crowded, groups, ["group"], size="size", spread_by="node", group_bytes=32)
         .withColumns({"block": block, "partner": F.explode(partners)})
         .select(
             "group",
@@ -133,11 +133,14 @@ def _link_tiles(seats: DataFrame, make_test: TestMaker) -> DataFrame:
             anchors = tiles["is_anchor"].to_numpy()
             core_root = np.zeros(tile[-1] + 1, np.int64)
             core_root[tile[anchors]] = root[anchors]
-            linked = tiles.append_column("root", pa.array(root))
-            yield from linked.append_column("in_core", pa.array(root == core_root[tile])).to_batches()
+            in_core = root == core_root[tile]
+            linked = tiles.append_column("root", [root]).append_column("in_core", [in_core])
+            yield from linked.to_batches()
 
     schema = StructType(list(seats.schema)).add("root", "long").add("in_core", "boolean")
-    return map_batches(seats.repartition(*_TILE).sortWithinPartitions(*_TILE), task, schema)
+    # Tiles are small in bytes and large in work, so their partitions must not be merged by size.
+    dealt = seats.repartition(bucket_count(seats.sparkSession), *_TILE)
+    return map_batches(dealt.sortWithinPartitions(*_TILE), task, schema)
 
 
 def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:

@@ -116,20 +116,18 @@ class MinHash:
     def text_test(self, members: pa.Table) -> PairTest:
         """Return the full test for rows that have a ``text``: survivors are compared as sets."""
         texts = members["text"].to_pylist()
-        sign = cache(lambda text: self.signature(self.minima(self.shingle_hashes(text))))
-        signatures, shingles = np.array(list(map(sign, texts))), cache(self.shingles)
+        signatures = self.signature(np.array([self.minima(self.shingle_hashes(t)) for t in texts]))
+        shingles = cache(lambda row: self.shingles(texts[row]))
 
-        def linked(one: bytes, other: bytes) -> bool:
-            if one == other:
-                return bool(one.strip())
+        def linked(one: int, other: int) -> bool:
             shared = len(shingles(one) & shingles(other))
             union = len(shingles(one)) + len(shingles(other)) - shared
             return shared > 0 and 100 * shared >= self.threshold_percent * union
 
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             survivors = self.plausible(signatures, left, right)
-            pairs = zip(left[survivors].tolist(), right[survivors].tolist())
-            return survivors[np.array([linked(texts[a], texts[b]) for a, b in pairs], bool)]
+            verdicts = map(linked, left[survivors].tolist(), right[survivors].tolist())
+            return survivors[np.fromiter(verdicts, bool)]
 
         return test
 

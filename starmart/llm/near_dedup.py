@@ -1,6 +1,6 @@
 """Near-duplicate detection by MinHash, with sequential Bayesian verification.
 
-1. One pass gives each text a signature. Of texts with equal shingle sets, one stands for all.
+1. One pass gives each text a signature. Of texts with one 128-bit digest, one stands for all.
 2. Texts that share a band are candidates. Their signatures are compared a batch at a time, and a
    pair is pruned as soon as the posterior leaves it no real chance of reaching the threshold.
 3. The surviving pairs connect the texts into neighbourhoods. Only those texts are fetched, each
@@ -13,11 +13,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
+from starmart.llm.expressions import hash_128
 from starmart.llm.linking import link_within_groups
 from starmart.llm.minhash import MinHash
-from starmart.llm.rows import pick, restore, set_aside
+from starmart.llm.rows import DOCUMENT_KEY_BYTES, document_key, restore, set_aside
 from starmart.llm.tasks import map_values, utf8
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import broadcast_if_small, look_up
@@ -34,41 +34,23 @@ def mark_near_copies(
     minhash: MinHash = MinHash(),
     block_rows: int = 128,
 ) -> DataFrame:
-    """Return (doc_id, n_shingles, component_id, kept) for every row. Ids are integers.
+    """Return (doc_id, n_shingles, component_id, kept) for every row.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. Words are
-    parted by ASCII white space, and A to Z are lower-cased. A task compares at most about twice
-    ``block_rows`` texts, or four times as many signatures; this changes no result.
+    parted by ASCII white space, and A to Z are lower-cased. A task compares about twice
+    ``block_rows`` texts at a time, or twice as many signatures; this changes no result.
 
-    A null, empty or blank text has no shingles and no links. Texts of any length count whole, and
-    a similarity that ties with the threshold links. A row with a null id is linked with nothing
-    and kept, with a null component. Rows that share an id are one document with the links of them
-    all, and each is returned. An empty table gives no rows, and other columns are ignored.
+    A null, empty or blank text has no shingles and no links, and is kept. Texts of any length count
+    whole, and a similarity that ties with the threshold links. A null id loses to any other, and a
+    tie on the id is broken by a hash of the text. Repeated rows get equal results. An empty table
+    gives no rows, and other columns are ignored.
     """
-    texts = pick(documents, node=id_column, text=text_column).select(
-        F.col("node").cast("long"), utf8("text").alias("text")
-    )
-    sketches = checkpoint(_sketch(texts, minhash))
-    linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-    neighbourhoods = checkpoint(connected_components(_survivors(linkable, minhash, block_rows)))
-    members = neighbourhoods.join(linkable, "node").select(
-        F.col("component").alias("group"),
-        "node",
-        F.greatest("n_bytes", F.lit(_USUAL_TEXT_BYTES)).alias("weight"),
-    )
-    wanted = texts.join(broadcast_if_small(neighbourhoods.select("node"), 8), "node", "left_semi")
-    links = link_within_groups(
-        checkpoint(members.distinct()),
-        wanted.distinct(),
-        minhash.text_test,
-        block_rows * _USUAL_TEXT_BYTES,
-    )
-    component_id = F.coalesce("least", "node")
-    return sketches.join(_least_members(links), "node", "left").select(
-        F.col("node").alias("doc_id"),
+    rows = _keyed(documents, id_column, text_column)
+    return _with_keepers(rows, minhash, block_rows).select(
+        F.col("document.id").alias("doc_id"),
         "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("node")).alias("kept"),
+        F.col("keeper.id").alias("component_id"),
+        (F.col("document") == F.col("keeper")).alias("kept"),
     )
 
 
@@ -77,58 +59,90 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
     minhash: MinHash = MinHash(),
+    block_rows: int = 128,
 ) -> DataFrame:
     """Return the documents that ``mark_near_copies`` keeps, with all their columns.
 
-    Of rows that repeat both a non-null id and its text, one stays.
+    Of rows that repeat both id and text, one stays.
     """
-    marks = mark_near_copies(documents, id_column, text_column, minhash)
+    rows = _keyed(documents, id_column, text_column)
     doubtful = checkpoint(
-        marks.groupBy(F.col("doc_id").alias("id"), "kept")
+        _with_keepers(rows, minhash, block_rows)
+        .groupBy("document", (F.col("document") == F.col("keeper")).alias("kept"))
         .count()
-        .where("id IS NOT NULL AND (NOT kept OR count > 1)")
+        .where("NOT kept OR count > 1")
     )
-    rows = set_aside(documents, id=id_column, text=text_column)
-    kept = rows.join(broadcast_if_small(doubtful.select("id"), 8), "id", "left_anti")
+    listed = broadcast_if_small(doubtful.select("document"), DOCUMENT_KEY_BYTES)
+    kept = rows.join(listed, "document", "left_anti")
     if not (repeated := doubtful.where("kept")).isEmpty():
-        kept = kept.unionByName(rows.join(repeated, "id", "left_semi").dropDuplicates(["id", "text"]))
+        kept = kept.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
     return restore(kept, documents, {})
 
 
+def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = set_aside(documents, id=id_column, text=text_column).withColumn("text", utf8("text"))
+    return rows.withColumn("document", document_key(hash_128))
+
+
+def _with_keepers(rows: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
+    """Return (document, n_shingles, keeper) per row; the keeper is the least linked document."""
+    texts = rows.select("document", "text")
+    sketches = checkpoint(_sketch(texts, minhash)).withColumn("digest", F.col("document.text_hash"))
+    # Each distinct text is a node, known by the least document that has it.
+    nodes = checkpoint(
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(
+            F.min("document").alias("document"),
+            F.count("*").alias("size"),
+            *(F.any_value(name).alias(name) for name in ("n_bytes", "buckets", "signature")),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    bands = nodes.select(F.explode("buckets").alias("group"), "node", F.lit(1).alias("weight"))
+    survivors = link_within_groups(
+        bands, nodes.select("node", "signature"), minhash.signature_test, 2 * block_rows
+    )
+    neighbours = checkpoint(
+        connected_components(survivors).join(nodes.select("node", "document", "n_bytes"), "node")
+    )
+    links = _verified_links(neighbours, texts, minhash, block_rows)
+    keepers = checkpoint(
+        nodes.join(_least_documents(links, neighbours), "node", "left")
+        .where("size > 1 OR keeper IS NOT NULL")
+        .select("digest", "size", F.coalesce("keeper", "document").alias("keeper"))
+    )
+    narrow = sketches.select("digest", "document", "n_shingles")
+    found = look_up(narrow, keepers, ["digest"], "left", size="size", spread_by="document")
+    return found.select("document", "n_shingles", F.coalesce("keeper", "document").alias("keeper"))
+
+
 def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(values: pa.Array) -> Iterator[tuple]:
         for text in values.to_pylist():
             hashes = minhash.shingle_hashes(text)
             minima = minhash.minima(hashes)
             signature = minhash.signature(minima).tobytes()
-            yield len(text), len(hashes), xxh3_128_digest(hashes), minhash.buckets(minima), signature
+            yield len(text), len(hashes), minhash.buckets(minima), signature
 
-    results = "n_bytes long, n_shingles long, set_hash binary, buckets array<long>, signature binary"
+    results = "n_bytes long, n_shingles long, buckets array<long>, signature binary"
     return map_values(texts, sketch, results)
 
 
-def _survivors(sketches: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
-    """Return edges that connect equal sets, and the banded candidates that are not pruned."""
-    sets = checkpoint(
-        sketches.groupBy("set_hash")
-        .agg(F.min("node").alias("first"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    placed = look_up(sketches, sets, ["set_hash"], "left", size="size", spread_by="node")
-    copies = placed.where("node != first").select("node", "first")
-    distinct = checkpoint(
-        placed.where("first IS NULL OR node = first").select("node", "buckets", "signature").distinct()
-    )
-    bands = distinct.select(F.explode("buckets").alias("group"), "node", F.lit(1).alias("weight"))
-    signatures = distinct.select("node", "signature")
-    return link_within_groups(bands, signatures, minhash.signature_test, 4 * block_rows).union(copies)
-
-
-def _least_members(links: DataFrame) -> DataFrame:
-    """Return (node, least) for the linked nodes: the least node of each one's component."""
-    labels = checkpoint(connected_components(links))
-    components = checkpoint(
-        labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    )
+def _verified_links(
+    neighbours: DataFrame, texts: DataFrame, minhash: MinHash, block_rows: int
+) -> DataFrame:
+    weight = F.greatest("n_bytes", F.lit(_USUAL_TEXT_BYTES)).alias("weight")
+    members = neighbours.select(F.col("component").alias("group"), "node", weight)
+    wanted = broadcast_if_small(neighbours.select("document", "node"), DOCUMENT_KEY_BYTES)
+    fetched = texts.join(wanted, "document").select("node", "text").distinct()
+    return link_within_groups(members, fetched, minhash.text_test, block_rows * _USUAL_TEXT_BYTES)
+
+
+def _least_documents(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Return (node, keeper) for the linked nodes: the least document of each one's component."""
+    labels = checkpoint(connected_components(links).join(nodes.select("node", "document"), "node"))
+    least, size = F.min("document").alias("keeper"), F.count("*").alias("size")
+    components = checkpoint(labels.groupBy("component").agg(least, size))
     found = look_up(labels, components, ["component"], size="size", spread_by="node")
-    return found.select("node", "least")
+    return found.select("node", "keeper")

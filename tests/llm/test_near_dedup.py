@@ -72,8 +72,9 @@ def test_components_are_those_of_all_pairs(spark, request, block_rows):
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (4, None), (5, ""), (None, text)]
+    rows += [(None, prose(2, 50)), *((6, f"{prose(3, 99)} {n}") for n in range(300))]
     result = drop_near_copies(with_clashing_columns(documents(spark, rows))).collect()
-    assert Counter(row.doc_id for row in result) == {2: 1, 4: 1, 5: 1, None: 1}
+    assert Counter(row.doc_id for row in result) == {2: 1, 4: 1, 5: 1, 6: 1, None: 1}
     assert_carried(result)
 
 
@@ -108,7 +109,8 @@ def test_signatures_match_like_independent_draws():
     minhash, rates, hits = MinHash(), [], []
     for seed in range(400):
         words = prose(seed, 44).encode().split()
-        one, other = (minhash.minima(minhash.shingle_hashes(b" ".join(words[:n]))) for n in (44, 34))
+        texts = b" ".join(words), b" ".join(words[:34])
+        one, other = (minhash.minima(minhash.shingle_hashes(text)) for text in texts)
         rates.append(np.mean(minhash.signature(one) == minhash.signature(other)))
         hits.append(np.mean(minhash.buckets(one) == minhash.buckets(other)))
     assert np.mean(rates) == pytest.approx(0.751, abs=0.005)

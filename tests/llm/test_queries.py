@@ -1,4 +1,6 @@
-"""The corpus queries: their SQL statements, and empty tables."""
+"""The corpus queries: their SQL statements, empty tables, and their plans."""
+
+import re
 
 import duckdb
 import pyarrow as pa
@@ -34,3 +36,19 @@ def test_an_empty_table_gives_empty_results(spark, tmp_path):
     folder = as_folder(documents(spark, []), tmp_path)
     results = run_together(spark, lambda query: query(spark, folder).collect(), QUERIES.values())
     assert results == [[]] * 10
+
+
+@pytest.mark.parametrize(
+    "query", [queries.document_licenses, queries.secret_findings, queries.quality_verdicts]
+)
+def test_the_scans_and_rules_run_no_python(spark, small_folder, monkeypatch, capsys, query):
+    def explained(rows):
+        rows.explain()
+        return store(rows)
+
+    frame_type = type(spark.range(0))
+    store = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", explained)
+    query(spark, small_folder).explain()
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)

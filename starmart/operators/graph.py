@@ -68,11 +68,11 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     while True:
         edges = checkpoint(undirected(edges))
         block_count = max(math.ceil(edges.count() / edges_per_block), 1)
-        blocks = edges.repartitionByRange(block_count, "src", "dst")
-        labels = _components_within_blocks(blocks, seed=len(merges))
         if block_count == 1:
+            labels = _components_within_blocks(edges.coalesce(1), seed=len(merges))
             break
-        pieces = written(labels)
+        blocks = edges.repartitionByRange(block_count, "src", "dst")
+        pieces = written(_components_within_blocks(blocks, seed=len(merges)))
         merges.append(checkpoint(pieces.groupBy("node").agg(F.min("component").alias("into"))))
         edges = pieces.join(merges[-1], "node").select("component", "into").toDF("src", "dst")
     for merge in reversed(merges):

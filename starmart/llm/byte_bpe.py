@@ -35,13 +35,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def read_ranks(rank_file: str | Path) -> dict[bytes, int]:
+    """Read a rank file. The ranks are broadcast, so executors need not see the file."""
+    entries = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
 class ByteBpe:
-    """A vocabulary that encodes texts and decodes ids. Only its maker reads the rank file."""
+    """A vocabulary, as the rank of each token's bytes, that encodes texts and decodes ids."""
 
-    def __init__(self, rank_file: str | Path, part_chars: int = 1 << 15) -> None:
-        entries = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self.part_chars = part_chars
+    def __init__(self, ranks: dict[bytes, int], part_chars: int = 1 << 15) -> None:
+        self.ranks, self.part_chars = ranks, part_chars
 
     def encode(self, text: str) -> bytes:
         """Return the ids of a text. The spelling of a special token is ordinary text."""

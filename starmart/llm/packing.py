@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.errors import InputError
 from starmart.llm.byte_bpe import tokenizer_file
 from starmart.llm.rows import restore, set_aside
-from starmart.llm.token_pieces import WordCachingTokenizer, cut_into_pieces
+from starmart.llm.token_pieces import FileTokenizer, cut_into_pieces
 from starmart.operators.numbering import number_rows
 from starmart.session import checkpoint
 
@@ -41,7 +41,7 @@ class _Gaps(NamedTuple):
 
 def pack_documents(
     documents: DataFrame,
-    tokenizer: WordCachingTokenizer | None = None,
+    tokenizer: FileTokenizer | None = None,
     capacity: int = 2048,
     keep_ids: bool = False,
     id_column: str = "doc_id",
@@ -53,7 +53,7 @@ def pack_documents(
     pieces also keep their ``ids``, for ``assemble_sequences``. The default tokenizer is
     ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
-    tokenizer = tokenizer or WordCachingTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer = tokenizer or FileTokenizer(tokenizer_file("byte_bpe_50k.json"))
     columns = {"id_column": id_column, "text_column": text_column}
     pieces = cut_into_pieces(documents, tokenizer, capacity, **columns)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -6,7 +6,7 @@ The operators return texts, spans and token ids. These reports keep counts and d
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.byte_bpe import TOKEN_ID, ByteBpe, round_trip_documents, tokenizer_file
+from starmart.llm import byte_bpe
 from starmart.llm.exact_dedup import collapse_whitespace, mark_exact_copies
 from starmart.llm.language import identify_languages, train_language_model
 from starmart.llm.licenses import scan_licenses
@@ -49,10 +49,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again, with a digest of each."""
-    vocabulary = ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return round_trip_documents(_documents(spark, folder), vocabulary).select(
+    rank_file = byte_bpe.tokenizer_file("byte_bpe_50k.tiktoken")
+    vocabulary = byte_bpe.ByteBpe(byte_bpe.read_ranks(rank_file))
+    return byte_bpe.round_trip_documents(_documents(spark, folder), vocabulary).select(
         "doc_id",
-        (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        (F.octet_length("ids") / byte_bpe.TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -1,10 +1,10 @@
-"""Tokenising documents with the tokenizers library, and cutting them to fit a sequence."""
+"""Tokenising documents by a file of the tokenizers library, and cutting them to fit a sequence."""
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain, filterfalse
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,82 +13,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.byte_bpe import TOKEN_ID
+from starmart.llm.byte_bpe import TOKEN_ID, ByteBpe
 from starmart.llm.rows import pick
 from starmart.llm.tasks import as_strings, map_values, utf8
 
-# Byte-level pre-tokenising always starts anew at a space that stands before a visible character.
-_WORD_START = re.compile(r" (?=\S)")
-_WORDS_PER_CALL = 500
+_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
 
 
-class WordCachingTokenizer:
-    """A byte-level BPE tokenizer file that encodes each distinct word only once.
+class FileTokenizer:
+    """Gives the ids that the tokenizers library gives, with special tokens neither added nor read.
 
-    The ids are those that the library gives for the whole text, with no special tokens added and
-    their spellings read as ordinary text. Each worker remembers about ``cached_words`` words.
+    Plain byte-level BPE is run through tiktoken, which merges alike and is six times as fast. The
+    two may know different versions of Unicode, so a text with a recent letter goes to the library.
     """
 
-    def __init__(self, tokenizer_file: str | Path, cached_words: int = 750_000) -> None:
-        self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.cached_words = cached_words
-        self._known: dict[str, bytes] = {}
-        settings = json.loads(self.definition)
-        splitter = settings["pre_tokenizer"] or {}
-        if (
-            settings["normalizer"]
-            or splitter.get("type") != "ByteLevel"
-            or splitter.get("add_prefix_space")
-            or not splitter.get("use_regex", True)
-            or not all(token["special"] for token in settings["added_tokens"])
-        ):
-            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Return each text's ids as little-endian unsigned 32-bit integers."""
-        known = self._known
-        if len(known) > self.cached_words:
-            known.clear()
-        words = [_WORD_START.split(text) for text in texts]
-        openings = self._encode_each([text_words.pop(0) for text_words in words])
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
-        known.update(zip(new, self._encode_each([" " + word for word in new])))
-        return [ids + b"".join(map(known.get, rest)) for ids, rest in zip(openings, words)]
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        """Encode many words per call, and part their ids again by the bytes that they cover."""
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, TOKEN_ID)
-            word_ends = np.cumsum([len(word.encode()) for word in some])
-            counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-            ends, packed = (counts * TOKEN_ID.itemsize).tolist(), ids.tobytes()
-            encoded += [packed[start:end] for start, end in zip([0, *ends], ends)]
-        return encoded
+    def __init__(self, tokenizer_file: str | Path) -> None:
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._fast = _as_byte_bpe(json.loads(self._definition))
+
+    def encode(self, text: str) -> bytes:
+        """Return a text's ids as little-endian unsigned 32-bit integers."""
+        if self._fast and all(map(_is_classed_alike, set(_BEYOND_LATIN_1.findall(text)))):
+            return self._fast.encode(text)
+        encoding = self._library.encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID).tobytes()
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
+    def _library(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        return sizes
+    def __getstate__(self) -> dict:
+        # A pickled library tokenizer forgets how it was told to treat special tokens.
+        return {"_definition": self._definition, "_fast": self._fast}
 
 
 def cut_into_pieces(
     documents: DataFrame,
-    tokenizer: WordCachingTokenizer,
+    tokenizer: FileTokenizer,
     capacity: int,
     end_id: int = 0,
     id_column: str = "doc_id",
@@ -115,8 +80,38 @@ def cut_into_pieces(
             yield number, start, stop - start, ids[start * width : stop * width]
 
     def cut(texts: pa.Array) -> list[tuple]:
-        return [(list(pieces_of(ids + end)),) for ids in shared.value.encode(as_strings(texts))]
+        return [(list(pieces_of(shared.value.encode(text) + end)),) for text in as_strings(texts)]
 
     texts = pick(documents, doc_id=id_column, text=text_column).withColumn("text", utf8("text"))
     results = "pieces array<struct<piece int, start long, length long, ids binary>>"
-    return map_values(texts, cut, results, limit=1 << 19).select("doc_id", F.inline("pieces"))
+    return map_values(texts, cut, results).select("doc_id", F.inline("pieces"))
+
+
+def _as_byte_bpe(settings: dict) -> ByteBpe | None:
+    """Return a tokenizer as ranks if it is byte-level BPE, no more, with ids in order of merge."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or settings["normalizer"]
+        or splitter.get("add_prefix_space")
+        or not splitter.get("use_regex", True)
+        or any(map(model.get, options))
+        or not all(token["special"] for token in settings["added_tokens"])
+    ):
+        return None
+    # The file spells a visible byte as itself, and the others by the code points from 256 on.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    byte_of = dict(enumerate(hidden, start=256))
+    letters = list(map(chr, {*range(256), *byte_of} - set(hidden)))
+    merged, ids = ["".join(pair).replace(" ", "") for pair in model["merges"]], model["vocab"]
+    if not ids.keys() >= set(letters) or merged != sorted(set(merged), key=ids.get):
+        return None
+    return ByteBpe({t.translate(byte_of).encode("latin-1"): ids[t] for t in letters + merged})
+
+
+@cache
+def _is_classed_alike(character: str) -> bool:
+    """Tell whether old and new Unicode agree that this is a letter, a number or neither."""
+    old, new = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
+    return new != "Cn" and (old[0] == new[0] or not {old[0], new[0]} & {"L", "N"})

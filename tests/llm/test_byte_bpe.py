@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import byte_bpe
-from starmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, tokenizer_file
+from starmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 TRICKY_TEXT = st.text(" \n\t\u00a0\x1c'sltdrev1.!é漢😀", max_size=60)
@@ -15,7 +15,7 @@ TRICKY_TEXT = st.text(" \n\t\u00a0\x1c'sltdrev1.!é漢😀", max_size=60)
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"), part_chars=3)
+    return ByteBpe(read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), part_chars=3)
 
 
 @pytest.fixture(scope="module")

@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 from starmart.errors import InputError
 from starmart.llm.byte_bpe import tokenizer_file
 from starmart.llm.packing import assemble_sequences, pack_documents, pack_pieces, plan_runs
-from starmart.llm.token_pieces import WordCachingTokenizer
+from starmart.llm.token_pieces import FileTokenizer
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, with_clashing_columns
 
 PIECES = "doc_id long, piece int, length long"
+TRICKY_TEXT = st.text("  \n\t\u00a0\x1c\x85\u1680\u2003\u205f\u3000'slt1.!é漢😀", max_size=40)
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +28,8 @@ def library_ids():
 
 
 @pytest.fixture(scope="module")
-def caching():
-    return WordCachingTokenizer(tokenizer_file("byte_bpe_50k.json"), cached_words=20)
+def tokenizer():
+    return FileTokenizer(tokenizer_file("byte_bpe_50k.json"))
 
 
 def as_list(ids):
@@ -65,15 +66,16 @@ def test_the_plan_fills_sequences_as_packing_one_by_one_does(lengths):
     assert sorted(filled.values()) == sorted(map(sum, packed_one_by_one(lengths, 30)))
 
 
-@settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text("  \n\t \x1c\x85'slt1.!é漢😀", max_size=40), max_size=4))
-def test_caching_words_changes_no_token(caching, library_ids, texts):
-    assert list(map(as_list, caching.encode(texts))) == list(map(library_ids, texts))
+@settings(max_examples=1000, deadline=None)
+@given(text=TRICKY_TEXT | st.text())
+def test_the_ids_are_those_of_the_library(tokenizer, library_ids, text):
+    assert as_list(tokenizer.encode(text)) == library_ids(text)
 
 
-def test_a_tokenizer_that_looks_across_words_is_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        WordCachingTokenizer(tokenizer_file("word_bpe_49k.json"))
+def test_a_tokenizer_of_another_kind_is_run_by_the_library():
+    path, text = tokenizer_file("word_bpe_49k.json"), "Any  TEXT at all"
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert as_list(FileTokenizer(path).encode(text)) == expected
 
 
 def test_every_token_lands_once_in_nearly_full_sequences(spark, many_partitions, library_ids):

@@ -131,11 +131,7 @@ def silence_job(
         spells.sync(old, new.withColumn("falls_silent", falls_silent), batch_id)
         clock.append(batch.sparkSession.range(1).select(now.alias("received_at")), batch_id)
 
-    return StreamJob(arrivals, store_batch, lambda: _silences(spells.read()))
-
-
-def _silences(spells: DataFrame) -> DataFrame:
-    return spells.where("falls_silent").select("district_id", "last_heard", "resumed_at")
+    return StreamJob(arrivals, store_batch, lambda: namespace.read("silences"))
 
 
 def _seven_day_sums(rows: DataFrame) -> DataFrame:

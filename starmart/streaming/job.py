@@ -1,14 +1,13 @@
 """A stream together with the step that stores each of its batches."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.session import bucket_count
+from starmart.session import bucket_count, defaulting
 
 # State is never evicted, so it is kept on disk and off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -44,23 +43,11 @@ class StreamJob:
         )
         spark = self.rows.sparkSession
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(bucket_count(spark))}
-        with _one_start_at_a_time, _defaulting(spark, settings):
+        # A stream takes its copy of the settings as it starts.
+        with _one_start_at_a_time, defaulting(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, checkpoint_folder: str) -> DataFrame:
         """Work through everything that has arrived, then stop and return the table."""
         self.start(checkpoint_folder, availableNow=True).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, just while a stream takes its copy of them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

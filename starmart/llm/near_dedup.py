@@ -21,7 +21,7 @@ from starmart.llm.rows import DOCUMENT_KEY_BYTES, document_key, restore, set_asi
 from starmart.llm.tasks import map_values, utf8
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import broadcast_if_small, look_up
-from starmart.session import checkpoint
+from starmart.session import SMALL_ARROW_BATCHES, checkpoint, defaulting
 
 # A block holds fewer texts if they are longer than this on average.
 _USUAL_TEXT_BYTES = 8192
@@ -87,7 +87,9 @@ def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _with_keepers(rows: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     """Return (document, n_shingles, keeper) per row; the keeper is the least linked document."""
     texts = rows.select("document", "text")
-    sketches = checkpoint(_sketch(texts, minhash)).withColumn("digest", F.col("document.text_hash"))
+    with defaulting(rows.sparkSession, SMALL_ARROW_BATCHES):
+        sketches = checkpoint(_sketch(texts, minhash))
+    sketches = sketches.withColumn("digest", F.col("document.text_hash"))
     # Each distinct text is a node, known by the least document that has it.
     nodes = checkpoint(
         sketches.where("n_shingles > 0")

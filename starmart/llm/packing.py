@@ -17,7 +17,7 @@ from starmart.llm.byte_bpe import tokenizer_file
 from starmart.llm.rows import restore, set_aside
 from starmart.llm.token_pieces import FileTokenizer, cut_into_pieces
 from starmart.operators.numbering import number_rows
-from starmart.session import checkpoint
+from starmart.session import SMALL_ARROW_BATCHES, checkpoint, defaulting
 
 
 class Run(NamedTuple):
@@ -57,7 +57,8 @@ def pack_documents(
     columns = {"id_column": id_column, "text_column": text_column}
     pieces = cut_into_pieces(documents, tokenizer, capacity, **columns)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity)
+    with defaulting(documents.sparkSession, SMALL_ARROW_BATCHES):
+        return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

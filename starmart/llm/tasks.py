@@ -54,8 +54,14 @@ def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Run ``mapInArrow`` with a task that uses this package."""
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker outlives the task, and would keep whatever memory Arrow has once used.
+        pa.default_memory_pool().release_unused()
+
     share_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def map_values(

@@ -1,5 +1,7 @@
 """Exact deduplication: a 128-bit hash finds the groups, and their bytes confirm them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def mark_exact_copies(
     through, unless a result has their name and replaces them.
     """
     rows = set_aside(documents, place=id_column, content=text_column)
-    marked = first_occurrences(rows.withColumn("content", or_empty("content")), "left", digest)
+    rows = rows.withColumn("content", or_empty("content"))
+    marked = first_occurrences(rows.withColumn("digest", digest(F.col("content"))), "left")
     keep_id = F.coalesce("first_place", "place")
     results = {
         "keep_id": keep_id,
@@ -39,22 +42,25 @@ def mark_exact_copies(
     return restore(marked, documents, results)
 
 
-def first_occurrences(rows: DataFrame, how: str, digest: Digest = hash_128) -> DataFrame:
-    """Join (content, place) rows to the least place and the number of rows with equal content.
+def first_occurrences(
+    hashed: DataFrame, how: str, with_content: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Join (digest, place) rows to the least place and the number of rows with equal content.
 
-    These are ``first_place`` and ``copies``. A row that is alone with its hash has nothing to join
-    to, and its bytes are compared with nothing. Each task sends on one copy of a content, so a
-    flood of copies never meets in one place.
+    These are ``first_place`` and ``copies``. Rows that lack their ``content`` get it from
+    ``with_content``. A row that is alone with its hash has nothing to join to, and its bytes are
+    compared with nothing. Each task sends on one copy of a content, so a flood of copies never
+    meets in one place.
     """
-    hashed = rows.withColumn("digest", digest(F.col("content")))
-    copies = F.count("*").alias("copies")
+    first_place, copies = F.min("place").alias("first_place"), F.count("*").alias("copies")
     shared = checkpoint(hashed.groupBy("digest").agg(copies).where("copies > 1"))
     salting = {"size": "copies", "spread_by": "place"}
-    suspects = look_up(hashed, shared, ["digest"], "left_semi", group_bytes=24, **salting)
-    groups = checkpoint(
-        suspects.groupBy("digest", "content").agg(F.min("place").alias("first_place"), copies)
+    suspects = with_content(
+        look_up(hashed, shared, ["digest"], "left_semi", group_bytes=24, **salting)
     )
+    groups = checkpoint(suspects.groupBy("digest", "content").agg(first_place, copies))
     if groups.count() > shared.count():
         # Some hash stands for different contents, so only the bytes tell a row's group.
-        return look_up(hashed, groups, ["digest", "content"], how, **salting)
+        rows = suspects if how == "inner" else with_content(hashed)
+        return look_up(rows, groups, ["digest", "content"], how, **salting)
     return look_up(hashed, groups.drop("content"), ["digest"], how, group_bytes=48, **salting)

@@ -1,9 +1,12 @@
 """Removal of repeated runs of lines, found by content-defined chunking.
 
-A hash rolls over the hashes of a text's lines, and a chunk may begin wherever it is divisible by
-``spacing``. A boundary depends only on the lines around it, so a passage is cut alike wherever it
-stands. Each chunk reaches to the first boundary that gives it ``min_lines`` lines. Chunks can
-therefore overlap, but no cut depends on an earlier one.
+A hash rolls over the hashes of a text's lines and picks some windows of lines as anchors, whose
+ends are the boundaries. The choice depends only on the window itself, so a passage is cut alike
+wherever it stands. Each chunk reaches to the first boundary that gives it ``min_lines`` lines.
+Chunks can therefore overlap, but no cut depends on an earlier one.
+
+Only the hashes and places of all chunks are shuffled. The bytes are fetched just for chunks whose
+hash occurs more than once.
 """
 
 from dataclasses import dataclass
@@ -15,69 +18,85 @@ from pyspark.sql import functions as F
 from starmart.llm.exact_dedup import first_occurrences
 from starmart.llm.expressions import WORD, Digest, hash_128, indices, let, or_empty
 from starmart.llm.rows import attach_lists, document_key, restore, set_aside
+from starmart.session import checkpoint
 
 
 @dataclass(frozen=True)
 class Chunking:
     """How texts are cut. Only lines that hold a word are counted and hashed.
 
-    ``window`` lines go into the rolling hash, and boundaries lie ``spacing`` lines apart on
-    average. A wider spacing makes fewer chunks and leaves more of a passage's edges behind.
+    ``window`` lines go into the rolling hash. A window of n bytes is an anchor with probability
+    n / ``spacing_bytes``, so short lines are gathered into chunks and long ones are not. A wider
+    spacing makes fewer chunks and leaves more of a passage's edges behind.
+
+    A line of more than ``paragraph_words`` words is a paragraph that was not wrapped, and is also a
+    chunk by itself. With None, every chunk has several lines.
     """
 
     window: int = 2
-    spacing: int = 2
+    spacing_bytes: int = 128
     min_lines: int = 2
+    paragraph_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if not (1 <= self.window <= 64 and self.spacing >= 1 and self.min_lines >= 2):
+        if not (1 <= self.window <= 64 and self.spacing_bytes >= 1 and self.min_lines >= 2):
             raise ValueError("Need a window of 1 to 64, a positive spacing and 2 or more lines")
+        if self.paragraph_words is not None and self.paragraph_words < 0:
+            raise ValueError("A paragraph cannot have a negative number of words")
 
     def chunks(self, lines: Column) -> Column:
         """Return the chunks of an array of lines as (first_line, last_line, content)."""
-        worded = F.filter(indices(F.size(lines)), lambda at: lines[at].rlike(WORD))
-
-        def chunk(first: Column, last: Column) -> Column:
-            content = F.concat_ws("\n", F.slice(lines, first + 1, last - first + 1))
-            return F.struct(
-                first.alias("first_line"), last.alias("last_line"), content.alias("content")
-            )
 
         def cut(numbers: Column) -> Column:
-            hashes = F.transform(numbers, lambda at: F.xxhash64(lines[at]))
-            spans = let(let(hashes, self._boundaries), self._spans)
-            return F.transform(spans, lambda span: chunk(numbers[span[0]], numbers[span[1] - 1]))
+            worded = F.transform(numbers, lambda at: lines[at])
+            runs = let(let(worded, self._boundaries), self._runs)
+            spans = F.transform(runs, lambda run: _span(numbers[run[0]], numbers[run[1] - 1]))
+            paragraphs = F.filter(numbers, lambda at: self._is_paragraph(lines[at]))
+            return F.concat(spans, F.transform(paragraphs, lambda at: _span(at, at)))
 
-        return let(worded, cut)
+        with_words = F.filter(indices(F.size(lines)), lambda at: lines[at].rlike(WORD))
+        return _spelled_out(lines, let(with_words, cut))
 
-    def _boundaries(self, hashes: Column) -> Column:
-        """Return the gaps between lines at which chunks begin or end, both ends included."""
-        count = F.size(hashes)
+    def _boundaries(self, lines: Column) -> Column:
+        """Return the gaps between lines at which chunks begin or end, in order."""
+        count = F.size(lines)
 
-        def is_boundary(gap: Column) -> Column:
-            chosen = F.pmod(self._rolling_hash(hashes, gap), self.spacing) == 0
-            return (gap == 0) | (gap == count) | ((gap <= count - self.min_lines) & chosen)
+        def anchors(hashes: Column) -> Column:
+            def is_anchor(start: Column) -> Column:
+                size = sum(F.octet_length(lines[start + step]) for step in range(self.window))
+                return F.pmod(self._rolling_hash(hashes, start), self.spacing_bytes) < size
 
-        return F.filter(indices(count + 1), is_boundary)
+            return F.filter(indices(count - self.window + 1), is_anchor)
 
-    def _rolling_hash(self, hashes: Column, gap: Column) -> Column:
-        """Return the cyclic polynomial hash of the window of line hashes around a gap."""
+        starts = let(F.transform(lines, lambda line: F.xxhash64(line)), anchors)
+        ends = F.flatten(F.transform(starts, lambda start: F.array(start, start + self.window)))
+        # A chunk starts just before the end, so that the last lines always lie in one.
+        fixed = F.array(F.lit(0), F.greatest(count - self.min_lines, F.lit(0)), count)
+        return F.sort_array(F.array_union(ends, fixed))
+
+    def _rolling_hash(self, hashes: Column, start: Column) -> Column:
+        """Return the cyclic polynomial hash of the window of line hashes from ``start`` on."""
 
         def rotated(bits: int) -> Column:
-            value = F.coalesce(F.get(hashes, gap - self.window // 2 + bits), F.lit(0))
+            value = hashes[start + bits]
             return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
         return reduce(lambda a, b: a.bitwiseXOR(b), map(rotated, range(self.window)))
 
-    def _spans(self, boundaries: Column) -> Column:
+    def _runs(self, boundaries: Column) -> Column:
         """Pair each boundary with the first one that lies far enough ahead."""
 
-        def span(start: Column, at: Column) -> Column:
+        def run(start: Column, at: Column) -> Column:
             ahead = F.slice(boundaries, at + 2, self.min_lines)
             ends = F.filter(ahead, lambda end: end >= start + self.min_lines)
             return F.array(start, F.get(ends, 0))
 
-        return F.filter(F.transform(boundaries, span), lambda pair: pair[1].isNotNull())
+        return F.filter(F.transform(boundaries, run), lambda pair: pair[1].isNotNull())
+
+    def _is_paragraph(self, line: Column) -> Column:
+        if self.paragraph_words is None:
+            return F.lit(False)
+        return line.rlike(rf"^(?:\s*+\S++){{{self.paragraph_words + 1}}}")
 
 
 def remove_repeated_chunks(
@@ -92,30 +111,30 @@ def remove_repeated_chunks(
 
     Earlier means in a document with a smaller id, or further up in the same text. Without
     ``keep_first`` the earliest occurrence goes too. Adds ``removed_lines``, the numbers from 0 of
-    the ``\\n``-split lines that went, and ``removed_chars``. A line that repeats on its own stays,
-    and so do the lines of a passage before its first and after its last boundary.
+    the ``\\n``-split lines that went, and ``removed_chars``. A line that repeats on its own stays
+    unless it is a paragraph, and so may short lines before a passage's first and after its last
+    anchor.
 
     Null and empty texts stay as they are, a wholly repeated text becomes empty, and texts of any
-    length are cut whole. Null ids come last. Rows equal in id and text are one document and get
-    the same result; other ties on the id are broken by a hash of the text. An empty table gives no
-    rows. Other columns pass through, unless a result has their name and replaces them.
+    length are cut whole. Null ids come last. Rows equal in id and text get the same result: neither
+    is earlier, but each counts as an occurrence. Other ties on the id are broken by a hash of the
+    text. An empty table gives no rows. Other columns pass through, unless a result has their name
+    and replaces them.
     """
     rows = set_aside(documents, id=id_column, text=text_column)
     rows = rows.withColumn("document", document_key())
-    lines = F.split(or_empty("text"), "\n")
-    chunks = rows.select("document", F.inline(let(lines, chunking.chunks)))
-    placed = chunks.withColumn("place", F.struct("document", "first_line"))
-    repeats = first_occurrences(placed, "inner", digest).where(
+    repeats = _chunks_with_shared_hashes(rows.select("document", "text"), chunking, digest).where(
         "place != first_place" if keep_first else "copies > 1"
     )
-    gone = repeats.withColumn("gone", F.explode(F.sequence("first_line", "last_line")))
+    numbers = F.explode(F.sequence("place.first_line", "last_line")).alias("gone")
 
-    def remaining(all_lines: Column) -> Column:
-        numbers = F.array_except(indices(F.size(all_lines)), "gone")
-        return F.concat_ws("\n", F.transform(numbers, lambda at: all_lines[at]))
+    def remaining(lines: Column) -> Column:
+        staying = F.array_except(indices(F.size(lines)), "gone")
+        return F.concat_ws("\n", F.transform(staying, lambda at: lines[at]))
 
-    cleaned = attach_lists(rows, gone, "gone", item_bytes=4).withColumn(
-        "cleaned", F.when(F.size("gone") > 0, let(lines, remaining)).otherwise(F.col("text"))
+    cleaned = attach_lists(rows, repeats.select("place.document", numbers), "gone", item_bytes=4)
+    cleaned = cleaned.withColumn(
+        "cleaned", F.when(F.size("gone") > 0, let(_lines(), remaining)).otherwise(F.col("text"))
     )
     results = {
         text_column: F.col("cleaned"),
@@ -123,3 +142,40 @@ def remove_repeated_chunks(
         "removed_chars": (F.length(or_empty("text")) - F.length(or_empty("cleaned"))).cast("long"),
     }
     return restore(cleaned, documents, results)
+
+
+def _chunks_with_shared_hashes(texts: DataFrame, chunking: Chunking, digest: Digest) -> DataFrame:
+    """Return (place, last_line, first_place, copies); the last two are those of equal bytes."""
+
+    def listed(rows: DataFrame, chunks: Column) -> DataFrame:
+        return rows.select("document", F.inline(chunks)).select(
+            F.struct("document", "first_line").alias("place"),
+            "last_line",
+            "content",
+            digest(F.col("content")).alias("digest"),
+        )
+
+    def with_content(suspects: DataFrame) -> DataFrame:
+        span = _span(F.col("place.first_line"), F.col("last_line")).alias("spans")
+        wanted = attach_lists(texts, suspects.select("place.document", span), "spans", item_bytes=8)
+        chunks = let(_lines(), lambda lines: _spelled_out(lines, F.col("spans")))
+        return listed(wanted.where(F.size("spans") > 0), chunks)
+
+    hashed = checkpoint(listed(texts, let(_lines(), chunking.chunks)).drop("content"))
+    return first_occurrences(hashed, "inner", with_content)
+
+
+def _lines() -> Column:
+    return F.split(or_empty("text"), "\n")
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first_line"), last.alias("last_line"))
+
+
+def _spelled_out(lines: Column, spans: Column) -> Column:
+    def spell(span: Column) -> Column:
+        own = F.slice(lines, span.first_line + 1, span.last_line - span.first_line + 1)
+        return span.withField("content", F.concat_ws("\n", own))
+
+    return F.transform(spans, spell)

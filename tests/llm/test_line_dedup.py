@@ -16,7 +16,10 @@ def chunks_of(spark, rows, chunking=Chunking()):
     return sorted(documents(spark, rows).select("doc_id", F.inline(cut)).collect())
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, spacing=4, min_lines=3)])
+@pytest.mark.parametrize(
+    "chunking",
+    [Chunking(), Chunking(spacing_bytes=512), Chunking(window=3, spacing_bytes=1024, min_lines=3)],
+)
 def test_chunks_cover_every_line_and_resist_shifts(spark, chunking):
     chunks = chunks_of(spark, SHIFTED, chunking)
     inside = []
@@ -52,6 +55,31 @@ def test_just_the_later_occurrences_of_equal_chunks_go(spark, either_join, diges
     assert result[101].text == ""
 
 
+def test_short_lines_are_gathered_into_fewer_and_longer_chunks(spark):
+    chunks = chunks_of(spark, [(1, prose("menu", 1000, per_line=1))])
+    assert 50 < len(chunks) < 300
+    assert max(chunk.last_line - chunk.first_line for chunk in chunks) > 10
+
+
+def test_short_passages_and_paragraphs_go_whole_and_nothing_else_does(spark):
+    passages = [prose(f"shared {width}", 60, per_line=width) for width in (15, 20, 30, 60)]
+    passages.append(prose("barely a paragraph", 51, per_line=51))
+    lone_line = prose("not yet a paragraph", 50, per_line=50)
+    rows, expected = [], {}
+    for doc_id, shared in enumerate([*passages, lone_line] * 3):
+        before, after = prose(doc_id, 5 + 7 * doc_id), prose(100 + doc_id, 30, per_line=3)
+        rows.append((doc_id, f"{before}\n{shared}\n{after}"))
+        stays = doc_id < len(passages) or shared == lone_line
+        expected[doc_id] = rows[-1][1] if stays else f"{before}\n{after}"
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_paragraphs_can_be_left_alone(spark):
+    rows = [(1, prose("paragraph", 80, per_line=80))]
+    assert chunks_of(spark, rows, Chunking(paragraph_words=None)) == []
+
+
 def test_the_first_occurrence_can_go_too(spark):
     table = documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, "a\nc")])
     result = remove_repeated_chunks(table, keep_first=False).orderBy("doc_id").collect()

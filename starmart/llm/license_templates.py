@@ -10,6 +10,8 @@ class Template(NamedTuple):
     text: str
 
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names that notices call each licence by.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
@@ -159,7 +161,7 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MOZILLA_HEADER),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    Template(RIGHTS_RESERVED, "All rights reserved."),
     *(
         Template(license, _GNU_HEADER.format(name=name, version=version))
         for license, (name, version) in _GNU_NAMES.items()

@@ -1,28 +1,34 @@
 """Licence scans: the Dice coefficient between the word bigrams of a passage and of templates.
 
-The passages of a text are the whole text, each run of lines that read like a licence, each line,
-and each sentence. So licence files, headers above other content and short notices are all found.
-The scan is one projection of built-in functions, without a shuffle.
+A passage is any span of consecutive sentences, and a line break ends a sentence too. So licence
+files, stacked licences, headers and notices are found wherever they stand. A template of several
+sentences needs no punctuation around it, as its first and last two words can also bound a passage.
+The scan uses only built-in functions, without a shuffle.
 """
 
 import json
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import indices, let, matches_of, or_empty
-from starmart.llm.license_templates import TEMPLATES, Template
+from starmart.llm.expressions import indices, let, matches_of, or_empty, running_sums
+from starmart.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, Template
 from starmart.llm.rows import restore, set_aside
 
 # The templates travel inside the plan. This many bigrams are some tens of megabytes.
 MAX_TEMPLATE_BIGRAMS = 2_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
-_SENTENCE_END = r"[.!?|] "
-_MATCH = "struct<first_line int, last_line int, license string, dice double, shared int>"
+_SENTENCE_END = r"[.!?|] |\n"
 _TEMPLATE_WORD = re.compile(r"[^\W_]+")
+_TEMPLATES = (
+    "array<struct<license string, size int, buckets array<array<string>>,"
+    " opening string, closing string, words int>>"
+)
+_SPANS = "array<struct<rank bigint, misfit int, length int, start int>>"
 
 
 def scan_licenses(
@@ -35,8 +41,11 @@ def scan_licenses(
 
     A match is (first_line, last_line, license, dice, shared): a passage, by its ``\\n``-split lines
     from 0, with its most similar template at or above the threshold and the number of bigrams that
-    they share. The match that shares most is the weightiest. A passage inside a match is not
-    listed again. Case, punctuation, line breaks and the spelling "licence" make no difference.
+    they share. The match that shares most is the weightiest. Of overlapping passages, the one that
+    clears the threshold by most bigrams is listed, and of equal ones that nearest its template's
+    length. A text that matches as a whole and holds no other licence is one match, its "All rights
+    reserved" included. Case, punctuation, line breaks and the spelling "licence" make no difference
+    to a score.
 
     A null or empty text has no matches and a null licence. Texts of any length are scanned whole.
     Ties go to the template given first and to the earlier passage. Every row stands alone, so
@@ -44,8 +53,10 @@ def scan_licenses(
     result has their name and replaces them.
     """
     matcher = _Matcher(templates, threshold_percent)
+    text = F.replace(F.lower(or_empty("text")), F.lit("licence"), F.lit("license"))
     rows = set_aside(documents, text=text_column)
-    rows = rows.withColumn("matches", matcher.matches(or_empty("text")))
+    rows = rows.withColumn("bigrams", let(matches_of(text, _WORD), _bigrams))
+    rows = rows.withColumn("matches", matcher.matches(text, "bigrams"))
     best = _first_greatest(F.col("matches"), "shared")
     results = {"license": best.license, "dice": best.dice, "license_matches": F.col("matches")}
     return restore(rows, documents, results)
@@ -54,127 +65,297 @@ def scan_licenses(
 class _Matcher:
     """Builds the expressions that compare passages with a fixed list of templates.
 
-    A passage is an array of lines, and a line an array of sentences. A sentence has the ``number``
-    of its line, its ``words``, and among them the ``foreign`` ones that no template has.
+    A span is a passage by its ``start`` and ``length`` in words. A bigram has the position of its
+    first word. A document's ``lines`` and ``sentences`` tell for each word in which one it stands.
     """
 
     def __init__(self, templates: Sequence[Template], threshold_percent: int) -> None:
         if not 0 < threshold_percent <= 100:
             raise ValueError("Need a threshold of 1 to 100 percent")
         self.percent = threshold_percent
-        entries, vocabulary = [], set()
-        for template in templates:
-            words = _TEMPLATE_WORD.findall(template.text.lower().replace("licence", "license"))
-            bigrams = sorted(set(map(" ".join, zip(words, words[1:]))))
-            entries.append({"license": template.license, "bigrams": bigrams})
-            vocabulary.update(words)
-        if sum(len(entry["bigrams"]) for entry in entries) > MAX_TEMPLATE_BIGRAMS:
+        entries = [_entry(template) for template in templates]
+        if sum(entry["size"] for entry in entries) > MAX_TEMPLATE_BIGRAMS:
             raise ValueError(f"The templates have more than {MAX_TEMPLATE_BIGRAMS} bigrams")
-        schema = "array<struct<license string, bigrams array<string>>>"
-        self.templates = F.from_json(F.lit(json.dumps(entries)), schema)
-        self.vocabulary = sorted(vocabulary)
-
-    def matches(self, text: Column) -> Column:
-        """Return the matches of a text in the order of their lines."""
-        normalised = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-        lines = F.transform(F.split(normalised, "\n"), self._line)
-        return let(F.filter(lines, lambda line: F.size(line) > 0), self._match_passages)
-
-    def _line(self, text: Column, number: Column) -> Column:
-        def describe(words: Column) -> Column:
-            foreign = F.filter(words, lambda word: ~word.isin(self.vocabulary))
-            return F.struct(number.alias("number"), words.alias("words"), foreign.alias("foreign"))
-
-        sentences = F.transform(F.split(text, _SENTENCE_END), lambda part: matches_of(part, _WORD))
-        return F.transform(F.filter(sentences, lambda words: F.size(words) > 0), describe)
-
-    def _match_passages(self, lines: Column) -> Column:
-        """Try the whole text, and break up what does not match into runs, lines and sentences."""
-
-        def attempt(passages: Column, level: Column) -> Column:
-            def finer(passage: Column) -> Column:
-                whole = passage.lines
-                parts = (
-                    F.when(level == "text", F.array(whole))
-                    .when(level == "runs", _runs(whole))
-                    .when(level == "lines", F.transform(whole, lambda line: F.array(line)))
-                    .otherwise(F.transform(F.flatten(whole), lambda one: F.array(F.array(one))))
-                )
-                tried = F.transform(parts, lambda part: _passage(part, self._best_match(part)))
-                is_settled = passage.match.isNotNull() | (level == "lines") & (F.size(whole) == 1)
-                return F.when(is_settled, F.array(passage)).otherwise(tried)
-
-            return F.flatten(F.transform(passages, finer))
-
-        levels = F.lit(["text", "runs", "lines", "sentences"])
-        untried = F.array(_passage(lines, F.lit(None).cast(_MATCH)))
-        return F.array_compact(F.aggregate(levels, untried, attempt).match)
-
-    def _best_match(self, passage: Column) -> Column:
-        """Return the match of a passage, or null if no template reaches the threshold."""
+        self.templates = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES)
+        known = {bigram for entry in entries for bucket in entry["buckets"] for bigram in bucket}
+        # As SQL, because ``isin`` calls the JVM once for each value. A bigram holds no quotes.
+        self.known = ", ".join(f"'{bigram}'" for bigram in sorted(known)) or "NULL"
+
+    def matches(self, text: Column, bigram_column: str) -> Column:
+        """Return the matches of a text in the order in which they stand."""
+
+        def search(templates: Column) -> Column:
+            sentence_lengths = _word_counts(text, _SENTENCE_END)
+            document = _struct(
+                bigrams=F.col(bigram_column),
+                links=let(F.col(bigram_column), _links),
+                lines=_part_of_each_word(_word_counts(text, "\n")),
+                sentences=_part_of_each_word(sentence_lengths),
+                sentence_ends=running_sums(sentence_lengths),
+            )
+            found = let(document, lambda bound: self._match_passages(bound, templates))
+            return F.when(F.size(templates) > 0, found).otherwise(F.array())
+
+        known = F.expr(f"filter({bigram_column}, bigram -> bigram IN ({self.known}))")
+        return let(let(F.array_distinct(known), self._hopeful_templates), search)
+
+    def _hopeful_templates(self, known: Column) -> Column:
+        """Return the templates that would match if all that a text shares stood in one passage."""
+
+        def is_hopeful(template: Column) -> Column:
+            def is_enough(shared: Column) -> Column:
+                return (shared > 0) & (self._margin(shared, shared + template.size) >= 0)
+
+            return is_enough(F.size(known)) & let(_count_shared(template, known), is_enough)
+
+        return F.filter(self.templates, is_hopeful)
+
+    def _match_passages(self, document: Column, templates: Column) -> Column:
+        """Return the best passages that do not overlap, or the whole text if it is one licence."""
+
+        def settle(found: Column) -> Column:
+            def is_covered(part: Column) -> Column:
+                return (part.license == found.whole.license) | (part.license == RIGHTS_RESERVED)
+
+            is_one = found.whole.isNotNull() & F.forall(found.parts, is_covered)
+            return F.when(is_one, F.array(found.whole)).otherwise(found.parts)
+
+        def match(span: Column) -> Column:
+            return self._best_match(document, span, templates)
+
+        spans = F.flatten(F.transform(templates, lambda template: self._spans(document, template)))
+        whole = let(_struct(start=F.lit(0), length=F.size(document.lines)), match)
+        parts = let(spans, lambda bound: _without_overlaps(bound, F.size(document.lines)))
+        return let(_struct(whole=whole, parts=F.transform(parts, match)), settle)
+
+    def _spans(self, document: Column, template: Column) -> Column:
+        """Return the spans that match a template. One may be left out if a part does as well."""
+
+        def search(pieces: Column, piece_of_word: Column) -> Column:
+            def starting_with(piece: Column, number: Column) -> Column:
+                # Once all that the first piece shares has come again, a span can at best tie with
+                # its own rest, and from twice the template's length on it loses that tie.
+                links = F.slice(document.links, piece.start + 1, piece.end - piece.start)
+                again = F.array_max(F.filter(links, lambda link: _has(template, link.bigram)).next)
+
+                def grown(at: Column) -> Column:
+                    too_far = F.greatest(at + 1, piece.start + 2 * template.words)
+                    stop = F.coalesce(F.get(piece_of_word, too_far), F.size(pieces))
+                    reach = F.slice(pieces, number + 1, stop - number)
+                    spans = self._grow(piece.start, reach, template)
+                    return F.when(at.isNotNull(), spans).otherwise(F.array())
+
+                return let(again, grown)
+
+            return F.flatten(F.transform(pieces, starting_with))
+
+        def numbered(pieces: Column) -> Column:
+            lengths = F.transform(pieces, lambda piece: piece.end - piece.start)
+            return let(_part_of_each_word(lengths), lambda numbers: search(pieces, numbers))
+
+        return let(_pieces(document, template), numbered)
+
+    def _grow(self, start: Column, pieces: Column, template: Column) -> Column:
+        """Lengthen a span piece by piece, and note it whenever it may beat its shorter forms."""
+
+        def margin(shared: Column, unshared: Column) -> Column:
+            return self._margin(shared, shared + unshared + template.size)
+
+        def count_new(links: Column) -> Column:
+            return F.size(F.filter(links, lambda one: (one.previous < start) & (one.at >= start)))
+
+        def noted(state: Column) -> Column:
+            own, length = margin(state.shared, state.unshared), state.end - start
+            misfit = F.abs(length - template.words)
+            span = _struct(rank=-own, misfit=misfit, length=length, start=start)
+            may_win = (own > state.best) | (own == state.best) & (misfit < template.words)
+            more = F.concat(state.spans, F.array(span))
+            return F.when((own >= 0) & may_win, more).otherwise(state.spans)
+
+        def lengthen(state: Column, piece: Column) -> Column:
+            longer = _struct(
+                end=piece.end,
+                shared=state.shared + count_new(piece.shared),
+                unshared=state.unshared + count_new(piece.unshared),
+                best=F.greatest(state.best, margin(state.shared, state.unshared)),
+                spans=noted(state),
+            )
+            can_improve = margin(template.size, state.unshared) >= state.best
+            return F.when(can_improve, longer).otherwise(state)
+
+        none, no_match, no_spans = F.lit(0), F.lit(-1).cast("long"), F.array().cast(_SPANS)
+        empty = _struct(end=start, shared=none, unshared=none, best=no_match, spans=no_spans)
+        return F.aggregate(pieces, empty, lengthen, noted)
+
+    def _best_match(self, document: Column, span: Column, templates: Column) -> Column:
+        """Return the match of a span, or null if no template reaches the threshold."""
 
         def compare(bigrams: Column) -> Column:
             size = F.size(bigrams)
 
             def is_of_like_size(template: Column) -> Column:
-                other = F.size(template.bigrams)
-                return (size > 0) & self._reaches(F.least(size, other), size + other)
+                return self._margin(F.least(size, template.size), size + template.size) >= 0
 
             def score(template: Column) -> Column:
-                both = size + F.size(template.bigrams)
+                both = size + template.size
 
                 def describe(shared: Column) -> Column:
-                    match = F.struct(
-                        passage[0][0].number.alias("first_line"),
-                        F.element_at(passage, -1)[0].number.alias("last_line"),
-                        template.license.alias("license"),
-                        (2 * shared / both).alias("dice"),
-                        shared.alias("shared"),
+                    match = _struct(
+                        first_line=document.lines[span.start],
+                        last_line=document.lines[span.start + span.length - 1],
+                        license=template.license,
+                        dice=2 * shared / both,
+                        shared=shared,
                     )
-                    return F.when(self._reaches(shared, both), match)
+                    return F.when(self._margin(shared, both) >= 0, match)
 
-                return let(F.size(F.array_intersect(bigrams, template.bigrams)), describe)
+                return let(_count_shared(template, bigrams), describe)
 
-            scored = F.transform(F.filter(self.templates, is_of_like_size), score)
+            scored = F.transform(F.filter(templates, is_of_like_size), score)
             return let(scored, lambda matches: _first_greatest(matches, "dice"))
 
-        # A shared bigram needs a template word, and nearly every distinct other word begins an
-        # unshared one. That bounds Dice from above and rules out most text before it is compared.
-        words, foreign = (F.flatten(F.flatten(passage)[name]) for name in ("words", "foreign"))
-        most_shared = F.size(words) - F.size(foreign) - 1
-        least_unshared = F.size(F.array_distinct(foreign)) - 1
-        hopeful = let(most_shared, lambda n: (n > 0) & self._reaches(n, 2 * n + least_unshared))
-        return F.when(hopeful, let(let(words, _bigrams), compare))
+        bigrams = F.slice(document.bigrams, span.start + 1, span.length - 1)
+        return let(F.array_distinct(bigrams), compare)
 
-    def _reaches(self, shared: Column, both_sizes: Column) -> Column:
-        return 200 * shared.cast("long") >= self.percent * both_sizes.cast("long")
+    def _margin(self, shared: Column, both_sizes: Column) -> Column:
+        """Return 200 times the number of shared bigrams beyond those that the threshold needs."""
+        return 200 * shared.cast("long") - self.percent * both_sizes.cast("long")
 
 
-def _first_greatest(matches: Column, field: str) -> Column:
-    return F.get(matches, F.array_position(matches[field], F.array_max(matches[field])) - 1)
+def _entry(template: Template) -> dict:
+    """Lay out a template's bigrams as a hash table, since Spark searches its maps key by key."""
+    text = template.text.lower().replace("licence", "license")
+    words = _TEMPLATE_WORD.findall(text)
+    bigrams = list(map(" ".join, zip(words, words[1:])))
+    distinct = sorted(set(bigrams))
+    buckets = [[] for _ in range(len(distinct) // 2 + 1)]
+    for bigram in distinct:
+        buckets[zlib.crc32(bigram.encode()) % len(buckets)].append(bigram)
+    entry = dict(license=template.license, words=len(words), size=len(distinct), buckets=buckets)
+    # A notice is not cut out of its sentence, whose other words may change what it says.
+    if bigrams and re.search(_SENTENCE_END, text.strip()):
+        entry.update(opening=bigrams[0], closing=bigrams[-1])
+    return entry
+
+
+def _has(template: Column, bigram: Column) -> Column:
+    bucket = (F.crc32(bigram.cast("binary")) % F.size(template.buckets)).cast("int")
+    return F.array_contains(template.buckets[bucket], bigram)
+
 
+def _count_shared(template: Column, bigrams: Column) -> Column:
+    return F.size(F.filter(bigrams, lambda bigram: _has(template, bigram)))
 
-def _passage(lines: Column, match: Column) -> Column:
-    return F.struct(lines.alias("lines"), match.alias("match"))
 
+def _links(bigrams: Column) -> Column:
+    """Give each bigram its ``previous`` and ``next`` position, or one just outside the text."""
 
-def _runs(lines: Column) -> Column:
-    """Group adjacent lines in which at least half of the words are template words."""
+    def link_neighbours(ordered: Column) -> Column:
+        def link(own: Column, rank: Column) -> Column:
+            def neighbour(step: int, outside: Column) -> Column:
+                other = F.get(ordered, rank + step)
+                return F.when(other.bigram == own.bigram, other.at).otherwise(outside)
 
-    def is_like(at: Column) -> Column:
-        words, foreign = (F.flatten(F.get(lines, at)[name]) for name in ("words", "foreign"))
-        return words.isNotNull() & (2 * F.size(foreign) <= F.size(words))
+            before, after = neighbour(-1, F.lit(-1)), neighbour(1, F.size(ordered))
+            return _struct(at=own.at, bigram=own.bigram, previous=before, next=after)
+
+        return F.sort_array(F.transform(ordered, link))
+
+    placed = F.transform(bigrams, lambda bigram, at: _struct(bigram=bigram, at=at))
+    return let(F.sort_array(placed), link_neighbours)
+
+
+def _pieces(document: Column, template: Column) -> Column:
+    """Cut a text wherever a span may start or end. A piece has the bigrams that end in it."""
 
     def between(cuts: Column) -> Column:
-        numbers = indices(F.size(cuts) - 1)
-        return F.transform(numbers, lambda n: F.slice(lines, cuts[n] + 1, cuts[n + 1] - cuts[n]))
+        def piece(number: Column) -> Column:
+            start, end = cuts[number], cuts[number + 1]
+            first = F.greatest(start, F.lit(1))
+            links = F.slice(document.links, first, end - first)
+            shared = F.filter(links, lambda link: _has(template, link.bigram))
+            unshared = F.filter(links, lambda link: ~_has(template, link.bigram))
+            return _struct(start=start, end=end, shared=shared, unshared=unshared)
+
+        return F.transform(indices(F.size(cuts) - 1), piece)
+
+    cuts = F.concat(F.array(F.lit(0)), document.sentence_ends, _edges(document, template))
+    return let(F.sort_array(F.array_distinct(cuts)), between)
+
+
+def _edges(document: Column, template: Column) -> Column:
+    """Return where a template's first words open, or its last words close, a likely copy of it.
+
+    A copy runs over several sentences, as the template does, or else has only the template's
+    bigrams. Any other sentence is scored whole.
+    """
+
+    def places(bigram: Column, offset: int) -> Column:
+        found = F.filter(document.links, lambda link: link.bigram == bigram)
+        return F.transform(found, lambda link: link.at + offset)
+
+    def starts_copy(start: Column) -> Column:
+        first = F.greatest(start, F.lit(0))
+        last = F.least(start + template.words, F.size(document.sentences)) - 1
+        bigrams = F.slice(document.bigrams, first + 1, last - first)
+        is_verbatim = F.forall(bigrams, lambda bigram: _has(template, bigram))
+        return (document.sentences[first] != document.sentences[last]) | is_verbatim
+
+    starts = F.filter(places(template.opening, 0), starts_copy)
+    ends = F.filter(places(template.closing, 2), lambda end: starts_copy(end - template.words))
+    return F.concat(starts, ends)
+
+
+def _without_overlaps(spans: Column, words: Column) -> Column:
+    """Take each span, best first, whose words are still free. Return those in the text's order.
+
+    Taken spans are drawn on a strip of one byte a word, so that no two spans need comparing.
+    """
+
+    def blank(length: Column) -> Column:
+        return F.repeat(F.lit(" "), length).cast("binary")
+
+    def mark(span: Column) -> Column:
+        inside = F.repeat(F.lit("-"), span.length - 2)
+        return F.concat(F.lit("["), inside, F.lit("]")).cast("binary")
+
+    def under(strip: Column, span: Column) -> Column:
+        return F.substring(strip, span.start + 1, span.length)
+
+    def take(strip: Column, span: Column) -> Column:
+        drawn = F.overlay(strip, mark(span), span.start + 1)
+        return F.when(under(strip, span) == blank(span.length), drawn).otherwise(strip)
+
+    def taken(strip: Column) -> Column:
+        drawn = F.filter(spans, lambda span: under(strip, span) == mark(span))
+        places = F.transform(drawn, lambda span: _struct(start=span.start, length=span.length))
+        return let(F.sort_array(places), _without_repeats)
+
+    return F.aggregate(F.sort_array(spans), blank(words), take, taken)
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
+
+
+def _first_greatest(matches: Column, field: str) -> Column:
+    return F.get(matches, F.array_position(matches[field], F.array_max(matches[field])) - 1)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _word_counts(text: Column, separator: str) -> Column:
+    return F.transform(F.split(text, separator), lambda part: F.size(matches_of(part, _WORD)))
+
 
-    gaps = indices(F.size(lines) + 1)
-    return let(F.filter(gaps, lambda gap: ~(is_like(gap - 1) & is_like(gap))), between)
+def _part_of_each_word(lengths: Column) -> Column:
+    return F.flatten(F.transform(lengths, lambda length, number: F.array_repeat(number, length)))
 
 
 def _bigrams(words: Column) -> Column:
     def bigram(at: Column) -> Column:
         return F.concat_ws(" ", words[at], words[at + 1])
 
-    return F.array_distinct(F.transform(indices(F.size(words) - 1), bigram))
+    return F.transform(indices(F.size(words) - 1), bigram)

@@ -1,5 +1,6 @@
 """Licence scans against the Dice coefficient with every template. The holders are made up."""
 
+import itertools
 import random
 import re
 import textwrap
@@ -66,3 +67,67 @@ def test_odd_rows_match_nothing_and_a_tie_goes_to_the_first_template(spark):
     expected = ["b" if "two" in str(text) else None for _, text in ODD_ROWS]
     assert [row.license for row in result] == expected
     assert_carried(result)
+
+
+def unwrapped(license):
+    return " ".join(wording(license).split())
+
+
+def matches(spark, texts, **options):
+    result = scan_licenses(documents(spark, enumerate(texts)), **options).collect()
+    return [[tuple(match) for match in row.license_matches] for row in sorted(result)]
+
+
+def test_a_licence_inside_a_long_line_is_found(spark):
+    before, after = prose(1, 300, per_line=300), prose(2, 55, per_line=55)
+    cases = [(name, stop) for name in ("MIT", "Apache-2.0", "GPL-2.0") for stop in (". ", " ")]
+    texts = [stop.join([before, unwrapped(name).rstrip("."), after]) for name, stop in cases]
+    expected = [[(0, 0, name, 1.0, len(bigrams(wording(name))))] for name, _ in cases]
+    assert matches(spark, texts) == expected
+
+
+def test_stacked_licences_are_all_found(spark):
+    stacks = [["MIT", "BSD-3-Clause"], ["BSD-3-Clause", "MPL-2.0"], ["MIT", "ISC", "MIT", "MIT"]]
+    texts = ["\n\n".join(map(wording, stack)) for stack in stacks]
+    texts += [" ".join(map(unwrapped, stack)) for stack in stacks]
+    found = [[match[2:4] for match in own] for own in matches(spark, texts)]
+    assert found == [[(name, 1.0) for name in stack] for stack in stacks * 2]
+
+
+@pytest.mark.parametrize("percent", [60, 85])
+def test_the_search_agrees_with_scoring_every_span(spark, percent):
+    rng = random.Random(percent)
+
+    def phrase(least, most):
+        return " ".join(rng.choices("abcde", k=rng.randint(least, most)))
+
+    def match(lines, first, last):
+        own = bigrams(" ".join(lines[first : last + 1]))
+        sizes = [(name, len(own & other), len(own) + len(other)) for name, other, _ in sets]
+        name, shared, both = max(sizes, key=lambda size: Fraction(*size[1:]))
+        return 200 * shared >= percent * both and (first, last, name, 2 * shared / both, shared)
+
+    def ranked_spans(lines):
+        for first, last in itertools.combinations_with_replacement(range(len(lines)), 2):
+            words = " ".join(lines[first : last + 1]).split()
+            own = bigrams(" ".join(words))
+            opening = bigrams(" ".join(words[: len(lines[first].split()) + 1]))
+            for _, other, length in sets:
+                margin = 200 * len(own & other) - percent * (len(own) + len(other))
+                if margin >= 0 and opening & other:
+                    yield -margin, abs(len(words) - length), len(words), first, last
+
+    def expected(lines):
+        chosen = []
+        for *_, first, last in sorted(ranked_spans(lines)):
+            if all(last < other[0] or other[1] < first for other in chosen):
+                chosen.append(match(lines, first, last))
+        whole = match(lines, 0, len(lines) - 1)
+        return [whole] if whole and {one[2] for one in chosen} == {whole[2]} else sorted(chosen)
+
+    templates = [Template(f"t{n}", phrase(3, 14)) for n in range(8)]
+    sets = [(name, bigrams(text), len(text.split())) for name, text in templates]
+    texts = [[phrase(1, 3) for _ in range(rng.randint(1, 30))] for _ in range(300)]
+    found = matches(spark, map("\n".join, texts), templates=templates, threshold_percent=percent)
+    assert found == [expected(lines) for lines in texts]
+    assert any(len(own) > 1 for own in found)

@@ -1,7 +1,9 @@
-"""The built-in licence templates: short licences in full, standard headers, and notices."""
+"""The built-in licence templates: licences in full, standard headers, and notices."""
 
 from typing import NamedTuple
 
+from starmart.llm.long_licenses import full_texts
+
 
 class Template(NamedTuple):
     """A wording that stands for a licence, which is named by its SPDX identifier."""
@@ -173,4 +175,10 @@ TEMPLATES = (
         for name in names
         for opening in _OPENINGS
     ),
+    *(Template(license, text) for license, text in full_texts().items()),
+    # Headers call version 2 of the LGPL by its own name or by that of its successor.
+    *(
+        Template("LGPL-2.0", _GNU_HEADER.format(name=name, version="2"))
+        for name in ("GNU Library General Public License", "GNU Lesser General Public License")
+    ),
 )

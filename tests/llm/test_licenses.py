@@ -8,8 +8,9 @@ from fractions import Fraction
 
 import pytest
 
-from starmart.llm.license_templates import TEMPLATES, Template
+from starmart.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, Template
 from starmart.llm.licenses import scan_licenses
+from starmart.llm.long_licenses import full_texts
 from tests.llm.corpus import ODD_ROWS, assert_carried, documents, prose, with_clashing_columns
 
 
@@ -131,3 +132,29 @@ def test_the_search_agrees_with_scoring_every_span(spark, percent):
     found = matches(spark, map("\n".join, texts), templates=templates, threshold_percent=percent)
     assert found == [expected(lines) for lines in texts]
     assert any(len(own) > 1 for own in found)
+
+
+def test_every_named_licence_is_found_as_a_whole_document(spark):
+    texts = {name: wording(name) for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    texts |= full_texts()
+    assert set(texts) == {template.license for template in TEMPLATES} - {RIGHTS_RESERVED}
+    found = [[match[2:] for match in own] for own in matches(spark, texts.values())]
+    assert found == [[(name, 1.0, len(bigrams(text)))] for name, text in texts.items()]
+
+
+def test_a_long_licence_needs_no_appendix_and_hides_no_neighbour(spark):
+    full = full_texts()
+    cases = {
+        full["GPL-2.0"].partition("END OF TERMS")[0]: ["GPL-2.0"],
+        full["Apache-2.0"].partition("END OF TERMS")[0]: ["Apache-2.0"],
+        full["LGPL-3.0"] + full["GPL-3.0"]: ["LGPL-3.0", "GPL-3.0"],
+        full["GPL-3.0"] + wording("MIT"): ["GPL-3.0", "MIT"],
+        " ".join(f"{prose(1, 900)} {full['MPL-2.0']} {prose(2, 900)}".split()): ["MPL-2.0"],
+    }
+    assert [[match[2] for match in own] for own in matches(spark, cases)] == list(cases.values())
+
+
+def test_an_older_lesser_header_is_not_taken_for_a_relative(spark):
+    header = unwrapped("LGPL-2.1").replace("version 2.1", "version 2")
+    found = matches(spark, [header, header.replace("Lesser", "Library")])
+    assert [[match[2] for match in own] for own in found] == [["LGPL-2.0"]] * 2

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.ranking import keep_first
 from starmart.plans.ingest import Extras, append_to_lake, unpack
 from starmart.session import checkpoint, spread
@@ -16,6 +17,7 @@ _LEDGER_COLUMNS = (
     "file_id bigint, file_name string, fetched_at timestamp_ntz, digest string, "
     "run_no int, outcome string, lake_rows bigint"
 )
+_MARK_BYTES = 24
 
 
 def ledger_table(namespace: Namespace, lake_table: str) -> AppendTable:
@@ -48,8 +50,12 @@ def ingest_new_files(
     recent = document_columns(documents.where(F.col("fetched_at") >= oldest))
     files = checkpoint(_new_files(recent, taken))
 
-    new = spread(recent.join(files.select("file_id", "is_repeat"), "file_id"), scan=recent)
-    unrepeated = unpack(new, extras).where((F.col("verdict") != OK) | ~F.col("is_repeat"))
+    marks = broadcast_if_small(files.select("file_id", "is_repeat"), _MARK_BYTES)
+    new = spread(recent.join(marks, "file_id"), scan=recent)
+    # Asking for the record number keeps this filter behind the parser. Spark would push one on the
+    # verdict alone into the join, with a copy of the parser for every use of the parsed document.
+    is_rejected = F.isnull("record_no") & (F.col("verdict") != OK)
+    unrepeated = unpack(new, extras).where(is_rejected | ~F.col("is_repeat"))
     append_to_lake(unrepeated.drop("is_repeat"), namespace, lake_table, batch_id)
     stored, rejected = (
         namespace.read(table).where(F.col(BATCH) == batch_id)

@@ -12,11 +12,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.cases import DATE
+from starmart.cases import CASE_STAR, DATE
 from starmart.functions.counts import ratio, totals
 from starmart.functions.dates import WEEK, exact_date
 from starmart.models.fitting import temper
 from starmart.operators.calendar import fill_days
+from starmart.operators.partitioning import task_count
 from starmart.operators.reshape import stack
 from starmart.plans.reports import AREA, DAY, cases_at_every_level
 
@@ -56,17 +57,21 @@ def estimate_reproduction(
     arrival, day = F.col("received_at").cast("date"), exact_date(F.col(DATE))
     if as_of is not None:
         reports = reports.where(arrival <= F.lit(as_of))
-    last_arrival, last_day = reports.agg(F.max(arrival), F.max(F.when(day <= arrival, day))).first()
+    areas = sum(F.approx_count_distinct(level.code) for level in CASE_STAR.levels)
+    last_arrival, last_day, area_days = reports.agg(
+        F.max(arrival), F.max(F.when(day <= arrival, day)), areas * F.approx_count_distinct(day)
+    ).first()
     today = F.lit(as_of or last_arrival).cast("date")
     is_past = F.col(DAY) <= F.lit(last_day).cast("date")
 
     delay = F.greatest(F.datediff(arrival, DAY), F.lit(0)).alias("delay")
-    days = _with_arrived_share(cases_at_every_level(reports, delay).where(is_past), today)
+    sums = cases_at_every_level(reports, delay).where(is_past)
+    days = _with_arrived_share(sums, today, task_count(reports.sparkSession, area_days))
     visible = _with_visibility(days.where(is_past))
     return _posterior(visible, serial_interval(interval_mean, interval_deviation))
 
 
-def _with_arrived_share(sums: DataFrame, today: Column) -> DataFrame:
+def _with_arrived_share(sums: DataFrame, today: Column, tasks: int) -> DataFrame:
     """Give each area every day up to today, with the share of such a day's reports that is in.
 
     A delay can be seen only on days at least that old. So the share is a product over all longer
@@ -79,7 +84,10 @@ def _with_arrived_share(sums: DataFrame, today: Column) -> DataFrame:
     ]
     counts = ["cases", "rows", "delayed"]
     tallied = stack(sums.withColumn("today", today), AREA, tallies)
-    days = fill_days(tallied.groupBy(*AREA, DAY).agg(*totals(counts)), AREA, DAY, counts, today)
+    # Every later window reuses this shuffle. Its few bytes say little about the filled, wide series
+    # that they sort, so the number of tasks is not left to Spark.
+    series = tallied.groupBy(*AREA, DAY).agg(*totals(counts)).repartition(tasks, *AREA)
+    days = fill_days(series, AREA, DAY, counts, today)
     so_far = Window.partitionBy(*AREA).orderBy(DAY)
     could_show = F.sum(F.col("rows") - F.col("delayed")).over(so_far) + F.col("delayed")
     longer_delays = F.sum("log_share").over(so_far.rowsBetween(Window.unboundedPreceding, -1))

@@ -10,6 +10,7 @@ from starmart.functions.counts import total
 from starmart.functions.dates import is_exact_date
 from starmart.functions.text import literal
 from starmart.operators.aggregate import without_nulls
+from starmart.operators.partitioning import reduce_by_key
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
 from starmart.spec import AreaLevel
@@ -44,8 +45,11 @@ def cases_at_every_level(reports: DataFrame, *keys: Column) -> DataFrame:
     The lake is summed before it fans out, so a province has a row for each of its districts.
     """
     codes = [level.code for level in CASE_STAR.levels]
-    groups = _with_day(reports).groupBy(*codes, DAY, *keys)
-    sums = groups.agg(new_cases(), F.count("*").alias("rows"))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*codes, DAY, *keys).agg(new_cases(), F.count("*").alias("rows"))
+
+    sums = reduce_by_key(_with_day(reports), [*codes, DAY], summed, scan=reports)
     areas = [dict(zip(AREA, (literal(level.name), level.code))) for level in CASE_STAR.levels]
     return without_nulls(stack(sums, ["*"], areas), "area_id").drop(*codes)
 

@@ -1,4 +1,4 @@
-"""Grouped sums and majority votes. Both combine rows inside each task before they shuffle."""
+"""Distinct rows, and sums and majority votes that combine rows before they shuffle."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.counts import totals
+from starmart.functions.text import quoted
+from starmart.operators.partitioning import reduce_by_key
 from starmart.operators.ranking import keep_first
 
 
@@ -16,6 +18,11 @@ def without_nulls(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Keep each row once. This is ``distinct`` for large tables, in tasks of bounded size."""
+    return reduce_by_key(rows, list(map(quoted, rows.columns)), lambda part: part.distinct())
+
+
 def grouped_sum(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
     """Sum each value per key. Rows with a null key are left out, and only nulls sum to 0."""
     return without_nulls(rows, *keys).groupBy(*keys).agg(*totals(values))

@@ -128,7 +128,7 @@ def split_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The load columns without repeated rows."""
-    return project_columns(spark, folder).distinct()
+    return aggregate.without_copies(project_columns(spark, folder))
 
 
 def distinct_by_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,7 @@ def hotspot_hops(
     return (
         spread(populated_districts(register))
         .select(F.explode(months).alias("month"), "district_id")
-        .join(reached.toDF(*keys, "hops", "nearest_hot"), keys, "left")
+        .join(reached.toDF(*keys, "hops", "nearest_hot").hint("merge"), keys, "left")
     )
 
 

@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import fits_broadcast
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
@@ -25,7 +24,6 @@ EDGES_PER_BLOCK = 200_000
 
 _LABEL = ["layer", "node", "hops", "source"]
 _NO_BLOCK = -1
-_KEY_BYTES = 64
 _PASSES_PER_MERGE = 12
 
 
@@ -88,29 +86,26 @@ def nearest_sources(
     """Search along (src, dst) edges from (layer, node) sources; layers are separate searches.
 
     Returns (layer, node, hops, source) for every node that can be reached; among equally near
-    sources the least wins. A pass searches only the blocks that a better label has just reached,
-    and stores only the labels that it improves. There are as many passes as a shortest path
-    changes blocks, so the blocks are cut along the graph's own neighbourhoods.
+    sources the least wins. A pass searches only the blocks that a better label has just reached.
+    Each goes on from the labels that it found earlier, and stores only those that it improves.
+    There are as many passes as a shortest path changes blocks, so the blocks are cut along the
+    graph's own neighbourhoods. Nodes and labels are joined by shuffles, since a broadcast would
+    collect them again in every pass.
     """
     blocks = _connected_blocks(checkpoint(edges), edges_per_block)
-    exits = checkpoint(blocks.select(F.col("src").alias("node"), "block").distinct())
+    exits = checkpoint(blocks.select(F.col("src").alias("node"), "block").distinct()).hint("merge")
     keys, order = ["layer", "node"], ["hops", "source"]
     improved = sources.selectExpr(*keys, "0 AS hops", "node AS source", f"{_NO_BLOCK}L AS found_in")
-    known, no_block = improved.select(*_LABEL), F.lit(_NO_BLOCK).alias("found_in")
+    known = improved
     for passes in itertools.count(1):
         onward = improved.join(exits, "node").where("block != found_in").select(*_LABEL, "block")
         seeds = checkpoint(onward)
         if seeds.isEmpty():
-            return keep_first(known, keys, order)
-        offers = written(_search_within_blocks(seeds, blocks))
-        offered = F.broadcast(offers) if fits_broadcast(offers, _KEY_BYTES) else offers
-        # A label that is already known sorts first, so finding it again is no improvement.
-        rivals = known.join(offered, keys, "left_semi").select(*_LABEL, no_block)
-        best = keep_first(rivals.union(offers), keys, [*order, "found_in"])
-        improved = written(best.where(F.col("found_in") != _NO_BLOCK))
-        known = known.union(improved.select(*_LABEL))
+            return keep_first(known.select(*_LABEL), keys, order)
+        improved = written(_search_within_blocks(seeds, known, blocks).toDF(*known.columns))
+        known = known.union(improved)
         if passes % _PASSES_PER_MERGE == 0:
-            known = written(keep_first(known, keys, order))
+            known = written(keep_first(known, [*keys, "found_in"], order))
 
 
 def _connected_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
@@ -118,7 +113,8 @@ def _connected_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
     if edges.count() <= edges_per_block:
         return edges.selectExpr("src", "dst", "0L AS block")
     links = edges.select(*(F.xxhash64(end).alias(end) for end in ("src", "dst")))
-    placed = edges.join(_ancestries(links), F.xxhash64("src") == F.col("node"), "left")
+    ancestries = _ancestries(links).hint("merge")
+    placed = edges.join(ancestries, F.xxhash64("src") == F.col("node"), "left")
     numbered = number_rows(placed, ["ancestry", "src", "dst"], "edge_no", first=0)
     return numbered.selectExpr("src", "dst", f"edge_no div {edges_per_block} AS block")
 
@@ -134,13 +130,13 @@ def _ancestries(links: DataFrame) -> DataFrame:
         return links.select(F.col("src").alias("node"), F.array("dst").alias("ancestry"))
     least_hash = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst")))
     choices = links.groupBy(F.col("src").alias("node")).agg(least_hash.alias("choice"))
-    centres = choices.select(F.col("choice").alias("centre")).distinct()
+    centres = choices.select(F.col("choice").alias("centre")).distinct().hint("merge")
     starred = choices.join(centres, F.xxhash64("node") == F.col("centre"), "left")
     parents = written(starred.select("node", F.coalesce("centre", "choice").alias("parent")))
     for end in ("src", "dst"):
-        joined = links.join(parents.toDF(end, "parent"), end)
+        joined = links.join(parents.toDF(end, "parent").hint("merge"), end)
         links = joined.drop(end).withColumnRenamed("parent", end)
-    above = _ancestries(links).toDF("parent", "ancestry")
+    above = _ancestries(links).toDF("parent", "ancestry").hint("merge")
     ancestry = F.array_append(F.coalesce("ancestry", F.array()), F.col("parent"))
     return parents.join(above, "parent", "left").select("node", ancestry.alias("ancestry"))
 
@@ -167,20 +163,24 @@ def _components_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
     return blocks.mapInPandas(label, "node bigint, component bigint")
 
 
-def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Spread each layer's seeds through one block, a whole frontier at a time."""
+def _search_within_blocks(seeds: DataFrame, known: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Spread each layer's seeds through one block, as far as they improve on what it knows."""
 
     def search(key: tuple, starts: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         columns = [edges["src"], edges["dst"], starts["node"], starts["source"]]
         nodes = pd.Index(sorted(set(pd.concat(columns).tolist())))
-        src, dst, frontier, source = map(nodes.get_indexer, columns)
+        src, dst, start, source = map(nodes.get_indexer, columns)
         targets, degree = dst[np.argsort(src)], np.bincount(src, minlength=len(nodes))
         last_edge = np.cumsum(degree)
 
         # A label is hops * len(nodes) + source, so the least label is the best one.
-        unreached = np.iinfo(np.int64).max
-        label = np.full(len(nodes), unreached)
-        label[frontier] = starts["hops"].to_numpy(np.int64) * len(nodes) + source
+        given = starts["hops"].to_numpy(np.int64) * len(nodes) + source
+        is_known = starts["is_known"].to_numpy(bool)
+        before = np.full(len(nodes), np.iinfo(np.int64).max)
+        np.minimum.at(before, start[is_known], given[is_known])
+        label = before.copy()
+        np.minimum.at(label, start, given)
+        frontier = np.flatnonzero(label < before)
         while len(frontier):
             # Gather the run of targets that belongs to each node of the frontier.
             fan_out = degree[frontier]
@@ -190,12 +190,17 @@ def _search_within_blocks(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
             frontier = np.unique(reached[offers < label[reached]])
             np.minimum.at(label, reached, offers)
 
-        found = label != unreached
+        found = label < before
         hops, source = np.divmod(label[found], len(nodes))
         labels = {"node": nodes[found], "hops": hops, "source": nodes[source]}
         return pd.DataFrame(labels).assign(layer=key[0], block=key[1])
 
-    searches = seeds.select("layer", "block").distinct().toDF("edge_layer", "edge_block")
+    keys = ["layer", "block"]
+    searches = F.broadcast(seeds.select(*keys).distinct().toDF("edge_layer", "edge_block"))
     edges = blocks.join(searches, F.col("block") == F.col("edge_block")).drop("block")
-    grouped = seeds.groupBy("layer", "block").cogroup(edges.groupBy(*searches.columns))
+    earlier = known.toDF(*seeds.columns).join(searches.toDF(*keys), keys, "left_semi")
+    starts = seeds.withColumn("is_known", F.lit(False)).unionByName(
+        earlier.withColumn("is_known", F.lit(True))
+    )
+    grouped = starts.groupBy(*keys).cogroup(edges.groupBy(*searches.columns))
     return grouped.applyInPandas(search, seeds.schema)

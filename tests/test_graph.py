@@ -1,6 +1,7 @@
 """The graph searches against brute force, with blocks so small that paths must cross them."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from starmart.operators import graph
 from starmart.operators.graph import chain_ends, connected_components, nearest_sources, undirected
 from tests.compare import rows_of
+from tests.plans import physical_plan
 
 
 def tangle(seed):
@@ -103,6 +105,26 @@ def test_blocks_follow_the_graph_and_not_the_order_of_its_nodes(spark, monkeypat
     assert len(passes) < 20
 
 
+def test_a_search_broadcasts_neither_nodes_nor_labels(spark, monkeypatch):
+    plans = []
+
+    def explaining(store):
+        def stored(rows):
+            result = store(rows)
+            plans.append(physical_plan(rows))
+            return result
+
+        return stored
+
+    for name in ("checkpoint", "written"):
+        monkeypatch.setattr(graph, name, explaining(getattr(graph, name)))
+    road = undirected(spark.range(8).selectExpr("id AS src", "id + 1 AS dst"))
+    start = spark.createDataFrame([("a", 0)], "layer string, node bigint")
+    found = nearest_sources(road, start, edges_per_block=8)
+    assert rows_of(found, "node", "hops") == Counter((node, node) for node in range(9))
+    assert not re.search(r"BroadcastHashJoin .*\b(node|src|dst|parent)#", "".join(plans))
+
+
 def test_chains_of_any_length_end_and_loops_do_not(spark):
     chain = [(node, node + 1) for node in range(300)]
     loops = [(400, 400), (401, 402), (402, 401), (403, 404), (404, 405), (405, 403), (406, 403)]

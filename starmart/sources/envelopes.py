@@ -65,9 +65,11 @@ def open_envelopes(
         .when(has_clash, NAME_CLASH)
         .otherwise(OK)
     )
+    # Spark may work this out again for each record, so it must not search the document.
+    has_marks = F.octet_length("_marked") > F.octet_length("_text")
     return (
-        documents.withColumn(MARK, F.substring(F.sha2("body", 256), 1, 32))
-        .withColumn("_marked", _with_marked_literals(text, mark_booleans))
+        documents.withColumns({MARK: F.substring(F.sha2("body", 256), 1, 32), "_text": text})
+        .withColumn("_marked", _with_marked_literals(F.col("_text"), mark_booleans))
         .withColumn("_parsed", _parse(F.col("_marked"), _ENVELOPE))
         .withColumn("records", F.when(has_content, content))
         .withColumn("_names", F.sort_array(F.transform(spellings, lambda key: F.lower(key))))
@@ -76,10 +78,10 @@ def open_envelopes(
             {
                 "verdict": F.coalesce(UNREAD, verdict) if UNREAD in documents.columns else verdict,
                 "clashing_keys": F.when(has_clash, F.array_join("_clashes", ",")),
-                MARK: F.when(F.contains("_marked", mark), mark),
+                MARK: F.when(has_marks, mark),
             }
         )
-        .drop("_marked", "_parsed", "_names", "_clashes")
+        .drop("_text", "_marked", "_parsed", "_names", "_clashes")
     )
 
 

@@ -74,6 +74,11 @@ def test_documents_are_parsed_once_and_never_shuffled(spark, odd_folder, plan_of
     assert not re.search("Exchange|Python", plan)
 
 
+def test_no_record_searches_its_whole_document(spark, odd_folder, plan_of):
+    plan = plan_of(unpack(read_table(spark, odd_folder, "report_files")))
+    assert "_marked#" in plan and "Contains(_marked#" not in plan
+
+
 def test_a_bucketed_table_is_never_shuffled(spark, namespace, many_partitions, plan_of):
     rows = spark.range(100).withColumn("n", F.lit(1))
     table = KeyedTable(namespace, "numbers", rows.schema, ["id"], buckets=8)

@@ -21,12 +21,12 @@ AREA = ["area_level", "area_id"]
 
 def latest_deliveries(reports: DataFrame) -> DataFrame:
     """Keep each report once, as it was last delivered. Rows that tie are copies of each other."""
-    return keep_first(reports, ["report_id"], [F.desc("received_at")])
+    return _one_delivery(reports, F.desc("received_at"))
 
 
 def first_deliveries(reports: DataFrame) -> DataFrame:
     """Keep each report once, as it was first delivered."""
-    return keep_first(reports, ["report_id"], ["received_at"])
+    return _one_delivery(reports, F.asc("received_at"))
 
 
 def received_before(moment: date, column: str = "received_at") -> Column:
@@ -74,5 +74,10 @@ def populated_districts(register: DataFrame) -> DataFrame:
     return inhabited.select(F.col("kode_kab").alias("district_id"), "population")
 
 
+def _one_delivery(reports: DataFrame, order: Column) -> DataFrame:
+    keys = ["report_id"]
+    return reduce_by_key(reports, keys, lambda part: keep_first(part, keys, [order]))
+
+
 def _with_day(reports: DataFrame) -> DataFrame:
     return reports.where(is_exact_date(F.col(DATE))).withColumn(DAY, F.col(DATE).try_cast("date"))

@@ -10,7 +10,9 @@ from pyspark.errors import SparkRuntimeException
 from starmart.errors import InputError, PublishError
 from starmart.plans.contents import stacked_star
 from starmart.plans.export import export_sorted
+from starmart.plans.facts import build_fact
 from starmart.plans.feeds import load_document_feed, load_table_feed
+from starmart.plans.queries import warehouse_release
 from starmart.plans.releases import ReleasedWarehouse
 from starmart.plans.warehouse import create_star_schema, full_refresh, load_star, load_warehouse
 from starmart.quality.queries import warehouse_audit
@@ -143,6 +145,18 @@ def test_readers_see_whole_releases_only(spark, namespace, stop_at):
     assert releases.current_release() == 1 and rows_of(stacked_star(namespace)) == published
 
 
+def test_a_stopped_release_builds_only_the_facts_that_it_writes(spark, odd_folder, monkeypatch):
+    built = []
+
+    def counting(lake, level, *arguments):
+        built.append(level.name)
+        return build_fact(lake, level, *arguments)
+
+    monkeypatch.setattr("starmart.plans.warehouse.build_fact", counting)
+    assert warehouse_release(spark, odd_folder).count() == 36
+    assert Counter(built) == {"province": 9, "district": 6}
+
+
 def test_loading_a_feed_again_replaces_only_its_own_rows(spark, namespace):
     numeric = [{"kode_kab": 7, "suspect_diisolasi": count} for count in (2.0, 1.5)]
     files = frame(spark, landed([envelope({"kode_kab": 8}), "<html>"]), "report_files")

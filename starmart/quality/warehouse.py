@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.cases import CASE_STAR
 from starmart.functions.text import literal
+from starmart.operators.partitioning import reduce_by_key
 from starmart.operators.reshape import stack
 from starmart.plans.contents import stacked_star
 from starmart.session import checkpoint
@@ -152,7 +153,11 @@ def _cell_problems(facts: DataFrame, spec: StarSpec) -> DataFrame:
         {"table_name": "next_table", "period": "next_period", "is_own": False},
     ]
     cell = ["warehouse_id", "area_id", "case_id"]
-    cells = _compared(stack(facts.withColumns(rolled_up), [*cell, "total"], sides), cell)
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return _compared(stack(rows.withColumns(rolled_up), [*cell, "total"], sides), cell)
+
+    cells = reduce_by_key(facts, cell, compared)
     has_finer = _by_fact(spec, lambda _, grain: grain != spec.grains[0])
     problems = {
         "repeated_key": F.col("own_rows") - 1,

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.text import quoted
 from starmart.session import bucket_count, checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.starmart.broadcast.maxBytes"
@@ -16,6 +18,8 @@ _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 100
 # Salts are hashed to tasks, so only several per task make an even deal.
 _SALTS_PER_TASK = 4
+# A Bloom filter is broadcast as rows of one 64-bit word, in which each key sets four bits.
+_KEYS_PER_WORD, _WORD_ROW_BYTES = 6, 32
 
 
 def join_null_safe(
@@ -38,7 +42,7 @@ def join_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
     """Measure stored rows against ``spark.starmart.broadcast.maxBytes``, 32 MB by default."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    limit = _broadcast_limit(rows.sparkSession)
     return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
 
 
@@ -60,6 +64,22 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, name, "left_semi")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may be in ``keys`` and those that are not.
+
+    The keys become a Bloom filter of at most ``spark.starmart.broadcast.maxBytes``. It lets about
+    2% of other keys pass, and more once it is full. Rows with equal keys, even null, stay together.
+    """
+    keys, hashed = checkpoint(keys), F.xxhash64(*map(quoted, keys.columns))
+    most = _broadcast_limit(rows.sparkSession) // _WORD_ROW_BYTES
+    word, bits = _word_and_bits(hashed, max(min(keys.count() // _KEYS_PER_WORD, most), 1))
+    gathered = keys.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    words = checkpoint(gathered.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def look_up(
     rows: DataFrame,
     groups: DataFrame,
@@ -85,6 +105,17 @@ def look_up(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
+def _word_and_bits(hashed: Column, words: int) -> tuple[Column, Column]:
+    """Place a key in a Bloom filter: 24 bits of its hash choose four bits, the rest their word."""
+    places = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.pmod(F.shiftright(hashed, 24), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 def _salt_counts(groups: DataFrame, key: str, size: str) -> Column:
     """Return into how many parts each key's rows are dealt: a power of two, and mostly 1."""
     largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size)).select(key, size)

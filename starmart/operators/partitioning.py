@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import sift
+
 ROWS_PER_TASK_SETTING = "spark.starmart.rowsPerTask"
 
 _ROWS_PER_TASK = 500_000
@@ -17,12 +19,17 @@ _ROWS_PER_TASK = 500_000
 _PROBES_PER_TASK, _CROWDED_PROBES = 500, 100
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """Return how many rows a task should hold at once."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Return how many tasks so many rows need, and at least one per core.
 
     A task takes ``spark.starmart.rowsPerTask`` rows, 500,000 by default.
     """
-    return max(math.ceil(row_count / _rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(row_count / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
 
 
 def reduce_by_key(
@@ -43,7 +50,7 @@ def reduce_by_key(
     if tasks <= spark.sparkContext.defaultParallelism:
         return reduction(rows)
     key = F.xxhash64(*keys)
-    probes = rows.sample(min(_PROBES_PER_TASK / _rows_per_task(spark), 1.0), seed=0)
+    probes = rows.sample(min(_PROBES_PER_TASK / rows_per_task(spark), 1.0), seed=0)
     frequent = probes.groupBy(key).count().where(F.col("count") >= _CROWDED_PROBES)
     crowded = [value for value, _ in frequent.collect()]
     if not crowded:
@@ -52,5 +59,18 @@ def reduce_by_key(
     return reduction(others).union(reduction(rows.where(key.isin(crowded))))
 
 
-def _rows_per_task(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+def reduce_repeats(
+    rows: DataFrame, keys: Sequence[str], reduction: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like ``reduce_by_key``, for a reduction that leaves the only row of a key as it is.
+
+    The keys alone are shuffled to find those that repeat. Nearly all other rows stay in the tasks
+    of their scan, so this suits wide rows that are written next; a sort or an aggregate would hold
+    whole splits. The rows are read several times and must not change meanwhile.
+    """
+
+    def repeated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+
+    candidates, singles = sift(rows, reduce_by_key(rows.select(*keys), keys, repeated))
+    return singles.unionByName(reduce_by_key(candidates, keys, reduction))

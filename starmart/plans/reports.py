@@ -10,7 +10,7 @@ from starmart.functions.counts import total
 from starmart.functions.dates import is_exact_date
 from starmart.functions.text import literal
 from starmart.operators.aggregate import without_nulls
-from starmart.operators.partitioning import reduce_by_key
+from starmart.operators.partitioning import reduce_by_key, reduce_repeats
 from starmart.operators.ranking import keep_first
 from starmart.operators.reshape import stack
 from starmart.spec import AreaLevel
@@ -19,9 +19,12 @@ DAY = "report_date"
 AREA = ["area_level", "area_id"]
 
 
-def latest_deliveries(reports: DataFrame) -> DataFrame:
-    """Keep each report once, as it was last delivered. Rows that tie are copies of each other."""
-    return _one_delivery(reports, F.desc("received_at"))
+def latest_deliveries(reports: DataFrame, *, in_place: bool = False) -> DataFrame:
+    """Keep each report once, as it was last delivered. Rows that tie are copies of each other.
+
+    ``in_place`` spares reports that came only once the shuffle; see ``reduce_repeats``.
+    """
+    return _one_delivery(reports, F.desc("received_at"), in_place)
 
 
 def first_deliveries(reports: DataFrame) -> DataFrame:
@@ -74,9 +77,9 @@ def populated_districts(register: DataFrame) -> DataFrame:
     return inhabited.select(F.col("kode_kab").alias("district_id"), "population")
 
 
-def _one_delivery(reports: DataFrame, order: Column) -> DataFrame:
-    keys = ["report_id"]
-    return reduce_by_key(reports, keys, lambda part: keep_first(part, keys, [order]))
+def _one_delivery(reports: DataFrame, order: Column, in_place: bool = False) -> DataFrame:
+    keys, reduced = ["report_id"], reduce_repeats if in_place else reduce_by_key
+    return reduced(reports, keys, lambda part: keep_first(part, keys, [order]))
 
 
 def _with_day(reports: DataFrame) -> DataFrame:

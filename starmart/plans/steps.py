@@ -133,7 +133,7 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """One row per report: its latest delivery."""
-    return latest_deliveries(lake_scan(spark, folder)).select(*EXPORT_COLUMNS)
+    return latest_deliveries(lake_scan(spark, folder), in_place=True).select(*EXPORT_COLUMNS)
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,14 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.text import literal, quoted
 from starmart.operators.columns import select_columns
-from starmart.session import shared_folder, unique_name
+from starmart.operators.partitioning import rows_per_task
+from starmart.session import defaulting, shared_folder, unique_name
 from starmart.sources.base import PART, Store, column_definitions
 
+# A planned write drops its sort when it is planned, but picks its file writer when it runs. It
+# fails if another thread changes the number of open files in between. This decides both at once.
+_UNPLANNED_WRITES = {"spark.sql.optimizer.plannedWrite.enabled": "false"}
+
 
 class Namespace(Store):
     """A catalog database. Its files lie under ``location``, or else in the Spark warehouse."""
@@ -68,9 +73,19 @@ class Namespace(Store):
         self._overwrite(table, rows)
 
     def replace_parts(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> None:
-        """Write the rows once, to ``<first table>_parts``, and make each table a view of a part."""
+        """Write the rows once, to ``<first table>_parts``, and make each table a view of a part.
+
+        A task keeps a file open for each part, where it would else sort all its rows by part. Open
+        files buffer their rows, so each is closed at ``spark.starmart.rowsPerTask`` of them.
+        """
         stored = f"{next(iter(tables))}_parts"
-        self.replace(stored, rows, [PART])
+        unsorted = {
+            # Rows that name no table take a file too, and Spark sorts on reaching this number.
+            "spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 2),
+            "spark.sql.files.maxRecordsPerFile": str(rows_per_task(self.spark)),
+        }
+        with defaulting(self.spark, _UNPLANNED_WRITES), defaulting(self.spark, unsorted):
+            self.replace(stored, rows, [PART])
         self.declare_parts(stored, tables)
 
     def declare_parts(self, stored: str, tables: Mapping[str, Sequence[str]]) -> None:

@@ -1,7 +1,12 @@
 """Cleaning a lake that needs more tasks than there are cores."""
 
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
+from starmart.quality.cleaning import write_clean_lake
 from starmart.quality.queries import clean_lake
 from tests.compare import assert_matches_sql, rows_of
 
@@ -11,3 +16,52 @@ def test_the_clean_lake_is_written_by_tasks_of_bounded_size(spark, configure, od
     stored = clean_lake(spark, odd_folder)
     assert max(rows_of(stored, F.input_file_name()).values()) < 200
     assert_matches_sql(stored, clean_lake, odd_folder)
+
+
+def test_reports_that_came_once_are_written_by_the_task_that_read_them(spark, namespace):
+    reports = spark.range(0, 2000, numPartitions=2).selectExpr(
+        "if(id = 1999, 0, id) AS report_id",
+        "id AS received_at",
+        "'2021-03-01' AS tanggal",
+        "'11' AS kode_prov",
+        "'1101' AS kode_kab",
+        "id div 1000 AS read_by",
+    )
+    write_clean_lake(reports, namespace, "clean")
+    stored = namespace.read("clean").withColumn("file", F.input_file_name())
+    assert rows_of(stored, "received_at") == Counter((moment,) for moment in range(1, 2000))
+    largest = rows_of(stored, "file", "read_by").most_common(2)
+    assert len({file for (file, _), _ in largest}) == 2
+    assert all(count > 950 for _, count in largest)
+
+
+def test_parts_are_written_side_by_side_without_a_sort(spark, configure, namespace):
+    configure({"spark.starmart.rowsPerTask": "1"})
+    part = "array('kept', 'other', NULL)[id % 3] AS part_of"
+    rows = spark.range(0, 30, numPartitions=1).selectExpr("id", part)
+    namespace.replace_parts(rows, {"kept": ["id"], "other": ["id"]})
+    assert rows_of(namespace.read("kept")) == rows_of(spark.range(0, 30, 3))
+    assert rows_of(namespace.read("other")) == rows_of(spark.range(1, 30, 3))
+    files = namespace.read("kept_parts").select("id", "_metadata.file_modification_time")
+    closed = dict(files.collect())
+    assert max(closed[3], closed[4]) < min(closed[27], closed[28])
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+
+
+def test_another_write_may_start_during_the_parts_and_end_after_them(spark, namespace, monkeypatch):
+    slow = spark.range(0, 8, numPartitions=2).selectExpr(
+        "reflect('java.lang.Thread', 'sleep', 500L) AS slept", "id", "id % 2 AS half"
+    )
+    replace, writes = namespace.replace, []
+
+    def start_slow_write(*_):
+        writes.append(pool.submit(replace, "slow", slow.repartition(1), ["half"]))
+        while not (spark.sparkContext.statusTracker().getActiveJobsIds() or writes[0].done()):
+            time.sleep(0.01)
+
+    monkeypatch.setattr(namespace, "replace", start_slow_write)
+    monkeypatch.setattr(namespace, "declare_parts", lambda *_: None)
+    with ThreadPoolExecutor() as pool:
+        namespace.replace_parts(slow, {"kept": ["id"]})
+    writes[0].result()
+    assert rows_of(namespace.read("slow"), "id") == rows_of(spark.range(8))

@@ -22,3 +22,15 @@ def test_tasks_are_bounded_and_floods_are_cut_before_the_shuffle(spark, configur
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(chosen))
     assert rows_of(chosen) == Counter((number, moment) for number in range(-1, count))
     assert max(rows_of(chosen, F.spark_partition_id()).values()) < 200
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 320, 1 << 20])
+def test_choosing_in_place_is_exact_however_full_its_filter(spark, configure, broadcast_bytes):
+    configure({"spark.starmart.rowsPerTask": "200"})
+    configure({"spark.starmart.broadcast.maxBytes": str(broadcast_bytes)})
+    reports = spark.range(-1000, 3000).selectExpr(
+        "CASE WHEN id < -3 THEN -1 WHEN id >= 0 THEN id % 2800 END AS report_id",
+        "id AS received_at",
+    )
+    expected = [(-1, -4), (None, -1), *((moment % 2800, moment) for moment in range(200, 3000))]
+    assert rows_of(latest_deliveries(reports, in_place=True)) == Counter(expected)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregate import without_copies
+from starmart.operators.joins import sift
 from starmart.operators.partitioning import ROWS_PER_TASK_SETTING
 from starmart.plans.steps import distinct_rows
 from tests.compare import assert_matches_sql, rows_of
@@ -20,3 +21,11 @@ def test_crowded_and_null_rows_are_kept_once(spark, configure):
     size = 400 * spark.sparkContext.defaultParallelism
     rows = spark.range(size).selectExpr("if(id % 2 = 0, NULL, id div 4) AS `a.b`", "id % 2 AS c")
     assert rows_of(without_copies(rows)) == rows_of(rows.distinct())
+
+
+def test_sifting_passes_every_listed_key_and_few_others(spark):
+    rows = spark.range(20_000).toDF("a.b")
+    candidates, others = sift(rows, rows.where("`a.b` < 2000"))
+    assert rows_of(candidates) + rows_of(others) == rows_of(rows)
+    assert others.where("`a.b` < 2000").isEmpty()
+    assert candidates.count() < 2000 + 0.03 * 18_000
